@@ -21,7 +21,7 @@ def read_log_folder(uploads: DataFrame, work_dir: str) -> DataFrame:
     files = uploads.where(content.isNotNull()).select(
         _relative_path().alias("relative_path"), content.alias("content")
     )
-    upload_id = F.regexp_extract("path", r"_(-?\d+)(\.gz)?\z", 1).cast("bigint").alias("upload_id")
+    upload_id = F.regexp_extract("path", r"~(-?\d+)(\.gz)?\z", 1).cast("bigint").alias("upload_id")
     with passing_folder(spark, "drop-off") as folder:
         write_files(files, folder)
         dropped = read_dropped_files(spark, folder)
@@ -48,4 +48,4 @@ def _relative_path() -> Column:
     safe_name = F.left(F.regexp_replace(name, r"[^\w.]", "-"), F.lit(100))
     suffix = F.when(name.endswith(".gz"), ".gz").otherwise("")
     folder_no = F.pmod(F.xxhash64(upload_id), F.lit(N_DROP_FOLDERS))
-    return F.format_string("%02d/%s_%d%s", folder_no, safe_name, upload_id, suffix)
+    return F.format_string("%02d/%s~%d%s", folder_no, safe_name, upload_id, suffix)

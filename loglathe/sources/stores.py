@@ -101,12 +101,16 @@ class KeyedTable:
         changes = self._changes(steps)
         return (self._latest(changes) if len(steps) > 1 else changes).select(self.columns)
 
+    def has_applied(self, batch: str | int) -> bool:
+        """Whether the table holds the changes of a batch."""
+        return str(batch) in self.applied
+
     def apply(self, batch: str | int, changes: DataFrame) -> None:
         """Insert or replace rows, and delete those whose optional column `deleted` is true.
 
         `changes` holds each key at most once. A batch that is already applied is skipped.
         """
-        if str(batch) in self.applied:
+        if self.has_applied(batch):
             return
         step = len(self.applied)
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)

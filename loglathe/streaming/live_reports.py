@@ -20,10 +20,25 @@ from loglathe.sources.text import read_report, write_report
 from loglathe.streaming.jobs import StreamJob
 
 
-class LiveLevelDistribution(StreamJob):
-    """Matching messages per interval and level. Each batch upserts the counts it changed."""
+class UpsertedAggregate(StreamJob):
+    """An aggregation that upserts into `table` the rows that each batch has changed."""
 
     output_mode = "update"
+    table: KeyedTable
+
+    def store(self, rows: DataFrame, batch_no: int) -> None:
+        if self.table.has_applied(batch_no):
+            # Spark commits the state of the aggregation only if the batch is computed.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            self.table.apply(batch_no, rows)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class LiveLevelDistribution(UpsertedAggregate):
+    """Matching messages per interval and level."""
 
     def __init__(
         self,
@@ -35,18 +50,12 @@ class LiveLevelDistribution(StreamJob):
         super().__init__(spark, folder)
         self.pattern, self.interval_s = pattern, interval_s
         schema = "bucket bigint, level string, interval_start string, n bigint"
-        self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["bucket", "level"])
+        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["bucket", "level"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         entries = bucketed_matches(lines, self.pattern, self.interval_s)
         return with_interval_start(count_by(entries, "bucket", "level"), self.interval_s)
 
-    def store(self, rows: DataFrame, batch_no: int) -> None:
-        self.counts.apply(batch_no, rows)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
 
 class LiveErrorRanking(StreamJob):
     """A tab-separated board of the intervals with the most matching errors.
@@ -86,26 +95,18 @@ class LiveErrorRanking(StreamJob):
         return read_report(self.spark, self.board_path, self.SCHEMA)
 
 
-class LiveLevelTotals(StreamJob):
+class LiveLevelTotals(UpsertedAggregate):
     """Each service's messages and longest matching message per level."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN):
         super().__init__(spark, folder)
         self.pattern = pattern
         schema = "service string, level string, n bigint, max_length bigint"
-        self.totals = KeyedTable(spark, f"{folder}/totals", schema, ["service", "level"])
+        self.table = KeyedTable(spark, f"{folder}/totals", schema, ["service", "level"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return match_totals_by(level_entries(lines), "service", "level", pattern=self.pattern)
 
-    def store(self, rows: DataFrame, batch_no: int) -> None:
-        self.totals.apply(batch_no, rows)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
-
 
 def run_stream_level_distribution(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
