@@ -66,7 +66,8 @@ def strict_clock_ms(clock: Column) -> Column:
 def minute_second_label(seconds: Column) -> Column:
     """`mm:ss` of a number of seconds since midnight, with the hours dropped."""
     within_hour = F.pmod(seconds, F.lit(3600))
-    return F.concat(_two_digits(whole_div(within_hour, 60)), F.lit(":"), _two_digits(within_hour % 60))
+    minutes = whole_div(within_hour, 60)
+    return F.concat(_two_digits(minutes), F.lit(":"), _two_digits(within_hour % 60))
 
 
 def clock_label(seconds: Column) -> Column:

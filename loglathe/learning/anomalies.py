@@ -67,7 +67,8 @@ def sequence_surprise(lines: DataFrame) -> DataFrame:
     transitions = materialize(count_by(steps.where(~F.col("is_test")), *ends), "transitions")
     departures = transitions.groupBy("previous_event").agg(F.sum("n").alias("n_departures"))
     n_events = transitions.select(F.explode(F.array(*ends))).distinct().count()
-    tests = attach(attach(steps.where("is_test"), transitions, ends), departures, ["previous_event"])
+    tests = attach(steps.where("is_test"), transitions, ends)
+    tests = attach(tests, departures, ["previous_event"])
     surprise = F.log((F.col("n_departures") + n_events + 1) / (F.col("n") + 1)).alias("surprise")
     return tests.fillna(0, ["n", "n_departures"]).select(*LINE_KEY, "previous_line_no", surprise)
 

@@ -1,6 +1,5 @@
 """Clustering warnings and errors by wording, so that a person reads groups instead of lines."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ def _with_cluster_no(wordings: DataFrame, n_clusters: int, seed: int) -> DataFra
     if wordings.isEmpty():
         return wordings.withColumn("cluster_no", F.lit(0))
     to_unit_length = Normalizer(inputCol="present", outputCol="features")
-    vectors = PipelineModel([fit_vocabulary(wordings, "present"), to_unit_length]).transform(wordings)
+    vectors = to_unit_length.transform(fit_vocabulary(wordings, "present").transform(wordings))
     kmeans = KMeans(k=n_clusters, seed=seed, weightCol="n", predictionCol="cluster_no", maxIter=10)
     points = vectors.groupBy("features").agg(F.sum("n").alias("n"))
     return kmeans.fit(points).transform(vectors).select(*wordings.columns, "cluster_no")

@@ -20,7 +20,8 @@ PROFILE_PRIOR = 20_000
 def hourly_counts(lines: DataFrame) -> DataFrame:
     """`service, log_date, hour, n`: the entries in each hour of each day."""
     hour = whole_div(F.pmod("ts_ms", F.lit(DAY_MS)), HOUR_MS)
-    return count_once(strict_entries(lines).withColumn("hour", hour), ["service", "log_date", "hour"])
+    entries = strict_entries(lines).withColumn("hour", hour)
+    return count_once(entries, ["service", "log_date", "hour"])
 
 
 def forecast_day(history: DataFrame, day: Column) -> DataFrame:

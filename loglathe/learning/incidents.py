@@ -59,22 +59,15 @@ def score_minutes(model: PipelineModel, features: DataFrame) -> DataFrame:
     return features.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept)))))
 
 
-def incident_minute_classifier(lines: DataFrame, incidents: DataFrame, model_path: str) -> Evaluation:
+def incident_minute_classifier(
+    lines: DataFrame, incidents: DataFrame, model_path: str
+) -> Evaluation:
     """Train on all but the last two days, store the model, and score those days' minutes.
 
     Only closed tickets are labels. If the training days lack either label there is nothing to
     learn, and every minute gets the same score.
     """
-    days = date_range(lines)
-    features = materialize(minute_features(lines), "features")
-    start_ms = F.col("minute") * MINUTE_MS
-    moments = features.withColumns({"ts_ms": start_ms, "log_date": ms_to_date(start_ms)})
-    covered = join_incidents(moments, incidents.where(F.col("ended_at").isNotNull()), days)
-    labels = covered.select("service", "minute", F.lit(1.0).alias("label")).distinct()
-    examples = features.join(labels, ["service", "minute"], "left").fillna(0.0, ["label"])
-    is_test = ms_to_date(start_ms) > F.date_sub(days.last_day, TEST_DAYS)
-    examples = materialize(examples.withColumn("is_test", is_test), "examples")
-
+    examples = materialize(_examples(lines, incidents), "examples")
     present = {tuple(row) for row in examples.select("is_test", "label").distinct().collect()}
     tests = examples.where("is_test")
     if {(False, 0.0), (False, 1.0)} <= present:
@@ -106,6 +99,21 @@ def run_incident_minute_classifier(
     return outcome.report(f"{work_dir}/metrics")
 
 
+def _examples(lines: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The `minute_features` with a `label` of 0 or 1, and `is_test`."""
+    days, start_ms = date_range(lines), F.col("minute") * MINUTE_MS
+    features = minute_features(lines)
+    moments = features.withColumns({"ts_ms": start_ms, "log_date": ms_to_date(start_ms)})
+    closed = incidents.where(F.col("ended_at").isNotNull())
+    labelled = join_incidents(moments, closed, days, "left").select(
+        *features.columns,
+        F.col("incident_id").isNotNull().cast("double").alias("label"),
+        (F.col("log_date") > F.date_sub(days.last_day, TEST_DAYS)).alias("is_test"),
+    )
+    # Overlapping tickets would otherwise count a minute twice.
+    return labelled.distinct()
+
+
 def _train(examples: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     regression = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)

@@ -19,7 +19,7 @@ from loglathe.sources.tables import read_log_lines
 
 
 class LevelModel(NamedTuple):
-    """A model that adds `predicted_level` to any table with a `message`, and the best blind guess."""
+    """A model that adds `predicted_level` to a table with a `message`, and the best blind guess."""
 
     model: PipelineModel
     commonest_level: str

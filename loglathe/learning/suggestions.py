@@ -14,12 +14,16 @@ from loglathe.plans.diagnostics.incidents import join_incidents
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines, read_table
 
-# Three words or numbers in a row. They hold nothing that a regex would have to escape.
-_PHRASE = r"\b(?=((?:[A-Za-z]++|0)(?:[ =/](?:[A-Za-z]++|0)){2})\b)"
+# Phrases are made of words and of numbers, written as 0. Nothing in them needs escaping.
+_TERM = r"(?:[A-Za-z]++|0)\b"
+PHRASE_LENGTHS = (2, 3)
 
+# A phrase must be this much more common in incidents, and that by this many standard errors.
 MIN_LIFT = 2.0
 MIN_Z_SCORE = 4.0
+# Saved patterns must miss this many of its entries in incidents, and this share of them.
 MIN_MISSED = 5
+MIN_MISSED_SHARE = 0.2
 
 
 def suggest_search_patterns(
@@ -27,24 +31,31 @@ def suggest_search_patterns(
 ) -> DataFrame:
     """The `k` best new regexes: `place, regex, n_in_incidents, n_missed, n_elsewhere, lift`.
 
-    A candidate is a phrase of three words with its numbers left open. `lift` is how many times
-    more often it shows during closed incidents than its services' other entries do. `n_missed`
-    counts its entries in incidents that no saved pattern finds. Each wording votes for its most
-    telling phrase, so one statement does not fill the list with its own fragments.
+    A candidate is a phrase of two or three words with its numbers left open. `lift` is how many
+    times more often it shows during closed incidents than its services' entries do in general.
+    `n_missed` counts its entries in incidents that no saved pattern finds. Each wording votes
+    for its most telling phrase, and a phrase needs the votes of most of its missed entries, so
+    one statement does not fill the list with its own fragments.
     """
-    uses = _wordings(lines, incidents, patterns).withColumn("phrase", F.explode("phrases"))
+    uses = _wordings(lines, incidents, patterns).withColumn("phrase", F.explode(_phrases()))
     n_in, expected = F.col("n_in_incidents"), F.col("expected")
     telling = (
         uses.groupBy("phrase")
         .agg(*(F.sum(name).alias(name) for name in ("n", "n_in_incidents", "n_missed", "expected")))
-        .where(F.col("n_missed") >= MIN_MISSED)
+        .where(F.col("n_missed") >= F.greatest(F.lit(MIN_MISSED), n_in * MIN_MISSED_SHARE))
         .withColumn("lift", F.try_divide(n_in, expected))
         .withColumn("z_score", F.try_divide(n_in - expected, F.sqrt(expected)))
         .where((F.col("lift") >= MIN_LIFT) & (F.col("z_score") >= MIN_Z_SCORE))
     )
     best_first = [F.desc(F.col("z_score").cast("float")), F.desc(F.length("phrase")), "phrase"]
-    ballots = attach(uses.select("phrases", "phrase"), telling, ["phrase"], "inner")
-    winners = top_per_group(ballots, ["phrases"], best_first, 1).drop("phrases").distinct()
+    voters = uses.select("service", "wording", "phrase", F.col("n_missed").alias("votes"))
+    ballots = attach(voters, telling, ["phrase"], "inner")
+    winners = (
+        top_per_group(ballots, ["service", "wording"], best_first, 1)
+        .groupBy(telling.columns)
+        .agg(F.sum("votes").alias("votes"))
+        .where(2 * F.col("votes") > F.col("n_missed"))
+    )
     regex = F.concat(F.lit(r"\b"), F.replace("phrase", F.lit("0"), F.lit(r"\d+")), F.lit(r"\b"))
     return top_per_group(winners, [], best_first, k).select(
         "place",
@@ -66,19 +77,26 @@ def run_suggest_search_patterns(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _wordings(lines: DataFrame, incidents: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Entries per service and set of phrases, with the number `expected` in incidents by chance."""
+    """Entries per service and wording, with the number `expected` in incidents by chance."""
     closed = incidents.where(F.col("ended_at").isNotNull())
     entries = join_incidents(strict_entries(lines), closed, date_range(lines), "left")
     numbers_as_zero = F.regexp_replace("message", r"\b\d++\b", "0")
-    phrases = F.array_distinct(F.regexp_extract_all(numbers_as_zero, F.lit(_PHRASE), 1))
+    stretches = F.regexp_extract_all(numbers_as_zero, F.lit(rf"\b{_TERM}(?:[ =/]{_TERM})++"), 0)
     in_incident = F.col("incident_id").isNotNull()
     subsets = {"n_in_incidents": in_incident, "n_missed": in_incident & ~_is_watched(patterns)}
-    phrased = entries.withColumn("phrases", phrases)
-    counts = materialize(count_once(phrased, ["service", "phrases"], subsets), "wordings")
+    worded = entries.withColumn("wording", F.array_join(stretches, ","))
+    counts = materialize(count_once(worded, ["service", "wording"], subsets), "wordings")
     rates = counts.groupBy("service").agg((F.sum("n_in_incidents") / F.sum("n")).alias("rate"))
     return attach(counts, rates, ["service"]).withColumn("expected", F.col("n") * F.col("rate"))
 
 
+def _phrases() -> Column:
+    """The distinct phrases of the column `wording`, overlapping ones included."""
+    regexes = (rf"\b(?=({_TERM}(?:[ =/]{_TERM}){{{length - 1}}}))" for length in PHRASE_LENGTHS)
+    found = (F.regexp_extract_all("wording", F.lit(regex), 1) for regex in regexes)
+    return F.array_distinct(F.concat(*found))
+
+
 def _is_watched(patterns: DataFrame) -> Column:
     """Whether a saved pattern finds the message. One that finds even the empty text is no watch."""
     finds = (

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.operators.aggregates import count_by
-from loglathe.operators.columns import with_computed
 from loglathe.operators.deliveries import LINE_KEY, once
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.joins import attach
@@ -32,73 +31,60 @@ MIN_STATEMENT_SHARE = 0.001
 _FAMILY = ["source", "first_word"]
 
 
-def learn_fixed_words(lines: DataFrame) -> DataFrame:
-    """`source, first_word, fixed`: per family of messages, the fixed words at each position."""
-    entries = _split(once(strict_entries(lines), "logger", "message"))
-    placed = entries.select(*_FAMILY, F.posexplode("words").alias("position", "word"))
-    counts = materialize(count_by(placed, *_FAMILY, "position", "word"), "word-counts")
+def distinct_messages(lines: DataFrame) -> DataFrame:
+    """Each entry's `message` with its family: `source`, the logger's class, and `first_word`."""
+    source = F.substring_index("logger", ".", -1).alias("source")
+    entries = once(strict_entries(lines), source, "message")
+    return entries.withColumn("first_word", F.split("message", SEPARATOR, 2)[0])
 
+
+def learn_fixed_words(messages: DataFrame) -> DataFrame:
+    """`source, first_word, fixed`: a family's fixed words by position, up to the last of them."""
     n, place = F.col("n"), [*_FAMILY, "position"]
-    starts = counts.where(F.col("position") == 0)
-    source_sizes = starts.groupBy("source").agg(F.sum(n).alias("total"))
-    is_statement = (n >= MIN_ENTRIES) & (n >= F.col("total") * MIN_STATEMENT_SHARE)
-    families = attach(starts, source_sizes, ["source"]).where(is_statement).select(_FAMILY)
-    counts = attach(counts, materialize(families, "families"), _FAMILY, "left_semi")
+    members = attach(messages, materialize(_families(messages), "families"), _FAMILY, "left_semi")
+    each_word = F.posexplode(F.split("message", SEPARATOR)).alias("position", "word")
+    counts = count_by(members.select(*_FAMILY, each_word), *place, "word")
 
     totals = counts.groupBy(place).agg(F.sum(n).alias("total"))
     leaders = attach(top_per_group(counts, place, [n.desc(), "word"], MAX_CHOICES), totals, place)
-    is_common = (n >= MIN_ENTRIES) & (n >= F.col("total") * MIN_WORD_SHARE)
-    is_fixed = F.sum(F.when(is_common, n / F.col("total"))) >= MIN_COVERAGE
-    choices = F.when(is_fixed, F.collect_list(F.when(is_common, F.col("word"))))
-    return (
-        leaders.groupBy(place)
-        .agg(F.coalesce(choices, F.array()).alias("choices"))
-        .groupBy(_FAMILY)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "choices")))["choices"].alias("fixed"))
+    positions = (
+        leaders.where((n >= MIN_ENTRIES) & (n >= F.col("total") * MIN_WORD_SHARE))
+        .groupBy(*place, "total")
+        .agg(F.sum(n).alias("n"), F.sort_array(F.collect_list("word")).alias("choices"))
+        .where(n >= F.col("total") * MIN_COVERAGE)
+    )
+    families = positions.groupBy(_FAMILY).agg(
+        F.map_from_entries(F.collect_list(F.struct("position", "choices"))).alias("choices"),
+        F.sequence(F.lit(0), F.max("position")).alias("positions"),
     )
+    fixed = F.transform("positions", lambda position: F.col("choices")[position])
+    return families.select(*_FAMILY, fixed.alias("fixed"))
 
 
-def assign_templates(lines: DataFrame, fixed_words: DataFrame) -> DataFrame:
-    """`file_id, line_no, template_id, template, parameters` for every entry.
+def assign_templates(messages: DataFrame, fixed_words: DataFrame) -> DataFrame:
+    """`file_id, line_no, template_id, template, parameters` for all `distinct_messages`.
 
-    Neighbouring variable words form one slot, and putting the `parameters` into the slots gives
-    the message back. A message of no known family is a single slot.
+    Putting the `parameters` into the slots gives the message back. Whatever follows a family's
+    last fixed word is one slot, and so is a whole message of no known family.
     """
-    entries = _split(once(strict_entries(lines), "logger", "message"))
-    known = attach(entries, fixed_words, _FAMILY)
-    varies = F.transform(
-        "words", lambda word, at: ~F.coalesce(F.array_contains(F.get("fixed", at), word), F.lit(False))
-    )
-    separators = F.regexp_extract_all("message", F.lit(SEPARATOR), 0)
-    marked = with_computed(with_computed(known, "varies", varies), "separators", separators)
-
-    def is_slot_edge(at: Column, towards: int) -> Column:
-        return F.get("varies", at) & ~F.coalesce(F.get("varies", at + towards), F.lit(False))
+    known = attach(messages, fixed_words, _FAMILY)
+    n_words = F.coalesce(F.array_size("fixed"), F.lit(0)) + 1
+    words = F.split("message", F.lit(SEPARATOR), n_words).alias("words")
+    gaps = F.array_prepend(F.regexp_extract_all("message", F.lit(SEPARATOR), 0), "").alias("gaps")
+    split = known.select(*LINE_KEY, "fixed", F.inline(F.array(F.struct(words, gaps))))
 
-    def then_separator(text: Column, at: Column) -> Column:
-        return F.concat_ws("", text, F.get("separators", at))
+    def is_fixed(word: Column, at: Column) -> Column:
+        return F.coalesce(F.array_contains(F.get("fixed", at), word), F.lit(False))
 
     def shown(word: Column, at: Column) -> Column:
-        return F.when(~F.get("varies", at), then_separator(word, at)).when(
-            is_slot_edge(at, +1), then_separator(F.lit(SLOT), at)
-        )
+        return F.concat(F.get("gaps", at), F.when(is_fixed(word, at), word).otherwise(SLOT))
 
-    def slot_text(first: Column, last: Column) -> Column:
-        def piece(at: Column) -> Column:
-            word = F.get("words", at)
-            return F.when(at < last, then_separator(word, at)).otherwise(word)
-
-        return F.array_join(F.transform(F.sequence(first, last), piece), "")
-
-    positions = F.sequence(F.lit(0), F.size("words") - 1)
-    firsts = F.filter(positions, lambda at: is_slot_edge(at, -1))
-    lasts = F.filter(positions, lambda at: is_slot_edge(at, +1))
-    templated = with_computed(marked, "template", F.array_join(F.transform("words", shown), ""))
+    templated = split.withColumn("template", F.array_join(F.transform("words", shown), ""))
     return templated.select(
         *LINE_KEY,
         F.xxhash64("template").alias("template_id"),
         "template",
-        F.zip_with(firsts, lasts, slot_text).alias("parameters"),
+        F.filter("words", lambda word, at: ~is_fixed(word, at)).alias("parameters"),
     )
 
 
@@ -107,12 +93,14 @@ def run_learned_message_templates(
 ) -> DataFrame:
     """Learn and store the fixed wording, and give every entry its template and parameters."""
     work_dir = work_dir or scratch_folder(spark, "templates")
-    lines = read_log_lines(spark, data_dir)
-    return assign_templates(lines, save(learn_fixed_words(lines), f"{work_dir}/fixed_words"))
+    messages = materialize(distinct_messages(read_log_lines(spark, data_dir)), "messages")
+    return assign_templates(messages, save(learn_fixed_words(messages), f"{work_dir}/fixed_words"))
 
 
-def _split(entries: DataFrame) -> DataFrame:
-    """Add the `words` of the message, its `first_word`, and `source`, the logger's class."""
-    return with_computed(entries, "words", F.split("message", SEPARATOR)).withColumns(
-        {"source": F.substring_index("logger", ".", -1), "first_word": F.get("words", 0)}
-    )
+def _families(messages: DataFrame) -> DataFrame:
+    """The first words that are common enough within their class to start a statement."""
+    n = F.col("n")
+    starts = count_by(messages, *_FAMILY)
+    class_sizes = starts.groupBy("source").agg(F.sum(n).alias("total"))
+    is_statement = (n >= MIN_ENTRIES) & (n >= F.col("total") * MIN_STATEMENT_SHARE)
+    return attach(starts, class_sizes, ["source"]).where(is_statement).select(_FAMILY)

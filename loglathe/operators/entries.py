@@ -103,5 +103,9 @@ def _parse_timed(lines: DataFrame, levels: Sequence[str], pattern: str | None) -
         spans = spans.where(has_match(message, pattern))
     heads = with_computed(spans, "_head", grammar.timed_head(span, levels))
     return heads.withColumns(
-        {"time_text": grammar.head_time(head), "level": grammar.head_level(head), "message": message}
+        {
+            "time_text": grammar.head_time(head),
+            "level": grammar.head_level(head),
+            "message": message,
+        }
     ).drop("_span", "_head")

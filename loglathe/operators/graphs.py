@@ -6,7 +6,6 @@ one iteration at most. No node's neighbours are ever gathered in a list.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,6 +16,8 @@ from loglathe.operators.joins import attach
 from loglathe.sources.folders import materialize
 
 EDGES_PER_BLOCK = 500_000
+# The jumps of one iteration share a single shuffle of all pointers.
+JUMPS_PER_ITERATION = 3
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -43,31 +44,28 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     """`node, root, depth` for those of the rows `node, parent` whose ancestors end in a root.
 
     A root has a null parent, and every other parent must be a node. Nodes in or below a loop
-    have no root and no row. Each iteration doubles the distance that a node has looked up, and
-    only nodes that are still looking take part.
+    have no root and no row. This is pointer jumping: each iteration multiplies the distance that
+    a node has looked up, and only nodes that are still looking take part. `nodes` is read
+    several times, so it should be a stored table.
     """
     is_root = F.col("parent").isNull()
-    step = nodes.select(
+    pointers = nodes.select(
         "node",
         F.coalesce("parent", "node").alias("root"),
         (~is_root).cast("bigint").alias("depth"),
         is_root.alias("arrived"),
     )
-    arrived = []
+    arrived, looking = pointers.where("arrived"), pointers.where(~F.col("arrived"))
     while True:
-        step = materialize(step, "ancestors")
-        n_arrived, n_looking = step.agg(F.count_if("arrived"), F.count("*")).first()
-        known = reduce(DataFrame.union, [step, *arrived])
-        arrived.append(step.where("arrived"))
+        pointers = arrived.union(looking)
+        for _ in range(JUMPS_PER_ITERATION):
+            looking = _jump(looking, pointers)
+        jumped = materialize(looking, "ancestors")
+        arrived, looking = arrived.union(jumped.where("arrived")), jumped.where(~F.col("arrived"))
         # The shallowest node that has a root always arrives next, so no arrival means only loops.
-        if n_arrived in (0, n_looking):
-            return reduce(DataFrame.union, arrived).drop("arrived")
-        further = known.select(F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("up"))
-        step = (
-            step.where(~F.col("arrived"))
-            .join(further, "root")
-            .select("node", "up.root", (F.col("depth") + F.col("up.depth")).alias("depth"), "up.arrived")
-        )
+        n_arrived, n_jumped = jumped.agg(F.count_if("arrived"), F.count("*")).first()
+        if n_arrived in (0, n_jumped):
+            return arrived.drop("arrived")
 
 
 def pagerank(
@@ -90,8 +88,8 @@ def pagerank(
 
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    shares = attach(edges, out_weights, ["source"]).select("source", F.col("target").alias("node"), share)
-    shares = materialize(shares, "shares")
+    weighed = attach(edges, out_weights, ["source"]).withColumnRenamed("target", "node")
+    shares = materialize(weighed.select("source", "node", share), "shares")
     is_inner = block_of("source") == block_of("node")
     nodes = shares.select(F.explode(F.array("source", "node")).alias("node")).distinct()
     scores = jumps = nodes.withColumn("score", F.lit(1.0))
@@ -100,7 +98,8 @@ def pagerank(
         return _solve_block(block, tolerance * 1e-3)
 
     while True:
-        senders = attach(shares.where(~is_inner), scores.withColumnRenamed("node", "source"), ["source"])
+        source_scores = scores.withColumnRenamed("node", "source")
+        senders = attach(shares.where(~is_inner), source_scores, ["source"])
         flows = senders.select("node", F.col("share") * F.col("score"))
         inflow = jumps.union(flows).groupBy("node").agg(F.sum("score").alias("inflow"))
         blocks = inflow.unionByName(shares.where(is_inner), allowMissingColumns=True)
@@ -112,6 +111,14 @@ def pagerank(
             return scores.withColumn("score", F.col("score") / F.lit(total).cast("double"))
 
 
+def _jump(looking: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move each node's pointer on to where the node that it points at is pointing."""
+    onward = F.struct("root", "depth", "arrived").alias("onward")
+    followed = looking.join(pointers.select(F.col("node").alias("root"), onward), "root")
+    depth = (F.col("depth") + F.col("onward.depth")).alias("depth")
+    return followed.select("node", "onward.root", depth, "onward.arrived")
+
+
 def _blocks(batches: Iterator[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
     """Regroup batches into blocks of at most `n_rows` rows."""
     pending = []

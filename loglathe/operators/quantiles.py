@@ -1,57 +1,60 @@
-"""Exact quantiles of whole numbers, without sorting or collecting any group."""
+"""Exact quantiles of a whole-number value of lines, without sorting or collecting any group.
+
+A coarse histogram locates the bin of each quantile, and a histogram of that bin alone then
+locates the value. The size of both depends on the range of the values, not on the number of
+lines. Repeated lines count once.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import floor_div, whole_div
+from loglathe.operators.deliveries import count_once
 from loglathe.operators.joins import attach
+from loglathe.sources.folders import materialize
+
+BIN_WIDTH = 512
 
-BIN_WIDTH = 1_024
+
+def coarse_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, subsets: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """A stored table of `n`, and any `subsets`, per group and `bin`. A null value has no bin."""
+    return materialize(count_once(_binned(rows, value), [*keys, "bin"], subsets), "histogram")
 
 
 def exact_quantiles(
     rows: DataFrame,
+    histogram: DataFrame,
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    bin_width: int = BIN_WIDTH,
 ) -> DataFrame:
-    """Per group, the smallest values that the named `percents` of its rows do not exceed.
-
-    A coarse histogram locates the bin of each quantile, and a histogram of that bin alone then
-    locates the value. Both are combined before their shuffle, and their size depends on the
-    range of the values, not on the number of rows. Values must not be null.
-    `rows` is read twice, so it should be a stored table.
-    """
-    binned = rows.select(*keys, value, floor_div(F.col(value), bin_width).alias("_bin"))
-    coarse = binned.groupBy(*keys, "_bin").agg(F.count("*").alias("_count"))
+    """Per group, the smallest values that the named `percents` of its values do not exceed."""
     wanted = (
-        coarse.withColumn("_total", F.sum("_count").over(Window.partitionBy(*keys)))
-        .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("_rank", whole_div(F.col("_total") * F.col("_percent") + 99, 100))
+        histogram.where(F.col("bin").isNotNull())
+        .withColumn("total", F.sum("n").over(Window.partitionBy(*keys)))
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("rank", whole_div(F.col("total") * F.col("percent") + 99, 100))
     )
-    bins = _holding_rank(wanted, keys, "_bin").select(*keys, "_bin", "_percent", "_rank")
-    fine = (
-        attach(binned, bins, [*keys, "_bin"], "inner")
-        .groupBy(*keys, "_percent", "_rank", value)
-        .agg(F.count("*").alias("_count"))
-    )
-    return (
-        _holding_rank(fine, keys, value)
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
+    bins = _holding_rank(wanted, keys, "bin").select(*keys, "bin", "percent", "rank")
+    in_bins = attach(_binned(rows, value), materialize(bins, "bins"), [*keys, "bin"], "inner")
+    fine = count_once(in_bins, [*keys, "percent", "rank", value])
+    columns = (
+        F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
     )
+    return _holding_rank(fine, keys, value).groupBy(*keys).agg(*columns)
+
+
+def _binned(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("bin", floor_div(F.col(value), BIN_WIDTH))
 
 
 def _holding_rank(histogram: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The bar of each histogram that holds `_rank`, with `_rank` made relative to that bar."""
-    through = F.sum("_count").over(Window.partitionBy(*keys, "_percent").orderBy(order))
-    relative = histogram.withColumn("_rank", F.col("_rank") - through + F.col("_count"))
-    return relative.where(F.col("_rank").between(1, F.col("_count")))
+    """The bar of each histogram that holds `rank`, with `rank` made relative to that bar."""
+    through = F.sum("n").over(Window.partitionBy(*keys, "percent").orderBy(order))
+    relative = histogram.withColumn("rank", F.col("rank") - through + F.col("n"))
+    return relative.where(F.col("rank").between(1, F.col("n")))

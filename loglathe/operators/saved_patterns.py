@@ -44,7 +44,7 @@ def with_each_matching_pattern(entries: DataFrame, patterns: Mapping[int, str])
         for regex, ids in ids_by_regex.items()
     ] or [nobody]
     passes = (
-        entries.withColumn("pattern_id", F.explode(F.concat(*hits[start : start + REGEXES_PER_PASS])))
-        for start in range(0, len(hits), REGEXES_PER_PASS)
+        entries.withColumn("pattern_id", F.explode(F.concat(*hits[at : at + REGEXES_PER_PASS])))
+        for at in range(0, len(hits), REGEXES_PER_PASS)
     )
     return reduce(DataFrame.union, passes)

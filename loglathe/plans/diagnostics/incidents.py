@@ -1,13 +1,17 @@
-"""What a service logged while one of its incident tickets was open."""
+"""Incident tickets beside the logs: what was logged during them, and what they leave out."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.clock import ms_to_timestamp
+from loglathe.functions.clock import ms_to_timestamp, timestamp_to_ms
 from loglathe.functions.patterns import DEFAULT_PATTERN, has_match
 from loglathe.operators.aggregates import DateRange, date_range
+from loglathe.operators.columns import with_computed
 from loglathe.operators.deliveries import count_once
 from loglathe.operators.entries import strict_entries
+from loglathe.plans.timeseries.errors import error_spikes
 from loglathe.sources.tables import read_log_lines, read_table
 
 
@@ -28,14 +32,14 @@ def join_incidents(
         F.col("service").alias("_service"),
         F.explode(F.sequence(first, last)).alias("_day"),
     )
-    ts = ms_to_timestamp(F.col("ts_ms"))
+    timed, ts = with_computed(rows, "_ts", ms_to_timestamp(F.col("ts_ms"))), F.col("_ts")
     covers = [
         F.col("service") == F.col("_service"),
         F.col("log_date") == F.col("_day"),
         F.col("started_at") <= ts,
         F.col("ended_at").isNull() | (ts < F.col("ended_at")),
     ]
-    return rows.join(tickets, covers, how).drop("started_at", "ended_at", "_service", "_day")
+    return timed.join(tickets, covers, how).select(*rows.columns, "incident_id")
 
 
 def incident_impact(
@@ -62,7 +66,26 @@ def incident_impact(
     return every_incident.fillna(0, ["n", *subsets, "n_hosts"])
 
 
+def unticketed_spikes(
+    lines: DataFrame, incidents: DataFrame, margin: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """The `error_spikes` that no closed ticket of their service covers, give or take `margin`."""
+    tickets = incidents.where(F.col("ended_at").isNotNull()).withColumns(
+        {"started_at": F.col("started_at") - margin, "ended_at": F.col("ended_at") + margin}
+    )
+    spikes, start = error_spikes(lines), F.col("minute_start")
+    moments = spikes.withColumns({"ts_ms": timestamp_to_ms(start), "log_date": start.cast("date")})
+    joined = join_incidents(moments, tickets, date_range(lines), "left")
+    return joined.where(F.col("incident_id").isNull()).select(spikes.columns)
+
+
 def run_incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incident ticket, what the affected service logged while it lasted."""
     incidents = read_table(spark, data_dir, "incidents")
     return incident_impact(read_log_lines(spark, data_dir), incidents)
+
+
+def run_unticketed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error spikes for which nobody filed a ticket."""
+    incidents = read_table(spark, data_dir, "incidents")
+    return unticketed_spikes(read_log_lines(spark, data_dir), incidents)

@@ -32,7 +32,7 @@ def logger_tree_counts(lines: DataFrame) -> DataFrame:
         .groupBy("prefix", "depth")
         .agg(
             F.sum("n").alias("n"),
-            F.sum(F.when(F.col("prefix") == F.col("logger"), F.col("n")).otherwise(0)).alias("n_own"),
+            F.sum(F.when(F.col("depth") == n_parts, F.col("n")).otherwise(0)).alias("n_own"),
             *(F.sum(name).alias(name) for name in ("n_warn", "n_error", "n_bytes")),
         )
     )
@@ -69,7 +69,8 @@ def frequent_logger_sets(lines: DataFrame, one_in: int = 1000, min_baskets: int
     """
     problems = strict_entries(lines.where(F.col("host").isNotNull()), ["WARN", "ERROR"])
     minutes = with_period(problems, "minute", MINUTE_MS).groupBy("host", "minute")
-    baskets = materialize(minutes.agg(F.collect_set("logger").alias("items")).select("items"), "baskets")
+    contents = minutes.agg(F.collect_set("logger").alias("items")).select("items")
+    baskets = materialize(contents, "baskets")
     is_shared = F.size("items") >= 2
     n_all, n_shared = baskets.agg(F.count("*"), F.count_if(is_shared)).first()
 

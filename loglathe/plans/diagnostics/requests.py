@@ -12,7 +12,7 @@ from loglathe.operators.deliveries import LINE_KEY
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.graphs import find_roots, pagerank
 from loglathe.operators.joins import attach
-from loglathe.operators.quantiles import exact_quantiles
+from loglathe.operators.quantiles import coarse_histogram, exact_quantiles
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
 
@@ -63,18 +63,14 @@ def request_latency(lines: DataFrame) -> DataFrame:
     )
     elapsed = F.col("end.ts_ms") - F.col("begin.ts_ms")
     latency = F.when(elapsed >= 0, elapsed).alias("latency")
-    requests = materialize(
-        paired.select("begin.service", "begin.route", latency, "end.failed"), "requests"
-    )
+    requests = materialize(paired.select("begin.*", latency, "end.failed"), "requests")
 
     keys, finished = ["service", "route"], F.col("latency").isNotNull()
-    totals = requests.groupBy(keys).agg(
-        F.count("*").alias("n"),
-        F.count_if(~finished).alias("n_unfinished"),
-        F.count_if(finished & F.col("failed")).alias("n_failed"),
-    )
-    percents = {"p50_ms": 50, "p99_ms": 99}
-    return attach(totals, exact_quantiles(requests.where(finished), keys, "latency", percents), keys)
+    subsets = {"n_unfinished": ~finished, "n_failed": finished & F.col("failed")}
+    histogram = coarse_histogram(requests, keys, "latency", subsets)
+    totals = histogram.groupBy(keys).agg(*(F.sum(name).alias(name) for name in ("n", *subsets)))
+    quantiles = exact_quantiles(requests, histogram, keys, "latency", {"p50_ms": 50, "p99_ms": 99})
+    return attach(totals, quantiles, keys)
 
 
 def request_call_trees(lines: DataFrame) -> DataFrame:
@@ -85,8 +81,10 @@ def request_call_trees(lines: DataFrame) -> DataFrame:
     """
     parent = F.col("parent")
     begins = request_events(lines).where(parent.isNotNull())
-    firsts = begins.groupBy(F.col("request_id").alias("node"))
-    requests = materialize(firsts.agg(_first(F.lit(True), parent)["parent"].alias("parent")), "calls")
+    firsts = begins.groupBy(F.col("request_id").alias("node")).agg(
+        _first(F.col("is_begin"), parent)["parent"].alias("parent")
+    )
+    requests = materialize(firsts, "calls")
 
     parents = requests.where(F.col("node") != NO_PARENT).select(
         F.col("node").alias("parent"), F.lit(True).alias("known")
@@ -106,16 +104,40 @@ def request_call_trees(lines: DataFrame) -> DataFrame:
     )
 
 
-def failed_calls(lines: DataFrame) -> DataFrame:
-    """`source, target, weight`: how many requests from one host to another have failed."""
+def request_outcomes(lines: DataFrame) -> DataFrame:
+    """`request_id, parent, service, host, failed`. Any end with a 5xx status fails a request."""
     events = request_events(lines).where(F.col("parent").isNotNull() | _is_failure())
     outcomes = events.groupBy("request_id").agg(
-        _first(F.col("parent").isNotNull(), "parent", "host").alias("begin"),
-        F.bool_or(_is_failure()).alias("failed"),
+        _first(F.col("parent").isNotNull(), "parent", "service", "host").alias("begin"),
+        (F.count_if(_is_failure()) > 0).alias("failed"),
+    )
+    begun = outcomes.where(F.col("begin").isNotNull())
+    return begun.select("request_id", "begin.parent", "begin.service", "begin.host", "failed")
+
+
+def failure_origins(lines: DataFrame) -> DataFrame:
+    """`service, n_failed, n_own, n_inherited`: whose failures are its own doing.
+
+    A failed request has inherited its failure if a request that it made has failed too.
+    """
+    failed = materialize(request_outcomes(lines).where("failed"), "failures")
+    let_down = failed.where(F.col("parent") != NO_PARENT).select(
+        F.col("parent").alias("request_id"), F.lit(True).alias("inherited")
     )
-    placed = outcomes.select("request_id", "begin.parent", "begin.host", "failed")
-    requests = materialize(placed.where(F.col("host").isNotNull()), "requests")
+    return (
+        failed.join(let_down.distinct(), "request_id", "left")
+        .groupBy("service")
+        .agg(
+            F.count("*").alias("n_failed"),
+            F.count_if(F.col("inherited").isNull()).alias("n_own"),
+            F.count("inherited").alias("n_inherited"),
+        )
+    )
+
 
+def failed_calls(lines: DataFrame) -> DataFrame:
+    """`source, target, weight`: how many requests from one host to another have failed."""
+    requests = materialize(request_outcomes(lines).where(F.col("host").isNotNull()), "requests")
     callers = requests.select(F.col("request_id").alias("parent"), F.col("host").alias("source"))
     failures = requests.where("failed").groupBy("parent", F.col("host").alias("target")).count()
     return (
@@ -129,7 +151,9 @@ def failed_calls(lines: DataFrame) -> DataFrame:
 def host_blame_rank(lines: DataFrame) -> DataFrame:
     """`host, failed_calls, score`: PageRank along the failed calls from caller to callee."""
     calls = materialize(failed_calls(lines), "failed-calls")
-    received = calls.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("failed_calls"))
+    received = calls.groupBy(F.col("target").alias("node")).agg(
+        F.sum("weight").alias("failed_calls")
+    )
     ranked = pagerank(calls).join(received, "node", "left").fillna(0, ["failed_calls"])
     return ranked.select(F.col("node").alias("host"), "failed_calls", "score")
 
@@ -144,6 +168,11 @@ def run_request_call_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_call_trees(read_log_lines(spark, data_dir))
 
 
+def run_failure_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's failed requests, split into its own and those caused further down."""
+    return failure_origins(read_log_lines(spark, data_dir))
+
+
 def run_host_blame_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts ranked as likely origins of failures."""
     return host_blame_rank(read_log_lines(spark, data_dir))

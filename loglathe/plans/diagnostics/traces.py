@@ -28,7 +28,8 @@ def continuation_lines(lines: DataFrame) -> DataFrame:
     flagged = with_computed(lines, "is_entry", is_entry(F.col("line")))
     outline = once(flagged, "is_entry", F.when(~starts_record, F.col("line")).alias("line"))
     owner = {"entry_line_no": F.when(starts_record, F.col("line_no"))}
-    return carry_forward(outline, ["file_id"], "line_no", owner).where(~starts_record).drop("is_entry")
+    owned = carry_forward(outline, ["file_id"], "line_no", owner)
+    return owned.where(~starts_record).drop("is_entry")
 
 
 def multiline_records(lines: DataFrame, quarantine_path: str) -> DataFrame:

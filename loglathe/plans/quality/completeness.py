@@ -36,13 +36,13 @@ def file_completeness_audit(lines: DataFrame, notices: DataFrame) -> DataFrame:
         lambda i: F.struct(bounds[i].alias("first"), (bounds[i + 1] - 1).alias("last")),
     )
     gaps = F.filter(pairs, lambda gap: gap["first"] <= gap["last"])
-    no_lines = F.lit(0).cast("bigint")
+    sizes = F.transform(gaps, lambda gap: gap["last"] - gap["first"] + 1)
     return with_computed(files, "bounds", edges).select(
         "file_id",
         "expected",
         F.col("n").alias("received"),
         (F.col("n_rows") - F.col("n")).alias("resent"),
-        F.aggregate(gaps, no_lines, lambda n, gap: n + gap["last"] - gap["first"] + 1).alias("missing"),
+        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda n, size: n + size).alias("missing"),
         F.transform(gaps, lambda gap: F.concat_ws("-", gap["first"], gap["last"])).alias("gaps"),
     )
 

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.operators.deliveries import once
+from loglathe.operators.deliveries import count_once, once
+from loglathe.operators.entries import level_entries
 from loglathe.operators.joins import attach
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
@@ -32,18 +33,45 @@ def recopied_files(lines: DataFrame, line_digest: Column | None = None) -> DataF
         firsts = unsettled.groupBy(_LOOKS).agg(F.min("file_id").alias("original_id"))
         later = ~F.col("file_id").eqNullSafe(F.col("original_id"))
         suspects = materialize(attach(unsettled, firsts, _LOOKS).where(later), "suspects")
-        judged = materialize(suspects.join(_differing(lines, suspects), "file_id", "left"), "judged")
+        verdicts = suspects.join(_differing(lines, suspects), "file_id", "left")
+        judged = materialize(verdicts, "judged")
         copies.append(judged.where(F.col("differs").isNull()))
         unsettled = judged.where("differs").select("file_id", *_LOOKS)
         if unsettled.isEmpty():
             return reduce(DataFrame.union, copies).select("file_id", "original_id", "n_lines")
 
 
+def level_count_inflation(lines: DataFrame) -> DataFrame:
+    """`level, n_reported, n_resent, n_recopied, n_logged`: what the level count counts too often.
+
+    Of the reported messages, some are repeated deliveries and some are lines of recopied files.
+    The rest were really logged.
+    """
+    rows = {"n_rows": (F.sum, F.lit(1))}
+    per_file = count_once(level_entries(lines), ["file_id", "level"], folds=rows)
+    n, is_copy = F.col("n"), F.col("original_id").isNotNull()
+    return (
+        per_file.join(recopied_files(lines), "file_id", "left")
+        .groupBy("level")
+        .agg(
+            F.sum("n_rows").alias("n_reported"),
+            F.sum(F.col("n_rows") - n).alias("n_resent"),
+            F.sum(F.when(is_copy, n).otherwise(0)).alias("n_recopied"),
+            F.sum(F.when(is_copy, 0).otherwise(n)).alias("n_logged"),
+        )
+    )
+
+
 def run_recopied_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that are exact copies of another file."""
     return recopied_files(read_log_lines(spark, data_dir))
 
 
+def run_level_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much resent lines and recopied files inflate the count of each level."""
+    return level_count_inflation(read_log_lines(spark, data_dir))
+
+
 def _differing(lines: DataFrame, suspects: DataFrame) -> DataFrame:
     """The suspects that hold a line which their equally long original lacks."""
     originals = suspects.select(F.col("original_id").alias("file_id")).distinct()

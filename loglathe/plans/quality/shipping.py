@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import timestamp_to_ms
-from loglathe.operators.deliveries import LINE_KEY, once
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.joins import attach
-from loglathe.operators.quantiles import exact_quantiles
+from loglathe.operators.quantiles import coarse_histogram, exact_quantiles
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
 
@@ -18,19 +17,38 @@ def shipping_lag_by_host(lines: DataFrame) -> DataFrame:
     The quantiles are exact. `n_ahead` counts entries shipped before their own time, the sign of
     a clock that runs ahead. Entries without a host form one row.
     """
-    lag = (timestamp_to_ms(F.col("shipped_at")) - F.col("ts_ms")).alias("lag")
-    lags = materialize(once(strict_entries(lines), "host", lag).drop(*LINE_KEY), "lags")
-    totals = lags.groupBy("host").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("lag") < 0).alias("n_ahead"),
-        F.max("lag").alias("max_ms"),
-    )
-    quantiles = exact_quantiles(lags, ["host"], "lag", {"p50_ms": 50, "p99_ms": 99})
-    return attach(totals, quantiles, ["host"]).select(
-        "host", "n", "n_ahead", "p50_ms", "p99_ms", "max_ms"
-    )
+    lags = _lags(lines)
+    histogram = coarse_histogram(lags, ["host"], "lag", {"n_ahead": F.col("lag") < 0})
+    totals = histogram.groupBy("host").agg(F.sum("n").alias("n"), F.sum("n_ahead").alias("n_ahead"))
+    percents = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
+    return attach(totals, exact_quantiles(lags, histogram, ["host"], "lag", percents), ["host"])
+
+
+def host_clock_offsets(lines: DataFrame, min_entries: int = 20) -> DataFrame:
+    """`host, n, offset_ms`: by how much the clock of each host with enough entries runs ahead.
+
+    Stalls only ever add to the shipping lag, so a host's quickest tenth shows its plain transit
+    time minus its clock error. The typical host is taken to be on time.
+    """
+    lags = _lags(lines.where(F.col("host").isNotNull()))
+    histogram = coarse_histogram(lags, ["host"], "lag")
+    sizes = histogram.groupBy("host").agg(F.sum("n").alias("n")).where(F.col("n") >= min_entries)
+    quick = exact_quantiles(lags, histogram, ["host"], "lag", {"quick_ms": 10})
+    hosts = materialize(sizes.join(quick, "host"), "hosts")
+    typical_ms = hosts.select(F.median("quick_ms")).scalar()
+    return hosts.select("host", "n", (typical_ms - F.col("quick_ms")).alias("offset_ms"))
 
 
 def run_shipping_lag_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical, tail and worst shipping lag of each host."""
     return shipping_lag_by_host(read_log_lines(spark, data_dir))
+
+
+def run_host_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated error of each host's clock, which shifts its lines into the wrong intervals."""
+    return host_clock_offsets(read_log_lines(spark, data_dir))
+
+
+def _lags(lines: DataFrame) -> DataFrame:
+    lag = timestamp_to_ms(F.col("shipped_at")) - F.col("ts_ms")
+    return strict_entries(lines).withColumn("lag", lag)

@@ -91,6 +91,6 @@ def _scope(input_path: str) -> Column:
 
 
 def _confined(root: str, typed_path: str) -> str:
-    """A typed path as a plain, visible folder below `root`: no `..`, scheme or wildcard survives."""
+    """A typed path as a plain, visible folder below `root`, without `..`, scheme or wildcard."""
     names = filter(None, typed_path[:MAX_PATH_LENGTH].split("/"))
     return "/".join([root, *(re.sub(r"^[._]|[^A-Za-z0-9._-]", "-", name) for name in names)])

@@ -6,18 +6,17 @@ input leaves the old reports in place. Failures reach the caller as exceptions.
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.patterns import require_pattern
-from loglathe.operators.ordering import sort_by_keys
-from loglathe.plans.reports.standard import label_level_counts, rank_error_counts
+from loglathe.plans.reports.standard import label_level_counts, order_levels, rank_error_counts
 from loglathe.plans.reports.tally import INTERVAL_REPORTS, PATTERN_REPORTS, Report, tally
 from loglathe.sources.folders import passing_folder, require_apart, save, set_marker
+from loglathe.sources.parallel import side_by_side
 from loglathe.sources.text import read_bucket_counts, write_report
 
 log = logging.getLogger(__name__)
@@ -29,7 +28,6 @@ REPORT_SCHEMAS = {
     "longest_match": "level string, max_length bigint",
 }
 REPORTS_PER_PASS = 64
-CONCURRENT_WRITES = 8
 
 
 class UnreadableTimeError(ValueError):
@@ -83,17 +81,11 @@ def _write_in_one_pass(lines: DataFrame, jobs: Sequence[ReportJob], strict: bool
                 raise UnreadableTimeError(f"{job.report.name}: {n_lines} unreadable times")
             if n_lines:
                 log.warning("%s dropped %d lines for an unreadable time", job.report.name, n_lines)
-
-        def publish(number: int) -> None:
-            _publish(totals.where(F.col("report_no") == number), jobs[number])
-
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(publish), number)
-                for number in range(len(jobs))
-            ]
-        for write in writes:
-            write.result()
+        writes = (
+            partial(_publish, totals.where(F.col("report_no") == number), job)
+            for number, job in enumerate(jobs)
+        )
+        side_by_side(spark, *writes)
     return dropped
 
 
@@ -119,8 +111,7 @@ def _publish(totals: DataFrame, job: ReportJob) -> None:
         rows = present(counts, report.interval_s)
     else:
         value = "n" if report.name == "level_count" else "max_length"
-        # One row per level needs no range shuffle.
-        rows = sort_by_keys(totals.select("level", value).coalesce(1), "level")
+        rows = order_levels(totals.select("level", value))
     write_report(rows, job.output_path, job.single_file)
     if job.marker:
         set_marker(spark, f"{job.output_path}/{job.marker}")

@@ -7,6 +7,7 @@ from loglathe.operators.columns import with_interval_start
 from loglathe.operators.joins import attach
 from loglathe.operators.sequences import sum_before
 from loglathe.sources.folders import save, scratch_folder
+from loglathe.sources.parallel import side_by_side
 from loglathe.sources.tables import read_table
 from loglathe.sources.text import read_report, write_report
 
@@ -84,6 +85,9 @@ def _problem(kind: str) -> Column:
 def _publish(report: DataFrame, invalid: DataFrame, work_dir: str | None) -> DataFrame:
     spark = report.sparkSession
     work_dir = work_dir or scratch_folder(spark, "saved-counts")
-    save(invalid, f"{work_dir}/quarantine")
-    write_report(report, f"{work_dir}/output")
+    side_by_side(
+        spark,
+        lambda: write_report(report, f"{work_dir}/output"),
+        lambda: save(invalid, f"{work_dir}/quarantine"),
+    )
     return read_report(spark, f"{work_dir}/output", report.schema)

@@ -35,13 +35,13 @@ def error_intervals(
 
 def level_counts(lines: DataFrame) -> DataFrame:
     """`level, n`: all messages per level, with or without the pattern."""
-    return sort_by_keys(count_by(level_entries(lines), "level"), "level")
+    return order_levels(count_by(level_entries(lines), "level"))
 
 
 def longest_matching_message(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """`level, max_length`: the length of each level's longest message that holds the pattern."""
     entries = with_message_length(matching(level_entries(lines), pattern))
-    return sort_by_keys(max_length_by(entries, "level"), "level")
+    return order_levels(max_length_by(entries, "level"))
 
 
 def label_level_counts(counts: DataFrame, interval_s: int) -> DataFrame:
@@ -56,6 +56,11 @@ def rank_error_counts(counts: DataFrame, interval_s: int) -> DataFrame:
     return rank_by_count(with_interval_start(counts, interval_s)).select("n", "interval_start")
 
 
+def order_levels(totals: DataFrame) -> DataFrame:
+    """Order a table with one row per level, which is too small to be worth a range shuffle."""
+    return sort_by_keys(totals.coalesce(1), "level")
+
+
 def run_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching messages per 2-second interval and level."""
     return level_distribution(read_log_lines(spark, data_dir))

@@ -57,12 +57,12 @@ def tally(lines: DataFrame, reports: Sequence[Report]) -> DataFrame:
     entries = with_computed(counted, "head", timed_head).withColumns(
         {"time_text": grammar.head_time(head), "level": level}
     )
-    width_ms = F.lit([report.interval_s * clock.SECOND_MS for report in reports])[F.col("report_no")]
+    widths_ms = F.lit([report.interval_s * clock.SECOND_MS for report in reports])
     return (
         with_time_of_day(entries, "keep")
         .groupBy(
             "report_no",
-            clock.whole_div(F.col("ms"), width_ms).alias("bucket"),
+            clock.whole_div(F.col("ms"), widths_ms[F.col("report_no")]).alias("bucket"),
             "level",
             (head.isNotNull() & F.col("ms").isNull()).alias("bad_time"),
         )
@@ -79,7 +79,9 @@ def _spans(lines: DataFrame, reports: Sequence[Report]) -> DataFrame:
         _UNTIMED: grammar.untimed_span(line),
     }
     needed = sorted({_GRAMMARS[report.name] for report in reports})
-    readings = [F.struct(F.lit(kind).alias("grammar"), spans[kind].alias("span")) for kind in needed]
+    readings = [
+        F.struct(F.lit(kind).alias("grammar"), spans[kind].alias("span")) for kind in needed
+    ]
     return (
         lines.select("*", F.inline(F.array(*readings)))
         .where(F.col("span") != "")

@@ -8,6 +8,7 @@ from loglathe.functions.patterns import DEFAULT_PATTERN, require_pattern
 from loglathe.operators.columns import with_message_length
 from loglathe.operators.deliveries import LINE_KEY, once
 from loglathe.operators.entries import error_entries, level_entries, matching
+from loglathe.operators.joins import attach
 from loglathe.operators.saved_patterns import usable_patterns, with_each_matching_pattern
 from loglathe.sources.folders import materialize, scratch_folder
 from loglathe.sources.small import small_table
@@ -44,7 +45,8 @@ def error_context_lines(
         .groupBy("file_id", F.try_add("line_no", offset).alias("line_no"))
         .agg(F.min(F.abs(offset)).alias("distance"))
     )
-    return once(lines.join(materialize(wanted, "context"), list(LINE_KEY)), "distance", "line")
+    context = attach(lines, materialize(wanted, "context"), LINE_KEY, "inner")
+    return once(context, "distance", "line")
 
 
 def multi_pattern_counts(

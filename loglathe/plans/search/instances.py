@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import ms_to_timestamp
-from loglathe.functions.patterns import DEFAULT_PATTERN, instances
+from loglathe.functions.patterns import DEFAULT_PATTERN, between_instances, instances
 from loglathe.functions.text import utf16_length
 from loglathe.operators.columns import with_computed
 from loglathe.operators.deliveries import LINE_KEY, once
@@ -29,7 +29,8 @@ def pattern_instances(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataF
     message = F.col("message")
     hits = matching(level_entries(lines), pattern).select(*LINE_KEY, "level", "message")
     pieces = F.arrays_zip(
-        F.split(message, pattern).alias("before"), instances(message, pattern).alias("instance")
+        between_instances(message, pattern).alias("before"),
+        instances(message, pattern).alias("instance"),
     )
     length = utf16_length(F.col("piece.instance"))
     in_message = Window.partitionBy(*LINE_KEY).orderBy("index")

@@ -52,16 +52,15 @@ def approx_frequent_instances(
     """`level, instance, n_estimate, total` for the instances that dominate a level.
 
     Every instance with at least one in `one_in` occurrences appears, and none with less than
-    half that share. The frequent-items sketch is off by under 3.5 / 20 of that share, so
+    half that share. The frequent-items sketch is off by less than a fifth of that share, so
     cutting at three quarters of it separates the two for certain.
     """
     found = with_each_instance(level_entries(lines), pattern)
-    sketch = F.call_function("approx_top_k", F.col("instance"), F.lit(2 * one_in), F.lit(20 * one_in))
+    n_reported, n_tracked = F.lit(2 * one_in), F.lit(20 * one_in)
+    sketch = F.call_function("approx_top_k", F.col("instance"), n_reported, n_tracked)
     per_level = found.groupBy("level").agg(F.count("*").alias("total"), sketch.alias("top"))
-    return (
-        per_level.select("level", F.inline("top").alias("instance", "n_estimate"), "total")
-        .where(F.col("n_estimate") * one_in * 4 >= F.col("total") * 3)
-    )
+    estimates = per_level.select("level", F.inline("top").alias("instance", "n_estimate"), "total")
+    return estimates.where(F.col("n_estimate") * one_in * 4 >= F.col("total") * 3)
 
 
 def run_approx_distinct_instances(

@@ -22,7 +22,8 @@ _FILTER_SIZES = [2**power for power in range(48)]
 
 def build_file_index(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """The words of every file's filter. Words without a bit set are left out."""
-    held = with_each_instance(level_entries(lines), pattern).select("file_id", "instance").distinct()
+    found = with_each_instance(level_entries(lines), pattern)
+    held = found.select("file_id", "instance").distinct()
     power = F.ceil(F.log2(F.ceil(F.count("*") / INSTANCES_PER_WORD)))
     sizes = held.groupBy("file_id").agg(F.pow(F.lit(2), power).cast("bigint").alias("n_words"))
     return (
@@ -33,7 +34,9 @@ def build_file_index(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFr
     )
 
 
-def candidate_files(index: DataFrame, patterns: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def candidate_files(
+    index: DataFrame, patterns: DataFrame, pattern: str = DEFAULT_PATTERN
+) -> DataFrame:
     """`pattern_id, file_id` for the saved patterns that are one literal instance.
 
     No file that holds the instance is missed, and a few that do not may appear.
@@ -44,7 +47,8 @@ def candidate_files(index: DataFrame, patterns: DataFrame, pattern: str = DEFAUL
         .withColumns(_position(F.col("regex")))
     )
     may_hold = F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")
-    return index.join(probes, ["n_words", "word_no"]).where(may_hold).select("pattern_id", "file_id")
+    probed = index.join(probes, ["n_words", "word_no"])
+    return probed.where(may_hold).select("pattern_id", "file_id")
 
 
 def run_instance_file_index(

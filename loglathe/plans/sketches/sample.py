@@ -18,10 +18,11 @@ def level_balanced_sample(lines: DataFrame, size: int = 100, seed: int = 0) -> D
     """
     strata = ["service", "level"]
     entries = level_entries(lines)
-    lots = entries.select(*LINE_KEY, *strata, "line", F.xxhash64(F.lit(seed), *LINE_KEY).alias("lot"))
+    columns = [*LINE_KEY, *strata, "line"]
+    lots = entries.select(*columns, F.xxhash64(F.lit(seed), *LINE_KEY).alias("lot"))
     drawn = top_distinct_per_group(lots, strata, ["lot", *LINE_KEY], size)
     weight = (F.col("n") / F.least("n", F.lit(size))).alias("weight")
-    return attach(drawn, count_once(entries, strata), strata).select(*LINE_KEY, *strata, "line", weight)
+    return attach(drawn, count_once(entries, strata), strata).select(*columns, weight)
 
 
 def run_level_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:

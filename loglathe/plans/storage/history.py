@@ -10,6 +10,7 @@ from loglathe.operators.entries import matching, strict_entries
 from loglathe.operators.joins import attach
 from loglathe.plans.reports.saved_counts import invalid_counts, valid_counts
 from loglathe.sources.folders import save, scratch_folder
+from loglathe.sources.parallel import side_by_side
 from loglathe.sources.tables import read_log_lines, read_table
 
 _HOUR_KEYS = ["service", "log_date", "hour_no", "level"]
@@ -45,8 +46,12 @@ def run_count_history_rollup(
     """Write the hourly history of matching messages, and quarantine unreadable saved rows."""
     work_dir = work_dir or scratch_folder(spark, "history")
     saved = read_table(spark, data_dir, "saved_counts")
-    save(unreadable_saved_rows(saved), f"{work_dir}/quarantine")
-    return save(count_history(saved, read_log_lines(spark, data_dir)), f"{work_dir}/history")
+    history, _ = side_by_side(
+        spark,
+        lambda: save(count_history(saved, read_log_lines(spark, data_dir)), f"{work_dir}/history"),
+        lambda: save(unreadable_saved_rows(saved), f"{work_dir}/quarantine"),
+    )
+    return history
 
 
 def _saved_hours(saved: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ class LogArchive:
         return match_totals_by(entries, "service", "log_date", "level", pattern=self.pattern)
 
 
-def run_expire_old_logs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_expire_old_logs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Archive the lines, expire all but three days, and answer from what remains stored."""
     archive = LogArchive(spark, work_dir or scratch_folder(spark, "archive"))
     archive.load(read_log_lines(spark, data_dir))

@@ -9,6 +9,7 @@ from loglathe.operators.aggregates import days_of
 from loglathe.operators.deliveries import once
 from loglathe.operators.entries import strict_entries
 from loglathe.sources.folders import scratch_folder
+from loglathe.sources.parallel import side_by_side
 from loglathe.sources.stores import DatedTable
 from loglathe.sources.tables import read_log_lines
 
@@ -40,9 +41,12 @@ def load_structured_logs(lines: DataFrame, table_path: str, quarantine_path: str
     """
     spark, days = lines.sparkSession, days_of(lines)
     table = DatedTable(spark, table_path, ENTRY_SCHEMA)
-    table.replace_days(typed_entries(once(lines, *_KEPT)), days)
     quarantine = DatedTable(spark, quarantine_path, QUARANTINE_SCHEMA)
-    quarantine.replace_days(once(rejected_lines(lines), *_KEPT, "reason"), days)
+    side_by_side(
+        spark,
+        lambda: table.replace_days(typed_entries(once(lines, *_KEPT)), days),
+        lambda: quarantine.replace_days(once(rejected_lines(lines), *_KEPT, "reason"), days),
+    )
     return table.read()
 
 

@@ -25,7 +25,9 @@ def merged_timeline(lines: DataFrame, output_path: str) -> DataFrame:
     return with_position(ordered, "seq").select("seq", "file_id", "line_no", ts, "service", "line")
 
 
-def run_merged_timeline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_merged_timeline(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """All entries of all hosts, numbered in time order."""
     work_dir = work_dir or scratch_folder(spark, "timeline")
     return merged_timeline(read_log_lines(spark, data_dir), f"{work_dir}/output")

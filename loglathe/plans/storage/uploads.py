@@ -36,7 +36,9 @@ def read_log_folder(uploads: DataFrame, work_dir: str) -> DataFrame:
     return decoded.select("upload_id", F.explode("lines").alias("line"))
 
 
-def run_read_log_folder(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_read_log_folder(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The lines of all uploaded log files, compressed or not."""
     uploads = read_table(spark, data_dir, "log_uploads")
     return read_log_folder(uploads, work_dir or scratch_folder(spark, "uploads"))

@@ -34,9 +34,8 @@ def peak_interval_lines(
 ) -> DataFrame:
     """Every matching error in the `k` worst intervals of the day, with its interval's count `n`."""
     errors = bucketed_errors(lines, pattern, interval_s)
-    # The planner knows that these are at most k rows, and so joins without shuffling the errors.
     peaks = rank_by_count(count_by(errors, "bucket")).limit(k)
-    return errors.join(peaks, "bucket").select(
+    return errors.join(F.broadcast(peaks), "bucket").select(
         "bucket", "n", "file_id", "line_no", "service", "log_date", "message"
     )
 

@@ -12,11 +12,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglathe.sources.text import VISIBLE_NAMES
 
-_DECODED = pa.schema([("path", pa.string()), ("lines", pa.list_(pa.string())), ("problem", pa.string())])
+_DECODED = pa.schema({"path": pa.string(), "lines": pa.list_(pa.string()), "problem": pa.string()})
 _CHUNK_SIZE = 4 * 1024 * 1024
 
 
@@ -29,9 +28,12 @@ def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(
         folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=VISIBLE_NAMES
     )
-    return files.select("path", "content").mapInArrow(
-        _decode_files, "path string, lines array<string>, problem string"
+    # Spark plans a task for every few dozen files, however small they are.
+    n_tasks = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
+    contents = files.select("path", "content").coalesce(n_tasks)
+    return contents.mapInArrow(_decode_files, "path string, lines array<string>, problem string")
 
 
 def write_files(files: DataFrame, folder: str) -> None:

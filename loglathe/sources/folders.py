@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = "file://" + tempfile.mkdtemp(prefix="loglathe-")
         files, path = _locate(spark, folder)
@@ -95,6 +95,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(path))
 
 
+def matching_paths(spark: SparkSession, wildcard: str) -> list[str]:
+    """The sorted paths that match a path with wildcards."""
+    files, path = _locate(spark, wildcard)
+    return sorted(status.getPath().toString() for status in files.globStatus(path))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     files, path = _locate(spark, location)

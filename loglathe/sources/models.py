@@ -1,4 +1,4 @@
-"""Stored models. Each training adds a version, and earlier ones stay for whoever still uses them."""
+"""Stored models. Each training adds a version, and earlier ones stay for whoever uses them."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession

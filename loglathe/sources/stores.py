@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglathe.sources.folders import exists, names_in, save, set_marker
+from loglathe.sources.folders import exists, matching_paths, names_in, save, set_marker
 from loglathe.sources.small import small_table
 
 
@@ -57,6 +57,11 @@ class AppendTable:
         numbered = rows.select(*_column_names(self.schema), F.lit(batch_no).alias("batch_no"))
         _overwrite_partitions(numbered, self.path, self.partition, "batch_no")
 
+    def partitions_of(self, batch_no: int) -> list[str]:
+        """The partitions that a stored batch has rows in."""
+        folders = matching_paths(self.spark, f"{self.path}/{self.partition}=*/batch_no={batch_no}")
+        return [folder.split("/")[-2].partition("=")[2] for folder in folders]
+
     def read(self, partitions: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows of all or some partitions and batches. Other partitions are not even listed."""
         stored = set(_partition_values(self.spark, self.path, self.partition))

@@ -1,19 +1,17 @@
 """Alerts on minutes with several matching errors, not repeated during a quiet period."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.clock import MINUTE_MS, period_start
+from loglathe.functions.clock import MINUTE_MS, date_to_ms, floor_div, period_start
+from loglathe.functions.grammar import may_have_level
 from loglathe.functions.patterns import DEFAULT_PATTERN
-from loglathe.operators.aggregates import count_by
+from loglathe.operators.aggregates import DateRange
 from loglathe.operators.columns import with_period
-from loglathe.operators.deliveries import LINE_KEY
+from loglathe.operators.deliveries import count_once
 from loglathe.operators.entries import matching, strict_entries
-from loglathe.operators.joins import attach
 from loglathe.sources.folders import scratch_folder
 from loglathe.sources.stores import KeyedTable
 from loglathe.streaming.jobs import EachLineOnceJob
@@ -41,20 +39,21 @@ class ErrorAlerts(EachLineOnceJob):
         self.min_errors, self.quiet_minutes, self.pattern = min_errors, quiet_minutes, pattern
         self.minutes = KeyedTable(spark, f"{folder}/alerts", _SCHEMA, ["service", "minute"])
 
-    def select(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return lines.where(may_have_level(F.col("line"), "ERROR")).drop("host", "shipped_at")
+
+    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+        min_errors, quiet_minutes = self.min_errors, self.quiet_minutes
         errors = matching(strict_entries(lines, ["ERROR"]), self.pattern)
-        in_minutes = with_period(errors, "minute", MINUTE_MS)
-        return in_minutes.select(*LINE_KEY, "log_date", "service", "minute")
-
-    def store_new(self, rows: DataFrame, batch_no: int) -> None:
-        first_changes = rows.groupBy("service").agg(F.min("minute").alias("since"))
-        affected = attach(self.minutes.read(), first_changes, ["service"], "inner").where(
-            F.col("minute") > F.col("since") - self.quiet_minutes
-        )
-        added = count_by(rows, "service", "minute")
-        services = affected.drop("since").unionByName(added, True).groupBy("service")
-        revise = partial(_revise, self.min_errors, self.quiet_minutes)
-        self.minutes.apply(batch_no, services.applyInPandas(lambda group: revise(group), _SCHEMA))
+        added = count_once(with_period(errors, "minute", MINUTE_MS), ["service", "minute"])
+        first_minute = floor_div(date_to_ms(days.first_day), MINUTE_MS)
+        stored = self.minutes.read().where(F.col("minute") > first_minute - quiet_minutes)
+
+        def revise(minutes: pd.DataFrame) -> pd.DataFrame:
+            return _revised(minutes, min_errors, quiet_minutes)
+
+        services = stored.unionByName(added, allowMissingColumns=True).groupBy("service")
+        self.minutes.apply(batch_no, services.applyInPandas(revise, _SCHEMA))
 
     def result(self) -> DataFrame:
         minute_start = period_start(F.col("minute"), MINUTE_MS).alias("minute_start")
@@ -68,7 +67,7 @@ def run_stream_error_alerts(
     return ErrorAlerts(spark, work_dir or scratch_folder(spark, "stream")).replay(data_dir)
 
 
-def _revise(min_errors: int, quiet_minutes: int, rows: pd.DataFrame) -> pd.DataFrame:
+def _revised(rows: pd.DataFrame, min_errors: int, quiet_minutes: int) -> pd.DataFrame:
     """The changed minutes of one service, from stored rows and added ones, which have no flag."""
     flagged = rows.assign(added=rows["alert"].isna(), was_alert=rows["alert"].eq(True))
     minutes = flagged.groupby(["service", "minute"], as_index=False).agg(

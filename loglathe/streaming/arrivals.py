@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglathe.sources.folders import exists, require_replaceable, set_marker
 from loglathe.sources.tables import SCHEMAS, read_log_lines, table_path
 
-MIN_REPLAY_BATCHES = 3
+REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_096
 
 
@@ -26,13 +26,19 @@ def replayed_lines(spark: SparkSession, data_dir: str, split_path: str) -> DataF
     `split_path`, once, so that a restarted stream meets the same files again.
     """
     lines, folder = read_log_lines(spark, data_dir), table_path(data_dir, "log_lines")
-    if len(lines.inputFiles()) < MIN_REPLAY_BATCHES:
+    if len(lines.inputFiles()) < REPLAY_BATCHES:
         if not exists(spark, f"{split_path}/_SPLIT"):
-            require_replaceable(spark, split_path)
-            rows_per_file = math.ceil(lines.count() / MIN_REPLAY_BATCHES)
-            writer = lines.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(split_path)
+            _split(lines, split_path)
             set_marker(spark, f"{split_path}/_SPLIT")
         lines, folder = spark.read.schema(lines.schema).parquet(split_path), split_path
-    files_per_batch = (len(lines.inputFiles()) - 1) // (MIN_REPLAY_BATCHES - 1)
+    files_per_batch = math.ceil(len(lines.inputFiles()) / REPLAY_BATCHES)
     return arriving_lines(spark, folder, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+
+
+def _split(lines: DataFrame, path: str) -> None:
+    """Write enough files to give every core a part of every batch."""
+    spark = lines.sparkSession
+    require_replaceable(spark, path)
+    n_files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+    rows_per_file = math.ceil(lines.count() / n_files)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglathe.functions.clock import SECOND_MS, ms_to_timestamp
+from loglathe.functions.clock import DAY_MS, SECOND_MS, date_to_ms, ms_to_timestamp
+from loglathe.functions.grammar import may_have_level
 from loglathe.functions.patterns import DEFAULT_PATTERN, has_match
+from loglathe.operators.aggregates import DateRange
 from loglathe.operators.columns import with_period
-from loglathe.operators.deliveries import LINE_KEY
+from loglathe.operators.deliveries import count_once
 from loglathe.operators.entries import strict_entries
-from loglathe.operators.joins import attach
 from loglathe.sources.folders import scratch_folder
 from loglathe.sources.stores import KeyedTable
 from loglathe.streaming.jobs import EachLineOnceJob
@@ -34,28 +35,25 @@ class ErrorEpisodes(EachLineOnceJob):
         schema = "host string, first_ms bigint, last_ms bigint, n bigint, n_matching bigint"
         self.episodes = KeyedTable(spark, f"{folder}/episodes", schema, ["host", "first_ms"])
 
-    def select(self, lines: DataFrame) -> DataFrame:
-        errors = strict_entries(lines.where(F.col("host").isNotNull()), ["ERROR"])
-        matches = has_match(F.col("message"), self.pattern).alias("matches")
-        return errors.select(*LINE_KEY, "log_date", "host", "ts_ms", matches)
+    def transform(self, lines: DataFrame) -> DataFrame:
+        wanted = F.col("host").isNotNull() & may_have_level(F.col("line"), "ERROR")
+        return lines.where(wanted).drop("service", "shipped_at")
 
-    def store_new(self, rows: DataFrame, batch_no: int) -> None:
-        spans = self._new_spans(rows).unionByName(self._nearby_episodes(rows))
-        in_order = Window.partitionBy("host").orderBy("first_ms")
-        busy_until = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(F.col("first_ms") - busy_until > self.quiet_ms, F.lit(True))
-        placed = spans.withColumn("opened_ms", F.when(opens, F.col("first_ms"))).withColumn(
-            "opened_ms", F.max("opened_ms").over(in_order)
+    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+        slots = count_once(
+            with_period(strict_entries(lines, ["ERROR"]), "slot", self.quiet_ms),
+            ["host", "slot"],
+            {"n_matching": has_match(F.col("message"), self.pattern)},
+            {"first_ms": (F.min, F.col("ts_ms")), "last_ms": (F.max, F.col("ts_ms"))},
         )
-        merged = placed.groupBy("host", F.col("opened_ms").alias("first_ms")).agg(
-            F.max("last_ms").alias("last_ms"),
-            F.sum("n").alias("n"),
-            F.sum("n_matching").alias("n_matching"),
-            F.lit(False).alias("deleted"),
+        nearby = self.episodes.read().where(
+            (F.col("last_ms") >= date_to_ms(days.first_day) - self.quiet_ms)
+            & (F.col("first_ms") <= date_to_ms(days.last_day) + DAY_MS + self.quiet_ms)
+        )
+        spans = nearby.withColumn("is_new", F.lit(False)).unionByName(
+            slots.drop("slot").withColumn("is_new", F.lit(True))
         )
-        absorbed = placed.where(F.col("stored") & (F.col("first_ms") != F.col("opened_ms")))
-        deletions = absorbed.select("host", "first_ms", F.lit(True).alias("deleted"))
-        self.episodes.apply(batch_no, merged.unionByName(deletions, allowMissingColumns=True))
+        self.episodes.apply(batch_no, _changed_episodes(spans, self.quiet_ms))
 
     def result(self) -> DataFrame:
         return self.episodes.read().select(
@@ -66,30 +64,33 @@ class ErrorEpisodes(EachLineOnceJob):
             "n_matching",
         )
 
-    def _new_spans(self, errors: DataFrame) -> DataFrame:
-        slots = with_period(errors, "slot", self.quiet_ms).groupBy("host", "slot")
-        return slots.agg(
-            F.min("ts_ms").alias("first_ms"),
-            F.max("ts_ms").alias("last_ms"),
-            F.count("*").alias("n"),
-            F.count_if("matches").alias("n_matching"),
-            F.lit(False).alias("stored"),
-        ).drop("slot")
-
-    def _nearby_episodes(self, errors: DataFrame) -> DataFrame:
-        reach = errors.groupBy("host").agg(
-            (F.min("ts_ms") - self.quiet_ms).alias("from_ms"),
-            (F.max("ts_ms") + self.quiet_ms).alias("until_ms"),
-        )
-        return (
-            attach(self.episodes.read(), reach, ["host"], "inner")
-            .where((F.col("last_ms") >= F.col("from_ms")) & (F.col("first_ms") <= F.col("until_ms")))
-            .select(*self.episodes.columns, F.lit(True).alias("stored"))
-        )
-
 
 def run_stream_error_episodes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each host's error episodes, 30 quiet seconds apart, after all lines have arrived."""
     return ErrorEpisodes(spark, work_dir or scratch_folder(spark, "stream")).replay(data_dir)
+
+
+def _changed_episodes(spans: DataFrame, quiet_ms: int) -> DataFrame:
+    """The episodes that hold a new span, and a deletion for each stored one they swallowed."""
+    first_ms, opened_ms = F.col("first_ms"), F.col("opened_ms")
+    in_order = Window.partitionBy("host").orderBy(first_ms)
+    busy_until = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(first_ms - busy_until > quiet_ms, F.lit(True))
+    placed = spans.withColumn("opened_ms", F.when(opens, first_ms)).withColumn(
+        "opened_ms", F.max(opened_ms).over(in_order)
+    )
+    is_swallowed = ~F.col("is_new") & (first_ms != opened_ms)
+    affected = F.when(is_swallowed, F.array(opened_ms, first_ms)).otherwise(F.array(opened_ms))
+    return (
+        placed.withColumn("first_ms", F.explode(affected))
+        .groupBy("host", first_ms, (first_ms != opened_ms).alias("deleted"))
+        .agg(
+            F.max("last_ms").alias("last_ms"),
+            F.sum("n").alias("n"),
+            F.sum("n_matching").alias("n_matching"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        .where(F.col("is_new") | F.col("deleted"))
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglathe.operators.aggregates import DateRange
 from loglathe.plans.storage.structured import (
     ENTRY_SCHEMA,
     QUARANTINE_SCHEMA,
@@ -9,6 +10,7 @@ from loglathe.plans.storage.structured import (
     typed_entries,
 )
 from loglathe.sources.folders import scratch_folder
+from loglathe.sources.parallel import side_by_side
 from loglathe.sources.stores import AppendTable
 from loglathe.streaming.jobs import EachLineOnceJob
 
@@ -21,12 +23,15 @@ class EntryIngest(EachLineOnceJob):
         self.entries = AppendTable(spark, f"{folder}/entries", ENTRY_SCHEMA, "log_date")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, "log_date")
 
-    def select(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
         return lines.drop("shipped_at")
 
-    def store_new(self, rows: DataFrame, batch_no: int) -> None:
-        self.entries.append(batch_no, typed_entries(rows))
-        self.quarantine.append(batch_no, rejected_lines(rows))
+    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self.entries.append(batch_no, typed_entries(lines.distinct())),
+            lambda: self.quarantine.append(batch_no, rejected_lines(lines).distinct()),
+        )
 
     def result(self) -> DataFrame:
         return self.entries.read().drop("log_date")

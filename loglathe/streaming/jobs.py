@@ -1,16 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to see each line once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglathe.operators.aggregates import days_of
+from loglathe.operators.aggregates import DateRange
 from loglathe.operators.deliveries import line_bit, line_word
-from loglathe.operators.joins import attach
 from loglathe.sources.stores import AppendTable
 from loglathe.streaming.arrivals import replayed_lines
 
@@ -63,7 +61,7 @@ class EachLineOnceJob(StreamJob):
 
     `dropDuplicates` would keep a key per line in executor state for ever, and a watermark would
     drop late lines. Instead, a stored ledger keeps one bit per line, divided by day, and a batch
-    reads only the days it touches.
+    reads only the days it touches. `transform` may drop lines and columns that are of no use.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -72,36 +70,24 @@ class EachLineOnceJob(StreamJob):
         self._ledger = AppendTable(spark, f"{folder}/seen", schema, "log_date")
 
     @abstractmethod
-    def select(self, lines: DataFrame) -> DataFrame:
-        """The lines that matter, with `file_id, line_no, log_date` and what else is needed."""
+    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+        """Like `store`, for the lines that no earlier batch had, which all lie within `days`.
 
-    @abstractmethod
-    def store_new(self, rows: DataFrame, batch_no: int) -> None:
-        """Like `store`, for the distinct selected rows that no earlier batch had."""
+        A line may still occur several times among them.
+        """
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        """Hand the new lines to `store_new`, then enter them in the ledger."""
-        word_key = ["file_id", "word"]
-        earlier = self._ledger.read(days_of(rows), before=batch_no)
-        seen = earlier.groupBy(word_key).agg(F.bit_or("seen").alias("seen"))
-        unseen = (
-            self.select(rows)
-            .withColumn("word", line_word())
-            .transform(attach, seen, word_key)
-            .where(F.coalesce("seen", F.lit(0)).bitwiseAND(line_bit()) == 0)
-            .drop("word", "seen")
-            .distinct()
-        )
-        with cached(unseen) as new_rows:
-            self.store_new(new_rows, batch_no)
-            words = new_rows.groupBy("log_date", "file_id", line_word().alias("word"))
-            self._ledger.append(batch_no, words.agg(F.bit_or(line_bit()).alias("seen")))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory for a `with` block. What a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+        """Enter the batch in the ledger, and hand its new lines to `store_new`."""
+        words = rows.groupBy("log_date", "file_id", line_word().alias("word"))
+        self._ledger.append(batch_no, words.agg(F.bit_or(line_bit()).alias("seen")))
+        days = self._ledger.partitions_of(batch_no)
+        if not days:
+            return
+        earlier = self._ledger.read(days, before=batch_no)
+        was_seen = [
+            earlier["file_id"] == rows["file_id"],
+            earlier["word"] == line_word(),
+            earlier["seen"].bitwiseAND(line_bit()) != 0,
+        ]
+        first, last = date.fromisoformat(days[0]), date.fromisoformat(days[-1])
+        self.store_new(rows.join(earlier, was_seen, "left_anti"), batch_no, DateRange(first, last))

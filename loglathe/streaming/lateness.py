@@ -1,15 +1,18 @@
 """Publishing counts from the lines that came in time, and setting the others aside."""
 
 import operator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import MINUTE_MS, floor_to, ms_to_timestamp
-from loglathe.operators.aggregates import count_by, date_range
-from loglathe.operators.deliveries import LINE_KEY
+from loglathe.operators.aggregates import DateRange, count_by
+from loglathe.operators.columns import with_computed
+from loglathe.operators.deliveries import count_once, once
 from loglathe.operators.entries import strict_entries
 from loglathe.sources.folders import scratch_folder
+from loglathe.sources.parallel import side_by_side
 from loglathe.sources.stores import AppendTable, KeyedTable
 from loglathe.streaming.jobs import EachLineOnceJob
 
@@ -33,22 +36,21 @@ class LateLineSplit(EachLineOnceJob):
         late_schema = f"{_DATED_KEYS}, file_id bigint, line_no bigint, line string"
         self.late = AppendTable(spark, f"{folder}/late", late_schema, "log_date")
 
-    def select(self, lines: DataFrame) -> DataFrame:
-        minute_ms = floor_to(F.col("ts_ms"), MINUTE_MS)
-        deadline = ms_to_timestamp(minute_ms + (1 + self.grace_minutes) * MINUTE_MS)
-        entries = strict_entries(lines).withColumn("minute_start", ms_to_timestamp(minute_ms))
-        # Only late entries keep their text.
-        late_line = F.when(F.col("shipped_at") > deadline, F.col("line")).alias("line")
-        return entries.select(*LINE_KEY, "log_date", *_KEYS, late_line)
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return lines.drop("host")
 
-    def store_new(self, rows: DataFrame, batch_no: int) -> None:
-        is_late, days = F.col("line").isNotNull(), date_range(rows)
-        self.late.append(batch_no, rows.where(is_late))
-        self.on_time.accumulate(
-            batch_no,
-            count_by(rows.where(~is_late), "log_date", *_KEYS),
-            combine={"n": operator.add},
-            within=F.col("log_date").between(days.first_day, days.last_day),
+    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+        minute_ms = floor_to(F.col("ts_ms"), MINUTE_MS)
+        entries = with_computed(strict_entries(lines), "minute_start", ms_to_timestamp(minute_ms))
+        deadline = F.col("minute_start") + timedelta(minutes=1 + self.grace_minutes)
+        is_late = F.col("shipped_at") > deadline
+        late = once(entries.where(is_late), "log_date", *_KEYS, "line")
+        on_time = count_once(entries.where(~is_late), ["log_date", *_KEYS])
+        touched = F.col("log_date").between(days.first_day, days.last_day)
+        side_by_side(
+            self.spark,
+            lambda: self.late.append(batch_no, late),
+            lambda: self.on_time.accumulate(batch_no, on_time, {"n": operator.add}, touched),
         )
 
     def result(self) -> DataFrame:

@@ -6,6 +6,7 @@ grow with the input: it has a row per interval of the day, or per service, and l
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loglathe.functions.clock import DEFAULT_INTERVAL_S
 from loglathe.functions.patterns import DEFAULT_PATTERN
@@ -13,14 +14,26 @@ from loglathe.operators.aggregates import count_by, match_totals_by
 from loglathe.operators.columns import with_interval_start
 from loglathe.operators.entries import bucketed_errors, bucketed_matches, level_entries
 from loglathe.operators.ordering import rank_by_count, top_per_group
+from loglathe.session import temporary_settings
 from loglathe.sources.folders import exists, scratch_folder
 from loglathe.sources.small import small_table
 from loglathe.sources.stores import KeyedTable
 from loglathe.sources.text import read_report, write_report
 from loglathe.streaming.jobs import StreamJob
 
+STATE_PARTITIONS = 2
 
-class UpsertedAggregate(StreamJob):
+
+class BoundedAggregate(StreamJob):
+    """An aggregation with little state. Lines are combined before they reach it."""
+
+    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state partitions, since each one commits files in every batch."""
+        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+            return super().start(lines, every)
+
+
+class UpsertedAggregate(BoundedAggregate):
     """An aggregation that upserts into `table` the rows that each batch has changed."""
 
     output_mode = "update"
@@ -57,7 +70,7 @@ class LiveLevelDistribution(UpsertedAggregate):
         return with_interval_start(count_by(entries, "bucket", "level"), self.interval_s)
 
 
-class LiveErrorRanking(StreamJob):
+class LiveErrorRanking(BoundedAggregate):
     """A tab-separated board of the intervals with the most matching errors.
 
     All intervals stay counted, so one that returns to the board brings its whole count.
@@ -112,7 +125,8 @@ def run_stream_level_distribution(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The stored counts per interval and level after all lines have arrived."""
-    return LiveLevelDistribution(spark, work_dir or scratch_folder(spark, "stream")).replay(data_dir)
+    folder = work_dir or scratch_folder(spark, "stream")
+    return LiveLevelDistribution(spark, folder).replay(data_dir)
 
 
 def run_stream_error_ranking(

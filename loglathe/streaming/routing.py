@@ -1,8 +1,11 @@
 """Sending each arriving error to every user whose saved pattern it matches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglathe.operators.deliveries import LINE_KEY
+from loglathe.functions.grammar import may_have_level
+from loglathe.operators.aggregates import DateRange
+from loglathe.operators.deliveries import once
 from loglathe.operators.entries import error_entries
 from loglathe.operators.saved_patterns import usable_patterns, with_each_matching_pattern
 from loglathe.sources.folders import scratch_folder
@@ -20,11 +23,12 @@ class PatternRouting(EachLineOnceJob):
         schema = "pattern_id bigint, file_id bigint, line_no bigint, service string, message string"
         self.hits = AppendTable(spark, f"{folder}/hits", schema, "pattern_id")
 
-    def select(self, lines: DataFrame) -> DataFrame:
-        return error_entries(lines).select(*LINE_KEY, "log_date", "service", "message")
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return lines.where(may_have_level(F.col("line"), "ERROR")).drop("host", "shipped_at")
 
-    def store_new(self, rows: DataFrame, batch_no: int) -> None:
-        hits = with_each_matching_pattern(rows, self.patterns)
+    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+        errors = once(error_entries(lines), "service", "message")
+        hits = with_each_matching_pattern(errors, self.patterns)
         # Rebalancing gives a rare pattern one file per batch, and still splits a busy one.
         self.hits.append(batch_no, hits.hint("rebalance", "pattern_id"))
 

@@ -13,7 +13,7 @@ from loglathe.operators.joins import attach
 from loglathe.plans.diagnostics.requests import request_events
 from loglathe.sources.folders import scratch_folder
 from loglathe.sources.stores import AppendTable, KeyedTable
-from loglathe.streaming.jobs import StreamJob, cached
+from loglathe.streaming.jobs import StreamJob
 
 _END_SCHEMA = "log_date date, request_id string, ts_ms bigint"
 _BEGIN_SCHEMA = f"{_END_SCHEMA}, file_id bigint, line_no bigint, service string"
@@ -32,20 +32,27 @@ class StuckRequests(StreamJob):
         self.stuck = KeyedTable(spark, f"{folder}/stuck", _BEGIN_SCHEMA, ["log_date", *LINE_KEY])
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return request_events(lines).select(*self.stuck.columns, "is_begin")
+        return lines.drop("host", "shipped_at")
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(rows) as events:
-            days = days_of(events)
-            self.ends.append(batch_no, events.where(~F.col("is_begin")))
-            begun = events.where("is_begin").drop("is_begin").withColumn("listed", F.lit(False))
-            listed = self.stuck.read().where(F.col("log_date").isin(_with_neighbours(days, -1)))
-            judged = _with_ended(
-                begun.unionByName(listed.withColumn("listed", F.lit(True))),
-                self.ends.read(map(date.isoformat, _with_neighbours(days, +1))),
-            )
-            changes = judged.where(F.col("ended") == F.col("listed")).distinct()
-            self.stuck.apply(batch_no, changes.withColumnRenamed("ended", "deleted"))
+        events = request_events(rows).select(*self.stuck.columns, "is_begin").persist()
+        try:
+            self._store_events(events, batch_no)
+        finally:
+            events.unpersist()
+
+    def _store_events(self, events: DataFrame, batch_no: int) -> None:
+        days = days_of(events)
+        self.ends.append(batch_no, events.where(~F.col("is_begin")))
+        begun = events.where("is_begin").drop("is_begin").withColumn("listed", F.lit(False))
+        listed = self.stuck.read().where(F.col("log_date").isin(_with_neighbours(days, -1)))
+        judged = _with_ended(
+            begun.unionByName(listed.withColumn("listed", F.lit(True))),
+            self.ends.read(map(date.isoformat, _with_neighbours(days, +1))),
+        )
+        # Only a new begin without an end, or a listed one that has ended, changes the table.
+        changes = judged.where(F.col("ended") == F.col("listed")).distinct()
+        self.stuck.apply(batch_no, changes.withColumnRenamed("ended", "deleted"))
 
     def result(self) -> DataFrame:
         ts = ms_to_timestamp(F.col("ts_ms")).alias("ts")

@@ -14,14 +14,15 @@ DAYS = [date(2025, 3, 6), date(2025, 3, 8), date(2025, 3, 9), date(2025, 3, 10)]
 BUSY_TIMES = [time(0, 0), time(2, 29), time(2, 39), time(3, 0), time(23, 58)]
 SERVICES = ["shop", "shop", "shop", "mail", "a/b=c é", ""]
 HOSTS = ["one", "one", "two", "three", "", None]
-LOGGERS = ["app.A", "app.A", "app.web.B$", "app", ".x..y.", "é.Ü", "\N{GRINNING FACE}", "￮"]
+LOGGERS = ["app.A", "app.A", "app.web.B$", "app", ".x..y.", "é.Ü", "\N{GRINNING FACE}", "\uffee"]
 THREADS = ["main", "main", "main", "web-1", "", "a] b", "INFO - x", "[w] WARN"]
 LEVELS = ["ERROR", "ERROR", "ERROR", "WARN", "WARN", "INFO", "INFO", "DEBUG", "TRACE"]
 MARKS = [MARK, "K7m" * 6, "bf1" * 15, "cg2" * 19, "ae0" * 20, "A5f" * 4]
 MARKS += [f"{letter}5f" * 5 for letter in "BCDFGHJLMNOPQRSTUVXYZ"]
 FRAGMENTS = [
-    *("INFO", "ERROR", "WARN", "DEBUG", "TRACE", "error", " [", "] ", "] ERROR", "] INFO", "[", "]"),
-    *("- ", " - ", "-", " ", "  ", "\t", "\x0b", "\x85", " ", " ", "\n", "\r", "\r\n"),
+    *("INFO", "ERROR", "WARN", "DEBUG", "TRACE", "error"),
+    *(" [", "] ", "] ERROR", "] INFO", "[", "]"),
+    *("- ", " - ", "-", " ", "  ", "\t", "\x0b", "\x85", "\u2028", "\u2029", "\n", "\r", "\r\n"),
     *("x", "Y", "é", "\N{GRINNING FACE}", '"', "\\", "7", "10:00:00.000", "1:2:3.4", MARK),
 ]
 ODD_CLOCKS = [
@@ -88,7 +89,11 @@ def _file(rng: random.Random, file_id: int, n_lines: int) -> list[Line]:
         if rng.random() < 0.02:
             service, host, day = rng.choice(SERVICES), rng.choice(HOSTS), rng.choice(DAYS)
         if not said or rng.random() < 0.8:
-            said = {"message": _message(rng), "level": rng.choice(LEVELS), "logger": rng.choice(LOGGERS)}
+            said = {
+                "message": _message(rng),
+                "level": rng.choice(LEVELS),
+                "logger": rng.choice(LOGGERS),
+            }
         moment = _moment(rng, day)
         clock = moment.time().isoformat("milliseconds")
         in_trace = bool(rows) and rows[-1].line in TRACE_LINES

@@ -153,21 +153,6 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stop(Exception):
     """Stands for a job that is killed."""
 
@@ -182,6 +167,7 @@ def stopping_at(owner, function: str, when):
             raise Stop("stopped by the test")
         return original(*arguments, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    is_stopped = pytest.raises(Exception, match="stopped by the test")
+    with pytest.MonkeyPatch.context() as patch, is_stopped:
         patch.setattr(owner, function, stop_or_go)
         yield

@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -83,7 +83,7 @@ def least_error(series, n_segments):
         if n_left == 1:
             return squared_error(series[start:], [])
         ends = range(start + 1, len(series) - n_left + 2)
-        return min(squared_error(series[start:end], []) + from_here(end, n_left - 1) for end in ends)
+        return min(squared_error(series[start:at], []) + from_here(at, n_left - 1) for at in ends)
 
     return from_here(0, n_segments)
 
@@ -97,7 +97,7 @@ def test_change_points_cover_all_hours_at_the_least_cost(spark, awkward_dir):
         series[found.row.service][(found.ts - first) // HOUR] += found.level == "ERROR"
 
     segments = sorted(rows_of(error_change_points(read_log_lines(spark, awkward_dir))))
-    assert [row[:2] for row in segments] == [(name, n) for name in sorted(series) for n in range(1, 6)]
+    assert [row[:2] for row in segments] == list(product(sorted(series), range(1, 6)))
     for service, errors in series.items():
         _, _, starts, ends, means, costs = zip(*(row for row in segments if row[0] == service))
         assert [*starts, first + n_hours * HOUR] == [first, *(end + HOUR for end in ends)]
@@ -115,7 +115,8 @@ def test_short_series_is_cut_into_single_hours(spark):
 def test_correlation_does_not_depend_on_the_tiling(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(correlation, "SERVICES_PER_BAND", 1)
     expected = duckdb_over(awkward_dir).sql(statement("service_error_correlation")).fetchall()
-    assert_same_rows(rows_of(correlation.run_service_error_correlation(spark, awkward_dir)), expected)
+    actual = correlation.run_service_error_correlation(spark, awkward_dir)
+    assert_same_rows(rows_of(actual), expected)
 
 
 def test_correlation_is_null_for_constant_or_too_short_series(spark):
@@ -138,7 +139,7 @@ def test_correlation_is_null_for_constant_or_too_short_series(spark):
 
 def test_copies_are_exact_even_if_all_digests_collide(spark):
     contents = [["a", "b"], ["b", "a"], ["a", None], ["b", "a"], ["a", ""], ["a", None], ["a", "b"]]
-    rows = [row for file_id, texts in enumerate(contents) for row in numbered(texts, file_id=file_id)]
+    rows = [row for at, texts in enumerate(contents) for row in numbered(texts, file_id=at)]
     copies = recopied_files(lines_table(spark, rows * 2), line_digest=F.lit(0))
     assert_same_rows(rows_of(copies), [(3, 1, 2), (5, 2, 2), (6, 0, 2)])
 

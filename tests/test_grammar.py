@@ -61,7 +61,8 @@ def test_parser_captures_what_its_regex_captures(scrambled, name):
 @pytest.mark.parametrize("parse", [timed_entries, error_entries])
 @pytest.mark.parametrize("pattern", [DEFAULT_PATTERN, "^x", ""])
 def test_filtering_while_parsing_equals_filtering_afterwards(scrambled, parse, pattern):
-    assert_same_rows(rows_of(parse(scrambled, pattern)), rows_of(matching(parse(scrambled), pattern)))
+    expected = matching(parse(scrambled), pattern)
+    assert_same_rows(rows_of(parse(scrambled, pattern)), rows_of(expected))
 
 
 def test_choosing_levels_while_parsing_equals_choosing_afterwards(scrambled):
@@ -71,7 +72,8 @@ def test_choosing_levels_while_parsing_equals_choosing_afterwards(scrambled):
 
 @pytest.mark.parametrize("name", PARSERS)
 def test_lines_built_to_make_regexes_backtrack_are_read_quickly(spark, name):
-    hostile = ["x" * 10**6, " [] ERROR" * 10**5, entry("a", "ERROR") + " [] ERROR" * 10**5, "\n" * 10**5]
+    brackets = " [] ERROR" * 10**5
+    hostile = ["x" * 10**6, brackets, entry("a", "ERROR") + brackets, "\n" * 10**5]
     started = time.monotonic()
     assert len(rows_of(PARSERS[name][0](lines_table(spark, numbered(hostile))))) == 1
     assert time.monotonic() - started < 30

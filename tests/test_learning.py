@@ -112,7 +112,7 @@ def test_incident_scores_use_neither_later_entries_nor_test_labels(spark, awkwar
         if found.row.log_date >= date(2025, 3, 9)
     }
     labelled = [
-        (service, at, any(name == service and start <= at < end for _, name, start, end, _ in closed))
+        (service, at, any(row[1] == service and row[2] <= at < row[3] for row in closed))
         for service, at in minutes
     ]
     assert_same_rows([row[:3] for row in scored], labelled)
@@ -127,7 +127,8 @@ def test_incident_scores_use_neither_later_entries_nor_test_labels(spark, awkwar
 
 def test_without_tickets_every_minute_scores_zero(spark, awkward_dir, tmp_path):
     no_tickets = small_table(spark, [], SCHEMAS["incidents"])
-    outcome = incident_minute_classifier(read_log_lines(spark, awkward_dir), no_tickets, str(tmp_path))
+    lines = read_log_lines(spark, awkward_dir)
+    outcome = incident_minute_classifier(lines, no_tickets, str(tmp_path))
     assert {row[2:] for row in rows_of(outcome.predictions)} == {(False, 0.0)}
     assert outcome.metrics == {"area_under_roc": None}
 
@@ -236,7 +237,9 @@ def test_suggestions_name_what_is_typical_and_unwatched(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         log_lines=numbered(calm + [entry(text, "ERROR", "10:05:00.000") for text in trouble]),
-        incidents=[(n, "shop", datetime(2025, 1, 10, 10), datetime(2025, 1, 10, 11), None) for n in (1, 2)],
+        incidents=[
+            (n, "shop", datetime(2025, 1, 10, 10), datetime(2025, 1, 10, 11), None) for n in (1, 2)
+        ],
         search_patterns=[(1, None, "timed out$"), (2, None, ""), (3, None, "(")],
     )
     ((place, regex, *counts, lift),) = rows_of(run_suggest_search_patterns(spark, data_dir))
@@ -249,4 +252,5 @@ def test_suggested_regexes_find_as_many_entries_as_claimed(spark, fleet_dir):
     suggestions = rows_of(run_suggest_search_patterns(spark, fleet_dir))
     assert len(suggestions) >= 5
     for _, regex, n_in_incidents, _, n_elsewhere, _ in suggestions:
-        assert sum(bool(re.search(regex, text)) for text in messages) == n_in_incidents + n_elsewhere
+        n_found = sum(bool(re.search(regex, text)) for text in messages)
+        assert n_found == n_in_incidents + n_elsewhere

@@ -12,10 +12,11 @@ from loglathe.operators.deliveries import count_once
 from loglathe.operators.graphs import connected_components, find_roots, pagerank
 from loglathe.operators.joins import attach
 from loglathe.operators.ordering import sort_durably, top_distinct_per_group, with_position
-from loglathe.operators.quantiles import exact_quantiles
+from loglathe.operators.quantiles import coarse_histogram, exact_quantiles
 from loglathe.operators.sequences import carry_forward, look_back, sum_before
+from loglathe.session import temporary_settings
 from loglathe.sources.small import small_table
-from tests.support import assert_same_rows, dense_pagerank, final_plan, rows_of, session_settings
+from tests.support import assert_same_rows, dense_pagerank, final_plan, rows_of
 
 
 def earlier_rows():
@@ -43,7 +44,7 @@ def test_carry_forward_equals_a_plain_window(series, block_width):
 @pytest.mark.parametrize("block_width", [1, 7, 1000])
 def test_sum_before_equals_a_plain_window(series, block_width):
     actual = sum_before(series, ["key"], "at", {"before": F.col("value")}, block_width)
-    expected = series.withColumn("before", F.coalesce(F.sum("value").over(earlier_rows()), F.lit(0)))
+    expected = series.withColumn("before", F.sum("value").over(earlier_rows())).fillna(0, "before")
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
@@ -56,17 +57,21 @@ def test_look_back_equals_a_plain_window(series, reach):
     assert_same_rows(rows_of(look_back(series, ["key"], "at", reach, recent)), rows_of(expected))
 
 
-@pytest.mark.parametrize("bin_width", [1, 8, 1000])
-def test_quantiles_are_exact(series, bin_width):
-    rows, groups = series.dropna(subset=["value"]), defaultdict(list)
-    for key, _, value in rows_of(rows):
+@pytest.mark.parametrize("spread", [0, 1, 100, 10**9])
+def test_quantiles_are_exact(series, spread):
+    rows = series.selectExpr("key", "1L AS file_id", "at AS line_no", f"value * {spread} AS value")
+    groups = defaultdict(list)
+    for key, _, _, value in rows_of(rows.dropna(subset=["value"])):
         groups[key].append(value)
     percents = {"low": 1, "middle": 50, "high": 99, "top": 100}
     expected = [
         (key, *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents.values()))
         for key, values in groups.items()
     ]
-    assert_same_rows(rows_of(exact_quantiles(rows, ["key"], "value", percents, bin_width)), expected)
+    resent = rows.union(rows.where("value > 0"))
+    histogram = coarse_histogram(resent, ["key"], "value")
+    quantiles = exact_quantiles(resent, histogram, ["key"], "value", percents)
+    assert_same_rows(rows_of(quantiles), expected)
 
 
 def test_count_once_counts_each_line_once(spark):
@@ -85,7 +90,7 @@ def test_copies_do_not_crowd_out_the_top_rows(spark):
 
 
 def test_positions_run_on_across_partitions(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered = sort_durably(spark.range(5_000).select((5_000 - F.col("id")).alias("x")), "x")
     assert ordered.rdd.getNumPartitions() == 8
     assert_same_rows(rows_of(with_position(ordered, "seq")), [(x, x) for x in range(1, 5_001)])
@@ -100,7 +105,7 @@ def test_attach_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
-    with session_settings(spark, as_if_large):
+    with temporary_settings(spark, as_if_large):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined)
         assert joined.where("key IS NULL AND count = 30000").count() == 30_000
@@ -134,7 +139,7 @@ def test_roots_are_found_at_any_depth_but_not_below_loops(spark):
 
 @pytest.mark.parametrize("edges_per_block, damping", [(1_000, 0.85), (2, 0.2)])
 def test_pagerank_solves_its_equations(spark, edges_per_block, damping):
-    edges = [("a", "b", 3), ("b", "a", 1), ("c", "a", 1), ("c", "d", 9), ("e", "c", 2), ("f", "g", 1)]
+    edges = list(zip("abccef", "baadcg", [3, 1, 1, 9, 2, 1]))
     table = small_table(spark, edges, "source string, target string, weight bigint")
     scores = pagerank(table, damping, edges_per_block=edges_per_block)
     assert_same_rows(rows_of(scores), dense_pagerank(edges, damping).items())

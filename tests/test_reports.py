@@ -15,6 +15,7 @@ from loglathe.plans.reports.standard import (
     level_distribution,
     longest_matching_message,
 )
+from loglathe.session import temporary_settings
 from loglathe.sources.small import small_table
 from loglathe.sources.tables import read_log_lines
 from loglathe.sources.text import read_logs
@@ -23,7 +24,6 @@ from tests.support import (
     entry,
     files_below,
     rows_of,
-    session_settings,
     stopping_at,
     stored_rows,
     written_text,
@@ -107,7 +107,7 @@ def test_temp_folder_holds_the_counts_per_bucket(spark, logs, tmp_path):
 
 
 def test_order_holds_across_several_files(spark, logs, tmp_path):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         report_from_folder(spark, "level_distribution", logs, str(tmp_path / "output"))
     assert len(list((tmp_path / "output").glob("part-*"))) > 1
     assert written_text(tmp_path / "output") == as_text(EXPECTED["level_distribution"])
@@ -192,7 +192,7 @@ def test_configured_runs_stay_in_their_own_folders(spark, awkward_dir, tmp_path,
         (run_rank_saved_counts, "errors", lambda row: (int(row[0]), -int(row[2]))),
     ],
 )
-def test_saved_rows_are_written_in_order_or_quarantined(spark, awkward_dir, tmp_path, run, kind, order):
+def test_saved_rows_are_ordered_or_quarantined(spark, awkward_dir, tmp_path, run, kind, order):
     run(spark, awkward_dir, str(tmp_path))
     written = [line.split("\t") for line in written_text(tmp_path / "output").splitlines()]
     assert written == sorted(written, key=order)

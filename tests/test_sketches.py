@@ -120,7 +120,7 @@ def test_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_dir):
 
 
 def test_index_misses_no_file_and_names_few_others(spark, data_dir, messages):
-    held = {(text, row.file_id) for row, _, message, _ in messages for text in instances_in(message)}
+    held = {(found, row.file_id) for row, _, text, _ in messages for found in instances_in(text)}
     files = {row[0] for row in stored_rows(data_dir, "log_lines")}
     pairs = {
         (pattern_id, file_id): (regex, file_id) in held

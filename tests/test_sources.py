@@ -37,7 +37,7 @@ def test_log_folder_is_read_line_by_line(spark, tmp_path):
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_written_logs_read_back_unchanged(spark, tmp_path, compression):
-    texts = ['"quoted"\tand\\', "", "  ", "é \N{GRINNING FACE}", "twice", "twice"]
+    texts = ['"quoted"\tand\\', "", "  ", "é\u2028\N{GRINNING FACE}", "twice", "twice"]
     lines = small_table(spark, zip([*texts, None]), "line string")
     write_logs(lines, str(tmp_path), compression=compression)
     assert_same_rows(rows_of(read_logs(spark, str(tmp_path))), zip(texts))

@@ -4,14 +4,13 @@ import gzip
 import re
 from datetime import date, datetime
 
-import pytest
-
 from loglathe.plans.storage.catalog import FileCatalog
 from loglathe.plans.storage.incremental import count_table, merge_loads
 from loglathe.plans.storage.retention import LogArchive, run_expire_old_logs
 from loglathe.plans.storage.structured import load_structured_logs
 from loglathe.plans.storage.timeline import run_merged_timeline
 from loglathe.plans.storage.uploads import read_log_folder, run_read_log_folder
+from loglathe.session import temporary_settings
 from loglathe.sources import stores
 from loglathe.sources.folders import MadeFolders
 from loglathe.sources.small import small_table
@@ -26,7 +25,6 @@ from tests.support import (
     lines_table,
     numbered,
     rows_of,
-    session_settings,
     stopping_at,
     stored_rows,
     written_text,
@@ -64,12 +62,13 @@ def test_damaged_uploads_are_quarantined_whole(spark, tmp_path):
         ("cut.gz", packed[:-5], []),
         ("plain.gz", b"text", []),
         ("lost.log", None, []),
-        ("a.log", f"{BOM}{BOM}a\r\n\rb \x0c\n\nc".encode(), [f"{BOM}a", "", "b \x0c", "", "c"]),
-        ("a.log", b"\xed\xa0\x80|\xf0\x9f\x98|\xff\n", ["���|�|�"]),
+        ("a.log", f"{BOM}{BOM}a\r\n\rb\n\nc".encode(), [f"{BOM}a", "", "b", "", "c"]),
+        ("a.log", "a\u2028b\x0c".encode(), ["a\u2028b\x0c"]),
+        ("a.log", b"\xed\xa0\x80|\xf0\x9f\x98|\xff\n", ["\ufffd\ufffd\ufffd|\ufffd|\ufffd"]),
         ("two.gz", gzip.compress(b"a\xc3") + gzip.compress(b"\xa9\nb\n"), ["aé", "b"]),
         ("long.gz", packed, long_lines),
         ("UPPER.GZ", b"text", ["text"]),
-        ("x/../..:*%é" * 40 + "._COPYING_", b"\xef\xbb", ["�"]),
+        ("x/../..:*%é" * 40 + "._COPYING_", b"\xef\xbb", ["\ufffd"]),
         ("", b"nameless", ["nameless"]),
         ("empty.log", b"", []),
         ("bom.log", BOM.encode(), []),
@@ -89,7 +88,7 @@ def test_every_line_is_either_structured_or_quarantined(spark, awkward_dir, tmp_
     lines, quarantine = read_log_lines(spark, awkward_dir), str(tmp_path / "quarantine")
     table = load_structured_logs(lines, str(tmp_path / "table"), quarantine)
     rejected = spark.read.parquet(quarantine).where("reason <> 'entry'")
-    stored = rows_of(table.select("file_id", "line_no").union(rejected.select("file_id", "line_no")))
+    stored = [row[:2] for row in rows_of(table) + rows_of(rejected)]
     assert_same_rows(stored, {row[:2] for row in stored_rows(awkward_dir, "log_lines")})
 
 
@@ -172,7 +171,7 @@ def test_only_a_newer_notice_brings_a_removed_file_back(spark, tmp_path):
 
 
 def test_timeline_files_in_name_order_hold_the_lines_in_order(spark, awkward_dir, tmp_path):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         timeline = rows_of(run_merged_timeline(spark, awkward_dir, str(tmp_path)))
     assert len(list((tmp_path / "output").glob("part-*"))) > 1
     assert written_text(tmp_path / "output") == "".join(f"{row[-1]}\n" for row in sorted(timeline))

@@ -44,7 +44,7 @@ STATEMENTS = {
 
 def deliver(job, inbox, rows):
     """Let one more file arrive, run the job until it has caught up, and return its result."""
-    inbox.mkdir(exist_ok=True)
+    inbox.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table("log_lines", rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
     job.start(arriving_lines(job.spark, str(inbox), files_per_batch=1)).awaitTermination()
     return rows_of(job.result())
@@ -72,9 +72,10 @@ def run_with_a_stop(spark, job_class, data_dir, folder):
 
 @pytest.fixture(scope="module")
 def results_after_a_stop(spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
     with ThreadPoolExecutor(5) as pool:
         return {
-            job: pool.submit(run_with_a_stop, spark, job, awkward_dir, tmp_path_factory.mktemp("job"))
+            job: pool.submit(run_with_a_stop, spark, job, awkward_dir, folder / job.__name__)
             for job in STATEMENTS
         }
 
