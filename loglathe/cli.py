@@ -74,7 +74,7 @@ def _write_all_reports(spark: SparkSession, options: argparse.Namespace) -> None
     written = write_all_reports(
         read_logs(spark, options.input),
         options.output,
-        options.submission,
+        f"{options.submission} of {options.input}",
         options.pattern,
         options.interval,
         options.strict,

@@ -5,13 +5,15 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.learning.words import fit_vocabulary, words
+from loglathe.learning.words import fit_vocabulary, with_words, wording
 from loglathe.operators.deliveries import LINE_KEY, once
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.joins import attach
 from loglathe.sources.folders import materialize, save, scratch_folder
 from loglathe.sources.tables import read_log_lines
 
+VOCABULARY_SIZE = 1_024
+
 
 def problem_message_clusters(
     lines: DataFrame, summary_path: str, n_clusters: int = 50, seed: int = 0
@@ -22,11 +24,11 @@ def problem_message_clusters(
     do not touch the lines. `summary_path` gets each cluster's size and a typical message.
     """
     entries = once(strict_entries(lines, ["WARN", "ERROR"]), "logger", "message")
-    problems = materialize(entries.withColumn("wording", F.array_join(words(), " ")), "problems")
+    problems = materialize(entries.select("*", wording()), "problems")
     counted = problems.groupBy("wording").agg(
         F.count("*").alias("n"), F.min("message").alias("example")
     )
-    wordings = materialize(counted.withColumn("words", F.split("wording", " ")), "wordings")
+    wordings = with_words(materialize(counted, "wordings"))
     clusters = materialize(_with_cluster_no(wordings, n_clusters, seed), "clusters")
 
     summary = clusters.groupBy("cluster_no").agg(
@@ -48,8 +50,8 @@ def run_problem_message_clusters(
 def _with_cluster_no(wordings: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     if wordings.isEmpty():
         return wordings.withColumn("cluster_no", F.lit(0))
-    to_unit_length = Normalizer(inputCol="present", outputCol="features")
-    vectors = to_unit_length.transform(fit_vocabulary(wordings, "present").transform(wordings))
+    bags = fit_vocabulary(wordings, VOCABULARY_SIZE, "present").transform(wordings)
+    vectors = Normalizer(inputCol="present", outputCol="features").transform(bags)
     kmeans = KMeans(k=n_clusters, seed=seed, weightCol="n", predictionCol="cluster_no", maxIter=10)
     points = vectors.groupBy("features").agg(F.sum("n").alias("n"))
     return kmeans.fit(points).transform(vectors).select(*wordings.columns, "cluster_no")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.learning.evaluation import Evaluation
-from loglathe.learning.words import fit_vocabulary, word_splitter, words
+from loglathe.learning.words import fit_vocabulary, with_words, word_splitter, wording
 from loglathe.operators.aggregates import date_range
 from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
@@ -17,6 +17,8 @@ from loglathe.sources.folders import materialize, scratch_folder
 from loglathe.sources.models import save_model
 from loglathe.sources.tables import read_log_lines
 
+VOCABULARY_SIZE = 16_384
+
 
 class LevelModel(NamedTuple):
     """A model that adds `predicted_level` to a table with a `message`, and the best blind guess."""
@@ -30,15 +32,16 @@ def train_level_model(lines: DataFrame) -> LevelModel | None:
 
     Entries with the same words and level become one weighted row before the fit.
     """
-    entries = strict_entries(lines).select(*LINE_KEY, "level", words())
-    wordings = materialize(count_once(entries, ["level", "words"]), "wordings")
+    entries = strict_entries(lines).select(*LINE_KEY, "level", wording())
+    wordings = with_words(materialize(count_once(entries, ["level", "wording"]), "wordings"))
     sizes = dict(wordings.groupBy("level").sum("n").collect())
     if not sizes:
         return None
     levels = sorted(sizes, key=lambda level: (-sizes[level], level))
-    vectorizer = fit_vocabulary(wordings, "features")
+    vectorizer = fit_vocabulary(wordings, VOCABULARY_SIZE, "features")
     examples = wordings.withColumn("label", F.array_position(F.lit(levels), F.col("level")) - 1.0)
-    bayes = NaiveBayes(weightCol="n").fit(vectorizer.transform(examples))
+    learner = NaiveBayes(weightCol="n", rawPredictionCol="", probabilityCol="")
+    bayes = learner.fit(vectorizer.transform(examples))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels)
     return LevelModel(PipelineModel([word_splitter(), vectorizer, bayes, namer]), levels[0])
 

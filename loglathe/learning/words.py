@@ -1,36 +1,42 @@
 """Messages as bags of words, for the models that judge a message by its wording."""
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_SIZE = 16_384
+# A word needs this many entries, and this share of the commonest word's.
 MIN_OCCURRENCES = 3
-RAREST_SHARE = 1e-5
+RAREST_SHARE = 1e-4
 
 # Plain words, with any short code that is assigned to them, as in `status=503`. Other numbers
 # and ids vary from line to line, and leaving them out makes most messages equal.
 _WORDS = r"regexp_extract_all(lower(message), r'(?<!\w)[a-z]{3,}+(?:=\d{1,3})?(?!\w)', 0)"
 
 
-def words() -> Column:
-    """The `words` of the column `message`."""
-    return F.expr(_WORDS).alias("words")
+def wording() -> Column:
+    """The words of the column `message` as one text, which is quick to group by."""
+    return F.array_join(F.expr(_WORDS), " ").alias("wording")
 
 
-def word_splitter() -> SQLTransformer:
-    """The same as a stage of a stored model."""
+def with_words(wordings: DataFrame) -> DataFrame:
+    """Add the `words` of the column `wording`."""
+    return wordings.withColumn("words", F.array_remove(F.split("wording", " "), ""))
+
+
+def word_splitter() -> Transformer:
+    """A stage of a stored model that adds the `words` of the column `message`."""
     return SQLTransformer(statement=f"SELECT *, {_WORDS} AS words FROM __THIS__")
 
 
-def fit_vocabulary(wordings: DataFrame, output: str) -> CountVectorizerModel:
-    """A stage from `words` to a vector of the commonest words of rows that each count `n` times."""
+def fit_vocabulary(wordings: DataFrame, size: int, output: str) -> CountVectorizerModel:
+    """A stage from `words` to a vector over the `size` commonest. A row counts `n` times."""
     commonest = (
         wordings.select(F.explode(F.array_distinct("words")).alias("word"), "n")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "word")
-        .take(VOCABULARY_SIZE)
+        .take(size)
     )
     needed = max(MIN_OCCURRENCES, commonest[0].n * RAREST_SHARE) if commonest else 0
     # The vocabulary may not be empty, and no message has the empty word.

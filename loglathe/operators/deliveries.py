@@ -31,6 +31,13 @@ def line_bit() -> Column:
     return F.expr("shiftleft(1L, cast(line_no & 63 AS int))")
 
 
+def lines_in(word: Column, bits: Column) -> Column:
+    """The line numbers that the set `bits` of a word stand for."""
+    offsets = F.sequence(F.lit(0), F.lit(LINES_PER_WORD - 1))
+    set_offsets = F.filter(offsets, lambda at: F.bit_get(bits, at) == 1)
+    return F.transform(set_offsets, lambda at: word * LINES_PER_WORD + at)
+
+
 def count_once(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,7 +5,6 @@ one iteration at most. No node's neighbours are ever gathered in a list.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,35 +15,40 @@ from loglathe.operators.joins import attach
 from loglathe.sources.folders import materialize
 
 EDGES_PER_BLOCK = 500_000
-# The jumps of one iteration share a single shuffle of all pointers.
-JUMPS_PER_ITERATION = 3
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """`node, component` for the nodes of edges `a, b` that are linked to a smaller node.
 
-    `component` is the smallest node of the component, and has no row itself. This is the
-    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). In between, each task resolves the chains within its own blocks of edges.
+    `component` is the smallest node of the component, and has no row itself. Each level joins
+    nodes into stars, first within blocks of edges and then by the two steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014). Only the links that remain between
+    stars go on to the next level.
     """
-    links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(_local_stars, _blocks(batches, edges_per_block))
-
-    while True:
-        proper = links.where(F.col("node") != F.col("component")).distinct()
-        links = materialize(proper.mapInPandas(shorten, proper.schema), "links")
-        if _are_stars(links):
-            return links.distinct()
-        links = _small_star(_large_star(links))
+    ends = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
+    is_link = F.col("node") != F.col("component")
+    links = materialize(ends.where(is_link).distinct(), "links")
+    n_blocks = max(1, math.ceil(links.count() / edges_per_block))
+    blocks = links.groupBy(F.pmod(F.xxhash64("node", "component"), F.lit(n_blocks)))
+    stars = materialize(blocks.applyInPandas(_local_stars, links.schema), "stars")
+    if n_blocks == 1:
+        return stars
+
+    stars = _small_star(_large_star(stars))
+    members = stars.select(F.explode(F.array("node", "component")).alias("node"), "component")
+    claims = materialize(members.distinct(), "claims")
+    labels = _smallest_neighbours(claims)
+    bridges = attach(claims, labels, ["node"]).select("component", "smallest").toDF("a", "b")
+    merged = connected_components(bridges, edges_per_block).withColumnRenamed("node", "smallest")
+    component = F.coalesce("component", "smallest").alias("component")
+    return attach(labels, merged, ["smallest"]).select("node", component).where(is_link)
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """`node, root, depth` for those of the rows `node, parent` whose ancestors end in a root.
 
     A root has a null parent, and every other parent must be a node. Nodes in or below a loop
-    have no root and no row. This is pointer jumping: each iteration multiplies the distance that
+    have no root and no row. This is pointer jumping: each iteration doubles the distance that
     a node has looked up, and only nodes that are still looking take part. `nodes` is read
     several times, so it should be a stored table.
     """
@@ -57,10 +61,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
     arrived, looking = pointers.where("arrived"), pointers.where(~F.col("arrived"))
     while True:
-        pointers = arrived.union(looking)
-        for _ in range(JUMPS_PER_ITERATION):
-            looking = _jump(looking, pointers)
-        jumped = materialize(looking, "ancestors")
+        jumped = materialize(_jump(looking, arrived.union(looking)), "ancestors")
         arrived, looking = arrived.union(jumped.where("arrived")), jumped.where(~F.col("arrived"))
         # The shallowest node that has a root always arrives next, so no arrival means only loops.
         n_arrived, n_jumped = jumped.agg(F.count_if("arrived"), F.count("*")).first()
@@ -119,19 +120,6 @@ def _jump(looking: DataFrame, pointers: DataFrame) -> DataFrame:
     return followed.select("node", "onward.root", depth, "onward.arrived")
 
 
-def _blocks(batches: Iterator[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
-    """Regroup batches into blocks of at most `n_rows` rows."""
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        while sum(map(len, pending)) >= n_rows:
-            joined = pd.concat(pending)
-            yield joined[:n_rows]
-            pending = [joined[n_rows:]]
-    if pending:
-        yield pd.concat(pending)
-
-
 def _local_stars(links: pd.DataFrame) -> pd.DataFrame:
     """Link each node straight to the smallest node that these links alone connect it with."""
     codes, names = pd.factorize(pd.concat([links["node"], links["component"]]), sort=True)
@@ -146,13 +134,6 @@ def _local_stars(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": names, "component": names[smallest]})[smallest != own]
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether all links agree on each node's component, taking a centre to be its own."""
-    claims = links.select(F.explode(F.array("node", "component")).alias("node"), "component")
-    disputed = claims.distinct().groupBy("node").count().where(F.col("count") > 1)
-    return disputed.isEmpty()
-
-
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("component").alias("smallest"))
 

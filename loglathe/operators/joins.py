@@ -1,10 +1,17 @@
-"""A lookup join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows now, and have them broadcast if they are few. Otherwise Spark shuffles."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with few rows per key. Null keys match each other.

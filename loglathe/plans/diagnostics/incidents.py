@@ -11,6 +11,7 @@ from loglathe.operators.aggregates import DateRange, date_range
 from loglathe.operators.columns import with_computed
 from loglathe.operators.deliveries import count_once
 from loglathe.operators.entries import strict_entries
+from loglathe.operators.joins import broadcast_if_small
 from loglathe.plans.timeseries.errors import error_spikes
 from loglathe.sources.tables import read_log_lines, read_table
 
@@ -39,7 +40,7 @@ def join_incidents(
         F.col("started_at") <= ts,
         F.col("ended_at").isNull() | (ts < F.col("ended_at")),
     ]
-    return timed.join(tickets, covers, how).select(*rows.columns, "incident_id")
+    return timed.join(broadcast_if_small(tickets), covers, how).select(*rows.columns, "incident_id")
 
 
 def incident_impact(

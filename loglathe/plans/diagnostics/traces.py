@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.grammar import is_entry
-from loglathe.operators.columns import with_computed
-from loglathe.operators.deliveries import LINE_KEY, once
+from loglathe.operators.deliveries import LINE_KEY, line_bit, line_word, lines_in, once
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.sequences import carry_forward
 from loglathe.sources.folders import materialize, save, scratch_folder
@@ -22,14 +21,11 @@ FRAME_LINE = r"\A\tat ([^(]+)\("
 def continuation_lines(lines: DataFrame) -> DataFrame:
     """`file_id, line_no, line, entry_line_no` for the distinct lines that are no entries.
 
-    `entry_line_no` is null before a file's first entry. The text of entries is not shuffled.
+    `entry_line_no` is null before a file's first entry.
     """
-    starts_record = F.col("is_entry")
-    flagged = with_computed(lines, "is_entry", is_entry(F.col("line")))
-    outline = once(flagged, "is_entry", F.when(~starts_record, F.col("line")).alias("line"))
-    owner = {"entry_line_no": F.when(starts_record, F.col("line_no"))}
-    owned = carry_forward(outline, ["file_id"], "line_no", owner)
-    return owned.where(~starts_record).drop("is_entry")
+    owner = {"entry_line_no": F.col("entry.line_no")}
+    owned = carry_forward(_outline(lines), ["file_id"], "line_no", owner)
+    return owned.where(F.col("entry").isNull()).drop("entry")
 
 
 def multiline_records(lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -64,10 +60,11 @@ def exception_signatures(lines: DataFrame) -> DataFrame:
     The root class is that of a trace's last exception line, and the top frame is the first
     frame after that line, or empty if there is none.
     """
+    captures = {"exception": _capture(EXCEPTION_LINE), "frame": _capture(FRAME_LINE)}
     line_no, exception, frame = F.col("line_no"), F.col("exception"), F.col("frame")
     this_exception = F.when(exception.isNotNull(), F.struct(line_no, exception))
     placed = carry_forward(
-        _trace_outline(lines),
+        _outline(lines).withColumns(captures),
         ["file_id"],
         "line_no",
         {"owner": F.col("entry"), "last_exception": this_exception},
@@ -106,17 +103,25 @@ def run_exception_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return exception_signatures(read_log_lines(spark, data_dir))
 
 
-def _trace_outline(lines: DataFrame) -> DataFrame:
-    """The distinct lines that are an `entry`, name an `exception` or are a `frame`."""
+def _outline(lines: DataFrame) -> DataFrame:
+    """A stored table of each `line` that is no entry, and each `entry` that may own such lines.
+
+    An entry that another follows at once owns nothing. Bit masks find and leave out those, which
+    are most lines, without shuffling them.
+    """
+    origin, bits = ["service", "host", "log_date"], F.col("bits")
+    last_in_a_row = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
+    owners = (
+        lines.where(is_entry(F.col("line")))
+        .groupBy("file_id", *origin, line_word().alias("word"))
+        .agg(F.bit_or(line_bit()).alias("bits"))
+        .withColumn("line_no", F.explode(lines_in(F.col("word"), last_in_a_row)))
+        .select(*LINE_KEY, F.struct("line_no", *origin).alias("entry"))
+    )
+    others = once(lines.where(~is_entry(F.col("line"))), "line")
+    return materialize(others.unionByName(owners, allowMissingColumns=True), "outline")
 
-    def capture(regex: str) -> Column:
-        captured = F.regexp_extract_all("line", F.lit(regex), 1)
-        return F.when(~F.col("is_entry"), F.get(captured, 0))
 
-    parts = {
-        "entry": F.when(F.col("is_entry"), F.struct("line_no", "service", "host", "log_date")),
-        "exception": capture(EXCEPTION_LINE),
-        "frame": capture(FRAME_LINE),
-    }
-    flagged = with_computed(lines, "is_entry", is_entry(F.col("line")))
-    return once(flagged.withColumns(parts).dropna("all", subset=list(parts)), *parts)
+def _capture(regex: str) -> Column:
+    """The first group of the regex in `line`, or null if it is not found."""
+    return F.get(F.regexp_extract_all("line", F.lit(regex), 1), 0)

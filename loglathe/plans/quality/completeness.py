@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglathe.operators.aggregates import count_by
 from loglathe.operators.columns import with_computed
-from loglathe.operators.deliveries import LINES_PER_WORD, count_once, line_bit, line_word
+from loglathe.operators.deliveries import LINES_PER_WORD, count_once, line_bit, line_word, lines_in
 from loglathe.sources.tables import read_log_lines, read_table
 
 
@@ -59,22 +60,19 @@ def _range_edges(lines: DataFrame) -> DataFrame:
     Edges are read off 64-line bit masks. Where a range runs on into the next mask, both report
     the same edge and it cancels out, so a file's list grows with its gaps, not with its lines.
     """
-    seen = F.col("seen")
+    word, seen = F.col("word"), F.col("seen")
     words = (
         lines.where(F.col("line_no") >= 1)
         .groupBy("file_id", line_word().alias("word"))
         .agg(F.bit_or(line_bit()).alias("seen"))
     )
-    flips = seen.bitwiseXOR(F.shiftleft(seen, 1))
-    offsets = F.filter(
-        F.sequence(F.lit(0), F.lit(LINES_PER_WORD)),
-        lambda at: F.when(at == LINES_PER_WORD, seen < 0).otherwise(F.bit_get(flips, at) == 1),
-    )
+    within = lines_in(word, seen.bitwiseXOR(F.shiftleft(seen, 1)))
+    has_last_line = F.bit_get(seen, F.lit(LINES_PER_WORD - 1)) == 1
+    beyond = F.when(has_last_line, F.array((word + 1) * LINES_PER_WORD)).otherwise(F.array())
+    edges = words.select("file_id", F.explode(F.concat(within, beyond)).alias("edge"))
     return (
-        words.withColumn("offset", F.explode(offsets))
-        .groupBy("file_id", (F.col("word") * LINES_PER_WORD + F.col("offset")).alias("edge"))
-        .count()
-        .where(F.col("count") == 1)
+        count_by(edges, "file_id", "edge")
+        .where(F.col("n") == 1)
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )

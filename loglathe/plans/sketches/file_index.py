@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.patterns import DEFAULT_PATTERN
 from loglathe.operators.entries import level_entries, with_each_instance
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach, broadcast_if_small
 from loglathe.sources.folders import save, scratch_folder
 from loglathe.sources.tables import read_log_lines, read_table
 
@@ -47,7 +47,7 @@ def candidate_files(
         .withColumns(_position(F.col("regex")))
     )
     may_hold = F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")
-    probed = index.join(probes, ["n_words", "word_no"])
+    probed = index.join(broadcast_if_small(probes), ["n_words", "word_no"])
     return probed.where(may_hold).select("pattern_id", "file_id")
 
 

@@ -1,6 +1,7 @@
 """A catalog of the log folder's files, kept current from change notices."""
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,13 @@ class FileCatalog:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, SCHEMAS["file_notices"], ["file_id"])
 
-    def apply(self, batch: str | int, notices: DataFrame) -> None:
-        """Insert, update and remove files. Applying a batch again changes nothing."""
+    def apply(self, notices: DataFrame) -> None:
+        """Insert, update and remove files, all at once. Notices seen before change nothing."""
         newest = notices.groupBy("file_id").agg(F.max_by(F.struct("*"), "revision").alias("notice"))
         known = self._table.read().select("file_id", F.col("revision").alias("known_revision"))
         is_news = F.col("known_revision").isNull() | (F.col("revision") > F.col("known_revision"))
         compared = newest.join(known, "file_id", "left").select("notice.*", "known_revision")
-        self._table.apply(batch, compared.where(is_news))
+        self._table.apply(len(self._table.applied), compared.where(is_news))
 
     def files(self) -> DataFrame:
         """The files that exist now."""
@@ -41,12 +42,11 @@ def run_file_catalog_upsert(
     notices = read_table(spark, data_dir, "file_notices")
     catalog = FileCatalog(spark, work_dir or scratch_folder(spark, "catalog"))
     noticed_at = F.col("noticed_at")
-    first, last, n_notices = notices.agg(F.min(noticed_at), F.max(noticed_at), F.count("*")).first()
-    if n_notices:
+    first, last = notices.agg(F.min(noticed_at), F.max(noticed_at)).first()
+    if first:
         edges = [first + (last - first) * i / N_BATCHES for i in range(N_BATCHES + 1)]
-        for start, end in zip(edges, edges[1:]):
-            batch = f"{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}-of-{n_notices}"
-            catalog.apply(batch, notices.where(noticed_at.between(_at(start), _at(end))))
+        for start, end in pairwise(edges):
+            catalog.apply(notices.where(noticed_at.between(_at(start), _at(end))))
     return catalog.files()
 
 

@@ -34,7 +34,8 @@ def merge_loads(
     """Merge the loads that the table lacks, oldest first. A load is one whole day of `shipped_at`.
 
     Late lines add to the earlier day they belong to. A resent line keeps its `shipped_at`, so
-    its copies meet within one load. Loads that are already applied are not even parsed.
+    its copies meet within one load. Loads that are already applied are not even parsed, so pass
+    the arrivals of a day only once that day is over.
     """
     load = F.col("last_load")
     arrivals = lines.withColumn("last_load", F.col("shipped_at").cast("date"))

@@ -84,9 +84,10 @@ class EachLineOnceJob(StreamJob):
         if not days:
             return
         earlier = self._ledger.read(days, before=batch_no)
+        # Null-safe keys let Spark split a much-resent line over several tasks, as in `attach`.
         was_seen = [
-            earlier["file_id"] == rows["file_id"],
-            earlier["word"] == line_word(),
+            earlier["file_id"].eqNullSafe(rows["file_id"]),
+            earlier["word"].eqNullSafe(line_word()),
             earlier["seen"].bitwiseAND(line_bit()) != 0,
         ]
         first, last = date.fromisoformat(days[0]), date.fromisoformat(days[-1])

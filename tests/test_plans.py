@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglathe.cli import table_jobs
+from loglathe.operators.deliveries import once
+from loglathe.operators.sequences import carry_forward
+from loglathe.sources.tables import read_log_lines
 from tests.support import final_plan
 
 JOBS = table_jobs()
@@ -21,8 +25,19 @@ def test_report_reads_one_column_and_shuffles_only_counts(spark, small_dir, job)
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("job", ["dense_level_timeline", "exception_signatures", "outlier_hosts"])
+@pytest.mark.parametrize("job", ["dense_level_timeline", "outlier_hosts"])
 def test_branches_of_a_plan_share_one_scan(spark, small_dir, job):
     plan = final_plan(JOBS[job](spark, small_dir))
     assert plan.count("FileScan") == 1
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_blocked_window_over_distinct_lines_scans_them_once(spark, small_dir):
+    lines = once(read_log_lines(spark, small_dir), "host")
+    carried = carry_forward(lines, ["file_id"], "line_no", {"earlier_host": F.col("host")})
+    assert final_plan(carried).count("FileScan") == 1
+
+
+def test_traces_are_pieced_together_from_a_fraction_of_the_lines(spark, fleet_dir):
+    outline = spark.read.parquet(*JOBS["exception_signatures"](spark, fleet_dir).inputFiles())
+    assert outline.count() < read_log_lines(spark, fleet_dir).count() / 5

@@ -157,17 +157,17 @@ def test_expiry_names_but_does_not_delete_days_of_an_earlier_run(spark, awkward_
 
 
 def test_only_a_newer_notice_brings_a_removed_file_back(spark, tmp_path):
-    def revisions_after(batch, revision, state):
+    def revisions_after(revision, state):
         catalog = FileCatalog(spark, str(tmp_path))
         notice = (1, revision, NOON, state, "/logs/a.log", None)
-        catalog.apply(batch, small_table(spark, [notice, notice], SCHEMAS["file_notices"]))
+        catalog.apply(small_table(spark, [notice, notice], SCHEMAS["file_notices"]))
         return [row.revision for row in catalog.files().collect()]
 
-    assert revisions_after("a", 2, "open") == [2]
-    assert revisions_after("b", 5, "removed") == []
-    assert revisions_after("c", 4, "closed") == []
-    assert revisions_after("d", 6, "open") == [6]
-    assert revisions_after("b", 5, "removed") == [6]
+    assert revisions_after(2, "open") == [2]
+    assert revisions_after(5, "removed") == []
+    assert revisions_after(4, "closed") == []
+    assert revisions_after(6, "open") == [6]
+    assert revisions_after(5, "removed") == [6]
 
 
 def test_timeline_files_in_name_order_hold_the_lines_in_order(spark, awkward_dir, tmp_path):
