@@ -14,7 +14,7 @@ from loglathe.operators.columns import with_period
 from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.joins import attach
-from loglathe.operators.sequences import carry_forward
+from loglathe.operators.sequences import neighbour_pairs
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
 
@@ -59,9 +59,9 @@ def sequence_surprise(lines: DataFrame) -> DataFrame:
     is_test = (F.col("log_date") == date_range(lines).last_day).alias("is_test")
     event = F.concat_ws(" ", "level", "logger").alias("event")
     entries = once(strict_entries(lines), "thread", event, is_test)
-    previous = {"previous_line_no": F.col("line_no"), "previous_event": F.col("event")}
-    paired = carry_forward(entries, ["file_id", "thread"], "line_no", previous)
-    steps = materialize(paired.where(F.col("previous_event").isNotNull()).drop("thread"), "steps")
+    steps = neighbour_pairs(entries, ["file_id", "thread"], "line_no", ["event"]).withColumns(
+        {"previous_line_no": F.col("previous.line_no"), "previous_event": F.col("previous.event")}
+    )
 
     ends = ["previous_event", "event"]
     transitions = materialize(count_by(steps.where(~F.col("is_test")), *ends), "transitions")

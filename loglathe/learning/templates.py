@@ -19,6 +19,7 @@ from loglathe.sources.tables import read_log_lines
 
 SLOT = "<*>"
 SEPARATOR = r"[\s=/]+"
+FIRST_WORD = r"\A[^\s=/]*"
 # A position is fixed if its few commonest words cover this share of its entries.
 MAX_CHOICES = 3
 MIN_COVERAGE = 0.9
@@ -35,7 +36,7 @@ def distinct_messages(lines: DataFrame) -> DataFrame:
     """Each entry's `message` with its family: `source`, the logger's class, and `first_word`."""
     source = F.substring_index("logger", ".", -1).alias("source")
     entries = once(strict_entries(lines), source, "message")
-    return entries.withColumn("first_word", F.split("message", SEPARATOR, 2)[0])
+    return entries.withColumn("first_word", F.regexp_extract("message", FIRST_WORD, 0))
 
 
 def learn_fixed_words(messages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Messages as bags of words, for the models that judge a message by its wording."""
+"""Messages as bags of words, for the models that go by the wording alone."""
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer

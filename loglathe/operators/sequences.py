@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import floor_div
+from loglathe.sources.folders import materialize
 
 BLOCK_WIDTH = 65_536
 
@@ -50,6 +51,40 @@ def sum_before(
     return _scan(blocked, block_sums, keys, order, F.sum).fillna(0, list(values))
 
 
+def neighbour_pairs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    keep: Column | None = None,
+    block_width: int = BLOCK_WIDTH,
+) -> DataFrame:
+    """The rows that follow another in their group, with its `order` and `columns` as `previous`.
+
+    `keep` selects among the pairs. Only those, and the two border rows of each block, are stored.
+    The borders are then paired up across the blocks.
+    """
+
+    def previous(window: WindowSpec) -> Column:
+        return F.struct(*(F.lag(name).over(window).alias(name) for name in (order, *columns)))
+
+    in_group = Window.partitionBy(*keys).orderBy(order)
+    in_block = Window.partitionBy(*keys, floor_div(F.col(order), block_width)).orderBy(order)
+    is_first = F.col("previous")[order].isNull()
+    is_wanted = ~is_first if keep is None else ~is_first & keep
+    is_border = is_first | F.col("_next").isNull()
+
+    around = {"previous": previous(in_block), "_next": F.lead(order).over(in_block)}
+    stored = materialize(rows.withColumns(around).where(is_wanted | is_border), "neighbours")
+    stitched = (
+        stored.where(is_border)
+        .withColumns({"_was_first": is_first, "previous": previous(in_group)})
+        .where("_was_first")
+        .drop("_was_first")
+    )
+    return stored.union(stitched).where(is_wanted).drop("_next")
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],

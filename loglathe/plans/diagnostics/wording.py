@@ -9,8 +9,7 @@ from loglathe.operators.aggregates import date_range
 from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.joins import attach
-from loglathe.operators.sequences import carry_forward, sum_before
-from loglathe.sources.folders import materialize
+from loglathe.operators.sequences import neighbour_pairs, sum_before
 from loglathe.sources.tables import read_log_lines
 
 
@@ -55,19 +54,18 @@ def repeated_message_runs(lines: DataFrame) -> DataFrame:
     """
     text = ["level", "logger", "message"]
     entries = once(strict_entries(lines), "ts_ms", *text)
-    before = {"before": F.struct("line_no", "ts_ms", F.struct(*text).alias("text"))}
-    paired = carry_forward(entries, ["file_id"], "line_no", before)
-    repeats = materialize(paired.where(F.col("before.text") == F.struct(*text)), "repeats")
+    is_repeat = F.struct(*text) == F.struct(*(f"previous.{name}" for name in text))
+    repeats = neighbour_pairs(entries, ["file_id"], "line_no", ["ts_ms", *text], is_repeat)
 
     # Repeats cover the steps between lines. The distance left uncovered is constant within a run.
-    step = F.col("line_no") - F.col("before.line_no")
+    step = F.col("line_no") - F.col("previous.line_no")
     covered = sum_before(repeats, ["file_id"], "line_no", {"covered": step})
-    runs = covered.groupBy("file_id", F.col("before.line_no") - F.col("covered"), *text).agg(
-        F.min("before.line_no").alias("first_line_no"),
+    runs = covered.groupBy("file_id", F.col("previous.line_no") - F.col("covered"), *text).agg(
+        F.min("previous.line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
         (F.count("*") + 1).alias("n"),
-        F.min(F.least("ts_ms", "before.ts_ms")).alias("first_ms"),
-        F.max(F.greatest("ts_ms", "before.ts_ms")).alias("last_ms"),
+        F.min(F.least("ts_ms", "previous.ts_ms")).alias("first_ms"),
+        F.max(F.greatest("ts_ms", "previous.ts_ms")).alias("last_ms"),
     )
     span_ms = (F.col("last_ms") - F.col("first_ms")).alias("span_ms")
     return runs.select("file_id", "first_line_no", "last_line_no", *text, "n", span_ms)

@@ -8,6 +8,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,9 +42,10 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     A repeated task writes the same bytes to the same names, so retries are harmless.
     """
+    uri = quote(folder.replace("s3a://", "s3://"), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(folder)
+        file_system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 path = f"{root}/{file['relative_path']}"

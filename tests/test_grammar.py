@@ -1,13 +1,20 @@
 """The linear-time parsers against the plain regexes that define them."""
 
 import random
+import string
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from loglathe.functions import grammar
-from loglathe.functions.patterns import DEFAULT_PATTERN, has_match, regex_problem, template
+from loglathe.functions.patterns import (
+    DEFAULT_PATTERN,
+    has_match,
+    instances,
+    regex_problem,
+    template,
+)
 from loglathe.operators.columns import (
     with_bucket,
     with_interval_start,
@@ -132,6 +139,13 @@ def test_plain_text_is_found_where_the_regex_would_be(scrambled, pattern):
     assert scrambled.where(~has_match(line, pattern).eqNullSafe(line.rlike(pattern))).isEmpty()
 
 
+def test_shortcut_for_the_default_pattern_loses_no_instance(spark):
+    starts = (first + second for first in string.printable for second in string.printable)
+    texts = small_table(spark, ((f"{x}0{MARK[3:]} {x}f{MARK}",) for x in starts), "text string")
+    plain = F.regexp_extract_all("text", F.lit(DEFAULT_PATTERN), 0)
+    assert texts.where(instances(F.col("text")) != plain).isEmpty()
+
+
 def test_regexes_are_judged_by_java_rules(spark):
     assert regex_problem(spark, r"\p{Alpha}\h(?<name>x)") is None
     assert "invalid" in regex_problem(spark, "(?P<name>x)")

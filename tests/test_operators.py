@@ -13,7 +13,7 @@ from loglathe.operators.graphs import connected_components, find_roots, pagerank
 from loglathe.operators.joins import attach
 from loglathe.operators.ordering import sort_durably, top_distinct_per_group, with_position
 from loglathe.operators.quantiles import coarse_histogram, exact_quantiles
-from loglathe.operators.sequences import carry_forward, look_back, sum_before
+from loglathe.operators.sequences import carry_forward, look_back, neighbour_pairs, sum_before
 from loglathe.session import temporary_settings
 from loglathe.sources.small import small_table
 from tests.support import assert_same_rows, dense_pagerank, final_plan, rows_of
@@ -48,6 +48,15 @@ def test_sum_before_equals_a_plain_window(series, block_width):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+@pytest.mark.parametrize("block_width", [1, 7, 1000])
+def test_neighbour_pairs_equal_a_plain_lag(series, block_width):
+    keep = F.col("value").eqNullSafe(F.col("previous.value"))
+    actual = neighbour_pairs(series, ["key"], "at", ["value"], keep, block_width)
+    previous = F.last(F.struct("at", "value")).over(earlier_rows())
+    expected = series.withColumn("previous", previous).dropna(subset=["previous"]).where(keep)
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
 @pytest.mark.parametrize("reach", [1, 3, 50])
 def test_look_back_equals_a_plain_window(series, reach):
     def recent(window):
