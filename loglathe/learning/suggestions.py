@@ -37,7 +37,11 @@ def suggest_search_patterns(
     for its most telling phrase, and a phrase needs the votes of most of its missed entries, so
     one statement does not fill the list with its own fragments.
     """
-    uses = _wordings(lines, incidents, patterns).withColumn("phrase", F.explode(_phrases()))
+    uses = (
+        _wordings(lines, incidents, patterns)
+        .withColumn("voter", F.xxhash64("service", "wording"))
+        .withColumn("phrase", F.explode(_phrases()))
+    )
     n_in, expected = F.col("n_in_incidents"), F.col("expected")
     telling = (
         uses.groupBy("phrase")
@@ -48,10 +52,10 @@ def suggest_search_patterns(
         .where((F.col("lift") >= MIN_LIFT) & (F.col("z_score") >= MIN_Z_SCORE))
     )
     best_first = [F.desc(F.col("z_score").cast("float")), F.desc(F.length("phrase")), "phrase"]
-    voters = uses.select("service", "wording", "phrase", F.col("n_missed").alias("votes"))
+    voters = uses.select("voter", "phrase", F.col("n_missed").alias("votes"))
     ballots = attach(voters, telling, ["phrase"], "inner")
     winners = (
-        top_per_group(ballots, ["service", "wording"], best_first, 1)
+        top_per_group(ballots, ["voter"], best_first, 1)
         .groupBy(telling.columns)
         .agg(F.sum("votes").alias("votes"))
         .where(2 * F.col("votes") > F.col("n_missed"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINE_KEY = ("file_id", "line_no")
+LINE_KEY = ["file_id", "line_no"]
 LINES_PER_WORD = 64
 
 # An aggregate that may be applied to its own results, such as F.min, and the column to feed it.

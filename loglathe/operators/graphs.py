@@ -11,10 +11,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach, attach_salted
 from loglathe.sources.folders import materialize
 
-EDGES_PER_BLOCK = 500_000
+EDGES_PER_BLOCK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -44,29 +44,35 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return attach(labels, merged, ["smallest"]).select("node", component).where(is_link)
 
 
-def find_roots(nodes: DataFrame) -> DataFrame:
-    """`node, root, depth` for those of the rows `node, parent` whose ancestors end in a root.
+def find_roots(nodes: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """`node, root, depth` for those of the stored rows `node, parent` that lead to a root.
 
     A root has a null parent, and every other parent must be a node. Nodes in or below a loop
-    have no root and no row. This is pointer jumping: each iteration doubles the distance that
-    a node has looked up, and only nodes that are still looking take part. `nodes` is read
-    several times, so it should be a stored table.
+    have no root and no row. This is pointer jumping: each iteration doubles the distance that a
+    node has looked up. Only nodes that are still looking, and those they point at, go on to the
+    next one. Once just a block of them is left, a task follows these last long chains.
     """
-    is_root = F.col("parent").isNull()
+    is_root, has_arrived = F.col("parent").isNull(), F.col("arrived")
     pointers = nodes.select(
         "node",
         F.coalesce("parent", "node").alias("root"),
         (~is_root).cast("bigint").alias("depth"),
         is_root.alias("arrived"),
     )
-    arrived, looking = pointers.where("arrived"), pointers.where(~F.col("arrived"))
+    found = pointers.where(has_arrived)
     while True:
-        jumped = materialize(_jump(looking, arrived.union(looking)), "ancestors")
-        arrived, looking = arrived.union(jumped.where("arrived")), jumped.where(~F.col("arrived"))
+        jumped = materialize(_jump(pointers.where(~has_arrived), pointers), "ancestors")
+        found, looking = found.union(jumped.where(has_arrived)), jumped.where(~has_arrived)
+        n_arrived, n_looking = jumped.agg(F.count_if(has_arrived), F.count_if(~has_arrived)).first()
         # The shallowest node that has a root always arrives next, so no arrival means only loops.
-        n_arrived, n_jumped = jumped.agg(F.count_if("arrived"), F.count("*")).first()
-        if n_arrived in (0, n_jumped):
-            return arrived.drop("arrived")
+        if not n_arrived or not n_looking:
+            return found.drop("arrived")
+        settled = pointers.union(jumped).where(has_arrived)
+        if n_looking <= edges_per_block:
+            exits = looking.groupBy(has_arrived).applyInPandas(_local_exits, looking.schema)
+            return found.union(_jump(materialize(exits, "exits"), settled)).drop("arrived")
+        targets = looking.select(F.col("root").alias("node")).distinct()
+        pointers = looking.union(materialize(settled.join(targets, "node"), "targets"))
 
 
 def pagerank(
@@ -115,11 +121,24 @@ def pagerank(
 def _jump(looking: DataFrame, pointers: DataFrame) -> DataFrame:
     """Move each node's pointer on to where the node that it points at is pointing."""
     onward = F.struct("root", "depth", "arrived").alias("onward")
-    followed = looking.join(pointers.select(F.col("node").alias("root"), onward), "root")
+    targets = pointers.select(F.col("node").alias("root"), onward)
+    followed = attach_salted(looking, targets, ["root"], "inner")
     depth = (F.col("depth") + F.col("onward.depth")).alias("depth")
     return followed.select("node", "onward.root", depth, "onward.arrived")
 
 
+def _local_exits(pointers: pd.DataFrame) -> pd.DataFrame:
+    """Move each pointer on until it leaves this block. Those that never do are in loops."""
+    root, depth = pointers["root"].to_numpy(), pointers["depth"].to_numpy()
+    target = pd.Index(pointers["node"]).get_indexer(root)
+    for _ in range(len(pointers).bit_length()):
+        is_inside = target >= 0
+        root = np.where(is_inside, root[target], root)
+        depth = np.where(is_inside, depth + depth[target], depth)
+        target = np.where(is_inside, target[target], target)
+    return pointers.assign(root=root, depth=depth)[target < 0]
+
+
 def _local_stars(links: pd.DataFrame) -> pd.DataFrame:
     """Link each node straight to the smallest node that these links alone connect it with."""
     codes, names = pd.factorize(pd.concat([links["node"], links["component"]]), sort=True)
@@ -141,7 +160,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     smallest = _smallest_neighbours(links).withColumnRenamed("node", "component")
-    moved = attach(links, smallest, ["component"])
+    moved = attach_salted(links, smallest, ["component"])
     return moved.select("node", F.coalesce("smallest", "component").alias("component")).distinct()
 
 

@@ -1,11 +1,15 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_SALT = 100_000
+MAX_SALTS = 4_096
+MAX_HOT_KEYS = 100
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -24,3 +28,30 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def attach_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """`attach` for a stored table of mostly distinct rows and a lookup too large to broadcast.
+
+    One pass with a frequent-items sketch finds the hot keys. Their rows are dealt out over
+    several salts, and only their lookup rows are repeated for each salt. The result is the same
+    whichever keys the sketch names.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS))
+    (commonest,) = rows.agg(sketch).first()
+    hot = {hashed: n for hashed, n in commonest if n > rows_per_salt}
+    if not hot:
+        return attach(rows, lookup, keys, how)
+
+    n_salts = min(math.ceil(max(hot.values()) / rows_per_salt), MAX_SALTS)
+    width = F.when(key_hash.isin(list(hot)), n_salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), width))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
+    return attach(salted, repeated, [*keys, "_salt"], how).drop("_salt")

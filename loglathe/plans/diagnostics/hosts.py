@@ -7,7 +7,7 @@ from loglathe.functions.clock import MINUTE_MS, ms_to_timestamp
 from loglathe.operators.columns import with_period
 from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach, attach_salted
 from loglathe.operators.sequences import look_back
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
@@ -35,8 +35,8 @@ def warning_before_error(lines: DataFrame, within_ms: int = MINUTE_MS) -> DataFr
         .withColumn("lead_ms", ts_ms - F.col("warning.ts_ms"))
         .where(F.col("has_error") & (F.col("lead_ms") <= within_ms))
     )
-    errors = once(strict_entries(lines, ["ERROR"]), "host", ts_ms)
-    return attach(errors, warned, ["host", "ts_ms"]).select(
+    errors = materialize(once(strict_entries(lines, ["ERROR"]), "host", ts_ms), "errors")
+    return attach_salted(errors, warned, ["host", "ts_ms"]).select(
         *LINE_KEY,
         "host",
         ms_to_timestamp(ts_ms).alias("ts"),

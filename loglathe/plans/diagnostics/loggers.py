@@ -69,6 +69,7 @@ def frequent_logger_sets(lines: DataFrame, one_in: int = 1000, min_baskets: int
     """
     problems = strict_entries(lines.where(F.col("host").isNotNull()), ["WARN", "ERROR"])
     minutes = with_period(problems, "minute", MINUTE_MS).groupBy("host", "minute")
+    # Sets are merged before the shuffle, so a flood fills a basket no further than its loggers.
     contents = minutes.agg(F.collect_set("logger").alias("items")).select("items")
     baskets = materialize(contents, "baskets")
     is_shared = F.size("items") >= 2

@@ -11,7 +11,7 @@ from loglathe.operators.columns import with_computed
 from loglathe.operators.deliveries import LINE_KEY
 from loglathe.operators.entries import strict_entries
 from loglathe.operators.graphs import find_roots, pagerank
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach, attach_salted
 from loglathe.operators.quantiles import coarse_histogram, exact_quantiles
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
@@ -89,13 +89,14 @@ def request_call_trees(lines: DataFrame) -> DataFrame:
     parents = requests.where(F.col("node") != NO_PARENT).select(
         F.col("node").alias("parent"), F.lit(True).alias("known")
     )
-    linked = materialize(attach(requests, parents, ["parent"]), "parents")
-    rooted = find_roots(linked.select("node", F.when(F.col("known"), parent).alias("parent")))
+    linked = materialize(attach_salted(requests, parents, ["parent"]), "parents")
+    forest = linked.select("node", F.when(F.col("known"), parent).alias("parent"))
+    rooted = materialize(find_roots(forest), "rooted")
     roots = linked.where(F.col("known").isNull()).select(
         F.col("node").alias("root"), (parent != NO_PARENT).alias("orphaned")
     )
     trees = rooted.groupBy("root").agg(F.count("*").alias("tree_size")).join(roots, "root")
-    return requests.join(attach(rooted, trees, ["root"]), "node", "left").select(
+    return requests.join(attach_salted(rooted, trees, ["root"]), "node", "left").select(
         F.col("node").alias("request_id"),
         F.col("root").alias("root_id"),
         "depth",

@@ -44,8 +44,8 @@ def multiline_records(lines: DataFrame, quarantine_path: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(numbered_text)).alias("tail"))
         .withColumnRenamed("entry_line_no", "line_no")
     )
-    heads = strict_entries(lines).select(*LINE_KEY, "level", "line").dropDuplicates(list(LINE_KEY))
-    return heads.join(tails, list(LINE_KEY), "left").select(
+    heads = strict_entries(lines).select(*LINE_KEY, "level", "line").dropDuplicates(LINE_KEY)
+    return heads.join(tails, LINE_KEY, "left").select(
         *LINE_KEY,
         "level",
         F.greatest("line_no", F.array_max("tail.line_no")).alias("last_line_no"),

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from loglathe.functions.grammar import REPORT_LEVELS
 from loglathe.functions.patterns import DEFAULT_PATTERN, require_pattern
 from loglathe.operators.columns import with_message_length
-from loglathe.operators.deliveries import LINE_KEY, once
+from loglathe.operators.deliveries import LINE_KEY
 from loglathe.operators.entries import error_entries, level_entries, matching
-from loglathe.operators.joins import attach
 from loglathe.operators.saved_patterns import usable_patterns, with_each_matching_pattern
 from loglathe.sources.folders import materialize, scratch_folder
 from loglathe.sources.small import small_table
 from loglathe.sources.tables import read_log_lines, read_table
 from loglathe.sources.text import write_logs
 
+# Rows of three numbers: about 64 MB.
+MAX_BROADCAST_CONTEXT = 2_000_000
+
 
 def export_matching_lines(
     lines: DataFrame, output_path: str, pattern: str = DEFAULT_PATTERN
@@ -45,8 +47,11 @@ def error_context_lines(
         .groupBy("file_id", F.try_add("line_no", offset).alias("line_no"))
         .agg(F.min(F.abs(offset)).alias("distance"))
     )
-    context = attach(lines, materialize(wanted, "context"), LINE_KEY, "inner")
-    return once(context, "distance", "line")
+    context, texts = materialize(wanted, "context"), lines.select(*LINE_KEY, "line")
+    if context.count() <= MAX_BROADCAST_CONTEXT:
+        return F.broadcast(context).join(texts, LINE_KEY).distinct()
+    # Otherwise the lines must be shuffled. Copies are dropped before, and the join reuses that.
+    return context.join(texts.dropDuplicates(LINE_KEY), LINE_KEY)
 
 
 def multi_pattern_counts(

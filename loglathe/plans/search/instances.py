@@ -16,7 +16,7 @@ from loglathe.operators.entries import (
     with_each_instance,
 )
 from loglathe.operators.graphs import connected_components
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach_salted
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
 
@@ -36,7 +36,7 @@ def pattern_instances(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataF
     in_message = Window.partitionBy(*LINE_KEY).orderBy("index")
     end = F.sum(utf16_length(F.col("piece.before")) + length).over(in_message)
     return (
-        hits.dropDuplicates(list(LINE_KEY))
+        hits.dropDuplicates(LINE_KEY)
         .select(*LINE_KEY, "level", F.posexplode(pieces).alias("index", "piece"))
         .where(F.col("piece.instance").isNotNull())
         .select(
@@ -80,14 +80,15 @@ def instance_link_groups(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> Da
     found = with_computed(error_entries(lines), "found", instances(F.col("message"), pattern))
     hubs = found.select("found", F.array_min("found").alias("b"))
     links = materialize(hubs.select(F.explode("found").alias("a"), "b").distinct(), "shared")
-    members = (
+    grouped = (
         links.select(F.col("a").alias("node"))
         .distinct()
         .join(connected_components(links), "node", "left")
         .select(F.col("node").alias("instance"), F.coalesce("component", "node").alias("group_id"))
     )
+    members = materialize(grouped, "members")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return attach(members, sizes, ["group_id"])
+    return attach_salted(members, sizes, ["group_id"])
 
 
 def run_pattern_instances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,7 @@ def message_length_histogram(
         has_match(F.col("message"), pattern).alias("has_match"),
         floor_to(F.col("message_length"), bin_width).alias("bin_start"),
     )
+    # One row per bin, so the longest message bounds this window, not the number of lines.
     histogram = Window.partitionBy("level", "has_match")
     so_far = F.sum("n").over(histogram.orderBy("bin_start"))
     return bins.withColumn("share_so_far", so_far / F.sum("n").over(histogram))

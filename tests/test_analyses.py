@@ -19,6 +19,7 @@ from loglathe.plans.quality.copies import recopied_files
 from loglathe.plans.quality.lines import unreadable_time_check
 from loglathe.plans.reports.publishing import UnreadableTimeError
 from loglathe.plans.reports.standard import longest_matching_message
+from loglathe.plans.search import hits
 from loglathe.plans.search.hits import export_matching_lines, run_multi_pattern_counts
 from loglathe.plans.timeseries import correlation
 from loglathe.plans.timeseries.change_points import best_cuts, error_change_points
@@ -161,9 +162,9 @@ def test_strict_time_check_quarantines_and_then_fails(spark, tmp_path):
 
 def test_export_is_a_log_folder_that_reports_can_read(spark, small_dir, tmp_path):
     lines = read_log_lines(spark, small_dir)
-    hits = export_matching_lines(lines, str(tmp_path))
+    found = export_matching_lines(lines, str(tmp_path))
     exported = read_logs(spark, str(tmp_path))
-    assert_same_rows(rows_of(exported), rows_of(hits.select("line")))
+    assert_same_rows(rows_of(exported), rows_of(found.select("line")))
     assert rows_of(longest_matching_message(exported)) == rows_of(longest_matching_message(lines))
 
 
@@ -179,6 +180,12 @@ def test_export_replaces_the_old_one_unless_the_pattern_is_invalid(spark, tmp_pa
     assert gzip.decompress(file.read_bytes()).decode() == quoted + "\n"
 
 
+def test_context_too_large_to_broadcast_is_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(hits, "MAX_BROADCAST_CONTEXT", 0)
+    expected = duckdb_over(awkward_dir).sql(statement("error_context_lines")).fetchall()
+    assert_same_rows(rows_of(hits.run_error_context_lines(spark, awkward_dir)), expected)
+
+
 def test_large_pattern_library_takes_several_passes(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(saved_patterns, "REGEXES_PER_PASS", 5)
     counts = run_multi_pattern_counts(spark, awkward_dir, str(tmp_path))

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglathe.operators.deliveries import count_once
 from loglathe.operators.graphs import connected_components, find_roots, pagerank
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach, attach_salted, broadcast_if_small
 from loglathe.operators.ordering import sort_durably, top_distinct_per_group, with_position
 from loglathe.operators.quantiles import coarse_histogram, exact_quantiles
 from loglathe.operators.sequences import carry_forward, look_back, neighbour_pairs, sum_before
@@ -120,6 +120,26 @@ def test_attach_lets_spark_split_a_hot_key(spark):
         assert joined.where("key IS NULL AND count = 30000").count() == 30_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
+    key = F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000).select("id", key)
+    lookup = rows.where("id < 29000").groupBy(F.col("key").cast("int").alias("key")).count()
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, unaided):
+        joined = attach_salted(rows, lookup, ["key"], how, rows_per_salt=100)
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], rows_of(attach(rows, lookup, ["key"], how)))
+    assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 5
+
+
+def test_only_counted_rows_are_broadcast(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for n_rows, is_broadcast in [(10, True), (11, False)]:
+            joined = spark.range(99).join(broadcast_if_small(spark.range(n_rows), 10), "id")
+            assert ("Broadcast" in final_plan(joined)) == is_broadcast
+
+
 def brute_force_components(edges):
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
@@ -138,12 +158,13 @@ def test_components_follow_long_chains_and_hubs(spark, edges_per_block):
     assert_same_rows(rows_of(found), brute_force_components(edges))
 
 
-def test_roots_are_found_at_any_depth_but_not_below_loops(spark):
+@pytest.mark.parametrize("edges_per_block", [1, 290, 10_000])
+def test_roots_are_found_at_any_depth_but_not_below_loops(spark, edges_per_block):
     chain = [(node, node - 1 if node else None) for node in range(300)]
     loops = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -4)]
     nodes = small_table(spark, [*chain, *loops, (1000, None)], "node int, parent int")
     expected = [(node, 0, node) for node in range(300)] + [(1000, 1000, 0)]
-    assert_same_rows(rows_of(find_roots(nodes)), expected)
+    assert_same_rows(rows_of(find_roots(nodes, edges_per_block)), expected)
 
 
 @pytest.mark.parametrize("edges_per_block, damping", [(1_000, 0.85), (2, 0.2)])

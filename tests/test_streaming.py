@@ -91,6 +91,8 @@ def test_replay_takes_several_batches_and_can_be_repeated(spark, small_dir, tmp_
     first = LiveLevelTotals(spark, str(tmp_path))
     totals = rows_of(first.replay(small_dir))
     assert len(first.table.applied) >= 3
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert_same_rows(rows_of(LiveLevelTotals(spark, str(tmp_path)).replay(small_dir)), totals)
 
 
