@@ -26,7 +26,6 @@ ENTRY_HEADER = (
 ENTRY = ENTRY_HEADER + r"(.*)\z"
 
 REPORT_LEVELS = ("INFO", "ERROR", "WARN", "DEBUG")
-ENTRY_LEVELS = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR")
 
 _MESSAGE_MARK = "- "
 _THREAD_POSITION = len("HH:mm:ss.SSS [") + 1

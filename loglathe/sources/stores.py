@@ -62,19 +62,21 @@ class AppendTable:
         folders = matching_paths(self.spark, f"{self.path}/{self.partition}=*/batch_no={batch_no}")
         return [folder.split("/")[-2].partition("=")[2] for folder in folders]
 
-    def read(self, partitions: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[str] | None = None, batches: range | None = None
+    ) -> DataFrame:
         """The rows of all or some partitions and batches. Other partitions are not even listed."""
         stored = set(_partition_values(self.spark, self.path, self.partition))
         chosen = stored if partitions is None else stored.intersection(partitions)
-        if not chosen:
+        if not chosen or batches == range(0):
             return small_table(self.spark, [], self.schema)
         rows = (
             self.spark.read.schema(f"{self.schema}, batch_no bigint")
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/{self.partition}={value}" for value in sorted(chosen)))
         )
-        if before is not None:
-            rows = rows.where(F.col("batch_no") < before)
+        if batches:
+            rows = rows.where(F.col("batch_no").between(batches[0], batches[-1]))
         return rows.select(_column_names(self.schema))
 
 
@@ -84,7 +86,8 @@ class KeyedTable:
     A batch writes only the rows it changes, and counts as applied once its marker exists.
     Reading takes the latest change of each key. Every `compact_every` batches the changes are
     folded into a full copy. Two such generations take turns in the same folders, so storage
-    stays bounded and a write never touches what the table currently consists of.
+    stays bounded and a write never touches what the table currently consists of. An instance
+    knows the batches that were applied before it was made, and its own.
     """
 
     def __init__(

@@ -1,6 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to see each line once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglathe.operators.aggregates import DateRange
 from loglathe.operators.deliveries import line_bit, line_word
+from loglathe.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from loglathe.sources.folders import passing_folder, save
 from loglathe.sources.stores import AppendTable
 from loglathe.streaming.arrivals import replayed_lines
 
@@ -83,12 +87,37 @@ class EachLineOnceJob(StreamJob):
         days = self._ledger.partitions_of(batch_no)
         if not days:
             return
-        earlier = self._ledger.read(days, before=batch_no)
-        # Null-safe keys let Spark split a much-resent line over several tasks, as in `attach`.
-        was_seen = [
-            earlier["file_id"].eqNullSafe(rows["file_id"]),
-            earlier["word"].eqNullSafe(line_word()),
-            earlier["seen"].bitwiseAND(line_bit()) != 0,
-        ]
-        first, last = date.fromisoformat(days[0]), date.fromisoformat(days[-1])
-        self.store_new(rows.join(earlier, was_seen, "left_anti"), batch_no, DateRange(first, last))
+        span = DateRange(date.fromisoformat(days[0]), date.fromisoformat(days[-1]))
+        with self._earlier_words(days, batch_no) as earlier:
+            # Null-safe keys let Spark split a much-resent line over several tasks, as in `attach`.
+            was_seen = [
+                earlier["file_id"].eqNullSafe(rows["file_id"]),
+                earlier["word"].eqNullSafe(line_word()),
+                earlier["seen"].bitwiseAND(line_bit()) != 0,
+            ]
+            self.store_new(rows.join(earlier, was_seen, "left_anti"), batch_no, span)
+
+    @contextmanager
+    def _earlier_words(self, days: list[str], batch_no: int) -> Iterator[DataFrame]:
+        """The ledger of these days before the batch.
+
+        One that is too large to broadcast is first cut down to the words that the batch has too.
+        Those are few, so even then the lines themselves are rarely shuffled.
+        """
+        earlier = self._ledger.read(days, range(batch_no))
+        if earlier.count() <= MAX_BROADCAST_ROWS:
+            yield F.broadcast(earlier)
+            return
+        own = self._ledger.read(days, range(batch_no, batch_no + 1))
+        with passing_folder(self.spark, "overlap") as folder:
+            shared = earlier.join(own, ["file_id", "word"], "left_semi")
+            yield broadcast_if_small(save(shared, f"{folder}/words"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory for a `with` block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

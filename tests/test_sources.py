@@ -130,4 +130,4 @@ def test_append_table_holds_a_repeated_batch_once(spark, tmp_path):
     for batch_no in (0, 1, 1):
         table.append(batch_no, small_table(spark, [("a", batch_no), ("b", 7)], PAIRS))
     assert_same_rows(rows_of(table.read()), [("a", 0), ("a", 1), ("b", 7), ("b", 7)])
-    assert rows_of(table.read(["a", "absent"], before=1)) == [("a", 0)]
+    assert rows_of(table.read(["a", "absent"], range(1))) == [("a", 0)]

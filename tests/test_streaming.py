@@ -8,6 +8,7 @@ import pytest
 
 from loglathe.sources.tables import read_table
 from loglathe.statements import statement
+from loglathe.streaming import jobs
 from loglathe.streaming.alerts import ErrorAlerts
 from loglathe.streaming.arrivals import arriving_lines
 from loglathe.streaming.episodes import ErrorEpisodes
@@ -144,7 +145,9 @@ def test_end_after_midnight_counts_whether_it_comes_first_or_last(spark, tmp_pat
     assert deliver(job, inbox, ends[1:]) == []
 
 
-def test_resent_junk_is_quarantined_once(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_resent_junk_is_quarantined_once(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(jobs, "MAX_BROADCAST_ROWS", broadcast_rows)
     job, rows = EntryIngest(spark, str(tmp_path / "job")), numbered([entry(), None, "junk"])
     for _ in range(2):
         assert len(deliver(job, tmp_path / "inbox", rows * 2)) == 1
