@@ -37,25 +37,20 @@ def has_match(message: Column, pattern: str = DEFAULT_PATTERN) -> Column:
     """Whether the pattern is found anywhere in the message. Plain text skips the regex engine."""
     if _REGEX_SYNTAX.isdisjoint(pattern):
         return message.contains(pattern)
-    return message.rlike(_guarded(pattern))
+    return message.rlike(pattern)
 
 
 def instances(message: Column, pattern: str = DEFAULT_PATTERN) -> Column:
     """The successive non-overlapping matches of the pattern, from the left."""
-    return F.regexp_extract_all(message, F.lit(_guarded(pattern)), 0)
+    return F.regexp_extract_all(message, F.lit(pattern), 0)
 
 
 def between_instances(message: Column, pattern: str = DEFAULT_PATTERN) -> Column:
     """The texts before, between and after the `instances`."""
-    return F.split(message, _guarded(pattern))
+    return F.split(message, pattern)
 
 
 def template(message: Column, pattern: str = DEFAULT_PATTERN) -> Column:
     """The fixed wording: instances become `<P>`, then words that hold a digit become `<N>`."""
-    without_instances = F.regexp_replace(message, _guarded(pattern), "<P>")
+    without_instances = F.regexp_replace(message, pattern, "<P>")
     return F.regexp_replace(without_instances, _WORD_WITH_DIGIT, "<N>")
-
-
-def _guarded(pattern: str) -> str:
-    """The same matches sooner: two characters rule out most places for the default pattern."""
-    return f"(?=[a-cA-Z][e-g5-9]){pattern}" if pattern == DEFAULT_PATTERN else pattern

@@ -83,10 +83,9 @@ def pagerank(
 ) -> DataFrame:
     """`node, score` for a stored table of distinct edges `source, target, weight`.
 
-    Jumps, and nodes without outgoing edges, spread evenly over all nodes. The scores are then
-    the solution of `x = 1 + damping * inflow(x)`, scaled to sum to 1. It is found by block
-    Jacobi iteration: the nodes are hashed into blocks of bounded size, each task solves its own
-    block, and Spark carries the flow between blocks until the scores settle.
+    Jumps, and nodes without outgoing edges, spread evenly over all nodes. The nodes are hashed
+    into blocks of bounded size. In each iteration Spark carries the flow between the blocks, and
+    each task then settles the flow within its own, until the scores stop changing.
     """
     n_blocks = max(1, math.ceil(edges.count() / edges_per_block))
 
@@ -98,8 +97,11 @@ def pagerank(
     weighed = attach(edges, out_weights, ["source"]).withColumnRenamed("target", "node")
     shares = materialize(weighed.select("source", "node", share), "shares")
     is_inner = block_of("source") == block_of("node")
-    nodes = shares.select(F.explode(F.array("source", "node")).alias("node")).distinct()
-    scores = jumps = nodes.withColumn("score", F.lit(1.0))
+    outflows = shares.select("node", F.lit(0.0).alias("share")).union(shares.drop("node"))
+    scores = outflows.groupBy("node").agg(
+        (1 - F.sum("share")).alias("jumping"), F.lit(1.0).alias("score"), F.lit(0.0).alias("change")
+    )
+    jump = 1 - damping
 
     def solve(block: pd.DataFrame) -> pd.DataFrame:
         return _solve_block(block, tolerance * 1e-3)
@@ -107,15 +109,17 @@ def pagerank(
     while True:
         source_scores = scores.withColumnRenamed("node", "source")
         senders = attach(shares.where(~is_inner), source_scores, ["source"])
-        flows = senders.select("node", F.col("share") * F.col("score"))
-        inflow = jumps.union(flows).groupBy("node").agg(F.sum("score").alias("inflow"))
-        blocks = inflow.unionByName(shares.where(is_inner), allowMissingColumns=True)
+        flows = senders.groupBy("node").agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+        inflow = F.coalesce("inflow", F.lit(0.0)) + jump
+        fed = scores.join(flows, "node", "left").withColumn("inflow", inflow)
+        blocks = fed.unionByName(shares.where(is_inner), allowMissingColumns=True)
         solved = blocks.groupBy(block_of("node")).applyInPandas(solve, scores.schema)
-        previous, scores = scores, materialize(solved, "scores")
-        # Scores only ever rise, so the growth of their sum is the total change.
-        (total,) = scores.agg(F.sum("score")).first()
-        if n_blocks == 1 or total - previous.agg(F.sum("score")).first()[0] <= tolerance * total:
-            return scores.withColumn("score", F.col("score") / F.lit(total).cast("double"))
+        scores = materialize(solved, "scores")
+        total, change, jump = scores.agg(
+            F.sum("score"), F.sum("change"), F.avg(F.col("score") * F.col("jumping"))
+        ).first()
+        if n_blocks == 1 or change <= tolerance * total:
+            return scores.select("node", (F.col("score") / (total or 1.0)).alias("score"))
 
 
 def _jump(looking: DataFrame, pointers: DataFrame) -> DataFrame:
@@ -181,4 +185,4 @@ def _solve_block(block: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     while np.abs(scores - previous).sum() > tolerance * scores.sum():
         previous = scores
         scores = inflow + np.bincount(targets, shares * previous[sources], len(nodes))
-    return pd.DataFrame({"node": index, "score": scores})
+    return nodes[["node", "jumping"]].assign(score=scores, change=abs(scores - nodes["score"]))
