@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loglathe.functions.patterns import require_pattern
 from loglathe.plans.reports.standard import label_level_counts, order_levels, rank_error_counts
 from loglathe.plans.reports.tally import INTERVAL_REPORTS, PATTERN_REPORTS, Report, tally
-from loglathe.sources.folders import passing_folder, require_apart, save, set_marker
+from loglathe.sources.folders import passing_table, require_apart, set_marker
 from loglathe.sources.parallel import side_by_side
 from loglathe.sources.text import read_bucket_counts, write_report
 
@@ -72,9 +72,7 @@ def write_reports(lines: DataFrame, jobs: Sequence[ReportJob], strict: bool = Fa
 
 
 def _write_in_one_pass(lines: DataFrame, jobs: Sequence[ReportJob], strict: bool) -> list[int]:
-    spark = lines.sparkSession
-    with passing_folder(spark, "tally") as folder:
-        totals = save(tally(lines, [job.report for job in jobs]), f"{folder}/totals")
+    with passing_table(tally(lines, [job.report for job in jobs]), "tally") as totals:
         dropped = _bad_times(totals, jobs)
         for job, n_lines in zip(jobs, dropped):
             if n_lines and strict:
@@ -85,7 +83,7 @@ def _write_in_one_pass(lines: DataFrame, jobs: Sequence[ReportJob], strict: bool
             partial(_publish, totals.where(F.col("report_no") == number), job)
             for number, job in enumerate(jobs)
         )
-        side_by_side(spark, *writes)
+        side_by_side(lines.sparkSession, *writes)
     return dropped
 
 

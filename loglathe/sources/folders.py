@@ -80,6 +80,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+@contextmanager
+def passing_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that is needed only within a `with` block."""
+    with passing_folder(rows.sparkSession, label) as folder:
+        yield save(rows, f"{folder}/rows")
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `rows` and return the stored table."""
     require_replaceable(rows.sparkSession, path)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglathe.operators.aggregates import DateRange
 from loglathe.operators.deliveries import line_bit, line_word
 from loglathe.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from loglathe.sources.folders import passing_folder, save
+from loglathe.sources.folders import passing_table
 from loglathe.sources.stores import AppendTable
 from loglathe.streaming.arrivals import replayed_lines
 
@@ -109,15 +109,5 @@ class EachLineOnceJob(StreamJob):
             yield F.broadcast(earlier)
             return
         own = self._ledger.read(days, range(batch_no, batch_no + 1))
-        with passing_folder(self.spark, "overlap") as folder:
-            shared = earlier.join(own, ["file_id", "word"], "left_semi")
-            yield broadcast_if_small(save(shared, f"{folder}/words"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory for a `with` block. What a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+        with passing_table(earlier.join(own, ["file_id", "word"], "left_semi"), "words") as shared:
+            yield broadcast_if_small(shared)

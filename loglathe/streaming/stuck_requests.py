@@ -11,9 +11,9 @@ from loglathe.operators.columns import with_period
 from loglathe.operators.deliveries import LINE_KEY
 from loglathe.operators.joins import attach, broadcast_if_small
 from loglathe.plans.diagnostics.requests import request_events
-from loglathe.sources.folders import scratch_folder
+from loglathe.sources.folders import passing_table, scratch_folder
 from loglathe.sources.stores import AppendTable, KeyedTable
-from loglathe.streaming.jobs import StreamJob, cached
+from loglathe.streaming.jobs import StreamJob
 
 _END_SCHEMA = "log_date date, request_id string, ts_ms bigint"
 _BEGIN_SCHEMA = f"{_END_SCHEMA}, file_id bigint, line_no bigint, service string"
@@ -35,21 +35,27 @@ class StuckRequests(StreamJob):
         return lines.drop("host", "shipped_at")
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(request_events(rows).select(*self.stuck.columns, "is_begin")) as events:
+        events = request_events(rows).select(*self.stuck.columns, "is_begin").persist()
+        try:
             days = days_of(events)
-            ends = events.where(~F.col("is_begin"))
-            begun = events.where("is_begin").drop("is_begin").withColumn("listed", F.lit(False))
-            listed = self.stuck.read().where(F.col("log_date").isin(_with_neighbours(days, -1)))
-            judged = _with_ended(begun.unionByName(listed.withColumn("listed", F.lit(True))), ends)
-            # Only a new begin without an end, or a listed one that has ended, can change the table.
-            with cached(judged.where(F.col("ended") == F.col("listed")).distinct()) as news:
+            with passing_table(self._news(events, days), "news") as news:
                 self.stuck.apply(batch_no, self._changes(news, days, batch_no))
-            self.ends.append(batch_no, ends)
+            self.ends.append(batch_no, events.where(~F.col("is_begin")))
+        finally:
+            events.unpersist()
 
     def result(self) -> DataFrame:
         ts = ms_to_timestamp(F.col("ts_ms")).alias("ts")
         return self.stuck.read().select(*LINE_KEY, "request_id", "service", ts)
 
+    def _news(self, events: DataFrame, days: list[str]) -> DataFrame:
+        """The batch's begins that it does not end, and the listed begins that it does."""
+        begun = events.where("is_begin").drop("is_begin").withColumn("listed", F.lit(False))
+        listed = self.stuck.read().where(F.col("log_date").isin(_with_neighbours(days, -1)))
+        begins = begun.unionByName(listed.withColumn("listed", F.lit(True)))
+        judged = _with_ended(begins, events.where(~F.col("is_begin")))
+        return judged.where(F.col("ended") == F.col("listed")).drop("listed").distinct()
+
     def _changes(self, news: DataFrame, days: list[str], batch_no: int) -> DataFrame:
         """Look for the ends that the batch itself lacks among those of earlier batches.
 
@@ -59,7 +65,7 @@ class StuckRequests(StreamJob):
         stored = self.ends.read(map(date.isoformat, _with_neighbours(days, +1)), range(batch_no))
         wanted = broadcast_if_small(waiting.select("request_id"))
         judged = _with_ended(waiting, stored.join(wanted, "request_id", "left_semi"))
-        released = news.where("ended").drop("listed")
+        released = news.where("ended")
         return judged.where(~F.col("ended")).union(released).withColumnRenamed("ended", "deleted")
 
 

@@ -9,7 +9,7 @@ from loglathe.cli import table_jobs
 from loglathe.operators.deliveries import once
 from loglathe.operators.sequences import carry_forward
 from loglathe.sources.tables import read_log_lines
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan, rows_of
 
 JOBS = table_jobs()
 REPORTS = ["level_distribution", "error_intervals", "level_counts", "longest_matching_message"]
@@ -41,3 +41,15 @@ def test_blocked_window_over_distinct_lines_scans_them_once(spark, small_dir):
 def test_traces_are_pieced_together_from_a_fraction_of_the_lines(spark, fleet_dir):
     outline = spark.read.parquet(*JOBS["exception_signatures"](spark, fleet_dir).inputFiles())
     assert outline.count() < read_log_lines(spark, fleet_dir).count() / 5
+
+
+@pytest.mark.parametrize("job", ["merged_timeline", "request_call_trees", "frequent_logger_sets"])
+def test_result_survives_the_loss_of_all_that_executors_hold(spark, small_dir, job):
+    result = JOBS[job](spark, small_dir)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert before
+    assert_same_rows(rows_of(result), before)
