@@ -54,12 +54,9 @@ def learn_fixed_words(messages: DataFrame) -> DataFrame:
         .agg(F.sum(n).alias("n"), F.sort_array(F.collect_list("word")).alias("choices"))
         .where(n >= F.col("total") * MIN_COVERAGE)
     )
-    families = positions.groupBy(_FAMILY).agg(
-        F.map_from_entries(F.collect_list(F.struct("position", "choices"))).alias("choices"),
-        F.sequence(F.lit(0), F.max("position")).alias("positions"),
-    )
-    fixed = F.transform("positions", lambda position: F.col("choices")[position])
-    return families.select(*_FAMILY, fixed.alias("fixed"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "choices"))).alias("found")
+    families = positions.groupBy(_FAMILY).agg(in_order)
+    return families.select(*_FAMILY, _by_position(F.col("found")).alias("fixed"))
 
 
 def assign_templates(messages: DataFrame, fixed_words: DataFrame) -> DataFrame:
@@ -105,3 +102,13 @@ def _families(messages: DataFrame) -> DataFrame:
     class_sizes = starts.groupBy("source").agg(F.sum(n).alias("total"))
     is_statement = (n >= MIN_ENTRIES) & (n >= F.col("total") * MIN_STATEMENT_SHARE)
     return attach(starts, class_sizes, ["source"]).where(is_statement).select(_FAMILY)
+
+
+def _by_position(found: Column) -> Column:
+    """Spread sorted `position, choices` pairs into an array, with null at all other positions."""
+
+    def padded(pair: Column, at: Column) -> Column:
+        n_skipped = pair["position"] - F.coalesce(F.get(found, at - 1)["position"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None), n_skipped), F.array(pair["choices"]))
+
+    return F.flatten(F.transform(found, padded))

@@ -231,6 +231,13 @@ def test_template_and_parameters_give_every_message_back(spark, request, tables)
     assert len({row[2] for row in learned}) == len({row[3] for row in learned}) < 250
 
 
+def test_very_long_statement_is_learned_whole(spark, tmp_path):
+    wording = " ".join(f"word{number}" for number in range(60_000))
+    lines = numbered(entry(f"{wording} {number}") for number in range(6))
+    learned = run_learned_message_templates(spark, write_tables(tmp_path, log_lines=lines))
+    assert {row[3] for row in rows_of(learned)} == {f"{wording} {SLOT}"}
+
+
 def test_suggestions_name_what_is_typical_and_unwatched(spark, tmp_path):
     calm = [entry(f"served page {n} quickly", clock=f"{n % 24:02d}:00:00.000") for n in range(960)]
     trouble = [f"disk {n} is on fire" for n in range(30)] + ["peer has timed out"] * 30
