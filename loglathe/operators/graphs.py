@@ -1,56 +1,42 @@
-"""Graph algorithms on DataFrames.
+"""Graph algorithms as joins and aggregations, the same at every size.
 
 Every iteration is stored in the shared folder, so plans stay short and a lost executor costs
-one iteration at most. No node's neighbours are ever gathered in a list.
+one iteration at most. An iteration's table is removed once the next has replaced it. No node's
+neighbours are ever gathered in a list or a task.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.operators.joins import attach, attach_salted
-from loglathe.sources.folders import materialize
+from loglathe.operators.joins import attach_salted, salting_for
+from loglathe.sources.folders import Successive, materialize
 
-EDGES_PER_BLOCK = 250_000
+PUSHES_PER_ITERATION = 6
 
 
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for the nodes of edges `a, b` that are linked to a smaller node.
 
-    `component` is the smallest node of the component, and has no row itself. Each level joins
-    nodes into stars, first within blocks of edges and then by the two steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014). Only the links that remain between
-    stars go on to the next level.
+    `component` is the smallest node of the component, and has no row itself. Large-star and
+    small-star steps alternate until the links are stars, which takes few steps even on chains.
     """
     ends = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     is_link = F.col("node") != F.col("component")
-    links = materialize(ends.where(is_link).distinct(), "links")
-    n_blocks = max(1, math.ceil(links.count() / edges_per_block))
-    blocks = links.groupBy(F.pmod(F.xxhash64("node", "component"), F.lit(n_blocks)))
-    stars = materialize(blocks.applyInPandas(_local_stars, links.schema), "stars")
-    if n_blocks == 1:
-        return stars
-
-    stars = _small_star(_large_star(stars))
-    members = stars.select(F.explode(F.array("node", "component")).alias("node"), "component")
-    claims = materialize(members.distinct(), "claims")
-    labels = _smallest_neighbours(claims)
-    bridges = attach(claims, labels, ["node"]).select("component", "smallest").toDF("a", "b")
-    merged = connected_components(bridges, edges_per_block).withColumnRenamed("node", "smallest")
-    component = F.coalesce("component", "smallest").alias("component")
-    return attach(labels, merged, ["smallest"]).select("node", component).where(is_link)
-
-
-def find_roots(nodes: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    table = Successive(edges.sparkSession, "links")
+    links = table.replace(ends.where(is_link).distinct())
+    while not _are_stars(links):
+        for step in (_large_star, _small_star):
+            links = table.replace(step(links).where(is_link).distinct())
+    return links
+
+
+def find_roots(nodes: DataFrame) -> DataFrame:
     """`node, root, depth` for those of the stored rows `node, parent` that lead to a root.
 
     A root has a null parent, and every other parent must be a node. Nodes in or below a loop
     have no root and no row. This is pointer jumping: each iteration doubles the distance that a
     node has looked up. Only nodes that are still looking, and those they point at, go on to the
-    next one. Once just a block of them is left, a task follows these last long chains.
+    next one.
     """
     is_root, has_arrived = F.col("parent").isNull(), F.col("arrived")
     pointers = nodes.select(
@@ -60,66 +46,52 @@ def find_roots(nodes: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> Data
         is_root.alias("arrived"),
     )
     found = pointers.where(has_arrived)
+    jumps, remaining = (Successive(nodes.sparkSession, label) for label in ("jumps", "pointers"))
     while True:
-        jumped = materialize(_jump(pointers.where(~has_arrived), pointers), "ancestors")
-        found, looking = found.union(jumped.where(has_arrived)), jumped.where(~has_arrived)
+        jumped = jumps.replace(_jump(pointers.where(~has_arrived), pointers))
         n_arrived, n_looking = jumped.agg(F.count_if(has_arrived), F.count_if(~has_arrived)).first()
         # The shallowest node that has a root always arrives next, so no arrival means only loops.
         if not n_arrived or not n_looking:
-            return found.drop("arrived")
-        settled = pointers.union(jumped).where(has_arrived)
-        if n_looking <= edges_per_block:
-            exits = looking.groupBy(has_arrived).applyInPandas(_local_exits, looking.schema)
-            return found.union(_jump(materialize(exits, "exits"), settled)).drop("arrived")
+            remaining.remove()
+            return found.union(jumped.where(has_arrived)).drop("arrived")
+        found = found.union(materialize(jumped.where(has_arrived), "rooted"))
+        looking, settled = jumped.where(~has_arrived), pointers.union(jumped).where(has_arrived)
         targets = looking.select(F.col("root").alias("node")).distinct()
-        pointers = looking.union(materialize(settled.join(targets, "node"), "targets"))
+        pointers = remaining.replace(looking.union(settled.join(targets, "node")))
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """`node, score` for a stored table of distinct edges `source, target, weight`.
 
-    Jumps, and nodes without outgoing edges, spread evenly over all nodes. The nodes are hashed
-    into blocks of bounded size. In each iteration Spark carries the flow between the blocks, and
-    each task then settles the flow within its own, until the scores stop changing.
+    Jumps, and nodes without outgoing edges, spread evenly over all nodes, so they only scale the
+    scores. Each node therefore starts with one unit, pushes what it has newly received along its
+    edges, and scores what has passed through it. That ends when the flow still under way could
+    change the scores by no more than `tolerance` in total.
     """
-    n_blocks = max(1, math.ceil(edges.count() / edges_per_block))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(n_blocks))
-
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    weighed = attach(edges, out_weights, ["source"]).withColumnRenamed("target", "node")
-    shares = materialize(weighed.select("source", "node", share), "shares")
-    is_inner = block_of("source") == block_of("node")
-    outflows = shares.select("node", F.lit(0.0).alias("share")).union(shares.drop("node"))
-    scores = outflows.groupBy("node").agg(
-        (1 - F.sum("share")).alias("jumping"), F.lit(1.0).alias("score"), F.lit(0.0).alias("change")
-    )
-    jump = 1 - damping
-
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        return _solve_block(block, tolerance * 1e-3)
-
+    by_source = salting_for(edges, ["source"])
+    weighed = by_source.attach(edges, out_weights, "inner")
+    shares = materialize(weighed.select("source", "target", share), "shares")
+
+    def pushed(flows: DataFrame) -> DataFrame:
+        sent = by_source.attach(shares, flows.withColumnRenamed("node", "source"), "inner")
+        received = F.sum(F.col("share") * F.col("flow")).alias("flow")
+        return sent.groupBy(F.col("target").alias("node")).agg(received)
+
+    nodes = shares.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    table = Successive(edges.sparkSession, "scores")
+    scores = table.replace(nodes.withColumns({"score": F.lit(1.0), "flow": F.lit(1.0)}))
     while True:
-        source_scores = scores.withColumnRenamed("node", "source")
-        senders = attach(shares.where(~is_inner), source_scores, ["source"])
-        flows = senders.groupBy("node").agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-        inflow = F.coalesce("inflow", F.lit(0.0)) + jump
-        fed = scores.join(flows, "node", "left").withColumn("inflow", inflow)
-        blocks = fed.unionByName(shares.where(is_inner), allowMissingColumns=True)
-        solved = blocks.groupBy(block_of("node")).applyInPandas(solve, scores.schema)
-        scores = materialize(solved, "scores")
-        total, change, jump = scores.agg(
-            F.sum("score"), F.sum("change"), F.avg(F.col("score") * F.col("jumping"))
-        ).first()
-        if n_blocks == 1 or change <= tolerance * total:
+        total, under_way = scores.agg(F.sum("score"), F.sum("flow")).first()
+        if not under_way or under_way * damping / (1 - damping) <= tolerance * total:
             return scores.select("node", (F.col("score") / (total or 1.0)).alias("score"))
+        passed, flows = scores.drop("flow"), scores.where(F.col("flow") > 0).drop("score")
+        for _ in range(PUSHES_PER_ITERATION):
+            flows = pushed(flows)
+            passed = passed.union(flows)
+        both = passed.unionByName(flows, allowMissingColumns=True).groupBy("node")
+        scores = table.replace(both.agg(F.sum("score").alias("score"), F.sum("flow").alias("flow")))
 
 
 def _jump(looking: DataFrame, pointers: DataFrame) -> DataFrame:
@@ -131,30 +103,11 @@ def _jump(looking: DataFrame, pointers: DataFrame) -> DataFrame:
     return followed.select("node", "onward.root", depth, "onward.arrived")
 
 
-def _local_exits(pointers: pd.DataFrame) -> pd.DataFrame:
-    """Move each pointer on until it leaves this block. Those that never do are in loops."""
-    root, depth = pointers["root"].to_numpy(), pointers["depth"].to_numpy()
-    target = pd.Index(pointers["node"]).get_indexer(root)
-    for _ in range(len(pointers).bit_length()):
-        is_inside = target >= 0
-        root = np.where(is_inside, root[target], root)
-        depth = np.where(is_inside, depth + depth[target], depth)
-        target = np.where(is_inside, target[target], target)
-    return pointers.assign(root=root, depth=depth)[target < 0]
-
-
-def _local_stars(links: pd.DataFrame) -> pd.DataFrame:
-    """Link each node straight to the smallest node that these links alone connect it with."""
-    codes, names = pd.factorize(pd.concat([links["node"], links["component"]]), sort=True)
-    ends = codes.reshape(2, -1)
-    smallest = own = np.arange(len(names))
-    while (ends[0] != ends[1]).any():
-        smallest = smallest.copy()
-        np.minimum.at(smallest, ends.max(0), ends.min(0))
-        while (smallest != smallest[smallest]).any():
-            smallest = smallest[smallest]
-        ends = smallest[ends]
-    return pd.DataFrame({"node": names, "component": names[smallest]})[smallest != own]
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other link."""
+    ends = links.select(F.posexplode(F.array("component", "node")).alias("is_larger", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_larger").alias("is_leaf"), F.count("*").alias("n"))
+    return not degrees.where((F.col("is_leaf") == 1) & (F.col("n") > 1)).count()
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -165,24 +118,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     smallest = _smallest_neighbours(links).withColumnRenamed("node", "component")
     moved = attach_salted(links, smallest, ["component"])
-    return moved.select("node", F.coalesce("smallest", "component").alias("component")).distinct()
+    return moved.select("node", F.coalesce("smallest", "component").alias("component"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    return attach(links, _smallest_neighbours(links), ["node"]).select(
+    return attach_salted(links, _smallest_neighbours(links), ["node"]).select(
         F.explode(F.array("node", "component")).alias("node"), F.col("smallest").alias("component")
     )
-
-
-def _solve_block(block: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Iterate over the edges inside a block, with the inflow from outside held fixed."""
-    nodes, edges = block[block["inflow"].notna()], block[block["inflow"].isna()]
-    index = pd.Index(nodes["node"])
-    sources, targets = index.get_indexer(edges["source"]), index.get_indexer(edges["node"])
-    inflow, shares = nodes["inflow"].to_numpy(), edges["share"].to_numpy()
-    previous, scores = np.zeros(len(nodes)), inflow
-    while np.abs(scores - previous).sum() > tolerance * scores.sum():
-        previous = scores
-        scores = inflow + np.bincount(targets, shares * previous[sources], len(nodes))
-    return nodes[["node", "jumping"]].assign(score=scores, change=abs(scores - nodes["score"]))

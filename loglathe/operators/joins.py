@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
@@ -30,6 +31,34 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+class Salting(NamedTuple):
+    """How to deal out the hot keys of a table. It changes no result, only who computes it."""
+
+    keys: Sequence[str]
+    hot_hashes: list[int]
+    n_salts: int
+
+    def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """`attach` with the hot keys' rows dealt out, and only their lookup rows repeated."""
+        if not self.hot_hashes:
+            return attach(rows, lookup, self.keys, how)
+        width = F.when(_key_hash(self.keys).isin(self.hot_hashes), self.n_salts).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), width))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
+        return attach(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def salting_for(
+    rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> Salting:
+    """Find the hot keys of a table, in one pass with a frequent-items sketch."""
+    sketch = F.call_function("approx_top_k", _key_hash(keys), F.lit(MAX_HOT_KEYS))
+    (commonest,) = rows.agg(sketch).first()
+    hot = {hashed: n for hashed, n in commonest if n > rows_per_salt}
+    n_salts = math.ceil(max(hot.values(), default=1) / rows_per_salt)
+    return Salting(keys, list(hot), min(n_salts, MAX_SALTS))
+
+
 def attach_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -37,21 +66,18 @@ def attach_salted(
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """`attach` for a stored table of mostly distinct rows and a lookup too large to broadcast.
+    """`attach` for a stored table of mostly distinct rows and a lookup too large to broadcast."""
+    return salting_for(rows, keys, rows_per_salt).attach(rows, lookup, how)
 
-    One pass with a frequent-items sketch finds the hot keys. Their rows are dealt out over
-    several salts, and only their lookup rows are repeated for each salt. The result is the same
-    whichever keys the sketch names.
-    """
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS))
-    (commonest,) = rows.agg(sketch).first()
-    hot = {hashed: n for hashed, n in commonest if n > rows_per_salt}
-    if not hot:
-        return attach(rows, lookup, keys, how)
-
-    n_salts = min(math.ceil(max(hot.values()) / rows_per_salt), MAX_SALTS)
-    width = F.when(key_hash.isin(list(hot)), n_salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), width))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
-    return attach(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+def attach_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`attach` for a stored lookup of narrow rows: broadcast if they are few, else salted."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return attach(rows, F.broadcast(lookup), keys, how)
+    return attach_salted(rows, lookup, keys, how)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -87,6 +87,29 @@ def passing_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield save(rows, f"{folder}/rows")
 
 
+class Successive:
+    """A scratch table that an iterative job replaces again and again, keeping only the last."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._made = MadeFolders(spark)
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which may derive from the table before, and then remove that one."""
+        folder = self._made.add(scratch_folder(self._spark, self._label))
+        stored = save(rows, f"{folder}/rows")
+        self.remove()
+        self._folder = folder
+        return stored
+
+    def remove(self) -> None:
+        """Remove the last table, if there is one."""
+        if self._folder:
+            self._made.remove(self._folder)
+            self._folder = None
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `rows` and return the stored table."""
     require_replaceable(rows.sparkSession, path)
@@ -114,6 +137,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file another name within its file system."""
+    files, path = _locate(spark, location)
+    if not files.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
 def set_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Its name says everything, so it can never be half written."""
     files, path = _locate(spark, location)

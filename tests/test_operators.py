@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -148,28 +149,33 @@ def brute_force_components(edges):
     return [(node, min(group)) for node, group in groups.items() if node != min(group)]
 
 
-@pytest.mark.parametrize("edges_per_block", [2, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, edges_per_block):
+def test_components_follow_long_chains_and_hubs(spark):
     rng = random.Random(5)
     chain = rng.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(250, 350)), (999, 999)]
     edges += [(rng.randrange(400, 500), rng.randrange(400, 500)) for _ in range(60)]
-    found = connected_components(small_table(spark, edges * 2, "a int, b int"), edges_per_block)
+    found = connected_components(small_table(spark, edges * 2, "a int, b int"))
     assert_same_rows(rows_of(found), brute_force_components(edges))
 
 
-@pytest.mark.parametrize("edges_per_block", [1, 290, 10_000])
-def test_roots_are_found_at_any_depth_but_not_below_loops(spark, edges_per_block):
+def test_roots_are_found_at_any_depth_but_not_below_loops(spark):
     chain = [(node, node - 1 if node else None) for node in range(300)]
     loops = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -4)]
     nodes = small_table(spark, [*chain, *loops, (1000, None)], "node int, parent int")
     expected = [(node, 0, node) for node in range(300)] + [(1000, 1000, 0)]
-    assert_same_rows(rows_of(find_roots(nodes, edges_per_block)), expected)
+    assert_same_rows(rows_of(find_roots(nodes)), expected)
 
 
-@pytest.mark.parametrize("edges_per_block, damping", [(1_000, 0.85), (2, 0.2)])
-def test_pagerank_solves_its_equations(spark, edges_per_block, damping):
+def test_pagerank_solves_its_equations_on_a_deep_chain_with_loops(spark):
     edges = list(zip("abccef", "baadcg", [3, 1, 1, 9, 2, 1]))
+    edges += [(f"n{i}", f"n{i + 1}", 2) for i in range(150)] + [("n150", "n140", 1), ("n9", "a", 1)]
     table = small_table(spark, edges, "source string, target string, weight bigint")
-    scores = pagerank(table, damping, edges_per_block=edges_per_block)
-    assert_same_rows(rows_of(scores), dense_pagerank(edges, damping).items())
+    scores = dict(rows_of(pagerank(table, damping=0.85, tolerance=1e-6)))
+    assert scores == pytest.approx(dense_pagerank(edges, 0.85), abs=1e-6)
+
+
+def test_only_the_last_iteration_stays_stored(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("links-*"))
+    connected_components(small_table(spark, zip(range(9), range(1, 10)), "a int, b int"))
+    assert len(set(shared.glob("links-*")) - before) == 1
