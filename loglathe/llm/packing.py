@@ -8,6 +8,7 @@ each into the bin that it leaves with the smallest weighted residual norm.
 
 import json
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -147,11 +148,9 @@ def best_fit(lengths: np.ndarray, capacities: Capacities) -> tuple[np.ndarray, n
 def _splits_into_words(definition: dict) -> bool:
     """Whether a tokenizer first splits its text as byte-level BPE commonly does, and only so."""
     usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    added_tokens_stay_whole = not any(
-        token["lstrip"]
-        or token["rstrip"]
-        or token["single_word"]
-        or set(token["content"]) & set(" \n.,")
+    added_tokens_stay_whole = all(
+        re.fullmatch(r"<[^\s.,]*", token["content"])
+        and not any(token[option] for option in ("lstrip", "rstrip", "single_word"))
         for token in definition["added_tokens"]
     )
     is_usual = usual.items() <= (definition["pre_tokenizer"] or {}).items()
@@ -160,9 +159,9 @@ def _splits_into_words(definition: dict) -> bool:
 
 def _between_words(data: np.ndarray) -> np.ndarray:
     """Before a space or line feed that borders on a word, and between a letter and `.` or `,`."""
-    # No white space starts or ends with one of these bytes.
     is_graphic = (data > 0x20) & (data < 0x7F)
-    starts_word = is_graphic | (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    # Neither white space of any script nor an added token starts with one of these bytes.
+    starts_word = is_graphic & (data != ord("<")) | (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
     borders = is_graphic[:-1]
     borders[:-1] |= starts_word[2:]
     before, after = data[:-1] | 0x20, data[1:]
