@@ -88,7 +88,8 @@ def fingerprint_difference(
                 else:
                     is_readable[row] = False
         differences, is_solved = _differences(*tables, kind)
-        return differences.take(pa.array(range(len(is_solved)), mask=~(is_solved & is_readable)))
+        rows = np.arange(len(is_solved))
+        return differences.take(pa.array(rows, mask=~(is_solved & is_readable)))
 
     return F.arrow_udf(compare, fields)(old, new)
 
