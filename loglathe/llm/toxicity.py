@@ -88,7 +88,9 @@ def train_toxicity_model(
         return ToxicityModel(prior, lexicon, *_fit(examples))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows plus `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on.
 
     The score depends on `text` alone, which is read whole. A null text is scored as an empty one,
@@ -106,7 +108,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 def _with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     def describe(texts: pa.Array) -> tuple:
-        features = dense_features(Tokens(texts), lexicon)
+        # A tree splits halfway between the values it has seen. For counts, the fair halfway point
+        # lies between their square roots.
+        features = np.sqrt(dense_features(Tokens(texts), lexicon))
         return (list_array(features.ravel(), np.full(len(texts), features.shape[1])),)
 
     described = with_text_results(rows, describe, "features array<double>")
@@ -118,12 +122,15 @@ def _lexicons(sample: DataFrame, known: dict[str, int], store: Store) -> list[Le
 
     A use is one text with one word, so a stem gains evidence from each of its forms in a text.
     """
-    worded = with_text_results(sample, lambda texts: (Tokens(texts).words(),), "words array<string>")
-    uses = worded.select(F.explode(F.array_distinct("words")).alias("word"), "fold", "toxic", "weight")
-    cells = [(fold, label) for fold in range(N_FOLDS) for label in (0, 1)]
-    names = [f"n_{fold}_{label}" for fold, label in cells]
-    counts = (F.count_if((F.col("fold") == fold) & (F.col("toxic") == label)) for fold, label in cells)
-    words = store(uses.groupBy("word").agg(*counts).toDF("word", *names))
+    worded = with_text_results(sample, lambda texts: [Tokens(texts).words()], "words array<string>")
+    uses = worded.withColumn("word", F.explode(F.array_distinct("words")))
+    counts = {
+        f"n_{fold}_{label}": F.count_if((F.col("fold") == fold) & (F.col("toxic") == label))
+        for fold in range(N_FOLDS)
+        for label in (0, 1)
+    }
+    names = list(counts)
+    words = store(uses.groupBy("word").agg(*counts.values()).toDF("word", *names))
     totals = words.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)).first()
     weight = dict(sample.groupBy("toxic").agg(F.first("weight")).collect())
 
