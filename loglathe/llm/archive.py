@@ -93,5 +93,5 @@ def _once(payloads: DataFrame, repeated: DataFrame) -> DataFrame:
 
     if repeated.count() > MAX_BROADCAST_ROWS:
         return agreed(payloads)
-    alone, shared = (payloads.join(F.broadcast(repeated), "address", how) for how in ("anti", "semi"))
-    return alone.union(agreed(shared))
+    alone = payloads.join(F.broadcast(repeated), "address", "left_anti")
+    return alone.union(agreed(payloads.join(F.broadcast(repeated), "address", "left_semi")))

@@ -69,7 +69,9 @@ def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, data_dir))
 
 
-def run_web_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def run_web_archive(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Write the pages as WARC files, store those by content, and describe what is read back."""
     archive_dir = archive_dir or scratch_folder(spark, "archive")
     with passing_folder(spark, "crawl") as crawl:

@@ -72,7 +72,7 @@ class _Vectors(NamedTuple):
 
     def cosines(self, centroids: np.ndarray) -> np.ndarray:
         """A row per vector and a column per centroid."""
-        products = [self.sums(centroid.take(self.features) * self.weights) for centroid in centroids]
+        products = [self.sums(row.take(self.features) * self.weights) for row in centroids]
         return np.array(products).reshape(len(centroids), len(self.sizes)).T
 
 
@@ -86,8 +86,8 @@ def train_language_model(
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & has_letter)
     idf = _inverse_document_frequencies(rows)
     sample = sample_texts(rows, ["lang"], sample_per_language)
-    found = collect_small(_centroids(sample, idf, centroids_per_language), "centroids", MAX_CENTROIDS)
-    found.sort()
+    clustered = _centroids(sample, idf, centroids_per_language)
+    found = sorted(collect_small(clustered, "centroids", MAX_CENTROIDS))
     languages = sorted({lang for lang, _ in found})
     model = LanguageModel(
         languages,

@@ -160,7 +160,9 @@ class Segmenter:
             pieces.append(last[end])
             end -= len(last[end])
         pieces.reverse()
-        return self._with_fallback(pieces) if has_unknown else [*map(self._vocabulary.ids.get, pieces)]
+        if has_unknown:
+            return self._with_fallback(pieces)
+        return list(map(self._vocabulary.ids.get, pieces))
 
     def _unknown_characters(self, text: str) -> Iterator[tuple]:
         for end, character in enumerate(text):

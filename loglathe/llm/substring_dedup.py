@@ -34,6 +34,10 @@ SKETCH_DEPTH = 3
 # Counters in each row of the sketch per key sent. About 1% of unique windows then seem repeated.
 COUNTERS_PER_KEY = 4
 BLOCKS_PER_SHARD = 2
+_SKETCH = f"{ADDRESS}, keys array<int>, counts array<tinyint>"
+_SUSPECTS = (
+    f"{ADDRESS}, may_repeat array<boolean>, high array<long>, low array<long>, ranks array<long>"
+)
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -63,14 +67,12 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     def cut(block: pa.Table, is_held_earlier: np.ndarray) -> pa.Table:
         return _Windows(block, window_words).cut(is_held_earlier)
 
-    sketches = blocks.groupBy("block").applyInArrow(
-        sketch, f"{ADDRESS}, keys array<int>, counts array<tinyint>"
-    )
+    sketches = blocks.groupBy("block").applyInArrow(sketch, _SKETCH)
     suspects = with_answers(
         blocks,
         replies(sketches, lambda keys, counts: count_min_estimates(keys, counts) > 1, "boolean"),
         name_suspects,
-        f"{ADDRESS}, may_repeat array<boolean>, high array<long>, low array<long>, ranks array<long>",
+        _SUSPECTS,
     )
     fields = [StructField(field.name, field.dataType) for field in blocks.schema]
     schema = StructType(fields).add("n_words", "long").add("n_removed", "long")

@@ -78,8 +78,8 @@ class Tokens:
         self.trimmed = pc.utf8_trim(self.distinct, _OUTER_PUNCTUATION)
         lower = pc.utf8_lower(self.trimmed)
         self.is_obfuscated = pc.match_substring_regex(lower, f"{_DISGUISED}|{_STRETCHED}")
-        unmasked = [_unmask(word) for word in lower.filter(self.is_obfuscated).to_pylist()]
-        self.plain = pc.replace_with_mask(lower, self.is_obfuscated, pa.array(unmasked, pa.string()))
+        unmasked = pa.array(map(_unmask, lower.filter(self.is_obfuscated).to_pylist()), pa.string())
+        self.plain = pc.replace_with_mask(lower, self.is_obfuscated, unmasked)
 
     def words(self) -> pa.ListArray:
         """The plain words of each text."""
