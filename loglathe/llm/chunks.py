@@ -45,6 +45,8 @@ class ChunkEncoder:
         data, bounds = b"".join(encoded), offsets_of([len(text) for text in encoded])
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._may_cut(np.frombuffer(data, np.uint8))
+        # A rule may look one byte further, which before a text's last byte is another text's.
+        is_cut[bounds[1:] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)

@@ -56,6 +56,7 @@ def contents(lengths, capacities):
 def test_pieces_hold_the_ids_of_the_whole_text(spark):
     path = tokenizer_file(BYTE_BPE_FILE)
     rows = scrambled_rows(900) + odd_rows() + [(2_000 + n, " a" * n) for n in (2_047, 2_048)]
+    rows += [(3_000 + n, "ends in a blank line\n\n") for n in range(30)]
     pieces = token_pieces(with_clashing_columns(docs_table(spark, rows), "length"), path)
     assert_same_rows(rows_of(pieces), expected_pieces(rows, path, 2_048))
 
