@@ -38,6 +38,16 @@ def lines_in(word: Column, bits: Column) -> Column:
     return F.transform(set_offsets, lambda at: word * LINES_PER_WORD + at)
 
 
+def repeated_bits() -> Column:
+    """An aggregate over the rows of a word: bits that include every line that came twice or more.
+
+    If no line came three times, these are just the lines that came an even number of times.
+    """
+    seen = F.bit_or(line_bit())
+    twice = seen.bitwiseXOR(F.bit_xor(line_bit()))
+    return F.when(F.count("*") == F.bit_count(seen) + F.bit_count(twice), twice).otherwise(seen)
+
+
 def count_once(
     rows: DataFrame,
     keys: Sequence[str],

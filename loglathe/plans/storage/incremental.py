@@ -1,12 +1,14 @@
 """Keeping interval counts current by merging each day's arrivals instead of recounting."""
 
 import operator
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import DEFAULT_INTERVAL_S
 from loglathe.functions.patterns import DEFAULT_PATTERN
+from loglathe.operators.aggregates import days_of
 from loglathe.operators.deliveries import count_once
 from loglathe.operators.entries import bucketed_matches
 from loglathe.sources.folders import materialize, scratch_folder
@@ -34,21 +36,22 @@ def merge_loads(
     """Merge the loads that the table lacks, oldest first. A load is one whole day of `shipped_at`.
 
     Late lines add to the earlier day they belong to. A resent line keeps its `shipped_at`, so
-    its copies meet within one load. Loads that are already applied are not even parsed, so pass
-    the arrivals of a day only once that day is over.
+    its copies meet within one load. Loads that are already applied are skipped by the scan, so
+    pass the arrivals of a day only once that day is over. A load without a match is recorded too.
     """
     load = F.col("last_load")
-    arrivals = lines.withColumn("last_load", F.col("shipped_at").cast("date"))
-    pending = arrivals.where(~load.cast("string").isin(table.applied))
+    pending = lines.where(_shipped_outside(table.applied))
+    pending = pending.withColumn("last_load", F.col("shipped_at").cast("date"))
     entries = bucketed_matches(pending, pattern, interval_s)
     counts = materialize(count_once(entries, ["last_load", *COUNT_KEYS]), "load-counts")
-    loads = counts.groupBy(load).agg(F.min("log_date"), F.max("log_date"))
-    for day, first_date, last_date in sorted(collect_small(loads, "days of arrivals")):
+    dates = counts.groupBy(load.cast("string")).agg(F.collect_set(F.col("log_date").cast("string")))
+    dates_of = dict(collect_small(dates, "days of arrivals"))
+    for day in days_of(pending, "last_load"):
         table.accumulate(
-            day.isoformat(),
+            day,
             counts.where(load == day).withColumn("n_loads", F.lit(1).cast("bigint")),
             combine={"n": operator.add, "n_loads": operator.add, "last_load": F.greatest},
-            within=F.col("log_date").between(first_date, last_date),
+            days=dates_of.get(day, []),
         )
 
 
@@ -59,3 +62,15 @@ def run_incremental_count_merge(
     table = count_table(spark, work_dir or scratch_folder(spark, "counts"))
     merge_loads(read_log_lines(spark, data_dir), table)
     return table.read()
+
+
+def _shipped_outside(days: list[str]) -> Column:
+    """Plain comparisons of `shipped_at`, two per run of days, which a scan can apply to files."""
+    dates, one_day = set(map(date.fromisoformat, days)), timedelta(1)
+    starts = sorted(day for day in dates if day - one_day not in dates)
+    ends = sorted(day + one_day for day in dates if day + one_day not in dates)
+    is_outside = F.lit(True)
+    for run in zip(starts, ends):
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in run)
+        is_outside &= (F.col("shipped_at") < start) | (F.col("shipped_at") >= end)
+    return is_outside

@@ -3,10 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -131,6 +132,19 @@ def matching_paths(spark: SparkSession, wildcard: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path))
 
 
+def file_stamps(spark: SparkSession, location: str) -> DataFrame:
+    """`path, length, modified_ms` of the visible files at or below a location. None is opened."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    modified_ms = F.unix_millis("modificationTime").alias("modified_ms")
+    return files.select(F.col("_metadata.file_path").alias("path"), "length", modified_ms)
+
+
+def content_version(spark: SparkSession, location: str) -> str:
+    """A name that changes whenever a file at or below a location is added, removed or altered."""
+    (digest,) = file_stamps(spark, location).agg(F.bit_xor(F.xxhash64("*"))).first()
+    return f"{location}@{digest}"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     files, path = _locate(spark, location)
@@ -150,6 +164,20 @@ def set_marker(spark: SparkSession, location: str) -> None:
     files.create(path).close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file. It may be cut off by a stop, so follow it with a marker."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def require_apart(spark: SparkSession, *folders: str) -> None:
     """Raise ValueError if one of the folders is, or lies inside, another."""
     located = [_locate(spark, folder) for folder in folders]

@@ -3,15 +3,18 @@
 Each expects one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglathe.sources.folders import exists, matching_paths, names_in, save, set_marker
+from loglathe.sources.folders import exists, names_in, read_note, save, set_marker, write_note
 from loglathe.sources.small import small_table
 
+_UNDIVIDED = "all"
+
 
 class DatedTable:
     """A table with one folder per `log_date`, loaded and reloaded in whole days."""
@@ -57,11 +60,6 @@ class AppendTable:
         numbered = rows.select(*_column_names(self.schema), F.lit(batch_no).alias("batch_no"))
         _overwrite_partitions(numbered, self.path, self.partition, "batch_no")
 
-    def partitions_of(self, batch_no: int) -> list[str]:
-        """The partitions that a stored batch has rows in."""
-        folders = matching_paths(self.spark, f"{self.path}/{self.partition}=*/batch_no={batch_no}")
-        return [folder.split("/")[-2].partition("=")[2] for folder in folders]
-
     def read(
         self, partitions: Iterable[str] | None = None, batches: range | None = None
     ) -> DataFrame:
@@ -84,10 +82,11 @@ class KeyedTable:
     """A table with a unique key, changed by named batches that each apply once or not at all.
 
     A batch writes only the rows it changes, and counts as applied once its marker exists.
-    Reading takes the latest change of each key. Every `compact_every` batches the changes are
-    folded into a full copy. Two such generations take turns in the same folders, so storage
-    stays bounded and a write never touches what the table currently consists of. An instance
-    knows the batches that were applied before it was made, and its own.
+    Reading takes the latest change of each key. If `log_date` is a key, each day is kept apart,
+    and a batch touches only the days that it names. After `compact_every` batches of its own, a
+    day's changes are folded into one copy. Two such generations take turns in the same folders,
+    so storage stays bounded and a write never touches what the table currently consists of. An
+    instance knows the batches that were applied before it was made, and its own.
     """
 
     def __init__(
@@ -102,33 +101,52 @@ class KeyedTable:
         self.compact_every = compact_every
         self.columns = _column_names(schema)
         self.applied = [name.split("_", 1)[1] for name in names_in(spark, f"{path}/_applied")]
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        steps = self._live_steps()
-        changes = self._changes(steps)
-        return (self._latest(changes) if len(steps) > 1 else changes).select(self.columns)
+        # Per day: how many batches have touched it, and the slots that now hold its rows.
+        self._layout: dict[str, tuple[int, list[int]]] = {}
+        if self.applied:
+            self._layout = json.loads(read_note(spark, self._layout_file(len(self.applied) - 1)))
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of all or some ISO dates. Filters on key columns reach the files."""
+        is_whole = days is None or "log_date" not in self.keys
+        days = [day for day in (self._layout if is_whole else days) if day in self._layout]
+        changes = self._changes(days)
+        may_repeat = any(len(self._layout[day][1]) > 1 for day in days)
+        rows = self._latest(changes) if may_repeat else changes
+        return rows.where(~F.col("deleted")).select(self.columns)
 
     def has_applied(self, batch: str | int) -> bool:
         """Whether the table holds the changes of a batch."""
         return str(batch) in self.applied
 
-    def apply(self, batch: str | int, changes: DataFrame) -> None:
+    def apply(self, batch: str | int, changes: DataFrame, days: Iterable[str] = ()) -> None:
         """Insert or replace rows, and delete those whose optional column `deleted` is true.
 
-        `changes` holds each key at most once. A batch that is already applied is skipped.
+        `changes` holds each key at most once, and in a table with days only keys of `days`. A
+        batch that is already applied is skipped.
         """
         if self.has_applied(batch):
             return
-        step = len(self.applied)
+        step, is_divided = len(self.applied), "log_date" in self.keys
+        days = days if is_divided else [_UNDIVIDED]
+        touched = {day: self._layout.get(day, (0, [])) for day in days}
+        slots = {day: n % (2 * self.compact_every) for day, (n, _) in touched.items()}
+        due = [day for day, (n, _) in touched.items() if n and n % self.compact_every == 0]
+
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
         rows = changes.select(*self.columns, deleted.alias("deleted"), F.lit(step).alias("step"))
-        if step % self.compact_every == 0:
-            earlier = self._live_steps()
-            rows = self._latest(self._changes(earlier).union(rows)) if earlier else rows
-            rows = rows.where(~F.col("deleted"))
-        rows.write.mode("overwrite").parquet(self._folder(step))
+        own_day = F.col("log_date").cast("string") if is_divided else F.lit(_UNDIVIDED)
+        if due:
+            rows = self._latest(rows.union(self._changes(due)))
+            rows = rows.where(~(F.col("deleted") & own_day.isin(due)))
+        filled = self._write(rows.withColumn("day", own_day), slots)
+
+        layout = dict(self._layout)
+        for day, (n, live) in touched.items():
+            layout[day] = (n + 1, ([] if day in due else live) + [slots[day]] * (day in filled))
+        write_note(self.spark, self._layout_file(step), json.dumps(layout))
         set_marker(self.spark, f"{self.path}/_applied/{step:010d}_{batch}")
+        self._layout = layout
         self.applied.append(str(batch))
 
     def accumulate(
@@ -136,37 +154,42 @@ class KeyedTable:
         batch: str | int,
         rows: DataFrame,
         combine: Mapping[str, Callable[[Column, Column], Column]],
-        within: Column,
+        days: Sequence[str],
     ) -> None:
-        """Insert new keys, and `combine` the stored and the new values of known ones.
-
-        `within` is a filter on key columns that all `rows` pass. It limits what has to be read.
-        """
-        stored = self.read().where(within).select(*self.keys, F.struct(*combine).alias("_old"))
+        """Insert new keys of these days, and `combine` the stored and new values of known ones."""
+        stored = self.read(days).select(*self.keys, F.struct(*combine).alias("_old"))
         old = F.col("_old")
         merged = {
             name: F.when(old.isNull(), F.col(name)).otherwise(merge(old[name], F.col(name)))
             for name, merge in combine.items()
         }
-        self.apply(batch, rows.join(stored, self.keys, "left").withColumns(merged))
+        self.apply(batch, rows.join(stored, self.keys, "left").withColumns(merged), days)
+
+    def _write(self, rows: DataFrame, slots: Mapping[str, int]) -> list[str]:
+        """Put each day's rows into its slot. Returns the days that had any."""
+        slot = F.raise_error(F.concat(F.lit("a batch changes the unnamed day "), "day"))
+        slot = F.coalesce(*(F.when(F.col("day") == day, at) for day, at in slots.items()), slot)
+        folders = {day: self._folder(day, at) for day, at in slots.items()}
+        before = {day: names_in(self.spark, folder) for day, folder in folders.items()}
+        _overwrite_partitions(rows.withColumn("slot", slot.cast("int")), self.path, "day", "slot")
+        return [day for day in slots if names_in(self.spark, folders[day]) != before[day]]
 
-    def _folder(self, step: int) -> str:
-        return f"{self.path}/slot-{step % (2 * self.compact_every):03d}"
+    def _folder(self, day: str, slot: int) -> str:
+        return f"{self.path}/day={day}/slot={slot}"
 
-    def _live_steps(self) -> range:
-        n_steps = len(self.applied)
-        return range(max(n_steps - 1, 0) // self.compact_every * self.compact_every, n_steps)
+    def _layout_file(self, step: int) -> str:
+        return f"{self.path}/_layout/{step % 2}"
 
-    def _changes(self, steps: range) -> DataFrame:
+    def _changes(self, days: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, deleted boolean, step int"
-        if not steps:
+        folders = [self._folder(day, slot) for day in days for slot in self._layout[day][1]]
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, steps))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.keys]
-        latest = changes.groupBy(self.keys).agg(*(F.max_by(v, "step").alias(v) for v in values))
-        return latest.where(~F.col("deleted"))
+        return changes.groupBy(self.keys).agg(*(F.max_by(v, "step").alias(v) for v in values))
 
 
 def _column_names(schema: str) -> list[str]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loglathe.functions.clock import MINUTE_MS, date_to_ms, floor_div, period_start
 from loglathe.functions.grammar import may_have_level
 from loglathe.functions.patterns import DEFAULT_PATTERN
-from loglathe.operators.aggregates import DateRange
 from loglathe.operators.columns import with_period
 from loglathe.operators.deliveries import count_once
 from loglathe.operators.entries import matching, strict_entries
@@ -42,11 +41,11 @@ class ErrorAlerts(EachLineOnceJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.where(may_have_level(F.col("line"), "ERROR")).drop("host", "shipped_at")
 
-    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+    def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
         min_errors, quiet_minutes = self.min_errors, self.quiet_minutes
         errors = matching(strict_entries(lines, ["ERROR"]), self.pattern)
         added = count_once(with_period(errors, "minute", MINUTE_MS), ["service", "minute"])
-        first_minute = floor_div(date_to_ms(days.first_day), MINUTE_MS)
+        first_minute = floor_div(date_to_ms(F.lit(days[0]).cast("date")), MINUTE_MS)
         stored = self.minutes.read().where(F.col("minute") > first_minute - quiet_minutes)
 
         def revise(minutes: pd.DataFrame) -> pd.DataFrame:

@@ -3,8 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglathe.sources.folders import exists, require_replaceable, set_marker
+from loglathe.sources.folders import file_stamps, matching_paths, names_in, save, set_marker
+from loglathe.sources.small import small_table
 from loglathe.sources.tables import SCHEMAS, read_log_lines, table_path
 
 REPLAY_BATCHES = 3
@@ -14,31 +16,46 @@ MAX_FILES_PER_BATCH = 4_096
 def arriving_lines(
     spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files of `log_lines` rows that appear in a folder, as a stream."""
+    """The Parquet files of `log_lines` rows that appear in a folder, streamed where they lie."""
     reader = spark.readStream.schema(SCHEMAS["log_lines"])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replayed_lines(spark: SparkSession, data_dir: str, split_path: str) -> DataFrame:
-    """A data folder's lines as a stream of several batches, for backfills and trials.
+def replayed_lines(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+    """A data folder's lines as a stream of several batches, however many files hold them.
 
-    A table of many files is streamed where it lies. One of too few files is first split into
-    `split_path`, once, so that a restarted stream meets the same files again.
+    Each call delivers to `inbox`, in smaller files, those files of the table that no earlier call
+    has delivered, and the stream reads only that inbox. A delivered file that has changed since
+    raises ValueError, because its new rows cannot be told from its old ones.
     """
-    lines, folder = read_log_lines(spark, data_dir), table_path(data_dir, "log_lines")
-    if len(lines.inputFiles()) < REPLAY_BATCHES:
-        if not exists(spark, f"{split_path}/_SPLIT"):
-            _split(lines, split_path)
-            set_marker(spark, f"{split_path}/_SPLIT")
-        lines, folder = spark.read.schema(lines.schema).parquet(split_path), split_path
-    files_per_batch = math.ceil(len(lines.inputFiles()) / REPLAY_BATCHES)
-    return arriving_lines(spark, folder, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
-
-
-def _split(lines: DataFrame, path: str) -> None:
-    """Write enough files to give every core a part of every batch."""
-    spark = lines.sparkSession
-    require_replaceable(spark, path)
+    while _deliver_some(spark, data_dir, inbox):
+        pass
+    n_files = len(matching_paths(spark, f"{inbox}/lines/*/part-*"))
+    files_per_batch = min(max(math.ceil(n_files / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
+    return arriving_lines(spark, f"{inbox}/lines/*", files_per_batch)
+
+
+def _deliver_some(spark: SparkSession, data_dir: str, inbox: str) -> bool:
+    """Make the next delivery, or redo one that was cut off. Returns whether more may be due."""
+    waiting = file_stamps(spark, table_path(data_dir, "log_lines"))
+    complete = names_in(spark, f"{inbox}/complete")
+    if complete:
+        lists = [f"{inbox}/files/{number}" for number in complete]
+        delivered = spark.read.schema(waiting.schema).parquet(*lists)
+        waiting = waiting.subtract(delivered)
+        if changed := waiting.join(delivered, "path", "left_semi").first():
+            raise ValueError(f"{changed.path} has changed since it was streamed")
+    files = waiting.orderBy("modified_ms", "path").take(MAX_FILES_PER_BATCH)
+    if not files:
+        return False
+
+    number = f"{len(complete):010d}"
+    is_due = F.col("_metadata.file_path").isin([file.path for file in files])
+    lines = read_log_lines(spark, data_dir).where(is_due)
+    # Enough files to give every core a part of every batch.
     n_files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-    rows_per_file = math.ceil(lines.count() / n_files)
-    lines.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    writer = lines.write.option("maxRecordsPerFile", math.ceil(lines.count() / n_files))
+    writer.mode("overwrite").parquet(f"{inbox}/lines/{number}")
+    save(small_table(spark, files, waiting.schema).coalesce(1), f"{inbox}/files/{number}")
+    set_marker(spark, f"{inbox}/complete/{number}")
+    return len(files) == MAX_FILES_PER_BATCH

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loglathe.functions.clock import DAY_MS, SECOND_MS, date_to_ms, ms_to_timestamp
 from loglathe.functions.grammar import may_have_level
 from loglathe.functions.patterns import DEFAULT_PATTERN, has_match
-from loglathe.operators.aggregates import DateRange
 from loglathe.operators.columns import with_period
 from loglathe.operators.deliveries import count_once
 from loglathe.operators.entries import strict_entries
@@ -39,16 +38,17 @@ class ErrorEpisodes(EachLineOnceJob):
         wanted = F.col("host").isNotNull() & may_have_level(F.col("line"), "ERROR")
         return lines.where(wanted).drop("service", "shipped_at")
 
-    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+    def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
         slots = count_once(
             with_period(strict_entries(lines, ["ERROR"]), "slot", self.quiet_ms),
             ["host", "slot"],
             {"n_matching": has_match(F.col("message"), self.pattern)},
             {"first_ms": (F.min, F.col("ts_ms")), "last_ms": (F.max, F.col("ts_ms"))},
         )
+        first_ms, last_ms = (date_to_ms(F.lit(day).cast("date")) for day in (days[0], days[-1]))
         nearby = self.episodes.read().where(
-            (F.col("last_ms") >= date_to_ms(days.first_day) - self.quiet_ms)
-            & (F.col("first_ms") <= date_to_ms(days.last_day) + DAY_MS + self.quiet_ms)
+            (F.col("last_ms") >= first_ms - self.quiet_ms)
+            & (F.col("first_ms") <= last_ms + DAY_MS + self.quiet_ms)
         )
         spans = nearby.withColumn("is_new", F.lit(False)).unionByName(
             slots.drop("slot").withColumn("is_new", F.lit(True))

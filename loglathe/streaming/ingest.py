@@ -1,15 +1,16 @@
 """Parsing arriving lines into a typed table that holds each line exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglathe.operators.aggregates import DateRange
+from loglathe.functions.grammar import is_entry
 from loglathe.plans.storage.structured import (
     ENTRY_SCHEMA,
     QUARANTINE_SCHEMA,
     rejected_lines,
     typed_entries,
 )
-from loglathe.sources.folders import scratch_folder
+from loglathe.sources.folders import passing_table, scratch_folder
 from loglathe.sources.parallel import side_by_side
 from loglathe.sources.stores import AppendTable
 from loglathe.streaming.jobs import EachLineOnceJob
@@ -26,12 +27,16 @@ class EntryIngest(EachLineOnceJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.drop("shipped_at")
 
-    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
-        side_by_side(
-            self.spark,
-            lambda: self.entries.append(batch_no, typed_entries(lines.distinct())),
-            lambda: self.quarantine.append(batch_no, rejected_lines(lines).distinct()),
-        )
+    def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
+        """Shuffle only rejected lines and those with a copy in the batch, to store them once."""
+        is_plain = ~F.col("may_repeat") & is_entry(F.col("line"))
+        with passing_table(lines.where(~is_plain).distinct(), "exceptions") as others:
+            entries = typed_entries(lines.where(~F.col("may_repeat")).union(others))
+            side_by_side(
+                self.spark,
+                lambda: self.entries.append(batch_no, entries),
+                lambda: self.quarantine.append(batch_no, rejected_lines(others)),
+            )
 
     def result(self) -> DataFrame:
         return self.entries.read().drop("log_date")

@@ -1,21 +1,20 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to see each line once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglathe.operators.aggregates import DateRange
-from loglathe.operators.deliveries import line_bit, line_word
-from loglathe.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from loglathe.operators.aggregates import days_of
+from loglathe.operators.deliveries import line_bit, line_word, repeated_bits
+from loglathe.operators.joins import attach, broadcast_if_small
 from loglathe.sources.folders import passing_table
-from loglathe.sources.stores import AppendTable
+from loglathe.sources.stores import KeyedTable
 from loglathe.streaming.arrivals import replayed_lines
 
+_WORD = ["log_date", "file_id", "word"]
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its results in one folder.
@@ -64,50 +63,47 @@ class EachLineOnceJob(StreamJob):
     """A job that must see every line exactly once, however late a copy is sent.
 
     `dropDuplicates` would keep a key per line in executor state for ever, and a watermark would
-    drop late lines. Instead, a stored ledger keeps one bit per line, divided by day, and a batch
-    reads only the days it touches. `transform` may drop lines and columns that are of no use.
+    drop late lines. Instead, a stored ledger keeps one bit per line, in a row per 64 lines. It is
+    divided by day and folded as it grows, so a batch reads a bounded number of files of just the
+    days it touches. `transform` may drop lines and columns that are of no use.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "log_date date, file_id bigint, word bigint, seen bigint"
-        self._ledger = AppendTable(spark, f"{folder}/seen", schema, "log_date")
+        self.ledger = KeyedTable(spark, f"{folder}/seen", schema, _WORD)
 
     @abstractmethod
-    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
-        """Like `store`, for the lines that no earlier batch had, which all lie within `days`.
+    def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
+        """Like `store`, for the lines that no earlier batch had. `days` are their sorted ISO dates.
 
-        A line may still occur several times among them.
+        A line may still occur several times among them, but only if its `may_repeat` is true.
         """
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        """Enter the batch in the ledger, and hand its new lines to `store_new`."""
-        words = rows.groupBy("log_date", "file_id", line_word().alias("word"))
-        self._ledger.append(batch_no, words.agg(F.bit_or(line_bit()).alias("seen")))
-        days = self._ledger.partitions_of(batch_no)
-        if not days:
-            return
-        span = DateRange(date.fromisoformat(days[0]), date.fromisoformat(days[-1]))
-        with self._earlier_words(days, batch_no) as earlier:
-            # Null-safe keys let Spark split a much-resent line over several tasks, as in `attach`.
-            was_seen = [
-                earlier["file_id"].eqNullSafe(rows["file_id"]),
-                earlier["word"].eqNullSafe(line_word()),
-                earlier["seen"].bitwiseAND(line_bit()) != 0,
-            ]
-            self.store_new(rows.join(earlier, was_seen, "left_anti"), batch_no, span)
-
-    @contextmanager
-    def _earlier_words(self, days: list[str], batch_no: int) -> Iterator[DataFrame]:
-        """The ledger of these days before the batch.
-
-        One that is too large to broadcast is first cut down to the words that the batch has too.
-        Those are few, so even then the lines themselves are rarely shuffled.
-        """
-        earlier = self._ledger.read(days, range(batch_no))
-        if earlier.count() <= MAX_BROADCAST_ROWS:
-            yield F.broadcast(earlier)
+        """Hand the batch's new lines to `store_new`, and only then enter them in the ledger."""
+        if self.ledger.has_applied(batch_no):
             return
-        own = self._ledger.read(days, range(batch_no, batch_no + 1))
-        with passing_table(earlier.join(own, ["file_id", "word"], "left_semi"), "words") as shared:
-            yield broadcast_if_small(shared)
+        rows = rows.withColumn("word", line_word())
+        bits = F.bit_or(line_bit()).alias("seen"), repeated_bits().alias("repeated")
+        with passing_table(rows.groupBy(_WORD).agg(*bits), "words") as words:
+            if not (days := days_of(words)):
+                return
+            own = broadcast_if_small(words.select(_WORD))
+            earlier = self.ledger.read(days).join(own, _WORD, "left_semi").toDF(*_WORD, "earlier")
+            both = words.join(earlier, _WORD, "left").fillna(0, ["earlier"])
+            with passing_table(both, "compared") as compared:
+                self.store_new(_new_lines(rows, compared), batch_no, days)
+                merged = compared.withColumn("seen", F.col("seen").bitwiseOR(F.col("earlier")))
+                self.ledger.apply(batch_no, merged, days)
+
+
+def _new_lines(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Only words with a copy are looked up. They are few, so the lines are rarely shuffled."""
+
+    def is_among(bits: str) -> Column:
+        return F.coalesce(F.col(bits).bitwiseAND(line_bit()) != 0, F.lit(False))
+
+    with_copies = words.where("(seen & earlier) <> 0 OR repeated <> 0").drop("seen")
+    judged = attach(rows, broadcast_if_small(with_copies), _WORD).where(~is_among("earlier"))
+    return judged.withColumn("may_repeat", is_among("repeated")).drop("word", "earlier", "repeated")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import MINUTE_MS, floor_to, ms_to_timestamp
-from loglathe.operators.aggregates import DateRange, count_by
+from loglathe.operators.aggregates import count_by
 from loglathe.operators.columns import with_computed
 from loglathe.operators.deliveries import count_once, once
 from loglathe.operators.entries import strict_entries
@@ -39,18 +39,17 @@ class LateLineSplit(EachLineOnceJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.drop("host")
 
-    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+    def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
         minute_ms = floor_to(F.col("ts_ms"), MINUTE_MS)
         entries = with_computed(strict_entries(lines), "minute_start", ms_to_timestamp(minute_ms))
         deadline = F.col("minute_start") + timedelta(minutes=1 + self.grace_minutes)
         is_late = F.col("shipped_at") > deadline
         late = once(entries.where(is_late), "log_date", *_KEYS, "line")
         on_time = count_once(entries.where(~is_late), ["log_date", *_KEYS])
-        touched = F.col("log_date").between(days.first_day, days.last_day)
         side_by_side(
             self.spark,
             lambda: self.late.append(batch_no, late),
-            lambda: self.on_time.accumulate(batch_no, on_time, {"n": operator.add}, touched),
+            lambda: self.on_time.accumulate(batch_no, on_time, {"n": operator.add}, days),
         )
 
     def result(self) -> DataFrame:

@@ -27,9 +27,11 @@ STATE_PARTITIONS = 2
 class BoundedAggregate(StreamJob):
     """An aggregation with little state. Lines are combined before they reach it."""
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with few state partitions, since each one commits files in every batch."""
-        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+    def start(
+        self, lines: DataFrame, every: str | None = None, state_partitions: int = STATE_PARTITIONS
+    ) -> StreamingQuery:
+        """The first start fixes `state_partitions`. Each commits files in every batch."""
+        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": state_partitions}):
             return super().start(lines, every)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.grammar import may_have_level
-from loglathe.operators.aggregates import DateRange
 from loglathe.operators.deliveries import once
 from loglathe.operators.entries import error_entries
 from loglathe.operators.saved_patterns import usable_patterns, with_each_matching_pattern
@@ -26,7 +25,7 @@ class PatternRouting(EachLineOnceJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.where(may_have_level(F.col("line"), "ERROR")).drop("host", "shipped_at")
 
-    def store_new(self, lines: DataFrame, batch_no: int, days: DateRange) -> None:
+    def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
         errors = once(error_entries(lines), "service", "message")
         hits = with_each_matching_pattern(errors, self.patterns)
         # Rebalancing gives a rare pattern one file per batch, and still splits a busy one.

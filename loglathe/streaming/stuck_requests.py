@@ -39,7 +39,8 @@ class StuckRequests(StreamJob):
         try:
             days = days_of(events)
             with passing_table(self._news(events, days), "news") as news:
-                self.stuck.apply(batch_no, self._changes(news, days, batch_no))
+                changes = self._changes(news, days, batch_no)
+                self.stuck.apply(batch_no, changes, _with_neighbours(days, -1))
             self.ends.append(batch_no, events.where(~F.col("is_begin")))
         finally:
             events.unpersist()
@@ -51,7 +52,7 @@ class StuckRequests(StreamJob):
     def _news(self, events: DataFrame, days: list[str]) -> DataFrame:
         """The batch's begins that it does not end, and the listed begins that it does."""
         begun = events.where("is_begin").drop("is_begin").withColumn("listed", F.lit(False))
-        listed = self.stuck.read().where(F.col("log_date").isin(_with_neighbours(days, -1)))
+        listed = self.stuck.read(_with_neighbours(days, -1))
         begins = begun.unionByName(listed.withColumn("listed", F.lit(True)))
         judged = _with_ended(begins, events.where(~F.col("is_begin")))
         return judged.where(F.col("ended") == F.col("listed")).drop("listed").distinct()
@@ -62,7 +63,7 @@ class StuckRequests(StreamJob):
         Few begins are left by now, so the stored ends are filtered as they are read.
         """
         waiting = news.where(~F.col("ended")).select(self.stuck.columns)
-        stored = self.ends.read(map(date.isoformat, _with_neighbours(days, +1)), range(batch_no))
+        stored = self.ends.read(_with_neighbours(days, +1), range(batch_no))
         wanted = broadcast_if_small(waiting.select("request_id"))
         judged = _with_ended(waiting, stored.join(wanted, "request_id", "left_semi"))
         released = news.where("ended")
@@ -76,9 +77,9 @@ def run_stream_stuck_requests(
     return StuckRequests(spark, work_dir or scratch_folder(spark, "stream")).replay(data_dir)
 
 
-def _with_neighbours(days: list[str], step: int) -> list[date]:
-    dates = set(map(date.fromisoformat, days))
-    return sorted(dates | {day + timedelta(step) for day in dates})
+def _with_neighbours(days: list[str], step: int) -> list[str]:
+    neighbours = (date.fromisoformat(day) + timedelta(step) for day in days)
+    return sorted({*days, *map(date.isoformat, neighbours)})
 
 
 def _with_ended(begins: DataFrame, ends: DataFrame) -> DataFrame:

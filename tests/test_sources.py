@@ -2,11 +2,11 @@
 
 import gzip
 import operator
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglathe.sources import stores
 from loglathe.sources.folders import (
@@ -19,7 +19,7 @@ from loglathe.sources.folders import (
 from loglathe.sources.small import collect_small, small_table
 from loglathe.sources.stores import AppendTable, KeyedTable
 from loglathe.sources.text import read_bucket_counts, read_logs, write_logs, write_report
-from tests.support import assert_same_rows, rows_of, stopping_at, written_text
+from tests.support import assert_same_rows, files_below, rows_of, stopping_at, written_text
 
 PAIRS = "key string, value bigint"
 
@@ -107,14 +107,14 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
         expected |= {key: value for key, value, _ in changes}
         expected = {k: v for k, v in expected.items() if (k, v, True) not in changes}
         assert_same_rows(rows_of(table.read()), expected.items())
-    assert len(list(tmp_path.glob("slot-*"))) == 4
+    assert len(list(tmp_path.glob("day=*/slot=*"))) == 4
 
 
 def test_keyed_table_applies_a_batch_once_or_not_at_all(spark, tmp_path):
     def add(batch):
         table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
         rows = small_table(spark, [("a", 1)], PAIRS)
-        table.accumulate(batch, rows, {"value": operator.add}, within=F.lit(True))
+        table.accumulate(batch, rows, {"value": operator.add}, days=[])
         return rows_of(table.read())
 
     assert add("first") == add("first") == [("a", 1)]
@@ -124,6 +124,21 @@ def test_keyed_table_applies_a_batch_once_or_not_at_all(spark, tmp_path):
     assert add("second") == [("a", 2)]
 
 
+def test_keyed_table_folds_only_the_days_that_a_batch_touches(spark, tmp_path):
+    schema, first, second = f"log_date date, {PAIRS}", date(2025, 1, 1), date(2025, 1, 2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["log_date", "key"], compact_every=2)
+    table.apply("old", small_table(spark, [(first, "a", 0)], schema), ["2025-01-01"])
+    untouched = files_below(tmp_path / "day=2025-01-01")
+    for batch in range(6):
+        changes = [(second, "a", batch)] * (batch < 5)
+        table.apply(batch, small_table(spark, changes, schema), ["2025-01-02"])
+    assert_same_rows(rows_of(table.read()), [(first, "a", 0), (second, "a", 4)])
+    assert files_below(tmp_path / "day=2025-01-01") == untouched
+    assert not any("2025-01-01" in file for file in table.read(["2025-01-02"]).inputFiles())
+    with pytest.raises(Exception, match="unnamed day"):
+        table.apply("stray", small_table(spark, [(first, "b", 1)], schema), ["2025-01-02"])
+
+
 def test_append_table_holds_a_repeated_batch_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), PAIRS, "key")
     assert rows_of(table.read()) == []

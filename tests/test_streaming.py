@@ -2,15 +2,17 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from loglathe.operators.joins import broadcast_if_small
 from loglathe.sources.tables import read_table
 from loglathe.statements import statement
 from loglathe.streaming import jobs
 from loglathe.streaming.alerts import ErrorAlerts
-from loglathe.streaming.arrivals import arriving_lines
+from loglathe.streaming.arrivals import arriving_lines, replayed_lines
 from loglathe.streaming.episodes import ErrorEpisodes
 from loglathe.streaming.ingest import EntryIngest
 from loglathe.streaming.lateness import LateLineSplit
@@ -24,9 +26,11 @@ from tests.support import (
     assert_same_rows,
     duckdb_over,
     entry,
+    lines_table,
     numbered,
     rows_of,
     stored_rows,
+    write_tables,
     written_text,
 )
 
@@ -97,14 +101,57 @@ def test_replay_takes_several_batches_and_can_be_repeated(spark, small_dir, tmp_
     assert_same_rows(rows_of(LiveLevelTotals(spark, str(tmp_path)).replay(small_dir)), totals)
 
 
-def test_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    (tmp_path / "log_lines.parquet").mkdir()
-    for number in range(5):
-        rows = arrow_table("log_lines", numbered([entry()]))
-        pq.write_table(rows, tmp_path / "log_lines.parquet" / f"{number}.parquet")
-    job = LiveLevelTotals(spark, str(tmp_path / "job"))
-    assert rows_of(job.replay(str(tmp_path))) == [("shop", "INFO", 5, None)]
-    assert not (tmp_path / "job" / "arrivals").exists()
+def replays_of_a_growing_table(spark, job_class, source_dir, folder):
+    """The job's result and the expected one, each time that the table has gained a file."""
+    patterns, rows = (stored_rows(source_dir, name) for name in ("search_patterns", "log_lines"))
+    arguments = [read_table(spark, source_dir, "search_patterns")] * (job_class is PatternRouting)
+    (table := folder / "data" / "log_lines.parquet").mkdir(parents=True)
+    results, so_far = [], []
+    for number in range(4):
+        so_far += rows[number::4]
+        pq.write_table(arrow_table("log_lines", rows[number::4]), table / f"{number} é.parquet")
+        actual = job_class(spark, str(folder / "job"), *arguments).replay(str(folder / "data"))
+        whole = write_tables(folder / f"whole-{number}", log_lines=so_far, search_patterns=patterns)
+        expected = duckdb_over(whole).sql(statement(STATEMENTS[job_class])).to_arrow_table()
+        results.append((rows_of(actual), rows_of(expected)))
+    return results
+
+
+@pytest.fixture(scope="module")
+def results_while_growing(spark, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("growing")
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            job: pool.submit(replays_of_a_growing_table, spark, job, awkward_dir, root / name)
+            for job, name in STATEMENTS.items()
+        }
+
+
+@pytest.mark.parametrize("job_class", STATEMENTS)
+def test_replay_takes_in_every_file_that_the_table_gains(results_while_growing, job_class):
+    for actual, expected in results_while_growing[job_class].result():
+        assert_same_rows(actual, expected)
+    assert expected
+
+
+def test_replay_refuses_a_file_that_changed_after_it_was_streamed(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", log_lines=numbered([entry()]))
+    replayed_lines(spark, data_dir, str(tmp_path / "inbox"))
+    write_tables(tmp_path / "data", log_lines=numbered([entry(), entry("more")]))
+    with pytest.raises(ValueError, match="has changed"):
+        replayed_lines(spark, data_dir, str(tmp_path / "inbox"))
+
+
+def test_ledger_is_folded_so_that_late_batches_read_no_more_files(spark, tmp_path):
+    job, n_files, passed = EntryIngest(spark, str(tmp_path)), [], []
+    job.ledger.compact_every = 2
+    job.store_new = lambda lines, *_: passed.extend(rows_of(lines.select("line_no", "may_repeat")))
+    for batch_no in range(8):
+        old, new = numbered([entry()] * 2, first=batch_no)
+        job.store(lines_table(spark, [old, *[new] * (1 + batch_no % 3)]), batch_no)
+        n_files.append(len(job.ledger.read().inputFiles()))
+    assert n_files == n_files[:2] * 4 and job.ledger.read().count() == 1
+    assert set(passed) == {(0, False), *((no + 1, no % 3 > 0) for no in range(8))}
 
 
 def errors_at(*clocks, first):
@@ -145,9 +192,9 @@ def test_end_after_midnight_counts_whether_it_comes_first_or_last(spark, tmp_pat
     assert deliver(job, inbox, ends[1:]) == []
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_resent_junk_is_quarantined_once(spark, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(jobs, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("max_rows", [0, 100])
+def test_resent_junk_is_quarantined_once(spark, tmp_path, monkeypatch, max_rows):
+    monkeypatch.setattr(jobs, "broadcast_if_small", partial(broadcast_if_small, max_rows=max_rows))
     job, rows = EntryIngest(spark, str(tmp_path / "job")), numbered([entry(), None, "junk"])
     for _ in range(2):
         assert len(deliver(job, tmp_path / "inbox", rows * 2)) == 1
