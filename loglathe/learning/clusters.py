@@ -5,14 +5,14 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.learning.words import fit_vocabulary, with_words, wording
+from loglathe.learning.words import with_words, word_hasher, wording
 from loglathe.operators.deliveries import LINE_KEY, once
 from loglathe.operators.entries import strict_entries
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach_salted
 from loglathe.sources.folders import materialize, save, scratch_folder
 from loglathe.sources.tables import read_log_lines
 
-VOCABULARY_SIZE = 1_024
+N_FEATURES = 2**14
 
 
 def problem_message_clusters(
@@ -35,7 +35,7 @@ def problem_message_clusters(
         F.sum("n").alias("size"), F.max(F.struct("n", "example"))["example"].alias("example")
     )
     save(summary, summary_path)
-    assigned = attach(problems, clusters.select("wording", "cluster_no"), ["wording"])
+    assigned = attach_salted(problems, clusters.select("wording", "cluster_no"), ["wording"])
     return assigned.select(*LINE_KEY, "logger", "cluster_no")
 
 
@@ -48,10 +48,12 @@ def run_problem_message_clusters(
 
 
 def _with_cluster_no(wordings: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    if wordings.isEmpty():
-        return wordings.withColumn("cluster_no", F.lit(0))
-    bags = fit_vocabulary(wordings, VOCABULARY_SIZE, "present").transform(wordings)
+    """There are never more clusters than distinct bags of words."""
+    bags = word_hasher(N_FEATURES, "present").transform(wordings)
     vectors = Normalizer(inputCol="present", outputCol="features").transform(bags)
-    kmeans = KMeans(k=n_clusters, seed=seed, weightCol="n", predictionCol="cluster_no", maxIter=10)
-    points = vectors.groupBy("features").agg(F.sum("n").alias("n"))
+    points = materialize(vectors.groupBy("features").agg(F.sum("n").alias("n")), "points")
+    k = min(n_clusters, points.count())
+    if k < 2:
+        return wordings.withColumn("cluster_no", F.lit(0))
+    kmeans = KMeans(k=k, seed=seed, weightCol="n", predictionCol="cluster_no", maxIter=10)
     return kmeans.fit(points).transform(vectors).select(*wordings.columns, "cluster_no")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.learning.evaluation import Evaluation
-from loglathe.learning.words import fit_vocabulary, with_words, word_splitter, wording
+from loglathe.learning.words import with_words, word_hasher, word_splitter, wording
 from loglathe.operators.aggregates import date_range
 from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
@@ -17,7 +17,9 @@ from loglathe.sources.folders import materialize, scratch_folder
 from loglathe.sources.models import save_model
 from loglathe.sources.tables import read_log_lines
 
-VOCABULARY_SIZE = 16_384
+N_FEATURES = 2**16
+# Most features stand for no word at all, so each may add only a little to the counts.
+SMOOTHING = 0.01
 
 
 class LevelModel(NamedTuple):
@@ -38,9 +40,9 @@ def train_level_model(lines: DataFrame) -> LevelModel | None:
     if not sizes:
         return None
     levels = sorted(sizes, key=lambda level: (-sizes[level], level))
-    vectorizer = fit_vocabulary(wordings, VOCABULARY_SIZE, "features")
+    vectorizer = word_hasher(N_FEATURES, "features")
     examples = wordings.withColumn("label", F.array_position(F.lit(levels), F.col("level")) - 1.0)
-    learner = NaiveBayes(weightCol="n", rawPredictionCol="", probabilityCol="")
+    learner = NaiveBayes(smoothing=SMOOTHING, weightCol="n", rawPredictionCol="", probabilityCol="")
     bayes = learner.fit(vectorizer.transform(examples))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels)
     return LevelModel(PipelineModel([word_splitter(), vectorizer, bayes, namer]), levels[0])

@@ -1,17 +1,14 @@
 """Messages as bags of words, for the models that go by the wording alone."""
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word needs this many entries, and this share of the commonest word's.
-MIN_OCCURRENCES = 3
-RAREST_SHARE = 1e-4
-
-# Plain words, with any short code that is assigned to them, as in `status=503`. Other numbers
-# and ids vary from line to line, and leaving them out makes most messages equal.
-_WORDS = r"regexp_extract_all(lower(message), r'(?<!\w)[a-z]{3,}+(?:=\d{1,3})?(?!\w)', 0)"
+# Runs of letters of any script, with any short code that is assigned to them, as in `status=503`.
+# Other numbers and ids vary from line to line, and leaving them out makes most messages equal.
+_WORD = r"(?U)(?<!\w)\p{L}[\p{L}\p{M}]*+(?:=\d{1,3})?(?!\w)"
+_WORDS = f"regexp_extract_all(lower(message), r'{_WORD}', 0)"
 
 
 def wording() -> Column:
@@ -29,16 +26,6 @@ def word_splitter() -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {_WORDS} AS words FROM __THIS__")
 
 
-def fit_vocabulary(wordings: DataFrame, size: int, output: str) -> CountVectorizerModel:
-    """A stage from `words` to a vector over the `size` commonest. A row counts `n` times."""
-    commonest = (
-        wordings.select(F.explode(F.array_distinct("words")).alias("word"), "n")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .take(size)
-    )
-    needed = max(MIN_OCCURRENCES, commonest[0].n * RAREST_SHARE) if commonest else 0
-    # The vocabulary may not be empty, and no message has the empty word.
-    vocabulary = [word for word, n in commonest if n >= needed] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "words", output, binary=True)
+def word_hasher(n_features: int, output: str) -> HashingTF:
+    """A stage from `words` to a vector. Hashing needs no vocabulary, so no word is left out."""
+    return HashingTF(numFeatures=n_features, binary=True, inputCol="words", outputCol=output)
