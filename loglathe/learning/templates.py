@@ -1,114 +1,185 @@
 """Discovering the log statements behind raw messages, without hand-written masks.
 
-Messages of one class that start with the same word come from one statement or a few. At each
-later position they therefore either agree on a handful of words, which is fixed wording, or
-scatter over many, which is a slot. Counting words per position tells the two apart, whether the
-slot holds numbers, ids or ordinary words.
+Among the distinct messages of a class, a statement's fixed words are more common at their
+positions than the values in its slots. So each message is a path through a tree, from its
+commonest words to its rarest, with equally common words in one step. A statement is a trunk of
+that tree, and its slots begin where the paths scatter. A slot may stand anywhere, and may hold
+numbers, ids or ordinary words.
+
+Everything is counted over distinct messages, so repeating one changes no other. The values of a
+large statement can be more common than the fixed words of a small one. Large statements are
+therefore learned first, and the other messages are then counted again among themselves.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglathe.operators.aggregates import count_by
 from loglathe.operators.deliveries import LINE_KEY, once
 from loglathe.operators.entries import strict_entries
-from loglathe.operators.joins import attach
-from loglathe.operators.ordering import top_per_group
-from loglathe.sources.folders import materialize, save, scratch_folder
+from loglathe.operators.joins import attach, attach_salted, attach_stored
+from loglathe.sources.folders import materialize, passing_table, save, scratch_folder
 from loglathe.sources.tables import read_log_lines
 
 SLOT = "<*>"
 SEPARATOR = r"[\s=/]+"
-FIRST_WORD = r"\A[^\s=/]*"
-# A position is fixed if its few commonest words cover this share of its entries.
-MAX_CHOICES = 3
-MIN_COVERAGE = 0.9
-# A fixed word needs this many entries, and this share of those at its position.
-MIN_ENTRIES = 5
-MIN_WORD_SHARE = 0.1
-# A statement's first word needs this share of its class's entries.
-MIN_STATEMENT_SHARE = 0.001
-
-_FAMILY = ["source", "first_word"]
+# Fixed wording needs this many entries. Wording beside a scatter needs as many distinct messages.
+MIN_SUPPORT = 5
+# Paths do not scatter if this share of them takes one step, or one of a few.
+MOST, FEW_CHOICES = 0.9, 5
+# Statements whose numbers of messages are within this factor are learned together.
+SIZE_FACTOR = 16
 
 
-def distinct_messages(lines: DataFrame) -> DataFrame:
-    """Each entry's `message` with its family: `source`, the logger's class, and `first_word`."""
+def entry_messages(lines: DataFrame) -> DataFrame:
+    """Each entry's `message` and `source`, the logger's class, with an `id` of the two."""
     source = F.substring_index("logger", ".", -1).alias("source")
     entries = once(strict_entries(lines), source, "message")
-    return entries.withColumn("first_word", F.regexp_extract("message", FIRST_WORD, 0))
-
-
-def learn_fixed_words(messages: DataFrame) -> DataFrame:
-    """`source, first_word, fixed`: a family's fixed words by position, up to the last of them."""
-    n, place = F.col("n"), [*_FAMILY, "position"]
-    members = attach(messages, materialize(_families(messages), "families"), _FAMILY, "left_semi")
-    each_word = F.posexplode(F.split("message", SEPARATOR)).alias("position", "word")
-    counts = count_by(members.select(*_FAMILY, each_word), *place, "word")
-
-    totals = counts.groupBy(place).agg(F.sum(n).alias("total"))
-    leaders = attach(top_per_group(counts, place, [n.desc(), "word"], MAX_CHOICES), totals, place)
-    positions = (
-        leaders.where((n >= MIN_ENTRIES) & (n >= F.col("total") * MIN_WORD_SHARE))
-        .groupBy(*place, "total")
-        .agg(F.sum(n).alias("n"), F.sort_array(F.collect_list("word")).alias("choices"))
-        .where(n >= F.col("total") * MIN_COVERAGE)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "choices"))).alias("found")
-    families = positions.groupBy(_FAMILY).agg(in_order)
-    return families.select(*_FAMILY, _by_position(F.col("found")).alias("fixed"))
+    return entries.withColumn("id", F.unhex(F.md5(F.concat_ws(" ", "source", "message"))))
 
 
-def assign_templates(messages: DataFrame, fixed_words: DataFrame) -> DataFrame:
-    """`file_id, line_no, template_id, template, parameters` for all `distinct_messages`.
+def learn_templates(entries: DataFrame) -> DataFrame:
+    """`id, n, template, parameters` for each distinct message of `entry_messages`.
 
-    Putting the `parameters` into the slots gives the message back. Whatever follows a family's
-    last fixed word is one slot, and so is a whole message of no known family.
+    Putting the `parameters` into the slots gives the message back. Neighbouring variable words
+    share one slot, and so does a whole message that belongs to no statement.
     """
-    known = attach(messages, fixed_words, _FAMILY)
-    n_words = F.coalesce(F.array_size("fixed"), F.lit(0)) + 1
-    words = F.split("message", F.lit(SEPARATOR), n_words).alias("words")
-    gaps = F.array_prepend(F.regexp_extract_all("message", F.lit(SEPARATOR), 0), "").alias("gaps")
-    split = known.select(*LINE_KEY, "fixed", F.inline(F.array(F.struct(words, gaps))))
-
-    def is_fixed(word: Column, at: Column) -> Column:
-        return F.coalesce(F.array_contains(F.get("fixed", at), word), F.lit(False))
-
-    def shown(word: Column, at: Column) -> Column:
-        return F.concat(F.get("gaps", at), F.when(is_fixed(word, at), word).otherwise(SLOT))
-
-    templated = split.withColumn("template", F.array_join(F.transform("words", shown), ""))
-    return templated.select(
-        *LINE_KEY,
-        F.xxhash64("template").alias("template_id"),
-        "template",
-        F.filter("words", lambda word, at: ~is_fixed(word, at)).alias("parameters"),
-    )
+    counted = entries.groupBy("id", "source", "message").agg(F.count("*").alias("n"))
+    messages, learned = materialize(counted, "messages"), []
+    n_left = messages.count()
+    while True:
+        with passing_table(_steps(messages), "steps") as steps:
+            judged = materialize(messages.join(_fixed_positions(steps), "id"), "judged")
+        messages, n_before = judged.where("waits").select(messages.columns), n_left
+        n_left = messages.count()
+        if n_left in (0, n_before):
+            return _spelled_out(reduce(DataFrame.union, [*learned, judged]))
+        learned.append(judged.where(~F.col("waits")))
 
 
 def run_learned_message_templates(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store the fixed wording, and give every entry its template and parameters."""
+    """Learn and store the log statements, and give every entry its template and parameters."""
     work_dir = work_dir or scratch_folder(spark, "templates")
-    messages = materialize(distinct_messages(read_log_lines(spark, data_dir)), "messages")
-    return assign_templates(messages, save(learn_fixed_words(messages), f"{work_dir}/fixed_words"))
+    entries = materialize(entry_messages(read_log_lines(spark, data_dir)), "entries")
+    learned = materialize(learn_templates(entries), "learned")
+    learned = learned.withColumn("template_id", F.xxhash64("template"))
+    sizes = learned.groupBy("template_id", "template").agg(F.sum("n").alias("n"))
+    save(sizes, f"{work_dir}/templates")
+    assigned = attach_salted(entries.select(*LINE_KEY, "id"), learned, ["id"])
+    return assigned.select(*LINE_KEY, "template_id", "template", "parameters")
+
+
+def _steps(messages: DataFrame) -> DataFrame:
+    """Each message's path: the `positions` of words with the same `count` lead to a `node`.
+
+    A node is named by a hash of all the words on the way to it. The `root` is that of the class.
+    """
+    each_word = F.posexplode(F.split("message", SEPARATOR)).alias("position", "word")
+    words = messages.select("id", "n", F.xxhash64("source").alias("root"), each_word)
+    words = words.withColumn("word", F.xxhash64("root", "position", "word"))
+    recurring = materialize(words.groupBy("word").count().where(F.col("count") > 1), "words")
+    steps = (
+        attach_stored(words, recurring, ["word"])
+        .repartition("id")
+        .groupBy("id", "n", "root", F.coalesce("count", F.lit(1)).alias("count"))
+        .agg(F.bit_xor("word").alias("words"), F.collect_list("position").alias("positions"))
+    )
+    so_far = F.bit_xor("words").over(Window.partitionBy("id").orderBy(F.desc("count")))
+    named = steps.withColumn("node", so_far.bitwiseXOR(F.col("root")))
+    return named.withColumn("parent", F.col("node").bitwiseXOR(F.col("words"))).drop("words")
+
+
+def _fixed_positions(steps: DataFrame) -> DataFrame:
+    """`id, fixed, waits`: the positions before a path's first variable step, unless it waits."""
+    width, step = F.size("positions").alias("width"), F.struct("count", "positions")
+    nodes = steps.groupBy("root", "parent", "node", "count", width).agg(
+        F.count("*").alias("n_messages"), F.sum("n").alias("n_entries")
+    )
+    with passing_table(nodes, "nodes") as stored:
+        marks = _wording(stored).unionByName(_waiting(stored), allowMissingColumns=True)
+        flags = (F.bool_or(name).alias(name) for name in ("is_wording", "waits"))
+        marked = materialize(marks.groupBy("node").agg(*flags), "marks")
+    paths = (
+        attach_stored(steps, marked, ["node"])
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.when(F.col("is_wording"), step)).alias("kept"),
+            F.max(F.when(F.col("is_wording"), 0).otherwise(F.col("count"))).alias("variable"),
+            (F.count("waits") > 0).alias("waits"),
+        )
+    )
+    trunk = F.filter("kept", lambda kept: kept["count"] > F.col("variable"))
+    return paths.select("id", F.sort_array(F.flatten(trunk["positions"])).alias("fixed"), "waits")
+
+
+def _wording(nodes: DataFrame) -> DataFrame:
+    """The nodes whose words are fixed, provided that those before them are."""
+    n_messages, is_supported = F.col("n_messages"), F.col("n_entries") >= MIN_SUPPORT
+    forks = nodes.groupBy("parent").agg(
+        F.sum(n_messages).alias("total"),
+        F.max(n_messages).alias("largest"),
+        F.count_if(is_supported).alias("n_choices"),
+        F.sum(F.when(is_supported, n_messages)).alias("covered"),
+    )
+    onward = forks.select(F.col("parent").alias("node"), F.col("largest").alias("onward"))
+    placed = attach(attach(nodes.where(is_supported), forks, ["parent"]), onward, ["node"])
 
+    most, is_first = MOST * F.col("total"), F.col("parent") == F.col("root")
+    is_one_of_few = (F.col("n_choices") <= FEW_CHOICES) & (F.col("covered") >= most)
+    # A word that brings others along separates statements, however many stand beside it.
+    is_phrase, is_varied = F.col("width") > 1, n_messages >= MIN_SUPPORT
+    leads_on = is_phrase | (F.col("onward") >= MOST * n_messages)
+    stands_out = is_first & (is_varied | is_phrase) | is_varied & leads_on
+    fixed = placed.where((n_messages >= most) | is_one_of_few | stands_out)
+    return fixed.select("node", F.lit(True).alias("is_wording"))
 
-def _families(messages: DataFrame) -> DataFrame:
-    """The first words that are common enough within their class to start a statement."""
-    n = F.col("n")
-    starts = count_by(messages, *_FAMILY)
-    class_sizes = starts.groupBy("source").agg(F.sum(n).alias("total"))
-    is_statement = (n >= MIN_ENTRIES) & (n >= F.col("total") * MIN_STATEMENT_SHARE)
-    return attach(starts, class_sizes, ["source"]).where(is_statement).select(_FAMILY)
 
+def _waiting(nodes: DataFrame) -> DataFrame:
+    """The first steps whose messages had better be counted again without the large statements.
 
-def _by_position(found: Column) -> Column:
-    """Spread sorted `position, choices` pairs into an array, with null at all other positions."""
+    That holds for a word that is common mainly as a later step of other paths, and then also for
+    much smaller statements, to which the messages that it has led astray may belong.
+    """
+    count, firsts = F.col("count"), nodes.where(F.col("parent") == F.col("root"))
+    misleads = (count > MIN_SUPPORT) & (count > 2 * F.col("n_messages"))
+    bar = F.least(F.max(F.when(misleads, count).otherwise(0)), F.max(count) / SIZE_FACTOR)
+    bars = firsts.groupBy("root").agg(bar.alias("bar"))
+    is_small = (count > 1) & (count <= F.col("bar"))
+    waiting = attach_stored(firsts, bars, ["root"]).where(misleads | is_small)
+    return waiting.select("node", F.lit(True).alias("waits"))
+
+
+def _spelled_out(messages: DataFrame) -> DataFrame:
+    """The `template` and `parameters` of messages with sorted `fixed` positions."""
+    gaps = F.array_prepend(F.regexp_extract_all("message", F.lit(SEPARATOR), 0), "")
+    split = F.struct(F.split("message", SEPARATOR).alias("words"), gaps.alias("gaps"))
+    # Before each fixed word, and before the end, lies a stretch of variable words, maybe empty.
+    stretches = F.arrays_zip(
+        F.array_prepend(F.transform("fixed", lambda at: at + 1), 0).alias("start"),
+        F.array_append("fixed", F.size("words")).alias("end"),
+    )
+
+    def spaced(at: Column) -> Column:
+        return F.concat_ws("", F.get("gaps", at), F.get("words", at))
 
-    def padded(pair: Column, at: Column) -> Column:
-        n_skipped = pair["position"] - F.coalesce(F.get(found, at - 1)["position"] + 1, F.lit(0))
-        return F.concat(F.array_repeat(F.lit(None), n_skipped), F.array(pair["choices"]))
+    def shown(stretch: Column) -> Column:
+        slot = F.concat(F.get("gaps", stretch["start"]), F.lit(SLOT))
+        return F.concat_ws("", F.when(is_filled(stretch), slot), spaced(stretch["end"]))
 
-    return F.flatten(F.transform(found, padded))
+    def is_filled(stretch: Column) -> Column:
+        return stretch["start"] < stretch["end"]
+
+    def value(stretch: Column) -> Column:
+        positions = F.sequence(stretch["start"], stretch["end"] - 1)
+        text = F.array_join(F.transform(positions, spaced), "")
+        return F.substr(text, F.length(F.get("gaps", stretch["start"])) + 1)
+
+    return messages.select("*", F.inline(F.array(split))).select(
+        "id",
+        "n",
+        F.array_join(F.transform(stretches, shown), "").alias("template"),
+        F.transform(F.filter(stretches, is_filled), value).alias("parameters"),
+    )
