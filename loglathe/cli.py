@@ -16,7 +16,7 @@ from loglathe.functions.patterns import DEFAULT_PATTERN
 from loglathe.plans.reports.from_folders import report_from_folder, write_all_reports
 from loglathe.plans.reports.tally import REPORT_NAMES
 from loglathe.session import build_session
-from loglathe.sources.folders import require_apart, save
+from loglathe.sources.folders import content_version, require_apart, save
 from loglathe.sources.text import read_logs
 
 log = logging.getLogger("loglathe")
@@ -74,7 +74,7 @@ def _write_all_reports(spark: SparkSession, options: argparse.Namespace) -> None
     written = write_all_reports(
         read_logs(spark, options.input),
         options.output,
-        f"{options.submission} of {options.input}",
+        f"{options.submission} of {content_version(spark, options.input)}",
         options.pattern,
         options.interval,
         options.strict,

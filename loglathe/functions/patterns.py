@@ -4,6 +4,8 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from loglathe.functions.deep_patterns import guarded_match, may_recurse
+
 # The pattern that jobs look for unless given another: 5 to 15 three-character marks in a row.
 DEFAULT_PATTERN = r"([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 
@@ -37,6 +39,8 @@ def has_match(message: Column, pattern: str = DEFAULT_PATTERN) -> Column:
     """Whether the pattern is found anywhere in the message. Plain text skips the regex engine."""
     if _REGEX_SYNTAX.isdisjoint(pattern):
         return message.contains(pattern)
+    if may_recurse(pattern):
+        return guarded_match(message, pattern)
     return message.rlike(pattern)
 
 

@@ -15,7 +15,7 @@ from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines, read_table
 
 # Phrases are made of words and of numbers, written as 0. Nothing in them needs escaping.
-_TERM = r"(?:[A-Za-z]++|0)\b"
+_TERM = r"(?:\p{L}++|0)\b"
 PHRASE_LENGTHS = (2, 3)
 
 # A phrase must be this much more common in incidents, and that by this many standard errors.
@@ -87,8 +87,10 @@ def _wordings(lines: DataFrame, incidents: DataFrame, patterns: DataFrame) -> Da
     numbers_as_zero = F.regexp_replace("message", r"\b\d++\b", "0")
     stretches = F.regexp_extract_all(numbers_as_zero, F.lit(rf"\b{_TERM}(?:[ =/]{_TERM})++"), 0)
     in_incident = F.col("incident_id").isNotNull()
-    subsets = {"n_in_incidents": in_incident, "n_missed": in_incident & ~_is_watched(patterns)}
-    worded = entries.withColumn("wording", F.array_join(stretches, ","))
+    subsets = {"n_in_incidents": in_incident, "n_missed": in_incident & ~F.col("is_watched")}
+    worded = entries.withColumns(
+        {"wording": F.array_join(stretches, ","), "is_watched": _is_watched(patterns)}
+    )
     counts = materialize(count_once(worded, ["service", "wording"], subsets), "wordings")
     rates = counts.groupBy("service").agg((F.sum("n_in_incidents") / F.sum("n")).alias("rate"))
     return attach(counts, rates, ["service"]).withColumn("expected", F.col("n") * F.col("rate"))

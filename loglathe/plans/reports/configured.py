@@ -15,7 +15,8 @@ from loglathe.sources.tables import read_log_lines, read_table
 from loglathe.sources.text import read_logs
 
 LOG_ROOT = "/logs"
-MAX_PATH_LENGTH = 200
+# File systems refuse longer names.
+MAX_NAME_LENGTH = 255
 
 
 def configured_report_runs(settings: DataFrame, lines: DataFrame, runs_dir: str) -> DataFrame:
@@ -91,6 +92,9 @@ def _scope(input_path: str) -> Column:
 
 
 def _confined(root: str, typed_path: str) -> str:
-    """A typed path as a plain, visible folder below `root`, without `..`, scheme or wildcard."""
-    names = filter(None, typed_path[:MAX_PATH_LENGTH].split("/"))
+    """A whole typed path as plain, visible folders below `root`, without `..`, scheme or wildcard.
+
+    A name that is too long for one folder goes on in a folder below.
+    """
+    names = re.findall(f"[^/]{{1,{MAX_NAME_LENGTH}}}", typed_path)
     return "/".join([root, *(re.sub(r"^[._]|[^A-Za-z0-9._-]", "-", name) for name in names)])

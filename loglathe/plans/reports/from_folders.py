@@ -10,8 +10,14 @@ from loglathe.functions.clock import DEFAULT_INTERVAL_S
 from loglathe.functions.patterns import DEFAULT_PATTERN
 from loglathe.plans.reports.publishing import REPORT_SCHEMAS, ReportJob, write_reports
 from loglathe.plans.reports.tally import REPORT_NAMES, Report
-from loglathe.sources.folders import exists, passing_folder, require_apart, scratch_folder
-from loglathe.sources.tables import read_log_lines
+from loglathe.sources.folders import (
+    content_version,
+    exists,
+    passing_folder,
+    require_apart,
+    scratch_folder,
+)
+from loglathe.sources.tables import read_log_lines, table_path
 from loglathe.sources.text import read_logs, read_report, write_logs
 
 
@@ -102,9 +108,10 @@ def run_longest_match_report(
 def run_all_reports_with_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """All four reports in one submission, which resumes if given the same `work_dir` again."""
+    """All four reports in one submission, which resumes on the same `work_dir` and files."""
     work_dir = work_dir or scratch_folder(spark, "all-reports")
-    write_all_reports(read_log_lines(spark, data_dir), work_dir, submission=data_dir)
+    submission = content_version(spark, table_path(data_dir, "log_lines"))
+    write_all_reports(read_log_lines(spark, data_dir), work_dir, submission)
     return read_all_reports(spark, work_dir)
 
 

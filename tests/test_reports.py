@@ -6,7 +6,11 @@ import pytest
 
 from loglathe.plans.reports import publishing
 from loglathe.plans.reports.configured import run_configured_report_runs
-from loglathe.plans.reports.from_folders import report_from_folder, write_all_reports
+from loglathe.plans.reports.from_folders import (
+    report_from_folder,
+    run_all_reports_with_restart,
+    write_all_reports,
+)
 from loglathe.plans.reports.publishing import UnreadableTimeError
 from loglathe.plans.reports.saved_counts import run_label_saved_counts, run_rank_saved_counts
 from loglathe.plans.reports.standard import (
@@ -23,9 +27,11 @@ from tests.support import (
     MARK,
     entry,
     files_below,
+    numbered,
     rows_of,
     stopping_at,
     stored_rows,
+    write_tables,
     written_text,
 )
 
@@ -161,6 +167,32 @@ def test_restart_keeps_finished_reports_and_redoes_the_rest(spark, logs, tmp_pat
     assert write_all_reports(lines, str(root), "tuesday") == list(EXPECTED)
 
 
+def test_changed_input_replaces_all_four_reports(spark, tmp_path):
+    for n in (3, 7):
+        lines = numbered([entry(MARK * n, "ERROR")] * n)
+        data_dir = write_tables(tmp_path / "data", log_lines=lines)
+        reports = run_all_reports_with_restart(spark, data_dir, str(tmp_path / "out"))
+        assert dict(rows_of(reports)) == {
+            "level_distribution": f"00:00\tERROR\t{n}",
+            "error_interval": f"{n}\t00:00",
+            "level_count": f"ERROR\t{n}",
+            "longest_match": f"ERROR\t{15 * n}",
+        }
+
+
+def test_deep_regex_and_long_path_cost_no_run_its_report(spark, tmp_path):
+    long_path = "/".join(["folder"] * 50)
+    settings = [
+        (1, "longest_match", r"^(.|\s)*timeout", None, "/logs", None, "out"),
+        (2, "level_count", None, None, "/logs", None, long_path),
+    ]
+    lines = numbered([entry("x" * 50_000 + "timeout"), entry("x" * 60_000)])
+    data_dir = write_tables(tmp_path / "data", log_lines=lines, report_settings=settings)
+    outcome = run_configured_report_runs(spark, data_dir, str(tmp_path / "runs"))
+    assert sorted(rows_of(outcome)) == [(1, True, "INFO\t50007"), (2, True, "INFO\t2")]
+    assert written_text(tmp_path / "runs" / "run_id=2" / "output" / long_path) == "INFO\t2\n"
+
+
 def test_reports_agree_with_each_other_on_plain_lines(spark, fleet_dir):
     plain = r"\A[\d:.]{12} \[[a-z\d-]+\] [A-Z ]{5} [a-z.]+[A-Z][a-z]+ - [\w =]*\z"
     everything = read_log_lines(spark, fleet_dir)
