@@ -7,5 +7,6 @@ WITH failed AS MATERIALIZED (
 )
 SELECT service, count(*) AS n_failed, count(*) FILTER (NOT inherited) AS n_own,
        count(*) FILTER (inherited) AS n_inherited
-FROM (SELECT *, id IN (SELECT parent FROM failed WHERE parent <> 'none') AS inherited FROM failed)
+FROM (SELECT *, id IN (SELECT parent FROM failed WHERE parent NOT IN ('none', id)) AS inherited
+      FROM failed)
 GROUP BY service

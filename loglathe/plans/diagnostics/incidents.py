@@ -15,6 +15,13 @@ from loglathe.operators.joins import broadcast_if_small
 from loglathe.plans.timeseries.errors import error_spikes
 from loglathe.sources.tables import read_log_lines, read_table
 
+ASSUMED_LENGTH = timedelta(hours=1)
+
+
+def with_assumed_ends(incidents: DataFrame, length: timedelta = ASSUMED_LENGTH) -> DataFrame:
+    """Let each ticket that was never closed end so long after its start."""
+    return incidents.withColumn("ended_at", F.coalesce("ended_at", F.col("started_at") + length))
+
 
 def join_incidents(
     rows: DataFrame, incidents: DataFrame, days: DateRange, how: str = "inner"
@@ -70,8 +77,11 @@ def incident_impact(
 def unticketed_spikes(
     lines: DataFrame, incidents: DataFrame, margin: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
-    """The `error_spikes` that no closed ticket of their service covers, give or take `margin`."""
-    tickets = incidents.where(F.col("ended_at").isNotNull()).withColumns(
+    """The `error_spikes` that no ticket of their service covers, give or take `margin`.
+
+    A ticket that is still open covers everything from its start on.
+    """
+    tickets = incidents.withColumns(
         {"started_at": F.col("started_at") - margin, "ended_at": F.col("ended_at") + margin}
     )
     spikes, start = error_spikes(lines), F.col("minute_start")

@@ -105,6 +105,23 @@ def request_call_trees(lines: DataFrame) -> DataFrame:
     )
 
 
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """`request_id, parent, service, start_ms, end_ms`. An end before the start counts as none."""
+    firsts = (
+        request_events(lines)
+        .groupBy("request_id")
+        .agg(
+            _first(F.col("parent").isNotNull(), "parent", "service").alias("begin"),
+            F.min(F.when(F.col("status").isNotNull(), F.col("ts_ms"))).alias("end_ms"),
+        )
+    )
+    start_ms = F.col("begin.ts_ms")
+    end_ms = F.when(F.col("end_ms") >= start_ms, F.col("end_ms")).alias("end_ms")
+    return firsts.where(F.col("begin").isNotNull()).select(
+        "request_id", "begin.parent", "begin.service", start_ms.alias("start_ms"), end_ms
+    )
+
+
 def request_outcomes(lines: DataFrame) -> DataFrame:
     """`request_id, parent, service, host, failed`. Any end with a 5xx status fails a request."""
     events = request_events(lines).where(F.col("parent").isNotNull() | _is_failure())
@@ -119,10 +136,12 @@ def request_outcomes(lines: DataFrame) -> DataFrame:
 def failure_origins(lines: DataFrame) -> DataFrame:
     """`service, n_failed, n_own, n_inherited`: whose failures are its own doing.
 
-    A failed request has inherited its failure if a request that it made has failed too.
+    A failed request has inherited its failure if another request that it made has failed too.
+    So one that is its own parent inherits nothing from itself, while in a longer loop of failed
+    requests each inherits from the next.
     """
     failed = materialize(request_outcomes(lines).where("failed"), "failures")
-    let_down = failed.where(F.col("parent") != NO_PARENT).select(
+    let_down = failed.where(~F.col("parent").isin(NO_PARENT, F.col("request_id"))).select(
         F.col("parent").alias("request_id"), F.lit(True).alias("inherited")
     )
     return (

@@ -16,4 +16,4 @@ WHERE n >= 5 AND 60 * n - total > 3 * sqrt(spread) AND NOT EXISTS (
     SELECT * FROM incidents
     WHERE incidents.service = baselines.service
         AND minute_start >= started_at - INTERVAL 10 MINUTE
-        AND minute_start < ended_at + INTERVAL 10 MINUTE)
+        AND (ended_at IS NULL OR minute_start < ended_at + INTERVAL 10 MINUTE))

@@ -4,5 +4,4 @@ FROM (
     FROM (SELECT host, floor((epoch_us(shipped_at) - epoch_us(ts)) / 1000)::BIGINT AS lag_ms
           FROM entries WHERE host IS NOT NULL)
     GROUP BY host
-    HAVING n >= 20
 )

@@ -24,15 +24,16 @@ def shipping_lag_by_host(lines: DataFrame) -> DataFrame:
     return attach(totals, exact_quantiles(lags, histogram, ["host"], "lag", percents), ["host"])
 
 
-def host_clock_offsets(lines: DataFrame, min_entries: int = 20) -> DataFrame:
-    """`host, n, offset_ms`: by how much the clock of each host with enough entries runs ahead.
+def host_clock_offsets(lines: DataFrame) -> DataFrame:
+    """`host, n, offset_ms`: by how much the clock of each host runs ahead.
 
     Stalls only ever add to the shipping lag, so a host's quickest tenth shows its plain transit
-    time minus its clock error. The typical host is taken to be on time.
+    time minus its clock error. The typical host is taken to be on time. Every host with an entry
+    has a row, and the fewer its `n` entries, the less sure the estimate.
     """
     lags = _lags(lines.where(F.col("host").isNotNull()))
     histogram = coarse_histogram(lags, ["host"], "lag")
-    sizes = histogram.groupBy("host").agg(F.sum("n").alias("n")).where(F.col("n") >= min_entries)
+    sizes = histogram.groupBy("host").agg(F.sum("n").alias("n"))
     quick = exact_quantiles(lags, histogram, ["host"], "lag", {"quick_ms": 10})
     hosts = materialize(sizes.join(quick, "host"), "hosts")
     typical_ms = hosts.select(F.median("quick_ms")).scalar()
