@@ -38,11 +38,15 @@ class Salting(NamedTuple):
     hot_hashes: list[int]
     n_salts: int
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return _key_hash(self.keys).isin(self.hot_hashes)
+
     def attach(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """`attach` with the hot keys' rows dealt out, and only their lookup rows repeated."""
         if not self.hot_hashes:
             return attach(rows, lookup, self.keys, how)
-        width = F.when(_key_hash(self.keys).isin(self.hot_hashes), self.n_salts).otherwise(1)
+        width = F.when(self.is_hot(), self.n_salts).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), width))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
         return attach(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")

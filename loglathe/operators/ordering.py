@@ -51,9 +51,22 @@ def top_distinct_per_group(
 
 
 def sort_durably(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort into ranges and checkpoint, so that every later reader sees the same ranges."""
+    """Sort into ranges and checkpoint, so that every later reader sees the same ranges.
+
+    Rows that agree in `order` count as copies. They meet in one range, where all but one go.
+    """
     shared_folder(rows.sparkSession)
-    return rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    ranges = rows.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
+    return ranges.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+
+
+def with_shelf(ordered: DataFrame) -> DataFrame:
+    """Add to the result of `sort_durably` the `shelf`, a folder name, for each 10,000 ranges.
+
+    Spark numbers its files with five digits or more, which sort as text only if equally many.
+    """
+    shelf = F.format_string("%06d", F.expr(f"shiftright(_id, {_ROW_BITS}) div 10000"))
+    return ordered.withColumn("shelf", shelf).sortWithinPartitions("shelf", "_id")
 
 
 def with_position(ordered: DataFrame, name: str) -> DataFrame:

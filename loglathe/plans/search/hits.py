@@ -1,22 +1,21 @@
 """Fetching the lines that match: as an export, with their context, or for many patterns."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.grammar import REPORT_LEVELS
-from loglathe.functions.patterns import DEFAULT_PATTERN, require_pattern
-from loglathe.operators.columns import with_message_length
+from loglathe.functions.grammar import REPORT_LEVELS, may_have_level, span_message, timed_span
+from loglathe.functions.patterns import DEFAULT_PATTERN, has_match, require_pattern
+from loglathe.operators.columns import with_computed, with_message_length
 from loglathe.operators.deliveries import LINE_KEY
-from loglathe.operators.entries import error_entries, level_entries, matching
+from loglathe.operators.entries import level_entries, matching
 from loglathe.operators.saved_patterns import usable_patterns, with_each_matching_pattern
 from loglathe.sources.folders import materialize, scratch_folder
 from loglathe.sources.small import small_table
 from loglathe.sources.tables import read_log_lines, read_table
 from loglathe.sources.text import write_logs
 
-# Rows of three numbers: about 64 MB.
-MAX_BROADCAST_CONTEXT = 2_000_000
-
 
 def export_matching_lines(
     lines: DataFrame, output_path: str, pattern: str = DEFAULT_PATTERN
@@ -39,19 +38,22 @@ def error_context_lines(
     """`file_id, line_no, distance, line` for the lines within `radius` of a matching error.
 
     `distance` is that to the nearest such error in the same file, and 0 for the errors.
+
+    The lines are read once. A task that holds all the neighbours of a line, and finds no such
+    error among them, drops that line at once. Only the rest is shuffled, and nothing is broadcast.
     """
-    offset = F.col("offset")
-    wanted = (
-        error_entries(lines, pattern)
+    line, span, offset = F.col("line"), F.col("span"), F.col("offset")
+    error_span = F.when(may_have_level(line, "ERROR"), timed_span(line, ["ERROR"]))
+    is_hit = F.coalesce((span != "") & has_match(span_message(span), pattern), F.lit(False))
+    flagged = with_computed(lines, "span", error_span).select(*LINE_KEY, line, is_hit.alias("hit"))
+    nearby = materialize(flagged.sortWithinPartitions(LINE_KEY).where(_may_be_near(radius)), "near")
+    context = (
+        nearby.where("hit")
         .withColumn("offset", F.explode(F.lit(list(range(-radius, radius + 1)))))
         .groupBy("file_id", F.try_add("line_no", offset).alias("line_no"))
         .agg(F.min(F.abs(offset)).alias("distance"))
     )
-    context, texts = materialize(wanted, "context"), lines.select(*LINE_KEY, "line")
-    if context.count() <= MAX_BROADCAST_CONTEXT:
-        return F.broadcast(context).join(texts, LINE_KEY).distinct()
-    # Otherwise the lines must be shuffled. Copies are dropped before, and the join reuses that.
-    return context.join(texts.dropDuplicates(LINE_KEY), LINE_KEY)
+    return context.join(nearby.drop("hit").dropDuplicates(LINE_KEY), LINE_KEY)
 
 
 def multi_pattern_counts(
@@ -88,3 +90,20 @@ def run_multi_pattern_counts(
     work_dir = work_dir or scratch_folder(spark, "patterns")
     patterns = read_table(spark, data_dir, "search_patterns")
     return multi_pattern_counts(read_log_lines(spark, data_dir), patterns, f"{work_dir}/quarantine")
+
+
+def _may_be_near(radius: int) -> Column:
+    """For sorted lines: false only where a batch shows that no `hit` lies within the radius."""
+
+    def judge(files: pa.Array, numbers: pa.Array, hits: pa.Array) -> pa.Array:
+        files, numbers, hits = (part.to_numpy(False) for part in (files, numbers, hits))
+        width = 2 * radius + 1
+        if len(files) < width:
+            return pa.array(np.ones(len(files), bool))
+        is_break = (np.diff(files) != 0) | (np.diff(numbers) != 1)
+        breaks, hits = np.cumsum(np.append(0, is_break)), np.cumsum(np.append(0, hits))
+        has_gap = breaks[width - 1 :] != breaks[: len(breaks) - width + 1]
+        has_hit = hits[width:] != hits[:-width]
+        return pa.array(np.pad(has_gap | has_hit, radius, constant_values=True))
+
+    return F.arrow_udf(judge, "boolean").asNondeterministic()(*LINE_KEY, "hit")

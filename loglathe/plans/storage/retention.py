@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from loglathe.functions.patterns import DEFAULT_PATTERN
 from loglathe.operators.aggregates import days_of, match_totals_by
 from loglathe.operators.entries import level_entries
-from loglathe.sources.folders import MadeFolders, names_in, scratch_folder, set_marker
+from loglathe.sources.folders import MadeFolders, names_in, save, scratch_folder, set_marker
+from loglathe.sources.small import small_table
 from loglathe.sources.stores import DatedTable
 from loglathe.sources.tables import SCHEMAS, read_log_lines
 
@@ -23,14 +24,15 @@ class LogArchive:
     """A stored copy of the lines, in which old days shrink to what the level reports need.
 
     The archive deletes only day folders that it wrote itself in this run. An expired day from an
-    earlier run is summarised and no longer read, and `expire` names its folder for the owner of
-    the storage to remove.
+    earlier run is summarised and no longer read, and `expire` lists its folder in the table
+    `removable`, for the owner of the storage to act on.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = DEFAULT_PATTERN):
         self.spark, self.pattern = spark, pattern
         self.raw = DatedTable(spark, f"{path}/raw", SCHEMAS["log_lines"])
         self.summaries = DatedTable(spark, f"{path}/summaries", SUMMARY_SCHEMA)
+        self.removable_path = f"{path}/removable"
         self._cutoffs = f"{path}/_raw_from"
         self._made = MadeFolders(spark)
 
@@ -68,6 +70,7 @@ class LogArchive:
             self._made.remove(self.raw.day_folder(day))
 
         left = [self.raw.day_folder(day) for day in expired if day not in own]
+        save(small_table(self.spark, zip(left), "folder string").coalesce(1), self.removable_path)
         if left:
             log.warning("expired and safe to remove: %s", ", ".join(left))
         return left

@@ -42,10 +42,13 @@ def load_structured_logs(lines: DataFrame, table_path: str, quarantine_path: str
     spark, days = lines.sparkSession, days_of(lines)
     table = DatedTable(spark, table_path, ENTRY_SCHEMA)
     quarantine = DatedTable(spark, quarantine_path, QUARANTINE_SCHEMA)
+    # Rebalancing gives a day few, well-sized files instead of one from every task.
+    by_day = once(lines, *_KEPT).hint("rebalance", "log_date")
+    rejected = once(rejected_lines(lines), *_KEPT, "reason").hint("rebalance", "log_date")
     side_by_side(
         spark,
-        lambda: table.replace_days(typed_entries(once(lines, *_KEPT)), days),
-        lambda: quarantine.replace_days(once(rejected_lines(lines), *_KEPT, "reason"), days),
+        lambda: table.replace_days(typed_entries(by_day), days),
+        lambda: quarantine.replace_days(rejected, days),
     )
     return table.read()
 

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.functions.clock import ms_to_timestamp
-from loglathe.operators.deliveries import once
+from loglathe.functions.clock import MINUTE_MS, floor_div, ms_to_timestamp, timestamp_to_micros
+from loglathe.operators.deliveries import LINE_KEY
 from loglathe.operators.entries import strict_entries
-from loglathe.operators.ordering import sort_durably, with_position
-from loglathe.sources.folders import scratch_folder
+from loglathe.operators.joins import attach_stored, salting_for
+from loglathe.operators.ordering import sort_durably, with_position, with_shelf
+from loglathe.sources.folders import materialize, scratch_folder
 from loglathe.sources.tables import read_log_lines
 from loglathe.sources.text import write_logs
 
+# A greater difference between a clock and the shipper is a wrong date or a stall, not an offset.
+MAX_OFFSET_MS = 5 * MINUTE_MS
+
 
 def merged_timeline(lines: DataFrame, output_path: str) -> DataFrame:
     """Write all entries as text files that, read in name order, are one log in time order.
@@ -18,11 +22,45 @@ def merged_timeline(lines: DataFrame, output_path: str) -> DataFrame:
     Clocks are taken as written, and ties go by file and line number. Returns
     `seq, file_id, line_no, ts, service, line`, where `seq` is the position in that log.
     """
-    entries = once(strict_entries(lines), "ts_ms", "service", "line")
-    ordered = sort_durably(entries, "ts_ms", "file_id", "line_no")
-    write_logs(ordered, output_path)
+    entries = strict_entries(_without_floods(lines)).select(*LINE_KEY, "ts_ms", "service", "line")
     ts = ms_to_timestamp(F.col("ts_ms")).alias("ts")
-    return with_position(ordered, "seq").select("seq", "file_id", "line_no", ts, "service", "line")
+    return _publish(entries, "ts_ms", output_path).select("seq", *LINE_KEY, ts, "service", "line")
+
+
+def clock_corrected_timeline(lines: DataFrame, output_path: str) -> DataFrame:
+    """Like `merged_timeline`, in the order of `corrected_ts`, which is `ts` less `offset_ms`.
+
+    No line is shipped before it is written, so the entry that leads its shipping time the most
+    shows how far its host's clock runs ahead. Entries of a null or unmeasured host have offset 0.
+    """
+    lead_us = F.col("ts_ms") * 1_000 - timestamp_to_micros(F.col("shipped_at"))
+    offsets = (
+        strict_entries(lines.where(F.col("host").isNotNull()))
+        .where(F.abs(lead_us) <= MAX_OFFSET_MS * 1_000)
+        .groupBy("host")
+        .agg(floor_div(F.max(lead_us), 1_000).alias("offset_ms"))
+    )
+    columns = [*LINE_KEY, "service", "host"]
+    entries = strict_entries(_without_floods(lines)).select(*columns, "ts_ms", "line")
+    known = attach_stored(entries, materialize(offsets, "offsets"), ["host"])
+    known = known.fillna(0, ["offset_ms"])
+    corrected = known.withColumn("corrected_ms", F.col("ts_ms") - F.col("offset_ms"))
+    return _publish(corrected, "corrected_ms", output_path).select(
+        "seq",
+        *columns,
+        ms_to_timestamp(F.col("ts_ms")).alias("ts"),
+        "offset_ms",
+        ms_to_timestamp(F.col("corrected_ms")).alias("corrected_ts"),
+        "line",
+    )
+
+
+def run_clock_corrected_timeline(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """All entries of all hosts, numbered in time order after removing each host's clock offset."""
+    work_dir = work_dir or scratch_folder(spark, "timeline")
+    return clock_corrected_timeline(read_log_lines(spark, data_dir), f"{work_dir}/output")
 
 
 def run_merged_timeline(
@@ -31,3 +69,18 @@ def run_merged_timeline(
     """All entries of all hosts, numbered in time order."""
     work_dir = work_dir or scratch_folder(spark, "timeline")
     return merged_timeline(read_log_lines(spark, data_dir), f"{work_dir}/output")
+
+
+def _without_floods(lines: DataFrame) -> DataFrame:
+    """Keep one copy of each line that was resent so often that it would swamp its range."""
+    floods = salting_for(lines, LINE_KEY)
+    if not floods.hot_hashes:
+        return lines
+    return lines.where(~floods.is_hot()).union(lines.where(floods.is_hot()).distinct())
+
+
+def _publish(entries: DataFrame, time: str, output_path: str) -> DataFrame:
+    """Write each entry once, in order of `time`, and add `seq`. The text is shuffled only once."""
+    ordered = sort_durably(entries, time, *LINE_KEY)
+    write_logs(with_shelf(ordered), output_path, folder_per=["shelf"])
+    return with_position(ordered, "seq")

@@ -139,7 +139,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def written_text(folder: Path) -> str:
     """The content of a result folder, read in name order."""
-    return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+    return "".join(part.read_bytes().decode() for part in sorted(Path(folder).rglob("part-*")))
 
 
 def files_below(folder: Path) -> set[Path]:

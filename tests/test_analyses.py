@@ -23,6 +23,7 @@ from loglathe.plans.search import hits
 from loglathe.plans.search.hits import export_matching_lines, run_multi_pattern_counts
 from loglathe.plans.timeseries import correlation
 from loglathe.plans.timeseries.change_points import best_cuts, error_change_points
+from loglathe.session import temporary_settings
 from loglathe.sources.tables import read_log_lines
 from loglathe.sources.text import read_logs
 from loglathe.statements import statement
@@ -180,10 +181,12 @@ def test_export_replaces_the_old_one_unless_the_pattern_is_invalid(spark, tmp_pa
     assert gzip.decompress(file.read_bytes()).decode() == quoted + "\n"
 
 
-def test_context_too_large_to_broadcast_is_the_same(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(hits, "MAX_BROADCAST_CONTEXT", 0)
-    expected = duckdb_over(awkward_dir).sql(statement("error_context_lines")).fetchall()
-    assert_same_rows(rows_of(hits.run_error_context_lines(spark, awkward_dir)), expected)
+@pytest.mark.parametrize("batch_rows", [3, 50])
+def test_context_is_the_same_however_the_lines_are_divided(spark, small_dir, batch_rows):
+    expected = duckdb_over(small_dir).sql(statement("error_context_lines")).fetchall()
+    lines = read_log_lines(spark, small_dir).repartition(3, F.expr("line_no div 9"))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_same_rows(rows_of(hits.error_context_lines(lines)), expected)
 
 
 def test_large_pattern_library_takes_several_passes(spark, awkward_dir, tmp_path, monkeypatch):

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from loglathe.cli import table_jobs
 from loglathe.operators.deliveries import once
 from loglathe.operators.sequences import carry_forward
+from loglathe.plans.search import hits
+from loglathe.plans.storage import incremental
+from loglathe.session import temporary_settings
+from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -43,6 +47,41 @@ def test_traces_are_pieced_together_from_a_fraction_of_the_lines(spark, fleet_di
     assert outline.count() < read_log_lines(spark, fleet_dir).count() / 5
 
 
+def plans_stored_by(module, monkeypatch):
+    """A list that receives the executed plan of every table that the module stores."""
+    plans = []
+
+    def recording(rows, label):
+        plans.append(final_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return plans
+
+
+def test_context_search_drops_most_lines_before_any_shuffle(spark, fleet_dir, monkeypatch):
+    plans = plans_stored_by(hits, monkeypatch)
+    shuffled = spark.read.parquet(*JOBS["error_context_lines"](spark, fleet_dir).inputFiles())
+    assert len(plans) == plans[0].count("FileScan") == 1 and "Exchange" not in plans[0]
+    assert shuffled.count() < read_log_lines(spark, fleet_dir).count() / 2
+
+
+def test_timeline_shuffles_its_text_once(spark, small_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda r: plans.append(final_plan(r)) or checkpoint(r))
+    JOBS["merged_timeline"](spark, small_dir)
+    assert [re.findall(r"Exchange (\w+)", plan) for plan in plans] == [["rangepartitioning"]]
+
+
+def test_applied_loads_are_left_out_by_the_scan(spark, small_dir, tmp_path, monkeypatch):
+    JOBS["incremental_count_merge"](spark, small_dir, str(tmp_path))
+    plans = plans_stored_by(incremental, monkeypatch)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        JOBS["incremental_count_merge"](spark, small_dir, str(tmp_path))
+    assert re.search(r"PushedFilters: \[[^]]*LessThan\(shipped_at", plans[0])
+
+
 @pytest.mark.parametrize("job", ["merged_timeline", "request_call_trees", "frequent_logger_sets"])
 def test_result_survives_the_loss_of_all_that_executors_hold(spark, small_dir, job):
     result = JOBS[job](spark, small_dir)

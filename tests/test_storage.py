@@ -4,11 +4,12 @@ import gzip
 import re
 from datetime import date, datetime
 
+from loglathe.operators.ordering import with_shelf
 from loglathe.plans.storage.catalog import FileCatalog
 from loglathe.plans.storage.incremental import count_table, merge_loads
 from loglathe.plans.storage.retention import LogArchive, run_expire_old_logs
 from loglathe.plans.storage.structured import load_structured_logs
-from loglathe.plans.storage.timeline import run_merged_timeline
+from loglathe.plans.storage.timeline import merged_timeline, run_merged_timeline
 from loglathe.plans.storage.uploads import read_log_folder, run_read_log_folder
 from loglathe.session import temporary_settings
 from loglathe.sources import stores
@@ -111,6 +112,7 @@ def test_merge_resumes_after_a_stop_in_mid_load(spark, tmp_path):
         Line(line_no=line_no, shipped_at=datetime(2025, 1, day), line=entry(MARK))
         for line_no, day in [(1, 10), (2, 10), (2, 10), (3, 11), (4, 13)]
     ]
+    rows.append(Line(line_no=5, shipped_at=datetime(2025, 1, 12), line=entry("no match")))
     lines, path = lines_table(spark, rows), str(tmp_path)
     with stopping_at(stores, "set_marker", lambda _, marker: marker.endswith("2025-01-11")):
         merge_loads(lines, count_table(spark, path))
@@ -119,7 +121,7 @@ def test_merge_resumes_after_a_stop_in_mid_load(spark, tmp_path):
     for _ in range(2):
         merge_loads(lines, table := count_table(spark, path))
         assert rows_of(table.read()) == [(DAY, 18_000, "INFO", 4, 3, date(2025, 1, 13))]
-        assert table.applied == ["2025-01-10", "2025-01-11", "2025-01-13"]
+        assert table.applied == ["2025-01-10", "2025-01-11", "2025-01-12", "2025-01-13"]
 
 
 def test_expiry_changes_neither_the_answers_nor_the_retained_days(spark, awkward_dir, tmp_path):
@@ -151,6 +153,7 @@ def test_expiry_names_but_does_not_delete_days_of_an_earlier_run(spark, awkward_
     raw_files = files_below(tmp_path / "raw")
     later = LogArchive(spark, str(tmp_path))
     assert later.expire() == [f"{tmp_path}/raw/log_date=2025-03-06"]
+    assert rows_of(spark.read.parquet(later.removable_path)) == [tuple(later.expire())]
     assert files_below(tmp_path / "raw") == raw_files
     tiers = later.daily_levels().where("log_date = '2025-03-06'").select("tier").distinct()
     assert rows_of(tiers) == [("summary",)]
@@ -173,5 +176,19 @@ def test_only_a_newer_notice_brings_a_removed_file_back(spark, tmp_path):
 def test_timeline_files_in_name_order_hold_the_lines_in_order(spark, awkward_dir, tmp_path):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         timeline = rows_of(run_merged_timeline(spark, awkward_dir, str(tmp_path)))
-    assert len(list((tmp_path / "output").glob("part-*"))) > 1
+    assert len(list((tmp_path / "output").rglob("part-*"))) > 1
     assert written_text(tmp_path / "output") == "".join(f"{row[-1]}\n" for row in sorted(timeline))
+
+
+def test_timeline_paths_sort_in_order_at_any_number_of_parts(spark):
+    parts = [0, 9_999, 10_000, 99_999, 100_000, 109_999, 999_999, 1_000_000]
+    shelved = with_shelf(small_table(spark, [(part << 33,) for part in parts], "_id bigint"))
+    paths = [f"shelf={shelf}/part-{first >> 33:05d}" for first, shelf in sorted(rows_of(shelved))]
+    assert paths == sorted(paths) and len(paths) == len(parts)
+
+
+def test_timeline_holds_a_line_once_however_often_it_was_resent(spark, tmp_path):
+    lines = lines_table(spark, numbered([entry("flood"), entry("single")]))
+    flooded = lines.selectExpr("*", "explode(sequence(1, if(line_no = 1, 150000, 1)))").drop("col")
+    timeline = merged_timeline(flooded, str(tmp_path)).select("seq", "line_no")
+    assert sorted(rows_of(timeline)) == [(1, 1), (2, 2)]
