@@ -13,7 +13,7 @@ from loglathe.operators.aggregates import count_by, date_range
 from loglathe.operators.columns import with_period
 from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach, attach_salted
 from loglathe.operators.sequences import neighbour_pairs
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
@@ -67,8 +67,8 @@ def sequence_surprise(lines: DataFrame) -> DataFrame:
     transitions = materialize(count_by(steps.where(~F.col("is_test")), *ends), "transitions")
     departures = transitions.groupBy("previous_event").agg(F.sum("n").alias("n_departures"))
     n_events = transitions.select(F.explode(F.array(*ends))).distinct().count()
-    tests = attach(steps.where("is_test"), transitions, ends)
-    tests = attach(tests, departures, ["previous_event"])
+    tests = attach_salted(steps.where("is_test"), transitions, ends)
+    tests = attach_salted(tests, departures, ["previous_event"])
     surprise = F.log((F.col("n_departures") + n_events + 1) / (F.col("n") + 1)).alias("surprise")
     return tests.fillna(0, ["n", "n_departures"]).select(*LINE_KEY, "previous_line_no", surprise)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglathe.operators.deliveries import count_once, once
 from loglathe.operators.entries import level_entries
-from loglathe.operators.joins import attach
+from loglathe.operators.joins import attach, attach_stored
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
 
@@ -75,9 +75,9 @@ def run_level_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _differing(lines: DataFrame, suspects: DataFrame) -> DataFrame:
     """The suspects that hold a line which their equally long original lacks."""
     originals = suspects.select(F.col("original_id").alias("file_id")).distinct()
-    original_lines = once(attach(lines, originals, ["file_id"], "left_semi"), "line")
+    original_lines = once(attach_stored(lines, originals, ["file_id"], "left_semi"), "line")
     unmatched = attach(
-        attach(lines, suspects.select("file_id", "original_id"), ["file_id"], "inner"),
+        attach_stored(lines, suspects.select("file_id", "original_id"), ["file_id"], "inner"),
         original_lines.withColumnRenamed("file_id", "original_id"),
         ["original_id", "line_no", "line"],
         "left_anti",

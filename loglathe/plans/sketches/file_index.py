@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.patterns import DEFAULT_PATTERN
 from loglathe.operators.entries import level_entries, with_each_instance
-from loglathe.operators.joins import attach, broadcast_if_small
-from loglathe.sources.folders import save, scratch_folder
+from loglathe.operators.joins import attach_stored, broadcast_if_small
+from loglathe.sources.folders import materialize, save, scratch_folder
 from loglathe.sources.tables import read_log_lines, read_table
 
 # Together these make about one in a thousand answers a false candidate.
@@ -23,11 +23,11 @@ _FILTER_SIZES = [2**power for power in range(48)]
 def build_file_index(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """The words of every file's filter. Words without a bit set are left out."""
     found = with_each_instance(level_entries(lines), pattern)
-    held = found.select("file_id", "instance").distinct()
+    held = materialize(found.select("file_id", "instance").distinct(), "instances")
     power = F.ceil(F.log2(F.ceil(F.count("*") / INSTANCES_PER_WORD)))
     sizes = held.groupBy("file_id").agg(F.pow(F.lit(2), power).cast("bigint").alias("n_words"))
     return (
-        attach(held, sizes, ["file_id"])
+        attach_stored(held, materialize(sizes, "filter-sizes"), ["file_id"])
         .withColumns(_position(F.col("instance")))
         .groupBy("file_id", "n_words", "word_no")
         .agg(F.bit_or("mask").alias("bits"))

@@ -26,9 +26,10 @@ def service_error_correlation(lines: DataFrame, max_lag: int = 5) -> DataFrame:
     a side, and each tile is one matrix product over their counts, so rows are never paired up.
     """
     entries = with_period(strict_entries(lines), "minute", MINUTE_MS)
-    first, last = entries.agg(F.min("minute"), F.max("minute")).first()
-    errors = with_period(strict_entries(lines, ["ERROR"]), "minute", MINUTE_MS)
-    series = materialize(count_once(errors, ["service", "minute"]), "series")
+    counts = count_once(entries, ["service", "minute"], {"n_errors": F.col("level") == "ERROR"})
+    minutes = materialize(counts.drop("n").withColumnRenamed("n_errors", "n"), "minutes")
+    first, last = minutes.agg(F.min("minute"), F.max("minute")).first()
+    series = minutes.where(F.col("n") > 0)
 
     n_bands = max(1, math.ceil(series.select("service").distinct().count() / SERVICES_PER_BAND))
     band, other = F.pmod(F.hash("service"), F.lit(n_bands)), F.col("other_band")
