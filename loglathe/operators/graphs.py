@@ -37,6 +37,9 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     have no root and no row. This is pointer jumping: each iteration doubles the distance that a
     node has looked up. Only nodes that are still looking, and those they point at, go on to the
     next one.
+
+    If the nodes have a `path`, an array that leads from the parent to the node, the result has the
+    whole path from the root. Where two parts meet, their common element is listed once.
     """
     is_root, has_arrived = F.col("parent").isNull(), F.col("arrived")
     pointers = nodes.select(
@@ -44,6 +47,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         F.coalesce("parent", "node").alias("root"),
         (~is_root).cast("bigint").alias("depth"),
         is_root.alias("arrived"),
+        *{"path"}.intersection(nodes.columns),
     )
     found = pointers.where(has_arrived)
     jumps, remaining = (Successive(nodes.sparkSession, label) for label in ("jumps", "pointers"))
@@ -96,11 +100,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 def _jump(looking: DataFrame, pointers: DataFrame) -> DataFrame:
     """Move each node's pointer on to where the node that it points at is pointing."""
-    onward = F.struct("root", "depth", "arrived").alias("onward")
+    onward = F.struct(*pointers.columns[1:]).alias("onward")
     targets = pointers.select(F.col("node").alias("root"), onward)
+    moved = {
+        "root": F.col("onward.root"),
+        "depth": F.col("depth") + F.col("onward.depth"),
+        "arrived": F.col("onward.arrived"),
+    }
+    if "path" in pointers.columns:
+        moved["path"] = F.concat("onward.path", F.slice("path", 2, F.size("path")))
     followed = attach_salted(looking, targets, ["root"], "inner")
-    depth = (F.col("depth") + F.col("onward.depth")).alias("depth")
-    return followed.select("node", "onward.root", depth, "onward.arrived")
+    return followed.withColumns(moved).select(pointers.columns)
 
 
 def _are_stars(links: DataFrame) -> bool:

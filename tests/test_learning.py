@@ -12,6 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglathe.learning.anomalies import run_unusual_host_hours
+from loglathe.learning.causes import (
+    incident_cause_classifier,
+    incident_symptoms,
+    run_incident_cause_classifier,
+)
 from loglathe.learning.clusters import problem_message_clusters, run_problem_message_clusters
 from loglathe.learning.forecast import hourly_volume_forecast, run_hourly_volume_forecast
 from loglathe.learning.incidents import (
@@ -202,6 +207,73 @@ def test_one_wordless_warning_forms_a_cluster(spark, tmp_path):
     assert rows_of(problem_message_clusters(lines, str(tmp_path))) == [(1, 1, "app.A", 0)]
 
 
+def flooded(lines, n_copies):
+    """The lines, with the first of them written so many times."""
+    numbers = F.when(F.col("line_no") == 1, F.sequence(F.lit(2 - n_copies), F.lit(1)))
+    return lines.withColumn("line_no", F.explode(F.coalesce(numbers, F.array("line_no"))))
+
+
+@pytest.mark.parametrize("n_wordings", [2, 5, 49])
+def test_few_wordings_get_a_cluster_each(spark, tmp_path, n_wordings):
+    messages = [f"{'a' * n}x {'b' * n}y" for n in range(2, n_wordings + 2)]
+    lines = lines_table(spark, numbered(entry(message, "WARN") for message in messages * 2))
+    clusters = [row[3] for row in sorted(rows_of(problem_message_clusters(lines, str(tmp_path))))]
+    assert len(set(clusters)) == n_wordings and clusters[:n_wordings] == clusters[n_wordings:]
+
+
+def test_rare_and_foreign_words_count_beside_a_flood(spark, tmp_path):
+    rare = {"disk failed": "ERROR", "диск сломан": "ERROR", "磁盘 已满": "ERROR", "été": "WARN"}
+    texts = [entry("still waiting", "WARN"), *(entry(*item) for item in rare.items())]
+    rows = numbered(texts + texts[1:] * 19) + numbered(texts[1:], 2, file_id=2, log_date=NEXT_DAY)
+    lines = flooded(lines_table(spark, rows), 300_000)
+    clusters = problem_message_clusters(lines, str(tmp_path / "clusters")).groupBy("cluster_no")
+    assert sorted(n for _, n in rows_of(clusters.count())) == [21, 21, 21, 21, 300_000]
+    predictions = level_from_message(lines, str(tmp_path / "model")).predictions
+    assert [row[3] for row in sorted(rows_of(predictions))] == list(rare.values())
+
+
+def test_causes_of_later_incidents_are_named(spark, data_root, tmp_path):
+    named = rows_of(run_incident_cause_classifier(spark, f"{data_root}/sf0.1", str(tmp_path)))
+    judged = [cause == guess for _, cause, n_errors, guess in named if cause and n_errors >= 5]
+    assert len(judged) >= 15 and np.mean(judged) >= 0.65
+
+
+@pytest.mark.parametrize("causes", [("disk", "network"), ("disk", "disk"), (None, None)])
+def test_cause_model_ignores_later_tickets_and_can_be_loaded(spark, tmp_path, causes):
+    messages, lines, tickets = ["no space left", "peer unreachable"] * 2, [], []
+    for number, (day, cause) in enumerate(zip([1, 2, 9, 10], [*causes, "memory", None])):
+        texts = [entry(messages[number], "ERROR"), entry("late", "ERROR", "11:00:00.000")]
+        lines += numbered(texts, file_id=number, log_date=date(2025, 1, day)) * 2
+        tickets.append((number, "shop", datetime(2025, 1, day, 10), None, cause))
+    lines, tickets = lines_table(spark, lines), small_table(spark, tickets, SCHEMAS["incidents"])
+    named = incident_cause_classifier(lines, tickets, str(tmp_path))
+    assert sorted(rows_of(named))[-2:] == [(2, "memory", 1, causes[0]), (3, None, 1, causes[1])]
+    if causes[0]:
+        again = load_model(spark, str(tmp_path)).transform(incident_symptoms(lines, tickets))
+        assert [row.predicted_cause for row in sorted(again.collect())] == [*causes, *causes]
+
+
+def templates_of(spark, folder, messages):
+    data_dir = write_tables(folder, log_lines=numbered(map(entry, messages)))
+    return [row[3] for row in sorted(rows_of(run_learned_message_templates(spark, data_dir)))]
+
+
+def test_statements_may_share_their_start_or_start_with_a_slot(spark, tmp_path):
+    statements = [f"failed to {verb} <*>" for verb in ("open", "connect", "parse", "acquire")]
+    verbs = ["read", "lock", "mount", "bind", "send", "fetch"]
+    statements += [f"could not {verb} {verb}er <*>" for verb in verbs]
+    truth = statements * 200 + ["<*> rows written to disk"] * 500
+    messages = [text.replace(SLOT, str(number % 701)) for number, text in enumerate(truth)]
+    assert templates_of(spark, tmp_path, messages) == truth
+
+
+@pytest.mark.parametrize("flood", ["heartbeat", "disk 7 is full", "heartbeat {0} of {1}"])
+def test_flood_changes_no_other_template(spark, tmp_path, flood):
+    messages = [f"disk {number} is full" for number in range(50)]
+    messages += [flood.format(number % 20, number) for number in range(60_000)]
+    assert set(templates_of(spark, tmp_path, messages)[:50]) == {"disk <*> is full"}
+
+
 def test_known_statements_are_discovered(spark, tmp_path):
     rng = random.Random(4)
     values = ["apples", "pears", "plums", "figs", "limes", "17", "0x3f", "a-b"]
