@@ -19,7 +19,6 @@ from loglathe.llm.tables import read_corpus_table
 from loglathe.llm.toxicity import score_toxicity, train_toxicity_model
 from loglathe.llm.warc import base32, page_records, read_warc, write_warc
 from loglathe.operators.columns import with_computed
-from loglathe.operators.joins import broadcast_if_small
 from loglathe.sources.folders import passing_folder, scratch_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -98,9 +97,8 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the chance that it is toxic. A third of them are held out of training."""
     docs, held_out = _texts(spark, data_dir), in_fold(3, 1)
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = train_toxicity_model(docs.join(broadcast_if_small(labels), "doc_id"))
-    scored = score_toxicity(docs, model)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

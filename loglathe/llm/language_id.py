@@ -28,7 +28,8 @@ from loglathe.llm.batches import (
     text_slices,
     with_text_results,
 )
-from loglathe.llm.samples import sample_texts
+from loglathe.llm.samples import draw_of, lowest_draws
+from loglathe.operators.joins import attach_stored
 from loglathe.sources.small import collect_small
 
 UNDETERMINED = "und"
@@ -85,7 +86,9 @@ def train_language_model(
     has_letter = F.col("text").rlike(r"\p{L}")
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & has_letter)
     idf = _inverse_document_frequencies(rows)
-    sample = sample_texts(rows, ["lang"], sample_per_language)
+    chosen = lowest_draws(rows, "lang", "text", sample_per_language)
+    drawn = attach_stored(rows.select("*", draw_of("text")), chosen, chosen.columns, "inner")
+    sample = drawn.dropDuplicates(chosen.columns)
     clustered = _centroids(sample, idf, centroids_per_language)
     found = sorted(collect_small(clustered, "centroids", MAX_CENTROIDS))
     languages = sorted({lang for lang, _ in found})
@@ -191,7 +194,7 @@ def _centroids(sample: DataFrame, idf: np.ndarray, n_centroids: int) -> DataFram
         return sizes, list_array(features, sizes), list_array(weights, sizes)
 
     def cluster(language: pa.Table) -> pa.Table:
-        ordered = language.sort_by("text_hash")
+        ordered = language.sort_by("draw")
         lists = (flat_values(ordered[name]) for name in ("features", "weights"))
         found = _spherical_k_means(_Vectors(ordered["size"].to_numpy(), *lists), n_centroids)
         centroids = pa.array([centroid.tobytes() for centroid in found], pa.binary())

@@ -1,12 +1,10 @@
-"""Bounded, repeatable samples of labelled texts, for fitting classifiers."""
-
-from collections.abc import Sequence
+"""Bounded, repeatable samples of labelled rows, for fitting classifiers."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.operators.joins import attach_stored
-from loglathe.operators.ordering import top_distinct_per_group
+from loglathe.operators.ordering import top_per_group
 from loglathe.sources.folders import materialize
 
 
@@ -16,14 +14,19 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return F.coalesce(checksum % n_folds == fold, F.lit(False))
 
 
-def sample_texts(rows: DataFrame, classes: Sequence[str], per_class: int) -> DataFrame:
-    """The `classes`, `text_hash` and `text` of at most so many distinct texts of each class.
+def draw_of(value: str) -> Column:
+    """The lot that a value draws. It depends neither on partitioning nor on repeats."""
+    return F.xxhash64(F.col(value).cast("string")).alias("draw")
+
+
+def lowest_draws(rows: DataFrame, label: str, value: str, per_label: int) -> DataFrame:
+    """A stored table of each `label` with the `draw` of at most so many of its distinct values.
 
-    Those with the smallest hashes are taken, so the sample depends neither on partitioning nor on
-    how often a text is repeated. Only the chosen texts are shuffled.
+    Only draws low enough to have a chance are ranked, which is about twice as many as are wanted.
     """
-    keys = [*classes, "text_hash"]
-    hashed = rows.select(*classes, F.xxhash64("text").alias("text_hash"), "text")
-    first = top_distinct_per_group(hashed.select(keys), classes, ["text_hash"], per_class)
-    chosen = materialize(first.select(keys), "sample")
-    return attach_stored(hashed, chosen, keys, "inner").dropDuplicates(keys)
+    draws = rows.select(label, draw_of(value))
+    sizes = materialize(draws.groupBy(label).agg(F.approx_count_distinct("draw").alias("n")), "n")
+    has_chance = F.col("draw") / 2.0**64 + 0.5 <= (2 * per_label + 100) / F.col("n")
+    contenders = attach_stored(draws, sizes, [label]).where(has_chance).drop("n").distinct()
+    chosen = top_per_group(contenders, [label], ["draw"], per_label)
+    return materialize(chosen.select(label, "draw"), "sample")

@@ -7,7 +7,7 @@ each training text through a lexicon learned without that text, so that they tru
 only as far as it carries over to new texts. Isotonic regression on texts that the trees have not
 seen then turns their output into a probability.
 
-Training uses at most `sample_per_label` distinct texts of each label, weighted to stand for all.
+Training uses at most `sample_per_label` documents of each label, weighted to stand for all.
 """
 
 from collections.abc import Iterable
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.batches import list_array, with_text_results
-from loglathe.llm.samples import sample_texts
+from loglathe.llm.samples import draw_of, lowest_draws
 from loglathe.llm.tables import Store, restore, set_aside, work_tables
 from loglathe.llm.toxicity_features import (
     LEANING,
@@ -35,6 +35,7 @@ from loglathe.llm.toxicity_features import (
     Tokens,
     dense_features,
 )
+from loglathe.operators.joins import attach_stored
 from loglathe.operators.ordering import top_per_group
 from loglathe.sources.small import collect_small
 
@@ -60,21 +61,29 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL, known_words: Iterable[str] = ()
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_per_label: int = SAMPLE_PER_LABEL,
+    known_words: Iterable[str] = (),
 ) -> ToxicityModel:
-    """Learn from `text, toxic`. Labels other than 0 and 1 teach nothing, and a null text is empty.
+    """Learn from the documents that have one of the `labels`, which are rows `doc_id, toxic`.
 
-    `known_words`, in lower case, join the lexicon whatever the labels say.
+    A label that is not 0 or 1, or has no document, teaches nothing. A null text is empty, and
+    copies count once. `known_words`, in lower case, join the lexicon whatever the labels say.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    n_rows = dict(rows.groupBy("toxic").count().collect())
+    labels = labels.select("doc_id", F.col("toxic").cast("int"))
+    labels = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    n_rows = dict(labels.groupBy("toxic").count().collect())
     prior = (n_rows.get(1, 0) + 0.5) / (sum(n_rows.values()) + 1)
-    if len(n_rows) < 2:
-        return ToxicityModel(prior)
+    chosen = lowest_draws(labels, "toxic", "doc_id", sample_per_label)
+    drawn = attach_stored(docs.select(draw_of("doc_id"), "text"), chosen, ["draw"], "inner")
+    texts = drawn.select("toxic", "text", F.xxhash64("text").alias("text_hash"))
 
-    with work_tables(labelled.sparkSession, "toxicity") as store:
-        sample = store(sample_texts(rows, ["toxic"], sample_per_label))
+    with work_tables(docs.sparkSession, "toxicity") as store:
+        sample = store(texts.dropDuplicates(["toxic", "text_hash"]))
         n_sampled = dict(sample.groupBy("toxic").count().collect())
+        if len(n_sampled) < 2:
+            return ToxicityModel(prior)
         weights = F.array(*(F.lit(n_rows[label] / n_sampled[label]) for label in (0, 1)))
         sample = sample.withColumns(
             {"weight": F.get(weights, "toxic"), "fold": F.pmod(F.hash("text_hash"), F.lit(N_FOLDS))}

@@ -24,8 +24,12 @@ from tests.support import assert_same_rows, rows_of, stored_rows
 INSULTS = ["zurgle", "zurgling", "zurgface", "quux"]
 
 
-def labelled_table(spark, rows):
-    return small_table(spark, rows, "text string, toxic int")
+def trained(spark, rows, **options):
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    odd = [*numbered[:1], (None, "no id", 1)] * (len(rows) > 9)
+    table = small_table(spark, numbered + odd, "doc_id bigint, text string, toxic int")
+    table = with_clashing_columns(table, "draw", "fold", "weight")
+    return train_toxicity_model(table, table, **options)
 
 
 def laced(seed, insults):
@@ -43,8 +47,7 @@ def predictions(spark, model, texts):
 def model(spark):
     rows = [(laced(n, INSULTS), 1) for n in range(80)] + [(prose(-n, 60), 0) for n in range(400)]
     rows += [(None, 0), ("", 0), ("zurgle", None), ("zurgle", 7), rows[0]]
-    labelled = with_clashing_columns(labelled_table(spark, rows))
-    return train_toxicity_model(labelled, sample_per_label=200, known_words=["wuzzock"])
+    return trained(spark, rows, sample_per_label=200, known_words=["wuzzock"])
 
 
 def test_held_out_documents_are_judged_without_their_labels(spark, fleet_dir, tmp_path):
@@ -96,7 +99,7 @@ def test_features_of_a_text_by_hand():
 def test_style_alone_can_be_learned(spark):
     rows = [(prose(n, 30).upper() + "!!!", 1) for n in range(40)]
     rows += [(prose(n, 30), 0) for n in range(40)]
-    model = train_toxicity_model(labelled_table(spark, rows))
+    model = trained(spark, rows)
     assert predictions(spark, model, [prose("new", 30).upper() + "!!!", prose("new", 30)]) == [1, 0]
 
 
@@ -113,5 +116,5 @@ def test_odd_rows_and_other_columns(spark, model):
     "rows, score", [([], 0.5), ([("fine", 0)] * 4, 0.1), ([(None, 0), (None, 1)], 0.5)]
 )
 def test_with_nothing_to_tell_apart_the_score_is_the_prior(spark, rows, score):
-    model = train_toxicity_model(labelled_table(spark, rows))
+    model = trained(spark, rows)
     assert rows_of(score_toxicity(docs_table(spark, [(1, "x")]), model)) == [(1, "x", score, 0)]
