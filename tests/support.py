@@ -123,6 +123,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def columns_of(result: DataFrame) -> str:
+    return ", ".join(map(" ".join, result.dtypes))
+
+
+def promised_columns(job: str) -> str:
+    """The names and types that users of a job's result rely on."""
+    listed = (Path(__file__).parent / "result_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in listed)[job]
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare as multisets, allowing floats to differ in their last digits."""
 

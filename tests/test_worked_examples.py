@@ -8,7 +8,16 @@ from typing import NamedTuple
 import pytest
 
 from loglathe.cli import table_jobs
-from tests.support import DAY, MARK, Line, assert_same_rows, entry, rows_of, write_tables
+from tests.support import (
+    DAY,
+    MARK,
+    Line,
+    assert_same_rows,
+    columns_of,
+    entry,
+    rows_of,
+    write_tables,
+)
 
 JOBS = table_jobs()
 NEXT_DAY, OLD_DAY = date(2025, 1, 11), date(2024, 12, 1)
@@ -473,7 +482,7 @@ def results(request, spark, tmp_path_factory):
         example = EXAMPLES[job]
         lines = [row._replace(line_no=row.line_no or no) for no, row in enumerate(example.lines, 1)]
         result = JOBS[job](spark, write_tables(folder, log_lines=lines, **example.other_tables))
-        return ", ".join(map(" ".join, result.dtypes)), rows_of(result.where(example.where))
+        return columns_of(result), rows_of(result.where(example.where))
 
     selected = [item for item in request.session.items if item.module is request.module]
     jobs = [item.callspec.params["job"] for item in selected]
