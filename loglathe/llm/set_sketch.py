@@ -65,7 +65,7 @@ class JointEstimate:
         self._best = likelihoods.max(axis=1)
 
     def may_reach(self, threshold: float, doubt: float) -> np.ndarray:
-        """False where the sizes rule the threshold out, or its likelihood ratio is below `doubt`."""
+        """False where sizes rule the threshold out, or its likelihood ratio is below `doubt`."""
         at_threshold = self._log_likelihood(np.minimum(threshold, self._highest)[:, None])[:, 0]
         is_likely = (self.similarity >= threshold) | (at_threshold - self._best > np.log(doubt))
         return is_likely & (self._highest >= threshold)

@@ -16,36 +16,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.batches import list_array, with_text_results
 from loglathe.llm.samples import draw_of, lowest_draws
-from loglathe.llm.tables import Store, restore, set_aside, work_tables
-from loglathe.llm.toxicity_features import (
-    LEANING,
-    STEM_LENGTHS,
-    STRONG,
-    WEAK,
-    Lexicon,
-    Tokens,
-    dense_features,
-)
+from loglathe.llm.tables import restore, set_aside, work_tables
+from loglathe.llm.toxic_lexicon import STRONG, Lexicon, learn_tiers
+from loglathe.llm.toxicity_features import Tokens, dense_features
 from loglathe.operators.joins import attach_stored
-from loglathe.operators.ordering import top_per_group
-from loglathe.sources.small import collect_small
 
 THRESHOLD = 0.7
 SAMPLE_PER_LABEL = 12_000
 N_FOLDS = 4
 CALIBRATION_FOLD = 0
-MAX_LEXICON_TERMS = 20_000
-# Per tier, the least share of a term's uses in toxic texts, and the least log-likelihood ratio.
-TIERS = {STRONG: (0.9, 12.0), WEAK: (0.9, 6.0), LEANING: (0.5, 12.0)}
 N_TREES, TREE_DEPTH, STEP_SIZE = 16, 3, 0.3
 TRAINING_PARTITIONS = 4
 
@@ -84,11 +71,14 @@ def train_toxicity_model(
         n_sampled = dict(sample.groupBy("toxic").count().collect())
         if len(n_sampled) < 2:
             return ToxicityModel(prior)
-        weights = F.array(*(F.lit(n_rows[label] / n_sampled[label]) for label in (0, 1)))
-        sample = sample.withColumns(
-            {"weight": F.get(weights, "toxic"), "fold": F.pmod(F.hash("text_hash"), F.lit(N_FOLDS))}
-        )
-        *without_fold, lexicon = _lexicons(sample, dict.fromkeys(known_words, STRONG), store)
+        clean_weight, toxic_weight = (n_rows[label] / n_sampled[label] for label in (0, 1))
+        weight = F.when(F.col("toxic") == 1, toxic_weight).otherwise(clean_weight)
+        own_fold = F.pmod(F.hash("text_hash"), F.lit(N_FOLDS))
+        sample = sample.withColumns({"weight": weight, "fold": own_fold})
+
+        learned = learn_tiers(_with_words(sample), N_FOLDS, clean_weight / toxic_weight)
+        known = dict.fromkeys(known_words, STRONG)
+        *without_fold, lexicon = (Lexicon(tiers | known) for tiers in learned)
         folds = (
             _with_features(sample.where(F.col("fold") == fold), blind).drop("text")
             for fold, blind in enumerate(without_fold)
@@ -115,6 +105,10 @@ def score_toxicity(
     return restore(scored.withColumn("predicted", predicted), docs, "score", "predicted")
 
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    return with_text_results(rows, lambda texts: [Tokens(texts).words()], "words array<string>")
+
+
 def _with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     def describe(texts: pa.Array) -> tuple:
         # A tree splits halfway between the values it has seen. For counts, the fair halfway point
@@ -126,60 +120,6 @@ def _with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     return described.withColumn("features", array_to_vector("features"))
 
 
-def _lexicons(sample: DataFrame, known: dict[str, int], store: Store) -> list[Lexicon]:
-    """A lexicon learned without each of the folds, and last one learned from them all.
-
-    A use is one text with one word, so a stem gains evidence from each of its forms in a text.
-    """
-    worded = with_text_results(sample, lambda texts: [Tokens(texts).words()], "words array<string>")
-    uses = worded.withColumn("word", F.explode(F.array_distinct("words")))
-    counts = {
-        f"n_{fold}_{label}": F.count_if((F.col("fold") == fold) & (F.col("toxic") == label))
-        for fold in range(N_FOLDS)
-        for label in (0, 1)
-    }
-    names = list(counts)
-    words = store(uses.groupBy("word").agg(*counts.values()).toDF("word", *names))
-    totals = words.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)).first()
-    weight = dict(sample.groupBy("toxic").agg(F.first("weight")).collect())
-
-    stems = (
-        F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit("*")))
-        for length in STEM_LENGTHS
-    )
-    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
-    terms = terms.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
-
-    def judged(left_out: int) -> Column:
-        def total(source, label: int):
-            return sum(source[f"n_{fold}_{label}"] for fold in range(N_FOLDS) if fold != left_out)
-
-        base_share = (total(totals, 1) + 1) / (total(totals, 0) + total(totals, 1) + 2)
-        return _judgement(total(terms, 1), total(terms, 0), base_share, weight[0] / weight[1])
-
-    recurring = terms.where(sum(terms[f"n_{fold}_1"] for fold in range(N_FOLDS)) > 1)
-    judgements = F.posexplode(F.array(*map(judged, range(N_FOLDS + 1)))).alias("left_out", "of")
-    listed = recurring.select("term", judgements).where(F.col("of.tier").isNotNull())
-    best = top_per_group(listed, ["left_out"], [F.desc("of"), "term"], MAX_LEXICON_TERMS)
-    tiers = [{} for _ in range(N_FOLDS + 1)]
-    for left_out, term, tier in collect_small(best.select("left_out", "term", "of.tier"), "terms"):
-        tiers[left_out][term] = tier
-    return [Lexicon(learned | known) for learned in tiers]
-
-
-def _judgement(n_toxic: Column, n_clean: Column, base_share: float, clean_weight: float) -> Column:
-    """A term's `tier`, if any, and the `evidence` that it is used in toxic texts beyond chance."""
-    share = F.try_divide(n_toxic, n_toxic + n_clean)
-    against = F.coalesce(n_clean * F.log((1 - share) / (1 - base_share)), F.lit(0.0))
-    evidence = F.when(share > base_share, n_toxic * F.log(share / base_share) + against)
-    purity = F.try_divide(n_toxic, n_toxic + n_clean * clean_weight)
-    tiers = (
-        F.when((purity >= min_purity) & (evidence >= min_evidence), tier)
-        for tier, (min_purity, min_evidence) in TIERS.items()
-    )
-    return F.struct(F.coalesce(*tiers).alias("tier"), evidence.alias("evidence"))
-
-
 def _fit(examples: DataFrame) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
     """The trees and their calibration. They share the examples if these are too few to divide."""
     ordered = examples.repartition(TRAINING_PARTITIONS).sortWithinPartitions("text_hash", "toxic")

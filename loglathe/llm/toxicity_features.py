@@ -8,9 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from loglathe.llm.batches import list_array, owners_of
+from loglathe.llm.toxic_lexicon import LEANING, STRONG, WEAK, Lexicon
 
-LEANING, WEAK, STRONG = 1, 2, 3
-STEM_LENGTHS = (4, 5, 6)
 PASSAGE_WORDS = 100
 NEAR_WORDS = 5
 # Forms of "you" and "your" in English, German, French and Spanish.
@@ -44,24 +43,6 @@ FEATURE_NAMES = (
 )
 
 
-class Lexicon:
-    """The tiers of words, and of stems, which end in `*`."""
-
-    def __init__(self, tiers: dict[str, int]):
-        self.tiers = tiers
-
-    def tiers_of(self, words: pa.Array) -> np.ndarray:
-        """The highest tier of each word or of any of its stems, and 0 if none is listed."""
-        tiers = np.array([*self.tiers.values(), 0], np.int8)
-        terms = pa.array(self.tiers.keys(), pa.string())
-        stems = (
-            pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-            for length in STEM_LENGTHS
-        )
-        places = (pc.index_in(form, terms).fill_null(-1).to_numpy() for form in (words, *stems))
-        return np.maximum.reduce([tiers[place] for place in places])
-
-
 class Tokens:
     """What stands between white space in a batch of texts, and the plain word behind each."""
 

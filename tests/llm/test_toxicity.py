@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from loglathe.llm.jobs import run_toxicity
+from loglathe.llm.toxic_lexicon import STRONG, Lexicon
 from loglathe.llm.toxicity import score_toxicity, train_toxicity_model
-from loglathe.llm.toxicity_features import FEATURE_NAMES, STRONG, Lexicon, Tokens, dense_features
+from loglathe.llm.toxicity_features import FEATURE_NAMES, Tokens, dense_features
 from loglathe.sources.small import small_table
 from tests.llm.support import (
     assert_clashing_columns_kept,
