@@ -13,6 +13,7 @@ from loglathe.sources.folders import materialize, save, scratch_folder
 from loglathe.sources.tables import read_log_lines
 
 N_FEATURES = 2**14
+SPARE_ROWS_PER_POINT, MAX_ROWS_PER_POINT = 8, 1_000_000
 
 
 def problem_message_clusters(
@@ -52,8 +53,13 @@ def _with_cluster_no(wordings: DataFrame, n_clusters: int, seed: int) -> DataFra
     bags = word_hasher(N_FEATURES, "present").transform(wordings)
     vectors = Normalizer(inputCol="present", outputCol="features").transform(bags)
     points = materialize(vectors.groupBy("features").agg(F.sum("n").alias("n")), "points")
-    k = min(n_clusters, points.count())
+    n_points, n_entries = points.agg(F.count("*"), F.sum("n")).first()
+    k = min(n_clusters, n_points)
     if k < 2:
         return wordings.withColumn("cluster_no", F.lit(0))
+    # The first centres are drawn from rows whatever their weight, so heavy points get more rows.
+    n_rows = 1 + (F.col("n") * (SPARE_ROWS_PER_POINT * n_points / n_entries)).cast("int")
+    n_rows = F.least(n_rows, F.lit(MAX_ROWS_PER_POINT))
+    rows = points.withColumn("n", F.explode(F.array_repeat(F.col("n") / n_rows, n_rows)))
     kmeans = KMeans(k=k, seed=seed, weightCol="n", predictionCol="cluster_no", maxIter=10)
-    return kmeans.fit(points).transform(vectors).select(*wordings.columns, "cluster_no")
+    return kmeans.fit(rows).transform(vectors).select(*wordings.columns, "cluster_no")

@@ -30,6 +30,8 @@ MIN_SUPPORT = 5
 MOST, FEW_CHOICES = 0.9, 5
 # Statements whose numbers of messages are within this factor are learned together.
 SIZE_FACTOR = 16
+# Fewer fixed characters than this beside a slot are chance, as at the start of random text.
+MIN_FIXED_CHARS = 3
 
 
 def entry_messages(lines: DataFrame) -> DataFrame:
@@ -177,7 +179,11 @@ def _spelled_out(messages: DataFrame) -> DataFrame:
         text = F.array_join(F.transform(positions, spaced), "")
         return F.substr(text, F.length(F.get("gaps", stretch["start"])) + 1)
 
-    return messages.select("*", F.inline(F.array(split))).select(
+    n_fixed_chars = F.aggregate("fixed", F.lit(0), lambda n, at: n + F.length(F.get("words", at)))
+    is_chance = (n_fixed_chars < MIN_FIXED_CHARS) & (F.size("fixed") < F.size("words"))
+    fixed = F.when(is_chance, F.array()).otherwise(F.col("fixed"))
+    worded = messages.select("*", F.inline(F.array(split))).withColumn("fixed", fixed)
+    return worded.select(
         "id",
         "n",
         F.array_join(F.transform(stretches, shown), "").alias("template"),

@@ -5,9 +5,9 @@ from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of letters of any script, with any short code that is assigned to them, as in `status=503`.
-# Other numbers and ids vary from line to line, and leaving them out makes most messages equal.
-_WORD = r"(?U)(?<!\w)\p{L}[\p{L}\p{M}]*+(?:=\d{1,3})?(?!\w)"
+# Words of any script, with any short code that is assigned to them, as in `status=503`. Other
+# numbers, ids and the one or two ASCII letters that turn up within them vary from line to line.
+_WORD = r"(?U)(?<!\w)(?![a-z]{1,2}(?!\w))\p{L}[\p{L}\p{M}]*+(?:=\d{1,3})?(?!\w)"
 _WORDS = f"regexp_extract_all(lower(message), r'{_WORD}', 0)"
 
 

@@ -221,6 +221,15 @@ def test_few_wordings_get_a_cluster_each(spark, tmp_path, n_wordings):
     assert len(set(clusters)) == n_wordings and clusters[:n_wordings] == clusters[n_wordings:]
 
 
+def test_many_one_off_wordings_do_not_crowd_out_the_common_ones(spark, tmp_path):
+    rng = random.Random(6)
+    common = [f"{'a' * n}x {'b' * n}y" for n in range(2, 22)]
+    noise = ["".join(rng.choices("cdefghijklmnop", k=8)) for _ in range(1_000)]
+    lines = lines_table(spark, numbered(entry(text, "WARN") for text in common * 400 + noise))
+    clusters = sorted(rows_of(problem_message_clusters(lines, str(tmp_path))))
+    assert len({row[3] for row in clusters[:20]}) == 20
+
+
 def test_rare_and_foreign_words_count_beside_a_flood(spark, tmp_path):
     rare = {"disk failed": "ERROR", "диск сломан": "ERROR", "磁盘 已满": "ERROR", "été": "WARN"}
     texts = [entry("still waiting", "WARN"), *(entry(*item) for item in rare.items())]
