@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +16,13 @@ from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
 from loglathe.sources.folders import materialize, scratch_folder
 from loglathe.sources.models import save_model
+from loglathe.sources.small import small_table
 from loglathe.sources.tables import read_log_lines
 
 N_FEATURES = 2**16
-# Most features stand for no word at all, so each may add only a little to the counts.
-SMOOTHING = 0.01
+# Every word is taken to occur in this share of each level's entries beyond those counted. Unlike
+# adding a fixed count, that lets rare and unseen words favour no level.
+BACKGROUND_SHARE = 2e-5
 
 
 class LevelModel(NamedTuple):
@@ -41,9 +44,14 @@ def train_level_model(lines: DataFrame) -> LevelModel | None:
         return None
     levels = sorted(sizes, key=lambda level: (-sizes[level], level))
     vectorizer = word_hasher(N_FEATURES, "features")
-    examples = wordings.withColumn("label", F.array_position(F.lit(levels), F.col("level")) - 1.0)
-    learner = NaiveBayes(smoothing=SMOOTHING, weightCol="n", rawPredictionCol="", probabilityCol="")
-    bayes = learner.fit(vectorizer.transform(examples))
+    every_word = array_to_vector(F.array_repeat(F.lit(1.0), N_FEATURES))
+    background = small_table(lines.sparkSession, sizes.items(), "level string, n bigint").select(
+        "level", F.col("n") * BACKGROUND_SHARE, every_word
+    )
+    examples = vectorizer.transform(wordings).select("level", "n", "features").union(background)
+    label = F.array_position(F.lit(levels), F.col("level")) - 1.0
+    learner = NaiveBayes(smoothing=0.0, weightCol="n", rawPredictionCol="", probabilityCol="")
+    bayes = learner.fit(examples.withColumn("label", label))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels)
     return LevelModel(PipelineModel([word_splitter(), vectorizer, bayes, namer]), levels[0])
 
