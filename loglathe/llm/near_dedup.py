@@ -40,6 +40,8 @@ from loglathe.sources.folders import materialize
 DOUBT = 1e-7
 FIRST_LEADERS, MAX_LEADERS = 4, 512
 PAIRS_PER_SALT = 2_000
+# The most that the registers of all documents in pairs may take up to be broadcast.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,11 @@ class Likeness:
         if min(vars(self).values()) < 1 or self.min_percent > 100:
             raise ValueError(f"settings must be positive, and at most 100 percent: {self}")
 
+    @property
+    def n_registers(self) -> int:
+        """The size of a sketch, at two bytes a register."""
+        return self.n_bands * self.band_registers
+
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """`doc_id, n_shingles, component_id, kept` for every row.
@@ -135,11 +142,12 @@ class _Search:
         # The member that shares most leads first, as it tends to connect all that can be.
         # Later, the largest component of a group waits, as it need not be compared with itself.
         waits, n_leaders = F.lit(False), FIRST_LEADERS
-        while not (groups := store(self._contested(groups, components))).isEmpty():
-            pairs, groups = self._face_leaders(groups, waits, n_leaders)
-            links = self._links(pairs, sets)
-            if not links.isEmpty():
-                components = connected_components(components.union(links).toDF("a", "b"))
+        while not groups.isEmpty():
+            contested = store(self._contested(groups, components))
+            if contested.isEmpty():
+                break
+            pairs, groups = self._face_leaders(contested, waits, n_leaders)
+            components = self._merged(components, self._links(pairs, sets))
             waits, n_leaders = F.col("in_largest"), min(16 * n_leaders, MAX_LEADERS)
         return components
 
@@ -168,9 +176,8 @@ class _Search:
         counted = members.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n"))
         shared = self._store(counted.where(F.col("n") > 1).drop("n"))
         reach = F.expr(f"size * 100 div {likeness.min_percent}")
-        return self._store(attach_stored(members, shared, ["key"], "inner")).withColumn(
-            "reach", reach
-        )
+        buckets = self._store(attach_stored(members, shared, ["key"], "inner"))
+        return buckets.withColumn("reach", reach)
 
     def _contested(self, groups: DataFrame, components: DataFrame) -> DataFrame:
         """The members that could still join two components, with `component` and `in_largest`."""
@@ -182,7 +189,7 @@ class _Search:
         )
         totals = parts.groupBy("key").agg(
             F.count("*").alias("n_components"),
-            F.max(F.struct("n", "component"))["component"].alias("largest"),
+            F.max_by("component", "n").alias("largest"),
             F.min("size").alias("min_size"),
             F.max("reach").alias("max_reach"),
         )
@@ -243,24 +250,45 @@ class _Search:
             return pa.array(JointEstimate(*registers, *sizes).may_reach(percent / 100, DOUBT))
 
         def is_linked(own: pa.Array, other: pa.Array) -> pa.Array:
-            both = zip(own.field("shingles"), other.field("shingles"))
-            return pa.array([_overlap(a.as_py(), b.as_py(), percent) for a, b in both], pa.bool_())
-
+            verdicts = [_overlap(a.as_py(), b.as_py(), percent) for a, b in zip(own, other)]
+            return pa.array(verdicts, pa.bool_())
+
+        if not (n_pairs := pairs.count()):
+            return pairs
+        are_few = 2 * n_pairs * 2 * self._likeness.n_registers <= MAX_BROADCAST_BYTES
+        ends = pairs.select(F.explode(F.array("node", "leader")).alias("node"))
+        needed = sets.join(F.broadcast(ends) if are_few else ends.distinct(), "node", "left_semi")
+        sketches = needed.select("node", F.struct("registers", "size"))
+        steps = [
+            (is_plausible, F.broadcast(sketches) if are_few else sketches),
+            (is_linked, needed.select("node", "shingles")),
+        ]
         by_leader = salting_for(pairs, ["leader"], PAIRS_PER_SALT)
-        for test, columns in ((is_plausible, ["registers", "size"]), (is_linked, ["shingles"])):
-            ends = pairs.select(F.explode(F.array("node", "leader")).alias("node"))
-            needed = sets.join(broadcast_if_small(ends).distinct(), "node", "left_semi")
-            needed = needed.select("node", F.struct(*columns).alias("own"))
-            led = by_leader.attach(pairs, needed.toDF("leader", "other"), "inner")
-            passes = F.arrow_udf(test, "boolean")("own", "other")
-            passed = attach(led, needed, ["node"], "inner").where(passes)
+        for test, lookup in steps:
+            led = by_leader.attach(pairs, lookup.toDF("leader", "other"), "inner")
+            both = attach(led, lookup.toDF("node", "own"), ["node"], "inner")
+            passed = both.where(F.arrow_udf(test, "boolean")("own", "other"))
             pairs = self._store(passed.select("node", "leader"))
         return pairs
 
+    def _merged(self, components: DataFrame, links: DataFrame) -> DataFrame:
+        """The components after new links. Each takes part in the search as a single node."""
+        if links.isEmpty():
+            return components
+        bridges = _relabelled(_relabelled(links, "node", components), "leader", components)
+        absorbed = connected_components(bridges.toDF("a", "b"))
+        return self._store(_relabelled(components, "component", absorbed).union(absorbed))
+
+
+def _relabelled(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their components."""
+    labelled = attach_stored(rows, components.toDF(name, "label"), [name])
+    return labelled.withColumn(name, F.coalesce("label", name)).drop("label")
+
 
 def _sketched(texts: DataFrame, likeness: Likeness, with_shingles: bool) -> DataFrame:
     """Replace `text` by its set's `size`, `registers`, and either `shingles` or their `digest`."""
-    width, n_registers = likeness.shingle_words, likeness.n_bands * likeness.band_registers
+    width, n_registers = likeness.shingle_words, likeness.n_registers
     name, describe = ("shingles", bytes) if with_shingles else ("digest", xxhash.xxh3_128_digest)
 
     def sketch(batch: pa.Array) -> tuple:
@@ -269,9 +297,8 @@ def _sketched(texts: DataFrame, likeness: Likeness, with_shingles: bool) -> Data
         registers = sketch_sets(np.concatenate(sets), sizes, n_registers)
         return sizes, [row.tobytes() for row in registers], [describe(s.data) for s in sets]
 
-    return with_text_results(texts, sketch, f"size long, registers binary, {name} binary").drop(
-        "text"
-    )
+    schema = f"size long, registers binary, {name} binary"
+    return with_text_results(texts, sketch, schema).drop("text")
 
 
 def _stacked(registers: pa.Array) -> np.ndarray:
