@@ -1,4 +1,4 @@
-"""Tokenizing each distinct stretch of text only once per task.
+"""Tokenizing each distinct stretch of text only once.
 
 No token crosses certain places, such as the start of a word. Cut there, a text falls into chunks
 that recur all the time, and its ids are those of its chunks in a row.
@@ -6,14 +6,21 @@ that recur all the time, and its ids are those of its chunks in a row.
 
 import os
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from loglathe.llm.batches import list_array, offsets_of, utf8
 
 MAX_REMEMBERED_CHUNKS = 600_000
 
+# Tells for all neighbouring bytes whether they are certain to lie in different tokens.
+CutRule = Callable[[np.ndarray], np.ndarray]
+Built = TypeVar("Built")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
@@ -23,42 +30,67 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk, and remembers the ids of a bounded number of chunks.
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """Let the tasks that a Python worker runs in a row share what `build` returns.
 
-    `may_cut` tells for neighbouring bytes whether they are certain to lie in different tokens.
-    `encode` gives the ids of each of a list of chunks.
+    A worker keeps its copy of a broadcast between tasks. One that is lost just builds again.
     """
+    kept = spark.sparkContext.broadcast([])
+
+    def built() -> Built:
+        if not kept.value:
+            kept.value.append(build())
+        return kept.value[0]
+
+    return built
+
+
+def safe_cuts(data: bytes, bounds: np.ndarray, may_cut: CutRule) -> np.ndarray:
+    """For each offset in texts that lie end to end, whether `may_cut` allows a cut there."""
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-1] = may_cut(np.frombuffer(data, np.uint8))
+    # A rule may look one byte further, which before a text's last byte is another text's.
+    is_safe[bounds[1:] - 1] = False
+    return is_safe
+
+
+def strings_between(data: bytes, cuts: np.ndarray) -> pa.Array:
+    """The UTF-8 texts from each offset to the next."""
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
+def end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all texts, and the offsets of their borders."""
+    return b"".join(utf8(texts)), offsets_of(pc.binary_length(texts).to_numpy())
+
+
+class ChunkEncoder:
+    """Encodes texts chunk by chunk, and remembers the ids of a bounded number of chunks."""
 
-    def __init__(
-        self,
-        may_cut: Callable[[np.ndarray], np.ndarray],
-        encode: Callable[[list[str]], pa.ListArray],
-    ):
-        self._may_cut, self._encode = may_cut, encode
+    def __init__(self, may_cut: CutRule, encode_each: Callable[[pa.Array], pa.ListArray]):
+        self._may_cut, self._encode_each = may_cut, encode_each
         self._chunks = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        encoded = utf8(texts)
-        data, bounds = b"".join(encoded), offsets_of([len(text) for text in encoded])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut(np.frombuffer(data, np.uint8))
-        # A rule may look one byte further, which before a text's last byte is another text's.
-        is_cut[bounds[1:] - 1] = False
+        data, bounds = end_to_end(texts)
+        is_cut = safe_cuts(data, bounds, self._may_cut)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        ids = self._ids_of(pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers))
+        chunks = strings_between(data, cuts).dictionary_encode()
+        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
         ids_before = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return list_array(ids.flatten(), np.diff(ids_before))
 
-    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
-        n_known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:].to_pylist())])
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        found_at = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_each(new)])
         # Common chunks turn up early, so the earliest are the ones worth remembering.
-        self._chunks = coded.dictionary[:MAX_REMEMBERED_CHUNKS]
+        self._chunks = pa.concat_arrays([self._chunks, new])[:MAX_REMEMBERED_CHUNKS]
         self._ids = ids[:MAX_REMEMBERED_CHUNKS]
-        return ids.take(coded.indices[n_known:])
+        return ids.take(places)

@@ -8,9 +8,11 @@ each into the bin that it leaves with the smallest weighted residual norm.
 
 import json
 import math
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,20 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tokenizers import Tokenizer
 
 from loglathe.llm.batches import list_array, offsets_of, owners_of, struct_array, text_slices
-from loglathe.llm.chunks import ChunkEncoder
+from loglathe.llm.chunks import (
+    ChunkEncoder,
+    end_to_end,
+    once_per_worker,
+    safe_cuts,
+    strings_between,
+)
 from loglathe.llm.shards import block_of
 from loglathe.llm.tables import restore, set_aside
 from loglathe.sources.folders import materialize
 
 MAX_TOKENS = 2_048
 PIECES_PER_GROUP = 8_000
-CHUNKS_PER_CALL = 2_000
+CHUNKS_PER_RUN = 100
 _PIECE = "piece int, start long, length long, token_ids binary"
 
 
@@ -62,17 +70,15 @@ def token_pieces(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    may_cut = _between_words if _splits_into_words(json.loads(definition)) else _nowhere
+    by_words = _splits_into_words(json.loads(definition))
+    encoder = once_per_worker(docs.sparkSession, lambda: _encoder(definition, by_words))
     schema = ArrayType(StructType.fromDDL(_PIECE))
     kind = to_arrow_type(schema.elementType)
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = ChunkEncoder(may_cut, lambda chunks: _encode_each(tokenizer, chunks))
+        encode = encoder()
         for texts in text_slices(batches):
-            yield _pieces(encoder(texts), max_tokens, end_id, kind)
+            yield _pieces(encode(texts), max_tokens, end_id, kind)
 
     pieces = F.arrow_udf(cut, schema).asNondeterministic()(F.col("text").cast("string"))
     return docs.select("doc_id", F.inline(pieces))
@@ -149,7 +155,7 @@ def _splits_into_words(definition: dict) -> bool:
     """Whether a tokenizer first splits its text as byte-level BPE commonly does, and only so."""
     usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     added_tokens_stay_whole = all(
-        re.fullmatch(r"<[^\s.,]*", token["content"])
+        re.fullmatch(r"(?a)<[\w|/>]*", token["content"])
         and not any(token[option] for option in ("lstrip", "rstrip", "single_word"))
         for token in definition["added_tokens"]
     )
@@ -171,19 +177,34 @@ def _between_words(data: np.ndarray) -> np.ndarray:
     return is_gap & borders | is_letter & is_stop
 
 
-def _nowhere(data: np.ndarray) -> np.ndarray:
-    return np.zeros_like(data[1:], bool)
-
-
-def _encode_each(tokenizer: Tokenizer, chunks: list[str]) -> pa.ListArray:
-    """The ids of each chunk. Passed as the words of one text, they cost far fewer calls."""
-    ids, lengths = [], np.zeros(len(chunks), np.int64)
-    for first in range(0, len(chunks), CHUNKS_PER_CALL):
-        words = chunks[first : first + CHUNKS_PER_CALL]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        np.add.at(lengths, first + np.array(encoding.word_ids, np.int64), 1)
-    return list_array(np.array(ids, np.int32), lengths)
+def _encoder(definition: str, by_words: bool) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ids, for use within a task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def ids_of(texts: pa.Array) -> Iterator[list[int]]:
+        for text in texts.to_pylist():
+            yield tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    if not by_words:
+        return lambda texts: pa.array(ids_of(texts), pa.list_(pa.int32()))
+    # A byte-level token has a character for each byte.
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_each(chunks: pa.Array) -> pa.ListArray:
+        """Chunks that could be cut apart again are encoded as one text, which is much quicker."""
+        data, bounds = end_to_end(chunks)
+        starts_run = ~safe_cuts(data, bounds, _between_words)[bounds]
+        starts_run[::CHUNKS_PER_RUN] = True
+        runs = strings_between(data, bounds[starts_run])
+        ids = np.fromiter(chain.from_iterable(ids_of(runs)), np.int32)
+        return list_array(ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), bounds)))
+
+    return ChunkEncoder(_between_words, encode_each)
 
 
 def _pieces(ids: pa.ListArray, max_tokens: int, end_id: int, kind: pa.StructType) -> pa.ListArray:

@@ -137,9 +137,9 @@ class Segmenter:
         rule = self._survive_merging if vocabulary.is_bpe else lambda left, right: True
         self._may_follow = functools.lru_cache(MAX_REMEMBERED_PAIRS)(rule)
 
-    def segment_all(self, texts: list[str]) -> pa.ListArray:
+    def segment_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each normalized text."""
-        return pa.array([self.segment(text) for text in texts], pa.list_(pa.int32()))
+        return pa.array(map(self.segment, texts.to_pylist()), pa.list_(pa.int32()))
 
     def segment(self, text: str) -> list[int]:
         """The ids of one normalized text."""
