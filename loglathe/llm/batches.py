@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from loglathe.llm.memory import release_memory, use_small_batches
 from loglathe.llm.tables import restore, set_aside
 
 SLICE_BYTES = 2 << 20
@@ -27,22 +28,27 @@ def with_text_results(
     """
     fields = StructType.fromDDL(schema)
     kind = to_arrow_type(fields)
+    found = of_texts(docs.sparkSession, lambda texts: struct_array(compute(texts), kind), fields)
+    # The output of a generator is never computed again for a later filter.
+    extended = set_aside(docs, "text").select("*", F.inline(F.array(found)))
+    return restore(extended, docs, *fields.names)
 
-    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            yield struct_array(compute(texts), kind)
 
-    found = F.arrow_udf(results, fields)(F.col("text").cast("string"))
-    return restore(with_fields(set_aside(docs, "text"), found), docs, *fields.names)
+def of_texts(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: DataType
+) -> Column:
+    """A column computed from `text_slices`. Bytes that are not UTF-8 are replaced beforehand."""
+    use_small_batches(spark)
 
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(compute, text_slices(batches))
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct, so that later filters cannot compute it again."""
-    return rows.select("*", F.inline(F.array(struct)))
+    return F.arrow_udf(results, kind)(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The texts in order, null as empty, in slices that exceed the bounds by one text at most."""
+    release_memory()
     for batch in batches:
         texts = batch.fill_null("")
         starts = offsets_of(pc.binary_length(texts).to_numpy())
@@ -51,6 +57,7 @@ def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
             end = min(int(np.searchsorted(starts, starts[first] + SLICE_BYTES)), first + SLICE_ROWS)
             yield texts[first:end]
             first = end
+    release_memory()
 
 
 def struct_array(columns: Sequence, kind: pa.StructType) -> pa.StructArray:

@@ -16,13 +16,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 from tokenizers import Tokenizer
 
-from loglathe.llm.batches import list_array, offsets_of, owners_of, struct_array, text_slices
+from loglathe.llm.batches import list_array, of_texts, offsets_of, owners_of, struct_array
 from loglathe.llm.chunks import (
     ChunkEncoder,
     end_to_end,
@@ -30,6 +31,7 @@ from loglathe.llm.chunks import (
     safe_cuts,
     strings_between,
 )
+from loglathe.llm.memory import release_memory
 from loglathe.llm.shards import block_of
 from loglathe.llm.tables import restore, set_aside
 from loglathe.sources.folders import materialize
@@ -38,6 +40,7 @@ MAX_TOKENS = 2_048
 PIECES_PER_GROUP = 8_000
 CHUNKS_PER_RUN = 100
 _PIECE = "piece int, start long, length long, token_ids binary"
+_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -75,13 +78,10 @@ def token_pieces(
     schema = ArrayType(StructType.fromDDL(_PIECE))
     kind = to_arrow_type(schema.elementType)
 
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder()
-        for texts in text_slices(batches):
-            yield _pieces(encode(texts), max_tokens, end_id, kind)
+    def cut(texts: pa.Array) -> pa.Array:
+        return _pieces(encoder()(texts), max_tokens, end_id, kind)
 
-    pieces = F.arrow_udf(cut, schema).asNondeterministic()(F.col("text").cast("string"))
-    return docs.select("doc_id", F.inline(pieces))
+    return docs.select("doc_id", F.inline(of_texts(docs.sparkSession, cut, schema)))
 
 
 def pack(
@@ -99,14 +99,15 @@ def pack(
     n_groups = max(1, math.ceil(rows.count() / pieces_per_group))
     grouped = rows.withColumn("group", block_of(n_groups, *rows.columns))
 
-    def place(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        )
-        bins, offsets = best_fit(ordered["length"].to_numpy(), capacities)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        order = pc.sort_indices(group, _LONGEST_FIRST).to_numpy()
+        bins, offsets = np.zeros((2, len(order)), np.int64)
+        bins[order], offsets[order] = best_fit(group["length"].to_numpy()[order], capacities)
         sequence_ids = bins * n_groups + group["group"][0].as_py()
-        placed = ordered.append_column("sequence_id", pa.array(sequence_ids))
-        return placed.append_column("offset", pa.array(offsets))
+        placed = group.append_column("sequence_id", pa.array(sequence_ids))
+        yield from placed.append_column("offset", pa.array(offsets)).to_batches()
+        release_memory()
 
     fields = [StructField(field.name, field.dataType) for field in grouped.schema]
     schema = StructType(fields).add("sequence_id", "long").add("offset", "long")

@@ -4,7 +4,8 @@ The automaton reads a text once. At each position its output links name every pi
 there, and each of them relaxes the best score up to that position. For a unigram model that is
 all. A BPE model takes not the best-scoring segmentation but the only one in which every two
 neighbouring pieces survive merging side by side, so there any other transition is barred. Either
-way the ids are those that the SentencePiece library gives.
+way the ids are those that the SentencePiece library gives, unless two scores differ only in
+digits that it rounds away.
 """
 
 import functools
@@ -17,13 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from loglathe.llm.batches import list_array, struct_array, text_slices, with_fields
-from loglathe.llm.chunks import ChunkEncoder
-from loglathe.llm.tables import restore, set_aside
+from loglathe.llm.batches import list_array, with_text_results
+from loglathe.llm.chunks import ChunkEncoder, once_per_worker
 
 SPACE_MARK = "\u2581"
 UNKNOWN_TEXT = " \u2047 "
@@ -44,20 +42,19 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     by itself, so null and repeated ids do not matter. Of equal scores, the longer last piece wins.
     """
     model = _read_model(model_path)
-    fields = StructType.fromDDL("token_ids array<int>, n_tokens long, lossless boolean")
-    kind = to_arrow_type(fields)
 
-    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def build() -> tuple[Vocabulary, ChunkEncoder]:
         vocabulary = Vocabulary(model)
-        segmenter = Segmenter(vocabulary)
-        encoder = ChunkEncoder(vocabulary.may_cut, segmenter.segment_all)
-        for texts in text_slices(batches):
-            ids = encoder(vocabulary.normalize(texts))
-            lossless = pc.equal(vocabulary.decode(ids), texts)
-            yield struct_array([ids, ids.value_lengths(), lossless], kind)
-
-    found = F.arrow_udf(results, fields)(F.col("text").cast("string"))
-    return restore(with_fields(set_aside(docs, "text"), found), docs, *fields.names)
+        return vocabulary, ChunkEncoder(vocabulary.may_cut, Segmenter(vocabulary).segment_all)
+
+    built = once_per_worker(docs.sparkSession, build)
+
+    def results(texts: pa.Array) -> tuple:
+        vocabulary, encoder = built()
+        ids = encoder(vocabulary.normalize(texts))
+        return ids, ids.value_lengths(), pc.equal(vocabulary.decode(ids), texts)
+
+    return with_text_results(docs, results, "token_ids array<int>, n_tokens long, lossless boolean")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.batches import flat_values, list_array, run_starts
+from loglathe.llm.memory import release_memory
 
 MIN_BLOCKS = 8
 MIN_BLOCK_BYTES = 4 << 20
@@ -72,6 +73,8 @@ def with_answers(
     """Call `proceed` with each block and its answers, in the order of the hashes that it sent."""
 
     def hand_over(block: pa.Table, received: pa.Table) -> pa.Table:
-        return proceed(block, flat_values(received.sort_by("shard")["answers"]))
+        result = proceed(block, flat_values(received.sort_by("shard")["answers"]))
+        release_memory()
+        return result
 
     return blocks.groupBy("block").cogroup(replied.groupBy("block")).applyInArrow(hand_over, schema)
