@@ -12,9 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.operators.ordering import top_per_group
 from loglathe.sources.folders import passing_table
-from loglathe.sources.small import collect_small
 
 LEANING, WEAK, STRONG = 1, 2, 3
 # Per tier, the least share of a term's uses in toxic texts, and the least log-likelihood ratio.
@@ -60,8 +58,8 @@ def learn_tiers(sample: DataFrame, n_folds: int, clean_weight: float) -> list[di
         _, n_toxic = _uses_in(terms, range(n_folds))
         judgements = F.posexplode(F.array(*map(judged, choices))).alias("choice", "of")
         listed = terms.where(n_toxic > 1).select("term", judgements).where("of.tier IS NOT NULL")
-        best = top_per_group(listed, ["choice"], [F.desc("of"), "term"], MAX_TERMS)
-        found = collect_small(best.select("choice", "term", "of.tier"), "terms")
+        ranked = listed.orderBy(F.desc("of"), "term", "choice")
+        found = ranked.select("choice", "term", "of.tier").take(MAX_TERMS * len(choices))
     return [{term: tier for of, term, tier in found if of == at} for at in range(len(choices))]
 
 
