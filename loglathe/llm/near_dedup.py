@@ -123,6 +123,7 @@ class _Search:
 
     def __init__(self, likeness: Likeness, store: Store):
         self._likeness, self._store = likeness, store
+        self._has_shared_ids = False
 
     def components(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
         """`node, component` for every document that is connected with a smaller one."""
@@ -130,9 +131,7 @@ class _Search:
         nodes, copies = self._distinct_sets(sketches)
         buckets = self._buckets(nodes)
         met = store(buckets.groupBy("node").agg(F.min("first").alias("leader")))
-        wanted = broadcast_if_small(met.select("node"))
-        fetched = texts.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi")
-        sets = store(_sketched(fetched, self._likeness, with_shingles=True).where("size > 0"))
+        sets = self._full_sets(texts, met.select("node"))
 
         links = self._links(met.where(F.col("leader") < F.col("node")), sets)
         components = connected_components(copies.union(links).toDF("a", "b"))
@@ -179,6 +178,14 @@ class _Search:
         buckets = self._store(attach_stored(members, shared, ["key"], "inner"))
         return buckets.withColumn("reach", reach)
 
+    def _full_sets(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The shingles of the nodes. A repeated row counts once, or it would multiply all pairs."""
+        named = texts.withColumnRenamed("doc_id", "node")
+        fetched = named.join(broadcast_if_small(nodes), "node", "left_semi")
+        sets = self._store(_sketched(fetched, self._likeness, with_shingles=True).where("size > 0"))
+        self._has_shared_ids = sets.count() > nodes.count()
+        return self._store(sets.distinct()) if self._has_shared_ids else sets
+
     def _contested(self, groups: DataFrame, components: DataFrame) -> DataFrame:
         """The members that could still join two components, with `component` and `in_largest`."""
         members = groups.select("key", "node", "size", "reach")
@@ -267,8 +274,9 @@ class _Search:
         for test, lookup in steps:
             led = by_leader.attach(pairs, lookup.toDF("leader", "other"), "inner")
             both = attach(led, lookup.toDF("node", "own"), ["node"], "inner")
-            passed = both.where(F.arrow_udf(test, "boolean")("own", "other"))
-            pairs = self._store(passed.select("node", "leader"))
+            passes = F.arrow_udf(test, "boolean")("own", "other")
+            passed = both.where(passes).select("node", "leader")
+            pairs = self._store(passed.distinct() if self._has_shared_ids else passed)
         return pairs
 
     def _merged(self, components: DataFrame, links: DataFrame) -> DataFrame:

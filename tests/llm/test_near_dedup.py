@@ -114,3 +114,11 @@ def test_likelihood_rules_out_pairs_far_below_the_threshold():
     estimate = JointEstimate(first, second, np.full(500, 100), np.full(500, 100))
     assert estimate.similarity.mean() == pytest.approx(60 / 140, abs=0.01)
     assert not estimate.may_reach(0.75, DOUBT).any()
+
+
+def test_repeated_rows_do_not_multiply_the_comparisons(spark):
+    text, other = prose("repeated", 100), prose("other", 100)
+    rows = [(1, text), (2, f"{text} more")] * 1_000 + [(2, other), (3, f"{other} more")]
+    groups = near_duplicates(docs_table(spark, rows)).groupBy("doc_id", "component_id", "kept")
+    expected = [(1, 1, True, 1_000), (2, 1, False, 1_001), (3, 1, False, 1)]
+    assert sorted(rows_of(groups.count())) == expected
