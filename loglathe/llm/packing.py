@@ -32,7 +32,7 @@ from loglathe.llm.chunks import (
     strings_between,
 )
 from loglathe.llm.memory import release_memory
-from loglathe.llm.shards import block_of
+from loglathe.llm.shards import with_blocks
 from loglathe.llm.tables import restore, set_aside
 from loglathe.sources.folders import materialize
 
@@ -97,21 +97,21 @@ def pack(
     """
     rows = materialize(set_aside(pieces, "doc_id", "piece", "length"), "pieces")
     n_groups = max(1, math.ceil(rows.count() / pieces_per_group))
-    grouped = rows.withColumn("group", block_of(n_groups, *rows.columns))
+    grouped = with_blocks(rows, n_groups, ["doc_id", "piece"], "length")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = pa.Table.from_batches(batches)
         order = pc.sort_indices(group, _LONGEST_FIRST).to_numpy()
         bins, offsets = np.zeros((2, len(order)), np.int64)
         bins[order], offsets[order] = best_fit(group["length"].to_numpy()[order], capacities)
-        sequence_ids = bins * n_groups + group["group"][0].as_py()
+        sequence_ids = bins * n_groups + group["block"][0].as_py()
         placed = group.append_column("sequence_id", pa.array(sequence_ids))
         yield from placed.append_column("offset", pa.array(offsets)).to_batches()
         release_memory()
 
     fields = [StructField(field.name, field.dataType) for field in grouped.schema]
     schema = StructType(fields).add("sequence_id", "long").add("offset", "long")
-    placed = grouped.groupBy("group").applyInArrow(place, schema)
+    placed = grouped.groupBy("block").applyInArrow(place, schema)
     return restore(placed, pieces, "sequence_id", "offset")
 
 

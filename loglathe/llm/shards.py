@@ -7,7 +7,7 @@ common a hash is, it travels once per block.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from loglathe.llm.batches import flat_values, list_array, run_starts
 from loglathe.llm.memory import release_memory
+from loglathe.operators.joins import salting_for
+from loglathe.sources.folders import materialize
 
 MIN_BLOCKS = 8
 MIN_BLOCK_BYTES = 4 << 20
+HOT_KEY_ROWS = 500
 ADDRESS = "block int, shard int"
 
 
@@ -38,6 +41,21 @@ def block_of(n_blocks: int, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_blocks)).cast("int")
 
 
+def with_blocks(rows: DataFrame, n_blocks: int, keys: Sequence[str], *contents: str) -> DataFrame:
+    """Add the `block`, by a row's `keys` and `contents`. Hot keys are spread over all blocks.
+
+    No value may tell the rows of a hot key apart, so they are dealt by their position. They are
+    stored with their blocks, so that a task that is run again finds them in the same ones.
+    """
+    by_value = rows.withColumn("block", block_of(n_blocks, *keys, *contents))
+    salting = salting_for(rows, keys, HOT_KEY_ROWS)
+    if not salting.hot_hashes:
+        return by_value
+    by_position = block_of(n_blocks, F.monotonically_increasing_id())
+    hot = materialize(rows.where(salting.is_hot()).withColumn("block", by_position), "hot-rows")
+    return by_value.where(~salting.is_hot()).union(hot)
+
+
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """The shards of unsigned 64-bit hashes, by their upper halves and in the hashes' order."""
     return ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)

@@ -26,7 +26,7 @@ from loglathe.llm.batches import (
     window_starts,
     word_digests,
 )
-from loglathe.llm.shards import ADDRESS, block_of, count_blocks, parcels, replies, with_answers
+from loglathe.llm.shards import ADDRESS, count_blocks, parcels, replies, with_answers, with_blocks
 from loglathe.llm.tables import doc_rank, restore, set_aside
 
 WINDOW_WORDS = 13
@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     rows = set_aside(docs, "doc_id", "text").withColumn("text", F.col("text").cast("string"))
     n_blocks = count_blocks(rows.agg(F.sum(F.octet_length("text"))).first()[0])
     n_shards = n_blocks // BLOCKS_PER_SHARD
-    blocks = rows.withColumns({"rank": doc_rank(), "block": block_of(n_blocks, "doc_id", "text")})
+    blocks = with_blocks(rows.withColumn("rank", doc_rank()), n_blocks, ["doc_id"], "text")
 
     def sketch(block: pa.Table) -> pa.Table:
         return _Windows(block, window_words).sketch(n_shards)
