@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.sources.folders import passing_table
+from loglathe.sources.small import collect_small
 
 LEANING, WEAK, STRONG = 1, 2, 3
 # Per tier, the least share of a term's uses in toxic texts, and the least log-likelihood ratio.
 TIERS = {STRONG: (0.9, 12.0), WEAK: (0.9, 6.0), LEANING: (0.5, 12.0)}
 STEM_LENGTHS = (4, 5, 6)
-MAX_TERMS = 20_000
+# Lexicons travel with the tasks. A sample that yields more terms for each is refused, not cut.
+MAX_TERMS = 200_000
 
 
 class Lexicon:
@@ -58,8 +60,8 @@ def learn_tiers(sample: DataFrame, n_folds: int, clean_weight: float) -> list[di
         _, n_toxic = _uses_in(terms, range(n_folds))
         judgements = F.posexplode(F.array(*map(judged, choices))).alias("choice", "of")
         listed = terms.where(n_toxic > 1).select("term", judgements).where("of.tier IS NOT NULL")
-        ranked = listed.orderBy(F.desc("of"), "term", "choice")
-        found = ranked.select("choice", "term", "of.tier").take(MAX_TERMS * len(choices))
+        tiers = listed.select("choice", "term", "of.tier")
+        found = collect_small(tiers, "terms in all lexicons", MAX_TERMS * len(choices))
     return [{term: tier for of, term, tier in found if of == at} for at in range(len(choices))]
 
 

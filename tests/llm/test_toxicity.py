@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loglathe.llm.jobs import run_toxicity
-from loglathe.llm.toxic_lexicon import STRONG, Lexicon
+from loglathe.llm.toxic_lexicon import STRONG, Lexicon, learn_tiers
 from loglathe.llm.toxicity import score_toxicity, train_toxicity_model
 from loglathe.llm.toxicity_features import FEATURE_NAMES, Tokens, dense_features
 from loglathe.sources.small import small_table
@@ -119,3 +119,11 @@ def test_odd_rows_and_other_columns(spark, model):
 def test_with_nothing_to_tell_apart_the_score_is_the_prior(spark, rows, score):
     model = trained(spark, rows)
     assert rows_of(score_toxicity(docs_table(spark, [(1, "x")]), model)) == [(1, "x", score, 0)]
+
+
+def test_a_large_lexicon_keeps_every_term(spark):
+    words = "transform(sequence(1, 21000), n -> concat(if(id % 2 = 1, 'zurg', 'fine'), n)) AS words"
+    sample = spark.range(48).selectExpr(words, "id % 2 AS toxic", "id div 2 % 4 AS fold")
+    for tiers in learn_tiers(sample, n_folds=4, clean_weight=1.0):
+        assert all(tiers.get(f"zurg{n}") == STRONG for n in range(1, 21_001))
+        assert not any(term.startswith("fine") for term in tiers)
