@@ -10,6 +10,7 @@ each time, and their order does not matter.
 """
 
 import base64
+import binascii
 from collections import Counter
 
 import numpy as np
@@ -73,8 +74,9 @@ def fingerprint_difference(
 ) -> Column:
     """`text_difference` from two stored fingerprints alone.
 
-    It is null if one of them is null or of another size, or if they are too small to tell.
+    It is null if one of them is null, cut off or of another size, or if they are too small to tell.
     """
+    _require_whole_parts(n_cells)
     fields = StructType.fromDDL(_DIFFERENCE)
     kind = to_arrow_type(fields)
 
@@ -82,7 +84,7 @@ def fingerprint_difference(
         tables = np.zeros((2, len(old_prints), n_cells, 2), "<u8")
         is_readable = np.ones(len(old_prints), bool)
         for side, prints in zip(tables, (old_prints, new_prints)):
-            for row, data in enumerate(map(base64.b64decode, utf8(prints))):
+            for row, data in enumerate(map(_decoded, utf8(prints))):
                 if len(data) == side[row].nbytes:
                     side[row].flat = np.frombuffer(data, "<u8")
                 else:
@@ -110,6 +112,14 @@ def _require_whole_parts(n_cells: int) -> None:
         raise ValueError(f"the number of cells must be a positive multiple of {CELLS_PER_DIGEST}")
 
 
+def _decoded(stored: bytes) -> bytes:
+    """The cells of a stored fingerprint, or none if it is not base 64."""
+    try:
+        return base64.b64decode(stored)
+    except binascii.Error:
+        return b""
+
+
 def _tags(digests: np.ndarray) -> np.ndarray:
     return (mix(digests) << _COUNT_BITS) + 1
 

@@ -73,3 +73,11 @@ def test_empty_table_and_impossible_size(spark):
     assert differences(spark, []) == []
     with pytest.raises(ValueError):
         fingerprint("old", n_cells=10)
+
+
+def test_unreadable_fingerprints_give_no_difference(spark):
+    ((whole,),) = rows_of(versions_table(spark, [("a\nb", None)]).select(fingerprint("old")))
+    # The damage is made up for the test.
+    stored = versions_table(spark, [(whole, other) for other in (whole, whole[:-1], "é", "x")])
+    compared = stored.select(fingerprint_difference("old", "new")["likeness"])
+    assert rows_of(compared) == [(1.0,), (None,), (None,), (None,)]
