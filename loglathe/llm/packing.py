@@ -93,7 +93,7 @@ def pack(
 
     Offsets within a sequence run from 0 without gaps. Equal lengths are placed in the order of
     `doc_id`, nulls last, and `piece`, and equal fits go to the oldest sequence. Repeated rows are
-    each placed. A length that is null or exceeds the capacity is an error.
+    each placed. A null length counts as 0, and one that exceeds the capacity is an error.
     """
     rows = materialize(set_aside(pieces, "doc_id", "piece", "length"), "pieces")
     n_groups = max(1, math.ceil(rows.count() / pieces_per_group))
@@ -103,7 +103,8 @@ def pack(
         group = pa.Table.from_batches(batches)
         order = pc.sort_indices(group, _LONGEST_FIRST).to_numpy()
         bins, offsets = np.zeros((2, len(order)), np.int64)
-        bins[order], offsets[order] = best_fit(group["length"].to_numpy()[order], capacities)
+        lengths = group["length"].fill_null(0).to_numpy()
+        bins[order], offsets[order] = best_fit(lengths[order], capacities)
         sequence_ids = bins * n_groups + group["block"][0].as_py()
         placed = group.append_column("sequence_id", pa.array(sequence_ids))
         yield from placed.append_column("offset", pa.array(offsets)).to_batches()
@@ -118,7 +119,8 @@ def pack(
 def training_sequences(packed: DataFrame) -> DataFrame:
     """`sequence_id, doc_ids, offsets, token_ids`: the packed pieces joined into their sequences."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
-    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    parts = F.array_compact("pieces.token_ids")
+    joined = F.aggregate(parts, F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)

@@ -102,6 +102,12 @@ def test_piece_that_cannot_fit_is_refused(length):
         best_fit(np.array([length]), Capacities(tokens=10))
 
 
+def test_piece_without_a_length_takes_no_room(spark):
+    rows = [(1, 0, 1, b"abcd"), (None, None, None, None), (2, 0, 1, b"efgh")]
+    pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint, token_ids binary")
+    assert rows_of(training_sequences(pack(pieces))) == [(0, [1, 2, None], [0, 1, 2], b"abcdefgh")]
+
+
 def test_sequences_hold_every_piece_at_its_offset(spark):
     rows = [(doc_id, prose(doc_id, doc_id)) for doc_id in range(40)] + [(None, None), (7, "x")] * 2
     path = tokenizer_file(BYTE_BPE_FILE)
