@@ -9,6 +9,7 @@ from loglathe.llm import sentence_pieces
 from loglathe.llm.archive import read_archive, write_archive
 from loglathe.llm.chunks import tokenizer_file
 from loglathe.llm.exact_dedup import exact_copies
+from loglathe.llm.fingerprints import fingerprint
 from loglathe.llm.language_id import identify_languages, train_language_model
 from loglathe.llm.line_dedup import remove_repeated_lines
 from loglathe.llm.near_dedup import near_duplicates
@@ -85,6 +86,11 @@ def run_web_archive(
     )
 
 
+def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, a fingerprint that tells in which paragraphs a later version differs."""
+    return _texts(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the predicted language. A quarter of them are held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(4, 2))

@@ -49,6 +49,14 @@ def test_command_line_writes_a_result(spark, small_dir, tmp_path):
     assert first_pieces.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
 
 
+def test_stored_copies_share_their_fingerprint(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    printed = docs.join(jobs.run_fingerprints(spark, small_dir), "doc_id")
+    pairs = rows_of(printed.select("text", "fingerprint"))
+    assert len(pairs) == docs.count() and len(set(pairs)) == len(dict(pairs))
+    assert len({fingerprint for _, fingerprint in pairs}) > 0.9 * len(dict(pairs))
+
+
 def test_each_stage_takes_out_its_own_kind_of_dirt(spark):
     clean = {doc_id: prose(doc_id, 200) for doc_id in range(40)}
     footer, passage = prose("footer", 8), prose("passage", 60)
