@@ -1,6 +1,6 @@
 """Counting each line once although shippers send some again.
 
-Rows that agree in `file_id` and `line_no` are copies. Both operators combine copies before the
+Rows that agree in `file_id` and `line_no` are copies. The operators combine copies before the
 shuffle, so it does no harm if a single line was sent a billion times.
 """
 
@@ -9,8 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglathe.operators.joins import attach_stored
+from loglathe.sources.folders import materialize
+
 LINE_KEY = ["file_id", "line_no"]
 LINES_PER_WORD = 64
+LINES_PER_PART = 1_000
 
 # An aggregate that may be applied to its own results, such as F.min, and the column to feed it.
 Foldable = tuple[Callable[[Column], Column], Column]
@@ -21,6 +25,22 @@ def once(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*LINE_KEY, *columns).distinct()
 
 
+def once_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `once`, but lines that agree in the `keys` share a row, which lists them as `lines`.
+
+    So that no list grows large, very common keys get several rows, each with its own `part`.
+    Where `part` is null, the row is the only one with its keys.
+    """
+    hashed = rows.select(*LINE_KEY, *keys, F.hash(*keys).alias("_hash"))
+    sizes = hashed.groupBy("_hash").agg(F.ceil(F.count("*") / LINES_PER_PART).alias("_n_parts"))
+    common = materialize(sizes.where("_n_parts > 1"), "common")
+    return (
+        attach_stored(hashed, common, ["_hash"])
+        .groupBy(*keys, F.pmod(F.xxhash64(*LINE_KEY), "_n_parts").alias("part"))
+        .agg(F.collect_set(F.struct(*LINE_KEY)).alias("lines"))
+    )
+
+
 def line_word() -> Column:
     """The number of the run of 64 line numbers that holds `line_no`."""
     return F.shiftright("line_no", 6)

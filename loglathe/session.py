@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ROWS_PER_TASK = 250_000
+MAX_SHUFFLE_PARTITIONS = 20_000
 
 _settings_lock = threading.RLock()
 
@@ -52,3 +54,18 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -
                     spark.conf.unset(name)
                 else:
                     spark.conf.set(name, value)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Give more rows more tasks instead of larger ones, so that they sort without spilling."""
+    needed = min(n_rows // ROWS_PER_TASK, MAX_SHUFFLE_PARTITIONS)
+    n_partitions = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.shuffle.partitions": n_partitions,
+        # Log lines take about ten times their compressed size in a task's memory.
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    with temporary_settings(spark, settings):
+        yield

@@ -283,6 +283,16 @@ def test_flood_changes_no_other_template(spark, tmp_path, flood):
     assert set(templates_of(spark, tmp_path, messages)[:50]) == {"disk <*> is full"}
 
 
+def test_every_line_of_a_flood_is_assigned_and_counted_once(spark, tmp_path):
+    messages = [f"disk {number} is full" for number in [*range(50), *[7] * 5_000]]
+    lines = numbered(map(entry, [*messages, "seen once"]))
+    data_dir = write_tables(tmp_path / "data", log_lines=lines * 2 + lines[-1:] * 5_000)
+    learned = sorted(rows_of(run_learned_message_templates(spark, data_dir, str(tmp_path))))
+    assert [row[3].replace(SLOT, *row[4]) for row in learned] == [*messages, "seen once"]
+    sizes = spark.read.parquet(str(tmp_path / "templates")).select("template", "n")
+    assert dict(rows_of(sizes)) == {"disk <*> is full": 5_050, SLOT: 1}
+
+
 def test_known_statements_are_discovered(spark, tmp_path):
     rng = random.Random(4)
     values = ["apples", "pears", "plums", "figs", "limes", "17", "0x3f", "a-b"]

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loglathe.operators.deliveries import count_once
+from loglathe.operators.deliveries import LINES_PER_PART, count_once, once, once_by
 from loglathe.operators.graphs import connected_components, find_roots, pagerank
 from loglathe.operators.joins import attach, attach_salted, broadcast_if_small
+from loglathe.operators.lookups import attach_each
 from loglathe.operators.ordering import sort_durably, top_distinct_per_group, with_position
 from loglathe.operators.quantiles import coarse_histogram, exact_quantiles
 from loglathe.operators.sequences import carry_forward, look_back, neighbour_pairs, sum_before
@@ -141,6 +142,36 @@ def test_only_counted_rows_are_broadcast(spark):
             assert ("Broadcast" in final_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(
+    "min_uses, max_broadcast, is_joined", [(0, 1000, False), (0, 20, True), (10**6, 1000, True)]
+)
+def test_each_key_gets_its_value_whether_broadcast_or_not(
+    spark, min_uses, max_broadcast, is_joined
+):
+    rng = random.Random(6)
+    lists = [[int(rng.paretovariate(0.5)) for _ in range(number % 9)] for number in range(400)]
+    uses = Counter(key for keys in lists for key in keys if key % 3)
+    rows = small_table(spark, enumerate(lists), "id bigint, keys array<bigint>")
+    known = [(key, -key, n) for key, n in uses.items()]
+    lookup = small_table(spark, known, "key bigint, value bigint, uses bigint")
+    found = attach_each(rows, F.col("keys"), lookup, "values", min_uses, max_broadcast)
+    values = [[-key if key % 3 else 0 for key in keys] for keys in lists]
+    assert sorted(rows_of(found)) == list(zip(range(400), lists, values))
+    assert ("Join" in final_plan(found)) == is_joined
+
+
+def test_lines_are_listed_once_and_a_flood_in_bounded_parts(spark):
+    at = F.col("id") % 30_000
+    key = F.when(at < 10_000, "flood").when(at >= 15_000, (at % 7_000).cast("string"))
+    lines = spark.range(70_000).select((at % 3).alias("file_id"), at.alias("line_no"), key)
+    lines = lines.toDF("file_id", "line_no", "key")
+    listed = once_by(lines, ["key"])
+    assert_same_rows(rows_of(listed.select(F.inline("lines"), "key")), rows_of(once(lines, "key")))
+    sizes = rows_of(listed.select("key", "part", F.size("lines")))
+    assert max(size for *_, size in sizes) < 2 * LINES_PER_PART
+    assert sorted(int(key) for key, part, _ in sizes if part is None) == list(range(7_000))
+
+
 def brute_force_components(edges):
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:

@@ -10,10 +10,11 @@ from loglathe.operators.deliveries import once
 from loglathe.operators.sequences import carry_forward
 from loglathe.plans.search import hits
 from loglathe.plans.storage import incremental
-from loglathe.session import temporary_settings
+from loglathe.session import ROWS_PER_TASK, small_tasks, temporary_settings
+from loglathe.sources import folders
 from loglathe.sources.folders import materialize
 from loglathe.sources.tables import read_log_lines
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, entry, final_plan, numbered, rows_of, write_tables
 
 JOBS = table_jobs()
 REPORTS = ["level_distribution", "error_intervals", "level_counts", "longest_matching_message"]
@@ -74,6 +75,30 @@ def test_timeline_shuffles_its_text_once(spark, small_dir, monkeypatch):
     assert [re.findall(r"Exchange (\w+)", plan) for plan in plans] == [["rangepartitioning"]]
 
 
+def test_templates_take_one_stored_row_per_message(spark, tmp_path, monkeypatch):
+    sizes, save = [], folders.save
+
+    def recording(rows, path):
+        stored = save(rows, path)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(folders, "save", recording)
+    messages = [f"sent part {n % 7} of {n % 11} to {n % 13} as {n}" for n in range(5_000)]
+    data_dir = write_tables(tmp_path, log_lines=numbered(map(entry, messages * 2)))
+    assert JOBS["learned_message_templates"](spark, data_dir).count() == 2 * len(messages)
+    assert max(sizes) == len(messages)
+    assert sum(sizes) < 4 * len(messages)
+
+
+@pytest.mark.parametrize("n_rows, n_partitions", [(0, "8"), (90 * ROWS_PER_TASK, "90")])
+def test_tasks_follow_the_number_of_rows_only_within_the_block(spark, n_rows, n_partitions):
+    before = spark.conf.getAll
+    with small_tasks(spark, n_rows):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == n_partitions
+    assert spark.conf.getAll == before
+
+
 def test_applied_loads_are_left_out_by_the_scan(spark, small_dir, tmp_path, monkeypatch):
     JOBS["incremental_count_merge"](spark, small_dir, str(tmp_path))
     plans = plans_stored_by(incremental, monkeypatch)
