Language ID: score each text once

Symptom: The language_id job took 305 CPU seconds a GB, 240 of them in Python.
Evidence: Training texts were vectorized and scored to learn the rejection radii, then again for the result. On 0.51 GB these two stages took 44 and 56 task seconds.
Fix: Score all documents once, store the scores without the text, learn the radii from the stored scores of the training rows, and reject by a lookup of 17 rows per language (reject_outliers).
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 487 -> 302 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.04 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2595 -> 1227 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 30.34 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 250 -> 256 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.90 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -10,7 +10,7 @@ from loglathe.llm.archive import read_archive, write_archive
 from loglathe.llm.chunks import tokenizer_file
 from loglathe.llm.exact_dedup import exact_copies
 from loglathe.llm.fingerprints import fingerprint
-from loglathe.llm.language_id import identify_languages, train_language_model
+from loglathe.llm.language_id import identify_languages, reject_outliers, train_language_model
 from loglathe.llm.line_dedup import remove_repeated_lines
 from loglathe.llm.near_dedup import near_duplicates
 from loglathe.llm.packing import pack, token_pieces
@@ -94,8 +94,8 @@ def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the predicted language. A quarter of them are held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(4, 2))
-    model = train_language_model(docs.where(~F.col("held_out")))
-    return identify_languages(docs, model).select(
+    model = train_language_model(docs.where(~F.col("held_out")), defer_radii=True)
+    return reject_outliers(identify_languages(docs, model), model, ~F.col("held_out")).select(
         "doc_id", "held_out", "lang_pred", "score", "distance", "rejected"
     )
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.batches import (
@@ -29,8 +29,10 @@ from loglathe.llm.batches import (
     with_text_results,
 )
 from loglathe.llm.samples import draw_of, lowest_draws
-from loglathe.operators.joins import attach_stored
-from loglathe.sources.small import collect_small
+from loglathe.llm.tables import restore, set_aside
+from loglathe.operators.joins import attach, attach_stored
+from loglathe.sources.folders import materialize
+from loglathe.sources.small import collect_small, small_table
 
 UNDETERMINED = "und"
 MAX_GRAM = 3
@@ -81,10 +83,14 @@ def train_language_model(
     labelled: DataFrame,
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
     centroids_per_language: int = CENTROIDS_PER_LANGUAGE,
+    defer_radii: bool = False,
 ) -> LanguageModel:
-    """Learn from `text, lang`. Rows with a null `lang` or without a letter teach nothing."""
-    has_letter = F.col("text").rlike(r"\p{L}")
-    rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & has_letter)
+    """Learn from `text, lang`. Rows with a null `lang` or without a letter teach nothing.
+
+    Learning the radii means scoring every row. If the rows are to be identified anyway,
+    `defer_radii` leaves that step to `reject_outliers`. Until then, no distance is too great.
+    """
+    rows = labelled.select("text", "lang").where(_can_teach())
     idf = _inverse_document_frequencies(rows)
     chosen = lowest_draws(rows, "lang", "text", sample_per_language)
     drawn = attach_stored(rows.select("*", draw_of("text")), chosen, chosen.columns, "inner")
@@ -99,7 +105,9 @@ def train_language_model(
         language_of_centroid=np.array([languages.index(lang) for lang, _ in found]),
         radii=np.ones((len(languages), N_LENGTH_CLASSES)),
     )
-    return replace(model, radii=_radii(rows, model))
+    if defer_radii:
+        return model
+    return replace(model, radii=_radii(identify_languages(rows, model), model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -135,6 +143,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_results(docs, identify, schema)
 
 
+def reject_outliers(identified: DataFrame, model: LanguageModel, trained_on: Column) -> DataFrame:
+    """Learn deferred radii from the result of `identify_languages`, and set `rejected` by them.
+
+    `trained_on` marks the rows that the model was trained on. So that each text is scored once,
+    the rows are stored in between. Their `text` is neither stored nor returned.
+    """
+    keys = ["lang_pred", "length_class"]
+    marked = identified.select("*", trained_on & _can_teach()).drop("text")
+    scores = materialize(set_aside(marked, *keys, "lang", "distance", "rejected"), "scores")
+    radii = _radii(scores.where(scores.columns[-1]), model)
+    limits = small_table(
+        identified.sparkSession,
+        [(model.languages[no], size, radius) for (no, size), radius in np.ndenumerate(radii)],
+        "lang_pred string, length_class int, radius double",
+    )
+    is_outlier = F.coalesce(F.col("distance") > F.col("radius"), F.lit(False))
+    judged = attach(scores, F.broadcast(limits), keys)
+    judged = judged.withColumn("rejected", F.col("rejected") | is_outlier)
+    return restore(judged, identified.drop("text"))
+
+
+def _can_teach() -> Column:
+    return F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+
+
 def _letters() -> np.ndarray:
     """For every code point, whether it is a letter."""
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
@@ -220,14 +253,13 @@ def _spherical_k_means(vectors: _Vectors, k: int) -> np.ndarray:
     return centroids
 
 
-def _radii(rows: DataFrame, model: LanguageModel) -> np.ndarray:
+def _radii(identified: DataFrame, model: LanguageModel) -> np.ndarray:
     """The rejection distances. A class with few texts takes that of the next shorter class."""
     cosine = 1 - F.col("distance")
     usual, spread = F.avg(cosine), F.stddev(cosine)
     least = F.least(MIN_SHARE_OF_USUAL * usual, usual - MIN_DEVIATIONS * spread)
     classes = (
-        identify_languages(rows, model)
-        .where(F.col("lang_pred") == F.col("lang"))
+        identified.where(F.col("lang_pred") == F.col("lang"))
         .groupBy("lang", "length_class")
         .agg(F.round(1 - F.greatest(least, F.lit(1e-3)), 4), F.count("*").alias("n"))
         .where(F.col("n") >= MIN_CLASS_SIZE)

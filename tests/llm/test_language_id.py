@@ -4,9 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from loglathe.llm import language_id
+from loglathe.llm.batches import with_text_results
 from loglathe.llm.jobs import run_language_id
-from loglathe.llm.language_id import identify_languages, train_language_model
+from loglathe.llm.language_id import identify_languages, reject_outliers, train_language_model
+from loglathe.llm.samples import in_fold
 from loglathe.sources.small import small_table
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -51,6 +55,40 @@ def test_held_out_documents_are_identified_without_their_labels(spark, fleet_dir
     assert_same_rows(rows_of(run_language_id(spark, str(tmp_path))), result)
 
 
+def test_job_scores_each_text_once(spark, small_dir, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def counting(docs, compute, schema):
+        def count_and_compute(texts):
+            n_scored.add(len(texts) if "distance" in schema else 0)
+            return compute(texts)
+
+        return with_text_results(docs, count_and_compute, schema)
+
+    monkeypatch.setattr(language_id, "with_text_results", counting)
+    assert len(rows_of(run_language_id(spark, small_dir))) == n_scored.value
+
+
+@pytest.mark.parametrize("size", [0, 60])
+def test_deferred_radii_reject_the_same_rows(spark, size):
+    # Made-up texts. Those with id 3 are held out, so their wrong label must widen no radius.
+    texts = [(prose(n, 40 + n, letters), lang) for lang, letters in ALPHABETS for n in range(size)]
+    texts += [(None, "aa"), ("", "dd"), ("123", "dd"), (prose(0, 100, "אבגדהוזח"), None)]
+    rows = [(doc_id, *text) for doc_id, text in enumerate(texts, 10)]
+    rows += [rows[0], (None, *texts[0])]
+    rows += [(3, f"qrstuvwxyz {prose(n, 90, 'אבגדהוזח')}", "bb") for n in range(20)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    docs = with_clashing_columns(docs, "radius").coalesce(2)
+    trained_on = ~in_fold(4, 2) & (F.col("doc_id") != 3)
+
+    expected = identify_languages(docs, train_language_model(docs.where(trained_on))).drop("text")
+    deferred = train_language_model(docs.where(trained_on), defer_radii=True)
+    found = reject_outliers(identify_languages(docs, deferred), deferred, trained_on)
+    assert found.dtypes == expected.dtypes
+    assert sorted(rows_of(found), key=repr) == sorted(rows_of(expected), key=repr)
+    assert found.where("rejected").count() == (24 if size else 5)
+
+
 def test_language_in_two_scripts_gets_centroids_for_both(spark, model):
     assert model.languages == ["aa", "bb", "cc"]
     texts = [prose("new", 100, letters).upper() for _, letters in ALPHABETS]
