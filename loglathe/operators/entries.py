@@ -43,13 +43,19 @@ def level_entries(lines: DataFrame) -> DataFrame:
     return spans.withColumns(fields).drop("_span")
 
 
-def strict_entries(lines: DataFrame, levels: Sequence[str] | None = None) -> DataFrame:
+def strict_entries(
+    lines: DataFrame, levels: Sequence[str] | None = None, keep_rejected: bool = False
+) -> DataFrame:
     """Add `ts_ms, thread, level, logger, message` to the lines that follow the strict layout.
 
     `ts_ms` is `log_date` plus the line's clock, in milliseconds since the epoch. The message
-    keeps any later dash-space. `levels` selects entries before the regex has to run.
+    keeps any later dash-space. `levels` selects entries before the regex has to run. Without
+    `levels`, `keep_rejected` keeps all other lines too, with null in the added columns.
     """
     line, header = F.col("line"), F.col("_header")
+    is_wanted = header != ""
+    if keep_rejected:
+        header, is_wanted = F.when(is_wanted, header), F.lit(True)
     if levels:
         hints = (grammar.may_have_level(line, level) for level in levels)
         lines = lines.where(reduce(operator.or_, hints))
@@ -57,7 +63,7 @@ def strict_entries(lines: DataFrame, levels: Sequence[str] | None = None) -> Dat
     ts_ms = clock.date_to_ms(F.col("log_date")) + clock.strict_clock_ms(fields.pop("clock"))
     entries = (
         with_computed(lines, "_header", grammar.entry_header(line))
-        .where(header != "")
+        .where(is_wanted)
         .withColumns({"ts_ms": ts_ms, **fields})
         .drop("_header")
     )

@@ -24,9 +24,13 @@ QUARANTINE_SCHEMA = (
 _KEPT = ("service", "host", "log_date", "line")
 
 
-def typed_entries(lines: DataFrame) -> DataFrame:
-    """The lines that follow the strict layout, with the columns of `ENTRY_SCHEMA`."""
-    return strict_entries(lines).withColumn("ts", ms_to_timestamp(F.col("ts_ms")))
+def typed_entries(lines: DataFrame, keep_rejected: bool = False) -> DataFrame:
+    """The lines that follow the strict layout, with the columns of `ENTRY_SCHEMA`.
+
+    `keep_rejected` keeps all other lines too, with null in the parsed columns.
+    """
+    entries = strict_entries(lines, keep_rejected=keep_rejected)
+    return entries.withColumn("ts", ms_to_timestamp(F.col("ts_ms")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

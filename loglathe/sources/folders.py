@@ -151,6 +151,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    files, path = _locate(spark, location)
+    files.mkdirs(path)
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file another name within its file system."""
     files, path = _locate(spark, location)

@@ -4,13 +4,25 @@ Each expects one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglathe.sources.folders import exists, names_in, read_note, save, set_marker, write_note
+from loglathe.sources.folders import (
+    MadeFolders,
+    exists,
+    make_folder,
+    names_in,
+    read_note,
+    rename,
+    save,
+    set_marker,
+    write_note,
+)
 from loglathe.sources.small import small_table
 
 _UNDIVIDED = "all"
@@ -60,6 +72,22 @@ class AppendTable:
         numbered = rows.select(*_column_names(self.schema), F.lit(batch_no).alias("batch_no"))
         _overwrite_partitions(numbered, self.path, self.partition, "batch_no")
 
+    @contextmanager
+    def staging(self, batch_no: int, subfolder: str) -> Iterator[str]:
+        """A new folder beside the table, so that one write can yield a batch and other rows too.
+
+        If the `with` block ends well, the files in its `subfolder`, divided like the table, become
+        the batch without being read again. The folder is removed in any case.
+        """
+        made = MadeFolders(self.spark)
+        folder = f"{self.path}-staging-{uuid.uuid4().hex}"
+        make_folder(self.spark, folder)
+        try:
+            yield made.add(folder)
+            self._move_in(batch_no, f"{folder}/{subfolder}")
+        finally:
+            made.remove(folder)
+
     def read(
         self, partitions: Iterable[str] | None = None, batches: range | None = None
     ) -> DataFrame:
@@ -77,6 +105,18 @@ class AppendTable:
             rows = rows.where(F.col("batch_no").between(batches[0], batches[-1]))
         return rows.select(_column_names(self.schema))
 
+    def _move_in(self, batch_no: int, folder: str) -> None:
+        values = _partition_values(self.spark, folder, self.partition)
+        parts = [f"{self.partition}={value}" for value in values]
+        targets = {part: f"{self.path}/{part}/batch_no={batch_no}" for part in parts}
+        if any(exists(self.spark, target) for target in targets.values()):
+            # Spark's writer replaces whatever an interrupted attempt left.
+            self.append(batch_no, self.spark.read.schema(self.schema).parquet(folder))
+            return
+        for part, target in targets.items():
+            make_folder(self.spark, f"{self.path}/{part}")
+            rename(self.spark, f"{folder}/{part}", target)
+
 
 class KeyedTable:
     """A table with a unique key, changed by named batches that each apply once or not at all.

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loglathe.functions.grammar import is_entry
 from loglathe.plans.storage.structured import (
     ENTRY_SCHEMA,
     QUARANTINE_SCHEMA,
     rejected_lines,
     typed_entries,
 )
-from loglathe.sources.folders import passing_table, scratch_folder
+from loglathe.sources.folders import scratch_folder
 from loglathe.sources.parallel import side_by_side
 from loglathe.sources.stores import AppendTable
 from loglathe.streaming.jobs import EachLineOnceJob
@@ -28,14 +28,20 @@ class EntryIngest(EachLineOnceJob):
         return lines.drop("shipped_at")
 
     def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
-        """Shuffle only rejected lines and those with a copy in the batch, to store them once."""
-        is_plain = ~F.col("may_repeat") & is_entry(F.col("line"))
-        with passing_table(lines.where(~is_plain).distinct(), "exceptions") as others:
-            entries = typed_entries(lines.where(~F.col("may_repeat")).union(others))
+        """Read and parse the lines once, writing most entries in their final form straight away.
+
+        Only rejected lines and those with a copy in the batch are shuffled, to store them once.
+        """
+        rows = _sorted_out(lines)
+        with self.entries.staging(batch_no, "kind=plain") as folder:
+            rows.write.parquet(folder, "append", ["kind", "log_date"])
+            staged = self.spark.read.schema(rows.schema).parquet(folder)
+            repeated = typed_entries(_distinct_lines(staged, "repeated")).select(_entry_columns())
+            rejected = rejected_lines(_distinct_lines(staged, "rejected"))
             side_by_side(
                 self.spark,
-                lambda: self.entries.append(batch_no, entries),
-                lambda: self.quarantine.append(batch_no, rejected_lines(others)),
+                lambda: repeated.write.parquet(f"{folder}/kind=plain", "append", "log_date"),
+                lambda: self.quarantine.append(batch_no, rejected),
             )
 
     def result(self) -> DataFrame:
@@ -47,3 +53,31 @@ def run_stream_entry_ingest(
 ) -> DataFrame:
     """The typed table of entries after all lines have arrived."""
     return EntryIngest(spark, work_dir or scratch_folder(spark, "stream")).replay(data_dir)
+
+
+def _entry_columns() -> list[str]:
+    return StructType.fromDDL(ENTRY_SCHEMA).names
+
+
+def _sorted_out(lines: DataFrame) -> DataFrame:
+    """Every line in the columns of an entry, with its `kind`: plain, repeated or rejected.
+
+    The last two kinds keep the whole line as `message`. Their day is in `ts` and not in
+    `log_date`, so that these few rows do not get a file for each day.
+    """
+    kind = F.when(F.col("level").isNull(), "rejected").when(F.col("may_repeat"), "repeated")
+    parsed = typed_entries(lines, keep_rejected=True).withColumn("kind", kind.otherwise("plain"))
+    is_plain = F.col("kind") == "plain"
+    unparsed = {"message": F.col("line"), "ts": F.col("log_date").cast("timestamp_ntz")}
+    fields = {
+        name: F.when(is_plain, F.col(name)).otherwise(unparsed.get(name))
+        for name in ("log_date", "ts", "thread", "level", "logger", "message")
+    }
+    return parsed.withColumns(fields).select(*_entry_columns(), "kind")
+
+
+def _distinct_lines(staged: DataFrame, kind: str) -> DataFrame:
+    """The repeated or the rejected rows of `_sorted_out` as lines again, each of them once."""
+    log_date, line = F.col("ts").cast("date").alias("log_date"), F.col("message").alias("line")
+    rows = staged.where(F.col("kind") == kind)
+    return rows.select("file_id", "line_no", "service", "host", log_date, line).distinct()

@@ -1,13 +1,16 @@
 """Streaming jobs: whatever the batches, and even if one is cut off, the result is the same."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loglathe.operators.joins import broadcast_if_small
+from loglathe.plans.storage.structured import rejected_lines, typed_entries
+from loglathe.sources import stores
 from loglathe.sources.tables import read_table
 from loglathe.statements import statement
 from loglathe.streaming import jobs
@@ -21,6 +24,7 @@ from loglathe.streaming.routing import PatternRouting
 from loglathe.streaming.stuck_requests import StuckRequests
 from tests.support import (
     MARK,
+    Line,
     Stop,
     arrow_table,
     assert_same_rows,
@@ -29,6 +33,7 @@ from tests.support import (
     lines_table,
     numbered,
     rows_of,
+    stopping_at,
     stored_rows,
     write_tables,
     written_text,
@@ -200,3 +205,50 @@ def test_resent_junk_is_quarantined_once(spark, tmp_path, monkeypatch, max_rows)
         assert len(deliver(job, tmp_path / "inbox", rows * 2)) == 1
     assert_same_rows(rows_of(job.quarantine.read().select("reason")), [("missing",), ("other",)])
     assert (tmp_path / "job" / "entries" / "log_date=2025-01-10").is_dir()
+
+
+def odd_batch():
+    """Made-up lines of two days: entries and junk, nulls, copies, and two texts in one place."""
+    texts = [entry(), entry("", "WARN", "11:55:00.000", ""), entry(clock="11:55:01.000")]
+    texts += [None, "", "\tat a.B", "25:00:00.000 [main] INFO  app.A - no such hour"]
+    rows = numbered(texts) * 3 + numbered(texts, first=100) + numbered(texts, file_id=2, host=None)
+    rows += numbered(texts, file_id=3, log_date=date(2025, 3, 9), service=None)
+    rows += numbered(texts, file_id=None) * 2 + numbered(texts, file_id=4, shipped_at=None)
+    rows += [Line(5, line_no, line=text) for line_no in (None, None, 1) for text in texts]
+    return [*rows, Line(6, shipped_at=datetime(2025, 1, 10, 10, 11), line=entry())]
+
+
+def passes_over_a_batch(job, rows):
+    """Store one batch, and return how often its rows were read."""
+    n_read = job.spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    job.store(job.transform(lines_table(job.spark, rows).coalesce(2).where(counted())), 0)
+    return n_read.value / len(rows)
+
+
+def assert_holds(table, expected):
+    stored = table.read()
+    assert_same_rows(rows_of(stored), rows_of(expected.select(stored.columns)))
+
+
+def test_ingest_fills_both_tables_in_one_pass_after_that_for_the_ledger(spark, tmp_path):
+    job, lines = EntryIngest(spark, str(tmp_path)), lines_table(spark, odd_batch())
+    n_passes = passes_over_a_batch(job, odd_batch())
+    # Entries without a line number cannot be known to be copies.
+    kept = lines.where("line_no IS NOT NULL").distinct().union(lines.where("line_no IS NULL"))
+    assert_holds(job.entries, typed_entries(kept))
+    assert_holds(job.quarantine, rejected_lines(lines.distinct()))
+    for file in (tmp_path / "entries").rglob("part-*"):
+        assert pq.read_schema(file).names == job.result().columns
+    assert n_passes == 2
+
+
+def test_ingest_stopped_between_two_days_stores_each_entry_once(spark, tmp_path):
+    job = EntryIngest(spark, str(tmp_path))
+    rows = numbered([entry()]) * 2 + numbered([entry()], file_id=2, log_date=date(2025, 1, 11))
+    batch = job.transform(lines_table(spark, rows))
+    with stopping_at(stores, "rename", lambda _, folder, __: folder.endswith("2025-01-11")):
+        job.store(batch, 0)
+    job.store(batch, 0)
+    assert_holds(job.entries, typed_entries(batch.distinct()))
+    assert {path.name for path in tmp_path.iterdir()} <= {"entries", "quarantine", "seen"}
