Late line split: parse each batch once for both tables

Symptom: stream_late_line_split read 13,674,804 rows and shuffled 61 MB for 2,489,341 lines.
Evidence: After the pass for the ledger, the late table and the on-time counts each scanned and parsed the whole batch, and all on-time entries went through two shuffles that drop copies.
Fix: One pass counts the punctual entries without a copy and keeps a row for each other entry. Both tables are filled from these stored tallies, and only lines that may repeat go through once and count_once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 395 s, shuffle 0.53 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.03 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 175 -> 155 MB; at 6 GB of input CPU 1492 -> 1126 s, shuffle 2.44 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 23.57 -> 17.73 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 285 -> 212 MB; with hot keys, at 1 GB of input CPU 454 -> 579 s, shuffle 0.53 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.03 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 175 -> 189 MB.

@@ -3,15 +3,15 @@
 import operator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglathe.functions.clock import MINUTE_MS, floor_to, ms_to_timestamp
 from loglathe.operators.aggregates import count_by
 from loglathe.operators.columns import with_computed
-from loglathe.operators.deliveries import count_once, once
+from loglathe.operators.deliveries import LINE_KEY, count_once, once
 from loglathe.operators.entries import strict_entries
-from loglathe.sources.folders import scratch_folder
+from loglathe.sources.folders import passing_folder, scratch_folder
 from loglathe.sources.parallel import side_by_side
 from loglathe.sources.stores import AppendTable, KeyedTable
 from loglathe.streaming.jobs import EachLineOnceJob
@@ -40,26 +40,61 @@ class LateLineSplit(EachLineOnceJob):
         return lines.drop("host")
 
     def store_new(self, lines: DataFrame, batch_no: int, days: list[str]) -> None:
-        minute_ms = floor_to(F.col("ts_ms"), MINUTE_MS)
-        entries = with_computed(strict_entries(lines), "minute_start", ms_to_timestamp(minute_ms))
-        deadline = F.col("minute_start") + timedelta(minutes=1 + self.grace_minutes)
-        is_late = F.col("shipped_at") > deadline
-        late = once(entries.where(is_late), "log_date", *_KEYS, "line")
-        on_time = count_once(entries.where(~is_late), ["log_date", *_KEYS])
-        side_by_side(
-            self.spark,
-            lambda: self.late.append(batch_no, late),
-            lambda: self.on_time.accumulate(batch_no, on_time, {"n": operator.add}, days),
-        )
+        """Read and parse the lines once, and store both results from their tallies."""
+        tallies, keys, is_late = self._tallies(lines), ["log_date", *_KEYS], F.col("is_late")
+        with passing_folder(self.spark, "tallies") as folder:
+            # Divided like this, the four readers below read each tally once between them.
+            tallies.write.parquet(folder, "append", ["is_late", "may_repeat"])
+            stored = self.spark.read.schema(tallies.schema).parquet(folder)
+            single, repeated = stored.where("NOT may_repeat"), stored.where("may_repeat")
+            late = once(repeated.where(is_late), *keys, "line")
+            late = late.union(single.where(is_late).select(late.columns))
+            counts = count_once(repeated.where(~is_late), keys)
+            on_time = _added_up(counts.union(single.where(~is_late).select(counts.columns)), keys)
+            side_by_side(
+                self.spark,
+                lambda: self.late.append(batch_no, late),
+                lambda: self.on_time.accumulate(batch_no, on_time, {"n": operator.add}, days),
+            )
 
     def result(self) -> DataFrame:
         on_time = self.on_time.read().select(*_KEYS, F.col("n").alias("n_on_time"))
         late = count_by(self.late.read(), *_KEYS).withColumnRenamed("n", "n_late")
         return on_time.join(late, _KEYS, "full").fillna(0, ["n_on_time", "n_late"])
 
+    def _tallies(self, lines: DataFrame) -> DataFrame:
+        """Counts of the punctual entries without a copy, and a row for each of the others."""
+        minute_ms = floor_to(F.col("ts_ms"), MINUTE_MS)
+        entries = with_computed(strict_entries(lines), "minute_start", ms_to_timestamp(minute_ms))
+        deadline = F.col("minute_start") + timedelta(minutes=1 + self.grace_minutes)
+        is_late = F.col("shipped_at") > deadline
+        # The ledger cannot vouch for a line without a number.
+        may_repeat = F.col("may_repeat") | F.col("line_no").isNull()
+        return count_by(
+            entries,
+            "log_date",
+            *_KEYS,
+            is_late.alias("is_late"),
+            may_repeat.alias("may_repeat"),
+            *(F.when(is_late | may_repeat, F.col(name)).alias(name) for name in LINE_KEY),
+            F.when(is_late, F.col("line")).alias("line"),
+        )
+
 
 def run_stream_late_line_split(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Punctual and late entries per service, minute and level, after all lines have arrived."""
     return LateLineSplit(spark, work_dir or scratch_folder(spark, "stream")).replay(data_dir)
+
+
+def _added_up(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The sum of the one or two counts of each key.
+
+    The window shares its sort with the join to the stored counts. Grouping would make each task
+    of that join hold a hash table as well.
+    """
+    same_key = Window.partitionBy(keys).orderBy("n")
+    total = F.sum("n").over(same_key.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    placed = counts.select(*keys, total.alias("n"), F.row_number().over(same_key).alias("place"))
+    return placed.where("place = 1").drop("place")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loglathe.operators.deliveries import count_once, once
 from loglathe.operators.joins import broadcast_if_small
 from loglathe.plans.storage.structured import rejected_lines, typed_entries
 from loglathe.sources import stores
@@ -252,3 +253,16 @@ def test_ingest_stopped_between_two_days_stores_each_entry_once(spark, tmp_path)
     job.store(batch, 0)
     assert_holds(job.entries, typed_entries(batch.distinct()))
     assert {path.name for path in tmp_path.iterdir()} <= {"entries", "quarantine", "seen"}
+
+
+@pytest.mark.parametrize("rows", [odd_batch(), numbered([None, "junk"]), numbered([entry()])])
+def test_split_fills_both_tables_in_one_pass_after_that_for_the_ledger(spark, tmp_path, rows):
+    job = LateLineSplit(spark, str(tmp_path))
+    keys = ["log_date", "service", "minute_start", "level"]
+    n_passes = passes_over_a_batch(job, rows)
+    minute_start = F.expr("ts - make_dt_interval(0, 0, 0, extract(SECOND FROM ts))")
+    entries = typed_entries(lines_table(spark, rows)).withColumn("minute_start", minute_start)
+    is_late = F.expr("shipped_at > minute_start + INTERVAL 11 MINUTES")
+    assert_holds(job.late, once(entries.where(is_late), *keys, "line"))
+    assert_holds(job.on_time, count_once(entries.where(~is_late), keys))
+    assert n_passes == 2
