Language ID: count n-grams with less work per character

Symptom: The language_id job still took 245 CPU seconds a GB, 179 of them in Python.
Evidence: A profile put most of the Python time in counting n-grams. It lowered every text, then masked, copied and sorted arrays with three keys per character of a whole slice, far larger than the CPU's cache.
Fix: One table lookup lowers letters and blanks all else, and the keys of small blocks of whole texts are sorted in place without masking. The counts are the same in every script.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 487 -> 302 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.04 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2595 -> 1227 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 30.34 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 250 -> 256 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.90 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,6 +12,7 @@ sample, of at most `sample_per_language` distinct texts.
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,8 @@ UNDETERMINED = "und"
 MAX_GRAM = 3
 FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
+# N-grams are counted for so few whole texts at a time that the work stays in the CPU's cache.
+BLOCK_CHARACTERS = 1 << 16
 SAMPLE_PER_LANGUAGE = 1_500
 CENTROIDS_PER_LANGUAGE = 4
 CLUSTERING_STEPS = 10
@@ -123,10 +126,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     radii = np.vstack([model.radii, np.ones(N_LENGTH_CLASSES)])
-    is_letter = _letters()
+    letters = _letters()
 
     def identify(texts: pa.Array) -> tuple:
-        vectors = _tf_idf(_gram_counts(texts, is_letter), model.idf)
+        vectors = _tf_idf(_gram_counts(texts, letters), model.idf)
         # Two spare columns of zeros stand in for a missing first or second language.
         cosines = np.zeros((len(texts), len(model.languages) + 2))
         for language, column in zip(model.language_of_centroid, vectors.cosines(model.centroids).T):
@@ -169,29 +172,44 @@ def _can_teach() -> Column:
 
 
 def _letters() -> np.ndarray:
-    """For every code point, whether it is a letter."""
-    return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+    """For every code point, that of its lower case if it is a letter, and else that of a space."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    is_letter = np.char.isalpha(characters)
+    letters = np.full(len(characters), ord(" "), np.uint32)
+    letters[is_letter] = [ord(letter.lower()[0]) for letter in characters[is_letter].tolist()]
+    return letters
 
 
-def _gram_counts(texts: pa.Array, is_letter: np.ndarray) -> _Vectors:
+def _gram_counts(texts: pa.Array, letters: np.ndarray) -> _Vectors:
     """Counts of the n-grams in each text's lower-case words, which have a space on either side."""
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    in_word = is_letter.take(points)
-    points = np.where(in_word, points, np.uint32(ord(" ")))
-    rows = owners_of([len(text) for text in padded]).view(np.uint32) << FEATURE_BITS
-
-    keys, hashes, is_gram = [], np.zeros(len(points) + 1, np.uint32), in_word
-    for n in range(1, MAX_GRAM + 1):
-        hashes = (hashes[:-1] ^ points[n - 1 :]) * np.uint32(0x9E3779B1)
-        keys.append((rows[: len(hashes)] | hashes >> 32 - FEATURE_BITS)[is_gram])
+    # No table can lower these two: one depends on its place in the word, and one becomes a pair.
+    padded = [f" {t.lower() if 'Σ' in t or 'İ' in t else t} " for t in texts.to_pylist()]
+    firsts = run_starts(offsets_of([len(text) for text in padded])[:-1] // BLOCK_CHARACTERS)
+    blocks = [_block_counts(padded[a:b], letters) for a, b in pairwise([*firsts, len(padded)])]
+    return _Vectors(*map(np.concatenate, zip(*blocks)))
+
+
+def _block_counts(padded: list[str], letters: np.ndarray) -> _Vectors:
+    joined = "".join([*padded, " " * MAX_GRAM])
+    points = letters.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
+    in_word, size = points != ord(" "), len(points) - MAX_GRAM
+    # Rows count from 1. Places without a gram get the key 0, which is cheaper than dropping them.
+    row_keys = np.arange(1, len(padded) + 2, dtype=np.uint32) << FEATURE_BITS
+    rows = np.repeat(row_keys[:-1], [len(text) for text in padded])
+
+    keys, hashes, is_gram = np.empty((MAX_GRAM, size), np.uint32), np.uint32(0), in_word[:size]
+    for at in range(MAX_GRAM):
+        hashes = (hashes ^ points[at : at + size]) * np.uint32(0x9E3779B1)
+        keys[at] = (rows | hashes >> 32 - FEATURE_BITS) * is_gram
         # A pair needs one letter. A longer gram may have spaces only at its ends.
-        is_gram = in_word[:-1] | in_word[1:] if n == 1 else is_gram[:-1] & in_word[n - 1 : -1]
-    keys = np.sort(np.concatenate(keys))
-    starts = run_starts(keys)
-    distinct = keys[starts].astype(np.int64)
-    sizes = np.bincount(distinct >> FEATURE_BITS, minlength=len(texts))
-    return _Vectors(sizes, distinct % N_FEATURES, np.diff(starts, append=len(keys)))
+        is_gram = is_gram & in_word[at : at + size] if at else is_gram | in_word[1 : 1 + size]
+    keys = keys.ravel()
+    keys.sort()
+    starts = run_starts(keys)[1:]
+    distinct = keys[starts]
+    sizes = np.diff(np.searchsorted(distinct, row_keys))
+    features = (distinct & (N_FEATURES - 1)).astype(np.int64)
+    return _Vectors(sizes, features, np.diff(starts, append=len(keys)))
 
 
 def _tf_idf(counts: _Vectors, idf: np.ndarray) -> _Vectors:
@@ -201,13 +219,13 @@ def _tf_idf(counts: _Vectors, idf: np.ndarray) -> _Vectors:
 
 
 def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
-    is_letter = _letters()
+    letters = _letters()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One more counter than features holds the number of texts.
         counts = np.zeros(N_FEATURES + 1, np.int64)
         for texts in text_slices(batch["text"] for batch in batches):
-            counts += np.bincount(_gram_counts(texts, is_letter).features, minlength=len(counts))
+            counts += np.bincount(_gram_counts(texts, letters).features, minlength=len(counts))
             counts[-1] += len(texts)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -220,10 +238,10 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
 
 def _centroids(sample: DataFrame, idf: np.ndarray, n_centroids: int) -> DataFrame:
     """`lang, centroid`, with each language's bounded sample clustered in a task of its own."""
-    is_letter = _letters()
+    letters = _letters()
 
     def vectorize(texts: pa.Array) -> tuple:
-        sizes, features, weights = _tf_idf(_gram_counts(texts, is_letter), idf)
+        sizes, features, weights = _tf_idf(_gram_counts(texts, letters), idf)
         return sizes, list_array(features, sizes), list_array(weights, sizes)
 
     def cluster(language: pa.Table) -> pa.Table:

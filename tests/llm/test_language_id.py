@@ -1,4 +1,7 @@
+import sys
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -122,3 +125,38 @@ def test_end_of_a_long_text_counts(spark, model):
 def test_little_or_nothing_to_learn_from(spark, rows, lang):
     model = train_language_model(labelled_table(spark, rows))
     assert identified(spark, model, ["я", None]) == [(lang, False), ("und", True)]
+
+
+def plain_gram_counts(text):
+    counts = Counter()
+    for word in "".join(c if c.isalpha() else " " for c in text.lower()).split():
+        grams = (f" {word} "[at : at + n] for n in (2, 3) for at in range(len(word) + 3 - n))
+        for gram in (*word, *grams):
+            hashed = 0
+            for character in gram:
+                hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 16] += 1
+    return sorted(counts.items())
+
+
+def test_grams_are_those_of_the_lower_case_words_in_any_script():
+    characters = map(chr, range(sys.maxunicode + 1))
+    cased = "".join(c for c in characters if c.lower() != c.upper() and c not in "Σİ")
+    # Made-up texts, two of which are longer than a block.
+    texts = ["", "12", "a", cased, f"{cased} Σ", "ΟΔΟΣ ΣΟΣ", "İki", "É\x00 日本語", "Ab " * 30_000]
+    texts += ["", prose(0, 15_000), "z", ""]
+    found = language_id._gram_counts(pa.array(texts), language_id._letters())
+    expected = [plain_gram_counts(text) for text in texts]
+    assert found.sizes.tolist() == [len(counts) for counts in expected]
+    assert list(zip(found.features, found.weights)) == [pair for text in expected for pair in text]
+
+
+def test_counting_grams_holds_no_array_over_all_characters():
+    texts, letters = pa.array([prose(0, 2_000)] * 200), language_id._letters()
+    tracemalloc.start()
+    try:
+        language_id._gram_counts(texts, letters)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
